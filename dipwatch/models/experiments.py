@@ -1,19 +1,15 @@
-"""Experiments that say whether the features predict anything: through time, by source, and linearly."""
+"""Experiments that say whether the features predict anything: through time, and by their source."""
 
-import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.functions.numeric import double_sql
 from dipwatch.models.examples import EXAMPLE_KEY, LabelCounts, training_rows
 from dipwatch.models.learners import fit_single
 from dipwatch.models.metrics import best_cutoffs
-from dipwatch.models.scoring import assembler
 from dipwatch.operators.crisis import fit_crisis_index
 from dipwatch.operators.features import MODEL_FEATURES, with_row_features
 from dipwatch.runtime import concurrently, local_frame, materialize
@@ -24,12 +20,8 @@ FEATURE_SETS = {
     "all": MODEL_FEATURES,
 }
 
-# The linear baseline minimizes the mean log loss plus this factor times the sum of its squared coefficients.
-RIDGE_PENALTY = 0.005
-
 _LABELLED = (*EXAMPLE_KEY, "label")
 _BACKTEST = "game_id bigint, obs_date date, quarter_start date, n_train bigint, label int, drop_probability double"
-_ODDS = "term string, odds_ratio double, feature_mean double, feature_sd double"
 
 
 def walk_forward(examples: DataFrame, first_quarter: date) -> DataFrame:
@@ -72,26 +64,3 @@ def ablation(
     scored = materialize(reduce(DataFrame.union, parts).select("feature_set", *_LABELLED, "drop_probability"), "scores")
     one_row_per_set = best_cutoffs(scored, "feature_set").select("feature_set", "pr_auc")
     return scored.join(F.broadcast(one_row_per_set), "feature_set")
-
-
-def odds_ratios(examples: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """A ridge logistic model as each feature's odds factor per standard deviation; no rows unless both labels occur."""
-    spark = examples.sparkSession
-    has_both_labels, *moments = examples.selectExpr(
-        "min(label) < max(label)", *(f"struct(avg({name}), stddev_pop({name}))" for name in features)
-    ).first()
-    if not has_both_labels:
-        return local_frame(spark, [], _ODDS)
-    scales = {name: (mean, sd or 1.0) for name, (mean, sd) in zip(features, moments, strict=True)}
-    standardized = examples.selectExpr(
-        "label", *(f"({name} - {double_sql(mean)}) / {double_sql(sd)} AS {name}" for name, (mean, sd) in scales.items())
-    )
-    learner = LogisticRegression(
-        featuresCol="inputs", regParam=2 * RIDGE_PENALTY, standardization=False, tol=1e-14, maxIter=500
-    )
-    model = learner.fit(assembler(features).transform(standardized))
-    terms = [
-        {"term": name, "odds_ratio": math.exp(coefficient), "feature_mean": mean, "feature_sd": sd}
-        for (name, (mean, sd)), coefficient in zip(scales.items(), model.coefficients.toArray(), strict=True)
-    ]
-    return local_frame(spark, [*terms, {"term": "intercept", "odds_ratio": math.exp(model.intercept)}], _ODDS)

@@ -1,14 +1,20 @@
-"""Stacks of symmetric trees that are stored as plain data, and scored as a Spark expression."""
+"""Stacks of symmetric trees that are stored as plain data."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Any, Self
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipwatch.functions.numeric import double_sql
 
+# A stack up to this size is scored as one JVM expression. A larger one would take too long to plan and compile,
+# and is scored on Arrow batches instead.
+MAX_COMPILED_QUESTIONS = 500
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -50,7 +56,12 @@ class TreeStack:
 
     def with_probability(self, rows: DataFrame, features: Sequence[str], name: str = "drop_probability") -> DataFrame:
         """Add the stack's probability as the column ``name``. Slots count through ``features``."""
-        inputs = [f"`{feature.replace('`', '``')}`" for feature in features]
+        inputs = ["`" + feature.replace("`", "``") + "`" for feature in features]
+        n_questions = sum(len(tree.slots) for learner in self.learners for tree in learner.trees)
+        build = self._as_expression if n_questions <= MAX_COMPILED_QUESTIONS else self._as_array_function
+        return rows.withColumn(name, build(inputs))
+
+    def _as_expression(self, inputs: Sequence[str]) -> Column:
         votes = [
             f"{double_sql(learner.weight)} * {_logistic(_total([tree.sql(inputs) for tree in learner.trees]))}"
             for learner in self.learners
@@ -58,7 +69,24 @@ class TreeStack:
         # Whole-stage code generation would put all trees in one method, too long for the JVM to compile to machine
         # code. A lambda anywhere in the projection makes Spark emit many short methods, which runs ten times as fast.
         bias = f"transform(array({double_sql(self.meta_bias)}), bias -> bias)[0]"
-        return rows.withColumn(name, F.expr(_logistic(f"{bias} + {_total(votes)}")))
+        return F.expr(_logistic(f"{bias} + {_total(votes)}"))
+
+    def _as_array_function(self, inputs: Sequence[str]) -> Column:
+        meta_bias, learners = astuple(self)
+
+        @F.arrow_udf("double")
+        def probability(*columns: pa.Array) -> pa.Array:
+            values = np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
+            margin = meta_bias
+            for weight, trees in learners:
+                total = sum(
+                    np.take(leaves, 2 ** np.arange(len(slots)) @ (values[list(slots)] > np.c_[list(cuts)]))
+                    for slots, cuts, leaves in trees
+                )
+                margin = margin + weight / (1 + np.exp(-total))
+            return pa.array(1 / (1 + np.exp(-margin)))
+
+        return probability(*inputs)
 
 
 def _logistic(margin: str) -> str:
@@ -66,7 +94,7 @@ def _logistic(margin: str) -> str:
 
 
 def _total(terms: Sequence[str]) -> str:
-    """SQL for a sum, nested by halves so that thousands of trees do not make a deep expression."""
+    """SQL for a sum, nested by halves so that hundreds of trees do not make a deep expression."""
     if len(terms) == 1:
         return terms[0]
     middle = len(terms) // 2

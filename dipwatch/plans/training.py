@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipwatch.models import experiments, scoring
+from dipwatch.models import experiments, linear, scoring
 from dipwatch.models.bundles import DANGER, Bundle, Metrics, Registry
 from dipwatch.models.examples import HELD_OUT_FOLD, company_folds, fold_summary, labelled_examples
 from dipwatch.models.learners import Boosting, Forest
@@ -190,4 +190,4 @@ def signal_ablation(spark: SparkSession, input_dir: str) -> DataFrame:
 def logistic_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit a linear model whose odds ratios show how each feature bears on a fall."""
     examples = history(spark, input_dir).features.where("label IS NOT NULL").select("label", *features.MODEL_FEATURES)
-    return experiments.odds_ratios(materialize(examples, "examples"))
+    return linear.odds_ratios(materialize(examples, "examples"), features.MODEL_FEATURES)

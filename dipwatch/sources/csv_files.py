@@ -5,9 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from dipwatch.functions.numeric import nan_to_null
 from dipwatch.functions.text import is_missing
 from dipwatch.sources.files import literal_glob
 
@@ -16,11 +15,11 @@ BYTE_ORDER_MARK = "\ufeff"
 # A file whose values may hold line breaks is read by one task, so files are kept to a moderate size.
 ROWS_PER_FILE = 1_000_000
 
+_LINE_END = "\n"
 _DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -47,17 +46,25 @@ class CsvFormat:
         order = [*folders, *(column for column in self.order_by if column in rows.columns)]
         ordered = rows.sortWithinPartitions(*order) if order else rows
         writer = ordered.select(*columns).withColumnsRenamed(names).write.partitionBy(*folders)
-        writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+        writer.options(**_DIALECT, lineSep=_LINE_END, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
     def read(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-        """Read a file or folder. A wrong header, or a value that does not fit its type, fails the read."""
+        """Read back what ``write`` wrote, texts unchanged. A wrong header or a mistyped value fails the read."""
+        return self._scan(spark, schema, path, lineSep=_LINE_END)
+
+    def read_foreign(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+        """Read a file or folder that any tool may have written, with its line ends and its markers for no value."""
+        as_text = StructType([StructField(name, StringType()) for name in schema.names])
+        texts = missing_as_null(self._scan(spark, as_text, path))
+        return texts.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+
+    def _scan(self, spark: SparkSession, schema: StructType, path: str, **options: str) -> DataFrame:
         in_file = StructType([StructField(self.headers.get(f.name, f.name), f.dataType) for f in schema])
         reader = spark.read.schema(in_file).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        return reader.csv(literal_glob(path)).select(*in_file.names).toDF(*schema.names)
+        return reader.options(**options).csv(literal_glob(path)).select(*in_file.names).toDF(*schema.names)
 
 
 def missing_as_null(rows: DataFrame) -> DataFrame:
-    """``rows`` with null for NaN and for texts such as ``N/A``, which other tools write for a missing value."""
-    texts = {name: F.when(~is_missing(F.col(name)), F.col(name)) for name, kind in rows.dtypes if kind == "string"}
-    numbers = {name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"}
-    return rows.withColumns(texts | numbers)
+    """``rows`` with null for texts such as ``N/A`` and ``NaN``, which other tools write for a missing value."""
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    return rows.withColumns({name: F.when(~is_missing(F.col(name)), F.col(name)) for name in texts})

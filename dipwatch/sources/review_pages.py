@@ -37,19 +37,21 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     others = [column for column in pages.columns if column != "body"]
     wrapped = F.expr("""IF(http_status = 200, concat('{"page":[', body, '],"closed":true}'), NULL)""")
-    is_json = F.from_json(wrapped, _ENVELOPE, _STRICT_JSON) == F.expr("struct(true, CAST(NULL AS string))")
-    retry = F.when(F.col("typed.damaged").isNotNull() & is_json, F.from_json(wrapped, _UNTYPED, _STRICT_JSON)["page"])
+    again = F.when(F.isnotnull("typed.damaged"), wrapped)
+    second_look = {"untyped": F.from_json(again, _UNTYPED, _STRICT_JSON), "document": F.try_parse_json(again)}
+    one_by_one = f"""zip_with(
+        untyped.page[0].reviews, try_variant_get(document, '$.page[0].reviews', 'array<variant>'),
+        (text, value) -> IF(schema_of_variant(value) LIKE 'OBJECT%', from_json(text, '{REVIEW}'), NULL))"""
     page = f"""
         CASE WHEN typed.damaged IS NULL AND typed.closed AND size(typed.page) = 1 THEN typed.page[0]
-             WHEN size(untyped) = 1 AND untyped[0] IS NOT NULL THEN named_struct(
-                 'cursor', untyped[0].cursor,
-                 'reviews', transform(untyped[0].reviews, item -> from_json(item, '{REVIEW}'))) END"""
+             WHEN document IS NOT NULL AND untyped.closed AND size(untyped.page) = 1 AND untyped.page[0] IS NOT NULL
+             THEN named_struct('cursor', untyped.page[0].cursor, 'reviews', {one_by_one}) END"""
     status = """
         CASE WHEN NOT http_status <=> 200 THEN 'http_error' WHEN page IS NULL THEN 'malformed'
              WHEN size(page.reviews) > 0 THEN 'ok' ELSE 'empty' END"""
     return (
         pages.withColumn("typed", F.from_json(wrapped, _TYPED, _STRICT_JSON))
-        .withColumn("untyped", retry)
+        .withColumns(second_look)
         .selectExpr(*others, f"{page} AS page")
         .selectExpr(*others, f"{status} AS status", "page.cursor AS next_cursor", "page.reviews AS items")
     )

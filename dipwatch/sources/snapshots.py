@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from dipwatch.errors import MissingInputError
 from dipwatch.sources import files
-from dipwatch.sources.csv_files import CsvFormat, missing_as_null
+from dipwatch.sources.csv_files import CsvFormat
 
 MASTER_SNAPSHOTS = "Master_Dataset_*"
 
@@ -31,7 +31,7 @@ def read_newest_snapshot(
 ) -> DataFrame:
     """The rows of the newest snapshot, led by its ``snapshot_name``. No other snapshot is opened."""
     snapshot = newest_snapshot(spark, folder, pattern)
-    rows = missing_as_null(layout.read(spark, StructType.fromDDL(schema), snapshot.path))
+    rows = layout.read_foreign(spark, StructType.fromDDL(schema), snapshot.path)
     return rows.select(F.lit(snapshot.name.removesuffix(".csv")).alias("snapshot_name"), "*")
 
 

@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from pathlib import Path
@@ -148,16 +149,34 @@ def _close(left, right):
 
 
 @contextmanager
-def crash_before_commit(table_name, skip=0):
-    """Stop the job in the block after it wrote the files of a table, but before that write counts."""
-    create_marker, seen = files.create_marker, []
+def crash_at_commit(table_name, skip=0, after=False):
+    """Stop the job in the block once it has written a table's files: before that write counts, or just after."""
+    create_marker, seen = files.create_marker, itertools.count()
 
     def failing(spark, path):
-        if f"/{table_name}/_commits/" in path:
-            seen.append(path)
-            if len(seen) > skip:
-                raise OSError("simulated crash")
-        create_marker(spark, path)
+        is_due = f"/{table_name}/_commits/" in path and next(seen) >= skip
+        if after or not is_due:
+            create_marker(spark, path)
+        if is_due:
+            raise OSError("simulated crash")
 
     with mock.patch.object(files, "create_marker", failing), pytest.raises(Exception, match="simulated crash"):
         yield
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def commits(folder):
+    """The finished writes of all stored tables under a folder."""
+    return sorted(str(path.relative_to(folder)) for path in Path(folder).rglob("_commits/[0-9]*"))
