@@ -34,7 +34,7 @@ _SHORT_MONTH = "|".join(name[:3] for name in MONTHS)
 _ISO_DATE = _whole_text(rf"{_YEAR}-(\d\d)-(\d\d)")
 _SLASHED_DATE = _whole_text(rf"(\d\d?)/(\d\d?)/{_YEAR}")
 _WORDED_DATE = _whole_text(rf"(?:(\d\d?) (?:{_FULL_MONTH}|{_SHORT_MONTH})|(?:{_FULL_MONTH}) (\d\d?),) {_YEAR}")
-_TIME = _whole_text(r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?")
+_TIME = _whole_text(r"((?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)")
 
 
 def parse_date(text: Column) -> Column:
@@ -55,9 +55,9 @@ def parse_date(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """The seconds since midnight in a text like 16:30 or 16:30:05, else null."""
-    clock = F.concat(trimmed(text), F.lit(":00"))
+    clock = F.concat(F.regexp_extract(text, _TIME, 1), F.lit(":00"))
     hours, minutes, seconds = (F.substring(clock, start, 2).try_cast("int") for start in (1, 4, 7))
-    return F.when(text.rlike(_TIME), hours * HOUR + minutes * 60 + seconds)
+    return F.when(clock != ":00", hours * HOUR + minutes * 60 + seconds)
 
 
 def epoch_seconds(day: Column | str, seconds_of_day: Column) -> Column:

@@ -32,7 +32,7 @@ def _element(tag: str, attributes: dict[str, str]) -> str:
     required = "".join(
         rf"""(?={_up_to_value(name)}(?-i:"{value}"|'{value}'|{value}[\s>]))""" for name, value in attributes.items()
     )
-    return rf"(?is)<{tag}(?=[\s/>]){required}{_REST_OF_TAG}(.*?)</{tag}\s*>"
+    return rf"(?is)<{tag}(?=[\s/>]){required}{_REST_OF_TAG}([^<]*+(?:<(?!/{tag}\s*>)[^<]*+)*+)</{tag}\s*>"
 
 
 def without_unrendered(html: Column | str) -> Column:
@@ -74,7 +74,7 @@ def visible_text(html: Column) -> Column:
 
 def _decode_leading(piece: Column) -> Column:
     name = F.regexp_extract(piece, rf"\A{_REFERENCE}", 1)
-    named = F.str_to_map(F.lit(",".join(f"{key}:{value}" for key, value in _NAMED_CODE_POINTS.items())))
+    named = F.expr("map({})".format(", ".join(f"'{key}', '{value}'" for key, value in _NAMED_CODE_POINTS.items())))
     code_point = (
         F.when(name.rlike(r"\A#[xX]0*\w{1,6}\z"), F.conv(F.substr(name, F.lit(3)), 16, 10))
         .when(name.rlike(r"\A#0*\d{1,7}\z"), F.substr(name, F.lit(2)))

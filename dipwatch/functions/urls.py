@@ -5,7 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PARTS = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?\z"
+_ORIGIN = r"\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?"
+_PARTS = rf"(?s){_ORIGIN}([^?#]*)(\?[^#]*)?(#.*)?\z"
+
+# The usual link: a path from the root that has no dot segment, and so needs no taking apart.
+_PLAIN_PATH = r"\A/(?!/)[^.]*\z"
 
 
 class _Url(NamedTuple):
@@ -33,7 +37,8 @@ def resolve_url(page_url: Column, href: Column) -> Column:
     same_page = F.concat(page.path, F.when(link.query == "", page.query).otherwise(link.query))
     target = F.when(link.path == "", same_page).otherwise(F.concat(_without_dot_segments(path), link.query))
     return (
-        F.when(link.scheme != "", href)
+        F.when(href.rlike(_PLAIN_PATH), F.concat(F.regexp_extract(page_url, _ORIGIN, 0), href))
+        .when(link.scheme != "", href)
         .when(link.host != "", F.concat(page.scheme, href))
         .otherwise(F.concat(page.scheme, page.host, target, link.fragment))
     )

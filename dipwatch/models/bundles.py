@@ -137,7 +137,8 @@ class Registry:
 
     def adopt(self, landed_bundles: DataFrame) -> DataFrame:
         """Save every bundle of a landed bundle table, and return them as loaded again."""
-        return self.table.upsert(landed_bundles.withColumns({"pipeline": F.lit(None), "crisis_fit": F.lit(None)}))
+        rows = landed_bundles.withColumns({"pipeline": F.lit(None), "crisis_fit": F.lit(None)})
+        return self.table.upsert(rows).read()
 
     def save(self, bundle: Bundle) -> None:
         """Save a bundle. Its row is written last, so a stopped save leaves the earlier bundle in use."""

@@ -46,17 +46,21 @@ def landed_sources(
     )
 
 
-def stage_outcomes(entities: DataFrame, **outputs: DataFrame) -> DataFrame:
-    """Per entity, its number of rows in each output, and as ``outcome`` the first thing it lacks or ``scored``.
+def row_counts(entities: DataFrame, **outputs: DataFrame) -> DataFrame:
+    """Per entity, its number of rows in each output, in a column of that output's name."""
+    counts = (F.expr(f"count_if(source.name = '{name}') AS {name}") for name in outputs)
+    counted = _stacked(outputs).groupBy("entity_id").agg(*counts)
+    return entities.select("entity_id").join(counted, "entity_id", "left").fillna(0)
 
-    The outputs are named after their counts, and must include ``finance_rows``, ``review_rows`` and ``trend_rows``.
-    """
-    marks = (rows.select("entity_id", F.lit(name).alias("output")) for name, rows in outputs.items())
-    counts = reduce(DataFrame.union, marks).groupBy("entity_id").agg(
-        *(F.expr(f"count_if(output = '{name}') AS {name}") for name in outputs)
+
+def first_lack(**lacking: DataFrame) -> DataFrame:
+    """The entities in any of the given lists, each with the name of the first that holds it as ``reason``."""
+    return _stacked(lacking).groupBy("entity_id").agg(F.expr("min(source).name AS reason"))
+
+
+def _stacked(named: dict[str, DataFrame]) -> DataFrame:
+    parts = (
+        rows.selectExpr("entity_id", f"struct({place} AS place, '{name}' AS name) AS source")
+        for place, (name, rows) in enumerate(named.items())
     )
-    outcome = """
-        CASE WHEN finance_rows = 0 THEN 'no_finance' WHEN review_rows = 0 THEN 'no_reviews'
-             WHEN trend_rows = 0 THEN 'no_trend' WHEN market_cap IS NULL THEN 'bad_market_cap' ELSE 'scored' END"""
-    counted = entities.join(counts, "entity_id", "left").fillna(0, list(outputs))
-    return counted.selectExpr("entity_id", *outputs, f"{outcome} AS outcome")
+    return reduce(DataFrame.union, parts)

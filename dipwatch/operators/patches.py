@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipwatch.functions.dates import DAY, HOUR, day_safe_slot, epoch_seconds, local_date, parse_date, parse_time
+from dipwatch.functions.evaluation import computed_once
 from dipwatch.functions.text import is_missing, non_blank
 from dipwatch.operators.entities import zones
 
@@ -55,7 +56,9 @@ def local_patch_days(patches: DataFrame, entities: DataFrame) -> DataFrame:
         .agg(F.count("utc_seconds").alias("n_patches"))
         .where("n_patches > 0")
         .join(zones(entities), "entity_id")
-        .groupBy("entity_id", local_date(F.col("slot"), F.col("zone")).alias("date"))
+        .withColumn("date", computed_once(local_date(F.col("slot"), F.col("zone"))))
+        .where("date IS NOT NULL")
+        .groupBy("entity_id", "date")
         .agg(F.sum("n_patches").alias("n_patches"))
     )
 
@@ -63,10 +66,10 @@ def local_patch_days(patches: DataFrame, entities: DataFrame) -> DataFrame:
 def daily_hotfixes(patches: DataFrame) -> DataFrame:
     """``n_patches`` and ``hotfix_count`` per entity and ``date`` as written in the log, in no other zone."""
     return (
-        patches.withColumn("date", parse_date(F.col("patch_date")))
+        patches.withColumn("date", computed_once(parse_date(F.col("patch_date"))))
+        .where("date IS NOT NULL")
         .groupBy("entity_id", "date")
-        .agg(F.count("date").alias("n_patches"), F.count_if(is_hotfix(F.col("patch_title"))).alias("hotfix_count"))
-        .where("n_patches > 0")
+        .agg(F.count("*").alias("n_patches"), F.count_if(is_hotfix(F.col("patch_title"))).alias("hotfix_count"))
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipwatch.functions.dates import day_safe_slot, local_date
+from dipwatch.functions.evaluation import computed_once
 from dipwatch.operators.entities import zones
 
 # A review counts if it is in one of these languages and its author had played at least this many minutes.
@@ -58,7 +59,7 @@ def dated_votes(reviews: DataFrame, entities: DataFrame, *groups: str) -> DataFr
         reviews.groupBy("entity_id", slot, *groups)
         .agg(*count_votes())
         .join(zones(entities), "entity_id", "left")
-        .withColumn("date", local_date(F.col("slot"), F.col("zone")))
+        .withColumn("date", computed_once(local_date(F.col("slot"), F.col("zone"))))
     )
 
 
@@ -92,8 +93,8 @@ def event_sentiment(reviews: DataFrame, entities: DataFrame, targets: DataFrame)
 
 def with_local_date(reviews: DataFrame, entities: DataFrame) -> DataFrame:
     """Single reviews with their local ``date``, for listing them. To count them, use ``daily_votes``."""
-    zoned = reviews.join(zones(entities), "entity_id")
-    return zoned.select(*reviews.columns, local_date(F.col("timestamp_created"), F.col("zone")).alias("date"))
+    day = computed_once(local_date(F.col("timestamp_created"), F.col("zone")))
+    return reviews.join(zones(entities), "entity_id").select(*reviews.columns, day.alias("date"))
 
 
 def negative_percent(summary: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins and running totals that stay parallel when one key holds a large share of all rows."""
+"""Joins and numbering that stay parallel when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -19,7 +19,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     """
     dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(LANES)))
     copies = lookup.join(dealt.select(*on, "_lane").distinct(), list(on))
-    return dealt.join(copies, [*on, "_lane"], how).drop("_lane")
+    # Without the shuffle, a broadcast of the dealt rows would leave all lanes of a key in the task that made them.
+    return dealt.join(copies.repartition(*on, "_lane"), [*on, "_lane"], how).drop("_lane")
 
 
 def with_position(rows: DataFrame, order_by: str, name: str) -> DataFrame:

@@ -36,7 +36,7 @@ def stitch_batches(english: DataFrame, korean: DataFrame) -> DataFrame:
 
 def _finished_days(feed: Feed, rows: DataFrame) -> DataFrame:
     total = F.expr(" + ".join(f"coalesce({column}, 0L)" for column in feed.columns.values()))
-    finished = rows.where("NOT is_partial <=> true").withColumn("lang", F.lit(feed.lang))
+    finished = rows.where("entity_id IS NOT NULL AND NOT is_partial <=> true").withColumn("lang", F.lit(feed.lang))
     return finished.select(*_BATCH, "trend_date", total.alias("total"), feed.peak().alias("peak"))
 
 
@@ -60,7 +60,7 @@ def _links(days: DataFrame) -> DataFrame:
         for place, side in enumerate(("theirs", "ours"))
     }
     return (
-        batches.join(handovers, _HOUR)
+        batches.join(handovers, _HOUR, "left")
         .withColumn("earlier", F.coalesce(F.lag("totals").over(in_hour), "handed_over"))
         .withColumn("shared", F.expr(shared))
         .withColumns(sums)

@@ -31,7 +31,8 @@ RUN_INPUTS = (
 
 
 def _per_entity_csv(name: str, schema: str, order_by: tuple[str, ...] = ("date",)) -> TableSpec:
-    return TableSpec(name, schema, key=("entity_id",), csv=CsvFormat(order_by=("entity_id", *order_by)))
+    """An output of the run. An entity has a month of rows in it at most, so keeping them together is safe."""
+    return TableSpec(name, schema, key=("entity_id",), csv=CsvFormat(keep_together="entity_id", order_by=order_by))
 
 
 FINANCE = _per_entity_csv(
@@ -99,18 +100,16 @@ class Stages:
 
     def calibrate(self) -> DataFrame:
         """Write the fit of the crisis index."""
-        return self.table(CRISIS_FIT).replace(self.run.crisis_fit.to_frame(self.run.spark))
+        return self.table(CRISIS_FIT).replace(self.run.crisis_fit.to_frame(self.run.spark)).read()
 
     def merge(self, finance: DataFrame, sentiment: DataFrame, trend: DataFrame, fit: DataFrame) -> DataFrame:
         """Write the master table from the outputs of the four stages before."""
         run = self.run
         attached = master.attach_signals(finance, sentiment, trends.summary_peaks(trend), run.hotfixes)
         merged = master.recent_master(attached, run.entities, CrisisFit.from_frame(fit))
-        outcomes = coverage.stage_outcomes(run.entities, finance_rows=finance, review_rows=sentiment, trend_rows=trend)
-        excluded = outcomes.where("outcome != 'scored'").selectExpr("entity_id", "outcome AS reason")
         written, *_ = concurrently(
             lambda: self.write(MASTER, merged),
-            lambda: self.table(WITHOUT_MASTER).replace(excluded),
+            lambda: self.table(WITHOUT_MASTER).replace(self._excluded()),
             lambda: self.table(UNDATED_PATCHES).replace(patches.unreadable_dates(run.table("patches"))),
         )
         return written
@@ -121,8 +120,8 @@ class Stages:
         return self.write(RISK_REPORT, scoring.report(bundle.score(latest), bundle))
 
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Upsert an output with each entity's rows together. A run has a month of them at most, so none is hot."""
-        return self.table(spec).upsert(rows.repartition("entity_id"))
+        """Replace the rows of some entities in an output."""
+        return self.table(spec).upsert(rows).read()
 
     def unless_finished(self, stage: Callable[[], DataFrame], output: TableSpec, *reports: TableSpec) -> DataFrame:
         """The stored ``output`` of a stage, which is run only if that or one of its reports is missing."""
@@ -132,6 +131,14 @@ class Stages:
             stage()
         return self.table(output).require()
 
+    def _excluded(self) -> DataFrame:
+        return coverage.first_lack(
+            no_finance=self.table(WITHOUT_FINANCE).require(),
+            no_reviews=self.table(WITHOUT_REVIEWS).require(),
+            no_trend=self.table(WITHOUT_TREND).require(),
+            bad_market_cap=self.run.entities.where("market_cap IS NULL"),
+        )
+
     def _publish(self, output: TableSpec, rows: DataFrame, report: TableSpec, reason: str) -> DataFrame:
         written = self.write(output, rows)
         self.table(report).replace(left_out(self.run.entities, written, reason))
@@ -248,10 +255,14 @@ def daily_risk_run(
         lambda: stages.merge(finance, sentiment, trend, fit), MASTER, WITHOUT_MASTER, UNDATED_PATCHES
     )
     verdicts = stages.unless_finished(lambda: stages.predict(bundle), RISK_REPORT)
-    outcomes = coverage.stage_outcomes(
+    counts = coverage.row_counts(
         run.entities, finance_rows=finance, review_rows=sentiment, trend_rows=trend, master_rows=merged
     )
-    return outcomes.join(verdicts.select("entity_id", "risk_status"), "entity_id", "left")
+    return (
+        counts.join(stages.table(WITHOUT_MASTER).require(), "entity_id", "left")
+        .join(verdicts, "entity_id", "left")
+        .selectExpr(*counts.columns, "coalesce(reason, 'scored') AS outcome", "risk_status")
+    )
 
 
 def _usable_bundle(run: Recent, model_dir: str | None) -> Bundle:

@@ -103,7 +103,7 @@ def review_pages_ingest(spark: SparkSession, input_dir: str, output_dir: str | N
         lambda: PAGE_REVIEWS.at(spark, folder).replace(review_pages.page_reviews(parsed)),
         lambda: PAGE_QUARANTINE.at(spark, folder).replace(review_pages.rejects(parsed)),
     )
-    return written
+    return written.read()
 
 
 def patch_log_parse(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
@@ -129,7 +129,7 @@ def patch_log_export(spark: SparkSession, input_dir: str, output_dir: str | None
 def patch_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the patch log as per-game exchange files, and return what reading them gives."""
     patch_files = PATCH_FILES.at(spark, output_dir or scratch_dir(spark, "patch-files"))
-    return missing_as_null(patch_files.replace(Landing(spark, input_dir).table("patches")))
+    return missing_as_null(patch_files.replace(Landing(spark, input_dir).table("patches")).read())
 
 
 def master_export(
@@ -137,4 +137,4 @@ def master_export(
 ) -> DataFrame:
     """Write each entity's master rows as an exchange file of its own, and return what reading them gives."""
     master_files = MASTER_FILES.at(spark, output_dir or scratch_dir(spark, "master-files"))
-    return master_files.upsert(materialize(recent(spark, input_dir, run_date).master, "master"))
+    return master_files.upsert(materialize(recent(spark, input_dir, run_date).master, "master")).read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dipwatch.functions.text import is_missing
+from dipwatch.runtime import materialize
 from dipwatch.sources.files import literal_glob
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -29,23 +30,25 @@ _DIALECT = {
 class CsvFormat:
     """How a table is laid out as CSV files.
 
-    ``headers`` renames columns in the files. ``folder_per`` gives each value of that column a folder of its own
-    and leaves the column out of the files. ``order_by`` sorts the rows of each file.
+    ``headers``: the names that columns have in the files.
+    ``keep_together``: a column whose groups, which must be small, are each written by one task.
+    ``folder_per``: a column that is left out of the files, and whose values each get a folder. That holds one file,
+    unless the value has more rows than fit in one.
+    ``order_by``: the order of each file's rows, as far as they have these columns.
     """
 
     headers: Mapping[str, str] = field(default_factory=dict)
+    keep_together: str | None = None
     folder_per: str | None = None
     order_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, columns: Sequence[str], path: str) -> None:
-        """Write ``columns`` of ``rows`` to a new folder, keeping the partitioning that ``rows`` has."""
+        """Write ``columns`` of ``rows`` to a new folder. With ``folder_per``, ``rows`` are read twice."""
         folders = [self.folder_per] if self.folder_per else []
         names = {column: self.headers.get(column, column) for column in columns if column not in folders}
         first = next(iter(names))
         names[first] = BYTE_ORDER_MARK + names[first]
-        order = [*folders, *(column for column in self.order_by if column in rows.columns)]
-        ordered = rows.sortWithinPartitions(*order) if order else rows
-        writer = ordered.select(*columns).withColumnsRenamed(names).write.partitionBy(*folders)
+        writer = self._arranged(rows).select(*columns).withColumnsRenamed(names).write.partitionBy(*folders)
         writer.options(**_DIALECT, lineSep=_LINE_END, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
     def read(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
@@ -58,6 +61,27 @@ class CsvFormat:
         texts = missing_as_null(self._scan(spark, as_text, path))
         return texts.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt to tasks and sorted. Rows that ``order_by`` does not tell apart keep the order they came in.
+
+        The number of tasks is fixed, because Spark would size them by their few shuffled bytes and not by the far
+        greater cost of formatting text and opening files.
+        """
+        group = self.folder_per or self.keep_together
+        if group is None:
+            return rows.sortWithinPartitions(*self.order_by) if self.order_by else rows
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        order = [column for column in self.order_by if column in rows.columns]
+        if self.keep_together:
+            return rows.repartition(n_tasks, group).sortWithinPartitions(group, *order)
+        large = rows.groupBy(group).agg(F.expr(f"ceil(count(*) / {ROWS_PER_FILE}) AS _files")).where("_files > 1")
+        return (
+            rows.withColumns({"_place": F.monotonically_increasing_id(), "_split": F.spark_partition_id()})
+            .join(materialize(large, "large-groups"), group, "left")
+            .repartition(n_tasks, group, F.expr("_split % _files"))
+            .sortWithinPartitions(group, *order, "_place")
+        )
+
     def _scan(self, spark: SparkSession, schema: StructType, path: str, **options: str) -> DataFrame:
         in_file = StructType([StructField(self.headers.get(f.name, f.name), f.dataType) for f in schema])
         reader = spark.read.schema(in_file).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")

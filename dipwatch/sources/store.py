@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +65,15 @@ class _Commit(NamedTuple):
         return f"{self.number:09d}.{self.kind}.{self.label}.{self.attempt}"
 
 
+class Write(NamedTuple):
+    """A finished write. ``read()`` gives the rows that it wrote, from their files."""
+
+    folder: str
+    read: Callable[[], DataFrame]
+
+
 class StoredTable:
-    """A stored table at a path. Each write returns the rows it wrote, read back from their files."""
+    """A stored table at a path."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
         self.spark = spark
@@ -78,10 +85,6 @@ class StoredTable:
         """Whether any write has finished."""
         return self._newest() is not None
 
-    def has(self, label: str) -> bool:
-        """Whether the write with this label has finished."""
-        return self._newest(label) is not None
-
     def require(self) -> DataFrame:
         """The table's rows; fails if nothing has been written."""
         if not self.exists():
@@ -105,17 +108,17 @@ class StoredTable:
             months = rows.agg(F.collect_set(F.trunc(self.spec.month_of, "month"))).first()[0]
         return self.read(months).join(rows.select(*key).distinct(), key, "left_semi")
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str | None = None) -> Write:
         """Make ``rows`` the whole table."""
         return self._write(rows, _FULL, label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, label: str | None = None) -> Write:
         """Add rows to a table that has no key."""
         if self.spec.key:
             raise ValueError(f"Table {self.spec.name} has a key; upsert into it instead.")
         return self._write(rows, _CHANGES, label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, label: str | None = None) -> Write:
         """Replace the stored rows of each key in ``rows`` and keep all others. Only ``rows`` are written."""
         if not self.spec.key:
             raise ValueError(f"Table {self.spec.name} has no key; append to it instead.")
@@ -124,7 +127,7 @@ class StoredTable:
             self.compact()
         return written
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> DataFrame:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> Write:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of the same keys.
 
         ``combine`` must be associative, because ``rows`` are first combined among themselves.
@@ -136,7 +139,8 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one folder of evenly sized files."""
-        self.replace(self.read().hint("rebalance", *self.spec.key))
+        rows = self.read()
+        self.replace(rows if self.spec.csv else rows.hint("rebalance", *self.spec.key))
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
@@ -163,17 +167,17 @@ class StoredTable:
                 break
         return live[::-1]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> Write:
         if label and not label.replace("-", "").isalnum():
             raise ValueError(f"A label holds only letters, digits and hyphens, not {label!r}.")
-        if label and (done := self._newest(label)):
-            return self._load(done)
-        newest = self._newest()
-        number, kind = (newest.number + 1, kind) if newest else (1, _FULL)
-        commit = _Commit(number, kind, label or "_", uuid.uuid4().hex[:12])
-        self._save(rows, self._folder(commit))
-        files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
-        return self._load(commit)
+        commit = self._newest(label) if label else None
+        if commit is None:
+            newest = self._newest()
+            number, kind = (newest.number + 1, kind) if newest else (1, _FULL)
+            commit = _Commit(number, kind, label or "_", uuid.uuid4().hex[:12])
+            self._save(rows, self._folder(commit))
+            files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
+        return Write(self._folder(commit), partial(self._load, commit))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         if self.spec.csv:

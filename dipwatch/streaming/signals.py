@@ -38,7 +38,7 @@ def stream_price_features(
     bars, latest = job.table(BARS), job.table(LATEST_PRICES)
 
     def take_in(downloads: DataFrame, label: str) -> None:
-        tickers = merge_bars(bars, downloads, label).select("ticker").distinct()
+        tickers = merge_bars(bars, downloads, label).read().select("ticker").distinct()
         series = prices.unknown_as_zero(prices.price_series(bars.read().join(tickers, "ticker", "left_semi")))
         averaged = BY_TICKER.with_moving_averages(series, {"ema_5_return": MOVING_AVERAGES["ema_5_return"]})
         latest.upsert(BY_TICKER.latest_rows(averaged), label)

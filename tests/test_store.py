@@ -43,7 +43,7 @@ def test_an_unwritten_table_is_empty_unless_required(spark, out):
 def test_an_upsert_replaces_all_rows_of_its_keys_and_keeps_the_others(spark, tmp_path, counts, layout):
     table = replace(COUNTS, csv=layout).at(spark, str(tmp_path / "odd [name] {x}"))
     table.upsert(counts((1, 10), (1, 11), (2, 20), (3, 30)))
-    assert tuples(table.upsert(counts((1, 12), (4, 40)))) == [(1, 12), (4, 40)]
+    assert tuples(table.upsert(counts((1, 12), (4, 40))).read()) == [(1, 12), (4, 40)]
     table.upsert(counts((3, 31), (4, 41), (4, 41)))
     table.upsert(counts())
     assert tuples(table.read()) == [(1, 12), (2, 20), (3, 31), (4, 41), (4, 41)]
@@ -94,7 +94,7 @@ def test_misuse_is_refused(spark, out, counts):
 def test_any_text_survives_csv(spark, texts):
     rows = [(text, number, text) for number, text in enumerate(texts)]
     table = TableSpec("texts", "a string, id int, b string", csv=CsvFormat()).at(spark, scratch_dir(spark, "texts"))
-    assert tuples(table.replace(frame(spark, table.spec.schema, rows))) == sorted(rows)
+    assert tuples(table.replace(frame(spark, table.spec.schema, rows)).read()) == sorted(rows)
 
 
 def test_other_tools_can_read_the_csv(spark, out):
