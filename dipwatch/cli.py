@@ -13,21 +13,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from dipwatch.errors import DipwatchError
-from dipwatch.plans import backfill, daily, evaluation, intake, steps, studies, training, upkeep
+from dipwatch.plans import backfill, daily, diagnostics, evaluation, intake, steps, studies, training, upkeep
 from dipwatch.runtime import build_session
 from dipwatch.streaming import alerts, reviews, signals
 
 Job = Callable[..., DataFrame]
 
-_JOB_MODULES = (daily, intake, upkeep, backfill, training, evaluation, studies, reviews, signals, alerts, steps)
+_JOB_MODULES = (
+    daily, diagnostics, intake, upkeep, backfill, training, evaluation, studies, reviews, signals, alerts, steps,
+)
 
+# Dates are always asked for, so that a scheduled job cannot fall back on a fixed day unnoticed.
+_DATE = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "output_dir": {"help": "folder for the job's tables (default: a new one under spark.checkpoint.dir)"},
     "model_dir": {"help": "output folder of a training job, whose bundle is used instead of the landed one"},
-    "run_date": {"type": date.fromisoformat, "help": "the day to report on (default: %(default)s)"},
-    "run_dates": {"type": date.fromisoformat, "nargs": "+", "help": "the days to run for, in turn"},
-    "since": {"type": date.fromisoformat, "help": "the first day to cover (default: %(default)s)"},
-    "cutoffs": {"type": date.fromisoformat, "nargs": "*", "help": "the days on which a new load starts"},
+    "run_date": {**_DATE, "help": "the day to report on"},
+    "run_dates": {**_DATE, "nargs": "+", "help": "the days to run for, in turn"},
+    "since": {**_DATE, "help": "the first day to cover"},
+    "cutoffs": {**_DATE, "nargs": "*", "help": "the days on which a new load starts; none for a single load"},
     "files_per_batch": {"type": int, "help": "the most files of one source in a micro-batch"},
     "strict": {"action": "store_true", "help": "fail on an unreadable date"},
 }
@@ -57,8 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("input_dir", help="folder of the landed tables")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in _OPTIONS:
-                flag, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
-                command.add_argument(flag, default=parameter.default, required=is_required, **_OPTIONS[parameter.name])
+                from_signature = {"default": parameter.default, "required": parameter.default is parameter.empty}
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, **from_signature | _OPTIONS[parameter.name])
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print without --save")
     return parser

@@ -6,10 +6,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dipwatch.functions.text import SPACE, trimmed
+from dipwatch.functions.text import SPACE
 
 HOUR = 3_600
 DAY = 24 * HOUR
+EPOCH = date(1970, 1, 1)
 
 MONTHS = (
     "january", "february", "march", "april", "may", "june",
@@ -67,7 +68,7 @@ def epoch_seconds(day: Column | str, seconds_of_day: Column) -> Column:
 
 def seconds_since_epoch(utc_time: Column) -> Column:
     """The exact epoch seconds, fraction included, of a zoneless timestamp that holds UTC."""
-    return (utc_time - midnight(date(1970, 1, 1))).cast("decimal(20, 6)")
+    return (utc_time - midnight(EPOCH)).cast("decimal(20, 6)")
 
 
 def midnight(day: date) -> Column:

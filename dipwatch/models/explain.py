@@ -1,4 +1,4 @@
-"""What a model's verdicts rest on, found by scoring rows again with one feature at a time made ordinary."""
+"""What a model's verdicts rest on, found by scoring rows again with one feature changed."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dipwatch.functions.numeric import double_sql
 from dipwatch.models.bundles import DANGER, SAFE, Bundle
 
+PLAUSIBLE_HOTFIXES = 10
+
 
 def feature_means(rows: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
     """The mean of each distinct feature, null if there are no rows."""
@@ -42,3 +44,30 @@ def reliance(rows: DataFrame, bundle: Bundle) -> DataFrame:
             F.expr("count(*) AS n_rows"),
         )
     )
+
+
+def contributions(latest: DataFrame, bundle: Bundle, ordinary: Mapping[str, float | None]) -> DataFrame:
+    """Per entity and feature, how much higher the probability is than it would be at the feature's ordinary value."""
+    return what_if_scores(latest, bundle, ordinary).selectExpr(
+        "entity_id",
+        "feature",
+        "feature_value",
+        "fill_value AS ordinary_value",
+        "drop_probability",
+        "drop_probability - filled_probability AS contribution",
+        "risk_status != filled_status AS is_decisive",
+    )
+
+
+def hotfix_sensitivity(latest: DataFrame, bundle: Bundle, up_to: int = PLAUSIBLE_HOTFIXES) -> DataFrame:
+    """Per entity, the range of its probability over the hotfix counts from 0 to ``up_to``."""
+    return (
+        bundle.score(latest.withColumn("hotfix_count", F.expr(f"explode(sequence(0L, {up_to}L))")))
+        .groupBy("entity_id")
+        .agg(
+            F.expr("min(drop_probability) AS lowest_probability"),
+            F.expr("max(drop_probability) AS highest_probability"),
+            F.expr(f"min(IF(risk_status = '{DANGER}', hotfix_count, NULL)) AS fewest_for_danger"),
+            F.expr(f"bool_or(risk_status = '{DANGER}') AND bool_or(risk_status = '{SAFE}') AS answer_matters"),
+        )
+    )

@@ -34,9 +34,9 @@ def odds_ratios(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     if n_rows == 0 or share in (0, 1):
         return local_frame(examples.sparkSession, [], _ODDS)
     scales = {name: (mean, sd or 1.0) for name, (mean, sd) in zip(features, moments, strict=True)}
-    standardized = (f"({name} - {double_sql(mean)}) / {double_sql(sd)} AS {name}" for name, (mean, sd) in scales.items())
+    inputs = (f"({name} - {double_sql(mean)}) / {double_sql(sd)} AS {name}" for name, (mean, sd) in scales.items())
     start = np.array([0.0] * len(features) + [math.log(share / (1 - share))])
-    weights = _minimize(examples.selectExpr("label", *standardized, "1D AS intercept"), n_rows, start)
+    weights = _minimize(examples.selectExpr("label", *inputs, "1D AS intercept"), n_rows, start)
     terms = [
         {"term": name, "odds_ratio": math.exp(weight), "feature_mean": mean, "feature_sd": sd}
         for (name, (mean, sd)), weight in zip((scales | {"intercept": (None, None)}).items(), weights, strict=True)

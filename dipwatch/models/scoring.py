@@ -12,14 +12,14 @@ from dipwatch.operators.series import BY_ENTITY
 from dipwatch.runtime import materialize
 
 
-def latest_features(master: DataFrame, entities: DataFrame, bundle: Bundle) -> DataFrame:
-    """Each entity's newest feature row, as ``bundle`` is to see it.
+def features_for(master: DataFrame, bundle: Bundle) -> DataFrame:
+    """A master table with the model features. A bundle with a calibration of its own gets its own crisis index."""
+    return with_risk_features(bundle.crisis_fit.apply(master) if bundle.crisis_fit else master)
+
 
-    A bundle with a calibration of its own gets its own crisis index. One that uses the hotfix count gets the
-    count that was typed in for the entity, where there is one.
-    """
-    calibrated = bundle.crisis_fit.apply(master) if bundle.crisis_fit else master
-    latest = BY_ENTITY.latest_rows(with_risk_features(calibrated))
+def latest_features(master: DataFrame, entities: DataFrame, bundle: Bundle) -> DataFrame:
+    """Each entity's newest feature row. If ``bundle`` uses the hotfix count, a typed answer replaces it."""
+    latest = BY_ENTITY.latest_rows(features_for(master, bundle))
     return override_hotfixes(latest, entities) if "hotfix_count" in bundle.features else latest
 
 

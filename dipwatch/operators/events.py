@@ -1,6 +1,6 @@
 """Target dates: the local days around a launch or patch on which players' reactions are measured."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ def launch_days(entities: DataFrame) -> DataFrame:
     return _days_around(launched, "launch_day", 0, DAYS_AFTER_LAUNCH)
 
 
-def patch_days(patches: DataFrame, entities: DataFrame) -> DataFrame:
+def patch_days(patches: DataFrame, entities: DataFrame, utc_since: date = date.min) -> DataFrame:
     """The seven calendar days centred on each local patch day. Overlapping windows repeat days."""
-    return _days_around(local_patch_days(patches, entities), "date", DAYS_AROUND_PATCH, DAYS_AROUND_PATCH)
+    return _days_around(local_patch_days(patches, entities, utc_since), "date", DAYS_AROUND_PATCH, DAYS_AROUND_PATCH)
 
 
 def target_dates(entities: DataFrame, patches: DataFrame, since: date | None = None) -> DataFrame:
@@ -32,8 +32,11 @@ def target_dates(entities: DataFrame, patches: DataFrame, since: date | None = N
 
     Listing the days turns "is this review near an event" into an equi-join.
     """
-    days = launch_days(entities).union(patch_days(patches, entities))
-    return (days.where(F.col("date") >= since) if since else days).distinct()
+    if since is None:
+        return launch_days(entities).union(patch_days(patches, entities)).distinct()
+    # No zone is more than a day ahead of UTC, so older patches can be dropped before they are shuffled.
+    near_patches = patch_days(patches, entities, utc_since=since - timedelta(days=DAYS_AROUND_PATCH + 1))
+    return launch_days(entities).union(near_patches).where(F.col("date") >= since).distinct()
 
 
 def count_target_dates(entities: DataFrame, targets: DataFrame) -> DataFrame:

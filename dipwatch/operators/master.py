@@ -49,6 +49,19 @@ def fill_signals(attached: DataFrame, look_ahead: bool) -> DataFrame:
     return attached.withColumns(filled).fillna(0, ["hotfix_count"])
 
 
+def signal_ages(attached: DataFrame) -> DataFrame:
+    """Per entity, on how many of its rows each filled signal was really measured, and how many days ago it last was."""
+    ages = (
+        F.expr(formula)
+        for signal, source in zip(FILLED_SIGNALS, ("review", "trend"), strict=True)
+        for formula in (
+            f"count({signal}) AS {source}_rows",
+            f"datediff(max(date), max(date) FILTER (WHERE {signal} IS NOT NULL)) AS {source}_age_days",
+        )
+    )
+    return attached.groupBy("entity_id").agg(F.expr("max(date) AS date"), F.expr("count(*) AS n_rows"), *ages)
+
+
 def recent_master(attached: DataFrame, entities: DataFrame, fit: CrisisFit) -> DataFrame:
     """The master table of a run, for the entities that have prices, reviews, searches and a valid market cap."""
     filled = fill_signals(attached.where("has_reviews AND has_trend"), look_ahead=True)

@@ -1,9 +1,11 @@
 """The patch log: when each build shipped, and which builds were emergency fixes."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dipwatch.functions.dates import DAY, HOUR, day_safe_slot, epoch_seconds, local_date, parse_date, parse_time
+from dipwatch.functions.dates import DAY, EPOCH, HOUR, day_safe_slot, epoch_seconds, local_date, parse_date, parse_time
 from dipwatch.functions.evaluation import computed_once
 from dipwatch.functions.text import is_missing, non_blank
 from dipwatch.operators.entities import zones
@@ -47,14 +49,17 @@ def unreadable_dates(patches: DataFrame) -> DataFrame:
     return patches.where(parse_date(F.col("patch_date")).isNull()).select("entity_id", "build_id", "patch_date")
 
 
-def local_patch_days(patches: DataFrame, entities: DataFrame) -> DataFrame:
-    """``n_patches`` per entity and local ``date``. A hot game's rows are reduced before they meet its zone."""
-    slot = day_safe_slot(F.col("utc_seconds")).alias("slot")
+def local_patch_days(patches: DataFrame, entities: DataFrame, utc_since: date = date.min) -> DataFrame:
+    """``n_patches`` per entity and local ``date``, of the patches from the UTC day ``utc_since`` on.
+
+    A hot game's rows are reduced before they meet its zone.
+    """
     return (
         with_utc_time(patches)
-        .groupBy("entity_id", slot)
-        .agg(F.count("utc_seconds").alias("n_patches"))
-        .where("n_patches > 0")
+        .withColumn("slot", computed_once(day_safe_slot(F.col("utc_seconds"))))
+        .where(F.col("slot") >= (utc_since - EPOCH).days * DAY)
+        .groupBy("entity_id", "slot")
+        .agg(F.count("*").alias("n_patches"))
         .join(zones(entities), "entity_id")
         .withColumn("date", computed_once(local_date(F.col("slot"), F.col("zone"))))
         .where("date IS NOT NULL")

@@ -109,7 +109,8 @@ def audit_bars(bars: DataFrame) -> DataFrame:
     )
     # A gap runs from the weekday after the last weekday bar, or from the first bar of all, up to this row.
     earlier = BY_TICKER.ordered.rowsBetween(Window.unboundedPreceding, -1)
-    gap_start = F.coalesce(F.max(F.expr("IF(is_weekday, number + 1, NULL)")).over(earlier), F.min("number").over(earlier))
+    after_last_bar = F.max(F.expr("IF(is_weekday, number + 1, NULL)")).over(earlier)
+    gap_start = F.coalesce(after_last_bar, F.min("number").over(earlier))
     return (
         days.withColumns({"is_weekday": is_weekday("date"), "number": weekday_number("date")})
         .withColumn("gap", F.col("number") - gap_start)

@@ -23,15 +23,22 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     return dealt.join(copies.repartition(*on, "_lane"), [*on, "_lane"], how).drop("_lane")
 
 
+def in_sorted_ranges(rows: DataFrame, *order_by: str) -> DataFrame:
+    """Add ``range_no``, which cuts the rows into runs of about equal size that follow each other in sort order.
+
+    The bounds come from a sample, so the result is written out: a retried task must not see other bounds.
+    """
+    return materialize(rows.repartitionByRange(*order_by).withColumn("range_no", F.spark_partition_id()), "ranges")
+
+
 def with_position(rows: DataFrame, order_by: str, name: str) -> DataFrame:
     """Number ``rows`` from 1 in the order of the unique column ``order_by``, without a single sorting task.
 
-    Rows are numbered within sorted ranges and shifted by the sizes of the ranges before. Range bounds come from a
-    sample, so the ranges are written out once: a retried task must not see other bounds.
+    Rows are numbered within sorted ranges, and shifted by the sizes of the ranges before.
     """
-    ranges = materialize(rows.repartitionByRange(order_by).withColumn("_range", F.spark_partition_id()), "ranges")
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = in_sorted_ranges(rows, order_by)
+    earlier = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shuffle partition, however many rows there are.
-    offsets = ranges.groupBy("_range").count().select("_range", F.sum("count").over(earlier).alias("_offset"))
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(order_by)) + F.coalesce("_offset", F.lit(0))
-    return ranges.join(F.broadcast(offsets), "_range").withColumn(name, position).drop("_range", "_offset")
+    offsets = ranges.groupBy("range_no").count().select("range_no", F.sum("count").over(earlier).alias("_offset"))
+    position = F.row_number().over(Window.partitionBy("range_no").orderBy(order_by)) + F.coalesce("_offset", F.lit(0))
+    return ranges.join(F.broadcast(offsets), "range_no").withColumn(name, position).drop("range_no", "_offset")

@@ -1,7 +1,8 @@
 """Chaining overlapping search batches, each on its own scale, into long comparable series.
 
-A game may have any number of batches, so no window runs over all of them. Each running quantity is worked out
-within an hour of fetches, then over the hours' closing values, and the two are put together.
+A game may have any number of batches, so no window runs over all of them. The batches are cut into sorted ranges
+of even size. Each running quantity is worked out within a range, then over the ranges' closing values, and the two
+are put together.
 """
 
 from functools import reduce
@@ -9,12 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dipwatch.functions.dates import HOUR, seconds_since_epoch
+from dipwatch.operators.skew import in_sorted_ranges
 from dipwatch.operators.trends import FEEDS, Feed
 from dipwatch.runtime import materialize
 
 _CHAIN = ["entity_id", "lang"]
-_HOUR = [*_CHAIN, "hour"]
+_RANGE = [*_CHAIN, "range_no"]
 _BATCH = [*_CHAIN, "fetched_at"]
 
 
@@ -36,22 +37,19 @@ def stitch_batches(english: DataFrame, korean: DataFrame) -> DataFrame:
 
 def _finished_days(feed: Feed, rows: DataFrame) -> DataFrame:
     total = F.expr(" + ".join(f"coalesce({column}, 0L)" for column in feed.columns.values()))
-    finished = rows.where("entity_id IS NOT NULL AND NOT is_partial <=> true").withColumn("lang", F.lit(feed.lang))
+    finished = rows.where("NOT is_partial <=> true").withColumn("lang", F.lit(feed.lang))
     return finished.select(*_BATCH, "trend_date", total.alias("total"), feed.peak().alias("peak"))
 
 
 def _links(days: DataFrame) -> DataFrame:
     """Per batch, the ``ratio`` of the scale of the batch before to its own, null where they cannot be compared."""
-    in_hour = Window.partitionBy(*_HOUR).orderBy("fetched_at")
-    batches = (
-        days.groupBy(*_BATCH)
-        .agg(F.expr("map_from_entries(collect_set(struct(trend_date, total))) AS totals"))
-        .withColumn("hour", F.floor(seconds_since_epoch(F.col("fetched_at")).cast("bigint") / HOUR))
-    )
+    packed = days.groupBy(*_BATCH).agg(F.expr("map_from_entries(collect_set(struct(trend_date, total))) AS totals"))
+    batches = in_sorted_ranges(packed, *_BATCH)
+    in_range = Window.partitionBy(*_RANGE).orderBy("fetched_at")
     handovers = (
-        batches.groupBy(*_HOUR)
+        batches.groupBy(*_RANGE)
         .agg(F.expr("max_by(totals, fetched_at) AS closing"))
-        .select(*_HOUR, F.lag("closing").over(Window.partitionBy(*_CHAIN).orderBy("hour")).alias("handed_over"))
+        .select(*_RANGE, F.lag("closing").over(Window.partitionBy(*_CHAIN).orderBy("range_no")).alias("handed_over"))
     )
     shared = """filter(map_values(map_zip_with(earlier, totals, (day, theirs, ours) -> array(theirs, ours))),
                        pair -> pair[0] IS NOT NULL AND pair[1] IS NOT NULL)"""
@@ -60,26 +58,26 @@ def _links(days: DataFrame) -> DataFrame:
         for place, side in enumerate(("theirs", "ours"))
     }
     return (
-        batches.join(handovers, _HOUR, "left")
-        .withColumn("earlier", F.coalesce(F.lag("totals").over(in_hour), "handed_over"))
+        batches.join(handovers, _RANGE)
+        .withColumn("earlier", F.coalesce(F.lag("totals").over(in_range), "handed_over"))
         .withColumn("shared", F.expr(shared))
         .withColumns(sums)
-        .selectExpr(*_HOUR, "fetched_at", "IF(theirs > 0 AND ours > 0, theirs / ours, NULL) AS ratio")
+        .selectExpr(*_RANGE, "fetched_at", "IF(theirs > 0 AND ours > 0, theirs / ours, NULL) AS ratio")
     )
 
 
 def _chain(links: DataFrame) -> DataFrame:
     """Per batch, its ``segment`` and as ``factor`` the product of the ratios since that segment's start."""
-    steps = links.selectExpr(*_HOUR, "fetched_at", "int(ratio IS NULL) AS starts", "coalesce(ratio, 1D) AS ratio")
-    batches = _accumulate(steps, _HOUR, "fetched_at")
-    hours = batches.groupBy(*_HOUR).agg(F.expr("max(segment) AS starts"), F.expr("max_by(factor, fetched_at) AS ratio"))
-    by_hour = Window.partitionBy(*_CHAIN).orderBy("hour")
-    openings = _accumulate(hours, _CHAIN, "hour").select(
-        *_HOUR,
-        F.lag("segment", default=0).over(by_hour).alias("opening_segment"),
-        F.lag("factor").over(by_hour).alias("opening_factor"),
+    steps = links.selectExpr(*_RANGE, "fetched_at", "int(ratio IS NULL) AS starts", "coalesce(ratio, 1D) AS ratio")
+    batches = _accumulate(steps, _RANGE, "fetched_at")
+    ends = batches.groupBy(*_RANGE).agg(F.expr("max(segment) AS starts"), F.expr("max_by(factor, fetched_at) AS ratio"))
+    by_range = Window.partitionBy(*_CHAIN).orderBy("range_no")
+    openings = _accumulate(ends, _CHAIN, "range_no").select(
+        *_RANGE,
+        F.lag("segment", default=0).over(by_range).alias("opening_segment"),
+        F.lag("factor").over(by_range).alias("opening_factor"),
     )
-    return batches.join(openings, _HOUR).selectExpr(
+    return batches.join(openings, _RANGE).selectExpr(
         *_BATCH,
         "int(opening_segment + segment) AS segment",
         "IF(segment = 0, opening_factor, 1D) * factor AS factor",

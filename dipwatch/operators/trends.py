@@ -119,7 +119,7 @@ def latest_batches(wide: DataFrame, window: RunWindow) -> DataFrame:
 def zero_filled(wide: DataFrame) -> DataFrame:
     """``wide`` with all eight value columns as integers, last and in order; a missing cell or column gives 0."""
     others = [column for column in wide.columns if column not in VALUE_COLUMNS]
-    cells = (f"coalesce(int({column if column in wide.columns else 'NULL'}), 0) AS {column}" for column in VALUE_COLUMNS)
+    cells = (f"coalesce(int({name if name in wide.columns else 'NULL'}), 0) AS {name}" for name in VALUE_COLUMNS)
     return wide.selectExpr(*others, *cells)
 
 

@@ -11,11 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dipwatch.models import scoring
-from dipwatch.models.bundles import Bundle, Registry
+from dipwatch.models.bundles import Bundle
 from dipwatch.operators import coverage, events, master, patches, trends
 from dipwatch.operators.crisis import FIT_SCHEMA, CrisisFit
 from dipwatch.operators.entities import left_out
-from dipwatch.operators.features import AVAILABLE_FEATURES
 from dipwatch.plans.datasets import Recent, recent
 from dipwatch.runtime import concurrently, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE
@@ -25,8 +24,7 @@ from dipwatch.sources.store import StoredTable, TableSpec
 log = logging.getLogger(__name__)
 
 RUN_INPUTS = (
-    "entities", "price_bars", "review_pages", "patches", "trend_en", "trend_ko",
-    "term_taxonomy", "signal_history", "model_bundles",
+    "entities", "price_bars", "review_pages", "patches", "trend_en", "trend_ko", "term_taxonomy", "signal_history",
 )
 
 
@@ -204,7 +202,7 @@ def risk_prediction(
 ) -> DataFrame:
     """Write the run's master table and report each entity's risk of a 2% fall within three days."""
     stages = Stages(recent(spark, input_dir, run_date), output_dir)
-    bundle, rows = concurrently(lambda: _usable_bundle(stages.run, model_dir), lambda: stages.run.master)
+    bundle, rows = concurrently(lambda: stages.run.bundle(model_dir), lambda: stages.run.master)
     stages.write(MASTER, rows)
     return stages.predict(bundle)
 
@@ -214,19 +212,22 @@ def predict_from_master(
 ) -> DataFrame:
     """Report each entity's risk from the master table that was last written to ``output_dir``."""
     stages = Stages(recent(spark, input_dir), output_dir)
-    return stages.predict(_usable_bundle(stages.run, model_dir))
+    return stages.predict(stages.run.bundle(model_dir))
 
 
-def risk_report(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def risk_report(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE, model_dir: str | None = None
+) -> DataFrame:
     """Report each entity's risk straight from the landed tables, writing nothing."""
-    run = recent(spark, input_dir, run_date)
-    bundle, rows = concurrently(run.bundle, lambda: run.master)
-    return scoring.report(bundle.score(scoring.latest_features(rows, run.entities, bundle)), bundle)
+    bundle, latest = recent(spark, input_dir, run_date).to_score(model_dir)
+    return scoring.report(bundle.score(latest), bundle)
 
 
-def company_watchlist(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def company_watchlist(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE, model_dir: str | None = None
+) -> DataFrame:
     """Rank the publishers by the risk of their riskiest game."""
-    return scoring.watchlist(risk_report(spark, input_dir, run_date))
+    return scoring.watchlist(risk_report(spark, input_dir, run_date, model_dir))
 
 
 def daily_risk_run(
@@ -242,8 +243,8 @@ def daily_risk_run(
     stopped run again goes on with the stages that had not finished.
     """
     run = recent(spark, input_dir, run_date)
-    run.landing.check(*(name for name in RUN_INPUTS if not (model_dir and name == "model_bundles")))
-    bundle = _usable_bundle(run, model_dir)
+    run.landing.check(*RUN_INPUTS, *(() if model_dir else ("model_bundles",)))
+    bundle = run.bundle(model_dir)
     stages = Stages(run, f"{output_dir or scratch_dir(spark, 'runs')}/{run_date}")
     finance, sentiment, trend, fit = concurrently(
         lambda: stages.unless_finished(stages.finance, FINANCE, WITHOUT_FINANCE),
@@ -263,10 +264,3 @@ def daily_risk_run(
         .join(verdicts, "entity_id", "left")
         .selectExpr(*counts.columns, "coalesce(reason, 'scored') AS outcome", "risk_status")
     )
-
-
-def _usable_bundle(run: Recent, model_dir: str | None) -> Bundle:
-    """The current bundle of a training output folder, or else the landed one, checked before anything is written."""
-    bundle = Registry(run.spark, model_dir).load() if model_dir else run.bundle()
-    bundle.require_features(AVAILABLE_FEATURES)
-    return bundle

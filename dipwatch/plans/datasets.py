@@ -5,7 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dipwatch.models.bundles import CURRENT, Bundle, pick_bundle
+from dipwatch.errors import NotEnoughDataError
+from dipwatch.models.bundles import CURRENT, Bundle, Registry, pick_bundle
+from dipwatch.models.scoring import latest_features
 from dipwatch.operators import events, features, master, patches, prices, reviews, trends
 from dipwatch.operators.crisis import CrisisFit, fit_crisis_index
 from dipwatch.operators.entities import clean_entities
@@ -26,9 +28,17 @@ class Inputs:
         """A landed table."""
         return self.landing.table(name)
 
-    def bundle(self, name: str = CURRENT) -> Bundle:
-        """A landed model bundle."""
-        return pick_bundle(self.table("model_bundles"), name, self.landing.path("model_bundles"))
+    def bundle(self, model_dir: str | None = None) -> Bundle:
+        """The current bundle of a training job's output folder, or else the landed one.
+
+        Fails if it is absent or needs a feature that no job makes.
+        """
+        if model_dir:
+            bundle = Registry(self.spark, model_dir).load(CURRENT)
+        else:
+            bundle = pick_bundle(self.table("model_bundles"), CURRENT, self.landing.path("model_bundles"))
+        bundle.require_features(features.AVAILABLE_FEATURES)
+        return bundle
 
     @cached_property
     def entities(self) -> DataFrame:
@@ -102,6 +112,11 @@ class Recent(Inputs):
         """The master table with the model features."""
         return features.with_risk_features(self.master)
 
+    def to_score(self, model_dir: str | None = None) -> tuple[Bundle, DataFrame]:
+        """The current bundle, and each entity's newest feature row as that bundle is to see it."""
+        bundle, rows = concurrently(lambda: self.bundle(model_dir), lambda: self.master)
+        return bundle, latest_features(rows, self.entities, bundle)
+
 
 class Archive(Inputs):
     """The datasets over everything that has landed for the tracked games."""
@@ -155,11 +170,16 @@ class History(Inputs):
     @cached_property
     def features(self) -> DataFrame:
         """The thirteen features and the label, which may be null, of every usable row."""
-        fit, rows = concurrently(
-            lambda: self.crisis_fit, lambda: features.with_series_features(features.with_label(self.usable))
-        )
+        rows = features.with_series_features(features.with_label(self.usable))
         columns = ("game_id", "obs_date", "company", *features.MODEL_FEATURES, "label")
-        return features.with_row_features(rows, fit).select(*columns)
+        return features.with_row_features(rows, self._fit_or_neutral()).select(*columns)
+
+    def _fit_or_neutral(self) -> CrisisFit:
+        """A history with nothing to fit on has no usable row either, so any calibration gives the same result."""
+        try:
+            return self.crisis_fit
+        except NotEnoughDataError:
+            return CrisisFit(n_rows=0, mean_neg=0, sd_neg=1, mean_trend=0, sd_trend=1, load_neg=0, load_trend=0)
 
 
 def recent(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> Recent:

@@ -1,6 +1,7 @@
 -- The highest trouble-related reading per entity and day.
 WITH every_reading AS (
-    SELECT entity_id, trend_date, term, readings[place] AS value FROM standing_feed_rows JOIN requested_terms USING (feed)
+    SELECT entity_id, trend_date, term, readings[place] AS value
+    FROM standing_feed_rows JOIN requested_terms USING (feed)
     UNION ALL
     SELECT entity_id, trend_date, term, value FROM phrase_tagging
 )

@@ -92,7 +92,10 @@ def trend_store_upsert(
 
 
 def review_archive_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge crawled reviews into the review archive, keeping the newest version of each."""
+    """Merge crawled reviews into the review archive, keeping the newest version of each.
+
+    The landed reviews fill the archive the first time. Later runs take in only pages.
+    """
     landing = Landing(spark, input_dir)
     stored = REVIEW_ARCHIVE.at(spark, output_dir or scratch_dir(spark, "upkeep"))
 
@@ -107,7 +110,10 @@ def review_archive_merge(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def patch_log_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the builds on saved pages into the patch log, and quarantine rows without a build id."""
+    """Merge the builds on saved pages into the patch log, and quarantine rows without a build id.
+
+    The landed patch log fills the stored one the first time. Later runs take in only pages.
+    """
     landing, folder = Landing(spark, input_dir), output_dir or scratch_dir(spark, "upkeep")
     stored = PATCH_LOG.at(spark, folder)
     logged = versions.logged_builds(landing.table("patches"))

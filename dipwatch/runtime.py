@@ -47,7 +47,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise DipwatchError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="dipwatch-"))
     return context.getCheckpointDir()

@@ -58,7 +58,8 @@ class Landing:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A landed table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(LANDED[name])
+        # By default Spark would silently skip a new file that is dated a week before one it has already read.
+        reader = self.spark.readStream.schema(LANDED[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path for a folder. A pattern lets the table be a single file as well.

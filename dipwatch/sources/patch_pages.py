@@ -13,8 +13,6 @@ CELLS_PER_BUILD = 7
 DATE_CELL, DAY_CELL, TIME_CELL, TITLE_CELL, BUILD_ID_CELL = 0, 1, 2, 3, 6
 TITLE_SEPARATOR = "·"
 
-PATCH_COLUMNS = ("patch_date", "patch_day", "patch_time", "patch_title", "build_id", "patch_link")
-
 
 def extract_builds(pages: DataFrame) -> DataFrame:
     """One row per build on each page, numbered from 1 in ``row_no``, with the page's ``game``.

@@ -33,20 +33,20 @@ def stream_risk_status(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    model_dir: str | None = None,
     fit: CrisisFit | None = None,
 ) -> DataFrame:
     """Log each day on which a game's verdict under the current model changes. A game starts as safe.
 
-    The crisis index is ``fit``, or else calibrated on the rows that are there at the first start; it is stored and
-    stays the same over restarts. Rows may come in any order within a micro-batch. A row no newer than one that an
-    earlier micro-batch scored cannot change alerts that are out, and is set aside.
+    The crisis index is ``fit``, else the bundle's own, else calibrated on the rows that are there at the first start.
+    It is stored, and stays the same over restarts. Rows may come in any order within a micro-batch. A row no newer
+    than one that an earlier micro-batch scored cannot change alerts that are out, and is set aside.
     """
     job = StreamJob(spark, "risk_status", input_dir, output_dir, files_per_batch)
     inputs, tails, stored_fit = Inputs(job.landing), job.table(TAILS), job.table(CRISIS_FIT)
-    bundle = inputs.bundle()
-    bundle.require_features(features.AVAILABLE_FEATURES)
+    bundle = inputs.bundle(model_dir)
     if not stored_fit.exists():
-        stored_fit.replace((fit or inputs.crisis_fit).to_frame(spark))
+        stored_fit.replace((fit or bundle.crisis_fit or inputs.crisis_fit).to_frame(spark))
     calibration = CrisisFit.from_frame(stored_fit.read())
 
     def take_in(signals: DataFrame, label: str) -> None:

@@ -10,6 +10,9 @@ from dipwatch.operators.features import MODEL_FEATURES
 N_ENTITIES = 40
 FIRST_DAY, LAST_DAY = date(2024, 2, 10), date(2024, 4, 7)
 
+COMPANIES = ("Acme", " Acme\u3000", "acme", "NA", 'Q "x",\nLtd.', "별빛")
+BRANDS = ("Star Forge", "StarForge", "A/B: ? C", "a\u3000 b", "<|>")
+LINKS = ("/n/1/", "../n/2", "3?a=1&amp;b=2", "//cdn.example/4", "http://x.example/5", "#top", "?p=2", "")
 ZONES = (
     "Asia/Seoul", "America/Los_Angeles", "America/New_York", "Asia/Kathmandu", "Pacific/Kiritimati", "Europe/London",
     "Australia/Lord_Howe", "America/St_Johns", "UTC", "EST", None, "", "\tAsia/Tokyo\u3000",
@@ -95,10 +98,10 @@ class _Maker(random.Random):
         share = 0 if number == 1 else 0.1
         return (
             number,
-            self.mostly(self.choice(("Acme", " Acme\u3000", "acme", "NA", 'Q "x",\nLtd.', "별빛")), None, " ", share=share),
+            self.mostly(self.choice(COMPANIES), None, " ", share=share),
             self.mostly(f" T{number % 12}" if number % 3 else "T0", None, "", "t1", "GONE", share=share),
             self.mostly(f"{number}0 ", None, "12a", "１２", "", "-4", share=share),
-            self.mostly(self.choice(("Star Forge", "StarForge", "A/B: ? C", "a\u3000 b", "<|>")), None, "\t", share=share),
+            self.mostly(self.choice(BRANDS), None, "\t", share=share),
             self.mostly(self.choice(("별 대장간", " 붉은 달 ")), None, "", share=share),
             self.mostly(self.choice(ZONES), *BAD_ZONES, share=share),
             self.date_text(),
@@ -116,7 +119,8 @@ class _Maker(random.Random):
                 if self.random() < (0.8 if day.weekday() < 5 else 0.15):
                     for fetched in sorted({self.arrival(day), self.arrival(day)}):
                         volume = self.mostly(self.randint(1, 10**6), None, 0, -1, 2**40)
-                        yield f"T{number}", day, self.mostly(close, None, 0.0, math.nan, math.inf, -1.0), volume, fetched
+                        price = self.mostly(close, None, 0.0, math.nan, math.inf, -1.0)
+                        yield f"T{number}", day, price, volume, fetched
 
     def reviews(self):
         for review_id in range(4000):
@@ -152,7 +156,8 @@ class _Maker(random.Random):
             for place, cursor in enumerate(cursors[:-1]):
                 for _ in range(self.mostly(1, 0, 2, 3)):
                     onward = self.mostly(cursors[place + 1], None, self.choice(cursors), cursor)
-                    body = json.dumps({"reviews": [self.page_item() for _ in range(self.randint(0, 9))], "cursor": onward})
+                    items = [self.page_item() for _ in range(self.randint(0, 9))]
+                    body = json.dumps({"reviews": items, "cursor": onward})
                     body = self.mostly(body, *BAD_BODIES, body[:-1], body[: len(body) // 2], f" {body}\n")
                     status = self.mostly(200, 429, None, share=0.05)
                     yield crawl_id, entity_id, lang, cursor, status, body, datetime(2024, 3, self.randint(24, 26))
@@ -161,10 +166,11 @@ class _Maker(random.Random):
         time = self.choice(("00:00", "02:30", "14:59:59", "15:00", " 23:59 ", f"{self.randrange(24):02d}:15"))
         build = self.mostly(str(self.randrange(40)), None, "", " ", " 7 ", "07")
         link = self.choice((None, "", "https://builds.example/n/1"))
-        return self.entity_id(), self.date_text(), "Mon", self.mostly(time, *BAD_TIMES), self.choice(TITLES), build, link
+        entity_id, day, time = self.entity_id(), self.date_text(), self.mostly(time, *BAD_TIMES)
+        return entity_id, day, "Mon", time, self.choice(TITLES), build, link
 
     def patch_row(self):
-        href = self.choice(("/n/1/", "../n/2", "3?a=1&amp;b=2", "//cdn.example/4", "http://x.example/5", "#top", "?p=2", ""))
+        href = self.choice(LINKS)
         title = self.choice((
             f'<a data-href="#" href="{href}">Fix &amp;amp; <b>more</b></a> <a href="/other">2</a>',
             f"<A title='a > b' HREF='{href}'>&#xD55C;&#44544; &#128736; &lt;b&gt;</A>",
@@ -173,7 +179,8 @@ class _Maker(random.Random):
             " R&D \n\t 1 < 2&nbsp;&unknown; <!-- <td>old</td> -->",
             "",
         ))
-        cells = ["<a href='/day'>9 March 2024</a>", "Sat", "16:30", title, "", "", self.mostly(self.randrange(60), " "), "x"]
+        build = self.mostly(self.randrange(60), " ")
+        cells = ["<a href='/day'>9 March 2024</a>", "Sat", "16:30", title, "", "", build, "x"]
         td = self.choice(("td", "TD"))
         return "<tr class=b>" + "".join(f"<{td}>{cell}</{td}>" for cell in cells[: self.mostly(7, 1, 6, 8)]) + "</tr>\n"
 
@@ -190,8 +197,8 @@ class _Maker(random.Random):
         return page_id, self.entity_id(), url, html, datetime(2024, 4, self.randint(1, 2))
 
     def batches(self):
-        times = (datetime(2024, 3, 9), datetime(2024, 3, 25), datetime(2024, 3, 25, 0, 10), datetime(2024, 3, 25, 0, 20),
-                 datetime(2024, 4, 1), datetime(2024, 4, 3, 23, 59, 59), datetime(2024, 4, 4))
+        times = [datetime(2024, 3, 9), *(datetime(2024, 3, 25, 0, minute) for minute in (0, 10, 20))]
+        times += [datetime(2024, 4, 1), datetime(2024, 4, 3, 23, 59, 59), datetime(2024, 4, 4)]
         for entity_id in range(1, N_ENTITIES + 3):
             for fetched in self.sample(times, self.randint(0, len(times))):
                 last, top = self.mostly(fetched.date(), date(2024, 3, 1)), self.mostly(100, 0, 1, share=0.25)

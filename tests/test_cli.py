@@ -14,12 +14,17 @@ def test_every_job_is_listed_with_a_summary():
     assert "merge_bars" not in jobs()
 
 
-def test_a_job_takes_only_its_own_options():
+def test_dates_are_parsed():
     options = build_parser().parse_args(["price_bars_upsert", "in", "--cutoffs", "2024-01-01", "2024-02-01"])
     assert options.cutoffs == [date(2024, 1, 1), date(2024, 2, 1)]
-    for arguments in (["price_bar_audit", "in", "--run-date", "2024-01-01"], ["predict_from_master", "in"]):
-        with pytest.raises(SystemExit):
-            build_parser().parse_args(arguments)
+
+
+@pytest.mark.parametrize(
+    "command", ["price_bar_audit in --run-date 2024-01-01", "predict_from_master in", "daily_risk_run in"]
+)
+def test_a_foreign_or_missing_option_is_refused(command):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(command.split())
 
 
 @pytest.fixture

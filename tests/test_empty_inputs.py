@@ -33,6 +33,11 @@ def test_no_rows_in_no_rows_out(spark, empty_dir, job):
     assert jobs()[job](spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("job", ["history_features", "company_holdout", "crisis_index_expanding_fit"])
+def test_a_history_without_any_row(spark, tmp_path, job):
+    assert jobs()[job](spark, write_tables(tmp_path, signal_history=[])).collect() == []
+
+
 def test_summaries_keep_their_rows(spark, empty_dir):
     assert tuples(studies.signal_lead_lag(spark, empty_dir), "n_pairs", "correlation") == [(0, None)] * 44
     drift = evaluation.signal_drift(spark, empty_dir).drop("feature")

@@ -47,7 +47,7 @@ def test_distinct_reviewers(spark, folder):
 
 def test_distinct_reviewers_of_a_very_popular_game(spark):
     reviews = spark.range(2_000_000).selectExpr(
-        "1L AS entity_id", "id % 700000 AS author_id", "1704067200 + id * 4 AS timestamp_created", "id % 2 = 0 AS voted_up"
+        "1L AS entity_id", "id % 700000 AS author_id", "id * 4 AS timestamp_created", "id % 2 = 0 AS voted_up"
     )
     overall = profiles.distinct_reviewers(reviews).where("period = 'all'").first()
     assert (overall.reviewers, overall.negative_reviewers) == pytest.approx((700_000, 350_000), rel=0.05)

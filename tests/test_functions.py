@@ -40,7 +40,8 @@ def test_every_month_name_is_read(evaluate):
 
 def test_other_date_texts_are_unreadable(evaluate):
     texts = [
-        None, "", "2024-1-9", "2023-02-29", "31 April 2024", "9 Sept 2024", "Jan 9, 2024", "January 9 2024", "13/1/2024",
+        None, "", "2024-1-9", "2023-02-29", "31 April 2024", "13/1/2024",
+        "9 Sept 2024", "Jan 9, 2024", "January 9 2024",
         "1/9/24", "2024-01-09 10:00", "2024", "0000-01-01", "２０２４-01-09", "9  January 2024", "0 May 2024", "epoch",
     ]
     assert evaluate(dates.parse_date, texts) == dict.fromkeys(texts)
@@ -70,7 +71,8 @@ def test_rounding_to_a_slot_never_changes_the_day_in_any_zone(spark):
     instants = all_zones.withColumn("second", F.expr("explode(sequence(0L, 1900000000L, 100003L))"))
     second, zone = F.col("second"), F.col("zone")
     assert all_zones.count() > 590
-    assert instants.where(dates.local_date(second, zone) != dates.local_date(dates.day_safe_slot(second), zone)).isEmpty()
+    exact, rounded = dates.local_date(second, zone), dates.local_date(dates.day_safe_slot(second), zone)
+    assert instants.where(exact != rounded).isEmpty()
 
 
 def test_weekday_arithmetic(evaluate):

@@ -13,7 +13,7 @@ from dipwatch.plans import backfill, daily, evaluation, intake, steps, studies
 from dipwatch.plans.datasets import archive, recent
 from dipwatch.sources.csv_files import CsvFormat
 from dipwatch.sources.store import TableSpec
-from tests.support import session_settings
+from tests.support import assert_same_rows, session_settings, specified
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
@@ -102,6 +102,12 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, broadcast_up_to):
     assert max(per_task) < 1.3 * 30_000 / 8
 
 
+def test_batches_are_stitched_across_the_ranges_that_split_a_game(spark, messy_dir):
+    many_ranges = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_ranges):
+        assert_same_rows(backfill.trend_batch_stitch(spark, messy_dir), specified(messy_dir, "trend_batch_stitch"))
+
+
 def test_a_hot_game_is_written_by_several_tasks_and_the_others_by_one(spark, out, monkeypatch):
     monkeypatch.setattr("dipwatch.sources.csv_files.ROWS_PER_FILE", 100)
     rows = spark.range(2400, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id % 20) AS k", "id")

@@ -63,7 +63,8 @@ def test_gap_filling_equals_pandas(spark, values):
 @given(st.sets(st.dates(date(2024, 3, 1), date(2024, 3, 31)), min_size=1, max_size=8))
 def test_weekday_alignment_equals_pandas(spark, days):
     aligned = SERIES.on_weekdays(frame(spark, "key string, date date, x int", [("a", day, day.day) for day in days]))
-    expected = [(day, day in days, day.day if day in days else None) for day in pd.bdate_range(min(days), max(days)).date]
+    weekdays = pd.bdate_range(min(days), max(days)).date
+    expected = [(day, day in days, day.day if day in days else None) for day in weekdays]
     assert tuples(aligned, "date", "is_observed", "x") == expected
 
 

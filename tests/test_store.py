@@ -142,6 +142,7 @@ def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster()
     def cluster(conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
-    assert scratch_dir(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/dipwatch/x-")
+    configured = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_dir(configured, "x").startswith("hdfs:///shared/dipwatch/x-")
     with pytest.raises(DipwatchError, match="spark.checkpoint.dir"):
         scratch_dir(cluster({}), "x")

@@ -1,5 +1,6 @@
 """Streams end in the same tables wherever their batches are cut, and wherever they crash."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -23,7 +24,7 @@ STREAMS = [
 
 
 @pytest.mark.parametrize("job, sources, crashes", STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_batches_in_any_order_with_crashes_between(spark, messy_dir, messy_tables, tmp_path, out, job, sources, crashes):
+def test_any_batches_with_crashes_between(spark, messy_dir, messy_tables, tmp_path, out, job, sources, crashes):
     folder = write_tables(tmp_path / "in", entities=messy_tables["entities"])
 
     def land_part(part):
@@ -79,6 +80,14 @@ def test_late_praise_withdraws_a_surge(spark, tmp_path, out):
     assert reviews.stream_negative_surge(spark, str(tmp_path), out).isEmpty()
 
 
+def test_a_file_with_an_old_modification_time_is_not_skipped(spark, tmp_path, out):
+    land(tmp_path, "reviews", [review(1, True)])
+    reviews.stream_review_upsert(spark, str(tmp_path), out)
+    land(tmp_path, "reviews", [review(2, True)])
+    os.utime(tmp_path / "reviews.parquet" / "part-0001.parquet", (1e9, 1e9))
+    assert tuples(reviews.stream_review_upsert(spark, str(tmp_path), out), "n_reviews") == [(2,)]
+
+
 def test_a_game_whose_only_review_moves_away_has_no_score(spark, tmp_path, out):
     land(tmp_path, "reviews", [review(1, True)])
     reviews.stream_review_upsert(spark, str(tmp_path), out)

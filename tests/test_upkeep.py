@@ -99,7 +99,9 @@ def test_a_refreshed_master_table_equals_a_full_rebuild(spark, request, tables,
         assert_same_rows(backfill.master_late_refresh(spark, folder, out), expected)
 
 
-def test_a_refresh_writes_only_the_rows_that_changed(spark, messy_dir, tmp_path, out):
+@pytest.mark.parametrize("broadcast_up_to", [0, 10])
+def test_a_refresh_writes_only_the_rows_that_changed(spark, messy_dir, tmp_path, out, monkeypatch, broadcast_up_to):
+    monkeypatch.setattr(backfill, "MAX_BROADCAST_ENTITIES", broadcast_up_to)
     folder = without_late_rows(messy_dir, tmp_path / "early")
     late = (1, "Star boring", date(2024, 3, 13), 1000, datetime(2024, 3, 25))
     write_tables(folder, trend_phrases=[*read_table(folder, "trend_phrases"), late])

@@ -190,7 +190,8 @@ def test_no_bundles_give_no_scores(spark):
 
 
 def test_best_cutoff_and_average_precision(spark):
-    scores = [("m", 0.9, 1), ("m", 0.8, 0), ("m", 0.7, 1), ("m", 0.4, 1), ("m", 0.2, 0), ("none", 0.3, 0), ("none", 0.1, 0)]
+    scores = [("m", 0.9, 1), ("m", 0.8, 0), ("m", 0.7, 1), ("m", 0.4, 1), ("m", 0.2, 0)]
+    scores += [("none", 0.3, 0), ("none", 0.1, 0)]
     found = metrics.best_cutoffs(frame(spark, "model string, drop_probability double, label int", scores), "model")
     best = {row.pop("model"): list(row.values()) for row in records(found)}
     assert best["m"] == pytest.approx([0.39995, 0.817185, 0.75, 1, 0.805556])
