@@ -1,10 +1,11 @@
 """Reading flat HTML with regular expressions.
 
-Tag case, attribute order and quote style do not matter, and a quoted attribute may hold ``>``. An element nested
-in one of the same name, or one without its end tag, is not understood. Repeated groups are possessive, so the JVM
-matches them without backtracking or recursion, however long the page is.
+Tag case, attribute order and quote style do not matter, a quoted attribute may hold ``>``, and the end tags of
+table parts may be left out. An element nested in one of the same name is not understood. Repeated groups are
+possessive, so the JVM matches them without backtracking or recursion, however long the page is.
 """
 
+from html import unescape
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
@@ -17,9 +18,15 @@ _ATTRIBUTE = rf"(?:[\s/]*+[^\s/>=]++(?:\s*+=\s*+{_VALUE})?+)"
 _REST_OF_TAG = rf"(?:[^>=]++|=\s*+{_VALUE})*+>"
 _ANY_TAG = rf"<[/!?]?[A-Za-z]{_REST_OF_TAG}"
 _UNRENDERED = r"(?is)<!--.*?-->|<(script|style)(?=[\s>]).*?</\1\s*>"
-_REFERENCE = r"&(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);"
+_CHARACTER_REFERENCE = r"&(#[0-9]++|#[xX][0-9A-Fa-f]++|[A-Za-z][A-Za-z0-9]*+(?=;));?"
 _NAMED_CODE_POINTS = {**name2codepoint, "apos": 39, "AMP": 38, "LT": 60, "GT": 62, "QUOT": 34}
 
+# Browsers read the numbers 128 to 159 as Windows-1252, and not as control characters.
+_WINDOWS_CHARACTERS = "".join(unescape(f"&#{number};") for number in range(128, 160))
+
+# An element ends at the next start or end tag of its own name, or of one of these.
+_ALSO_ENDED_BY = {"tbody": ("tfoot", "table"), "td": ("th",)}
+
 
 def _up_to_value(attribute: str) -> str:
     """Matches from the end of a tag's name to the value of its first ``attribute``."""
@@ -28,11 +35,12 @@ def _up_to_value(attribute: str) -> str:
 
 
 def _element(tag: str, attributes: dict[str, str]) -> str:
-    """Matches a whole element that has the given attribute values; group 1 is its content."""
+    """Matches a start tag that has the given attribute values, and as group 1 the content after it."""
     required = "".join(
         rf"""(?={_up_to_value(name)}(?-i:"{value}"|'{value}'|{value}[\s>]))""" for name, value in attributes.items()
     )
-    return rf"(?is)<{tag}(?=[\s/>]){required}{_REST_OF_TAG}([^<]*+(?:<(?!/{tag}\s*>)[^<]*+)*+)</{tag}\s*>"
+    ending = "|".join((tag, *_ALSO_ENDED_BY.get(tag, ())))
+    return rf"(?i)<{tag}(?=[\s/>]){required}{_REST_OF_TAG}([^<]*+(?:<(?!/?(?:{ending})[\s/>])[^<]*+)*+)"
 
 
 def without_unrendered(html: Column | str) -> Column:
@@ -41,7 +49,7 @@ def without_unrendered(html: Column | str) -> Column:
 
 
 def first_element(html: Column | str, tag: str, **attributes: str) -> Column:
-    """The markup of the first ``tag`` element with the given attribute values, null if there is none."""
+    """The start tag and content of the first ``tag`` element with the given attribute values, else null."""
     return F.regexp_substr(html, F.lit(_element(tag, attributes)))
 
 
@@ -63,7 +71,7 @@ def without_tags(html: Column | str) -> Column:
 
 def decode_references(text: Column) -> Column:
     """``text`` with numeric and named character references decoded once. Unknown names stay as they are."""
-    pieces = F.split(text, f"(?={_REFERENCE})")
+    pieces = F.split(text, f"(?={_CHARACTER_REFERENCE})")
     return F.when(text.contains("&"), F.array_join(F.transform(pieces, _decode_leading), "")).otherwise(text)
 
 
@@ -73,7 +81,7 @@ def visible_text(html: Column) -> Column:
 
 
 def _decode_leading(piece: Column) -> Column:
-    name = F.regexp_extract(piece, rf"\A{_REFERENCE}", 1)
+    name = F.regexp_extract(piece, rf"\A{_CHARACTER_REFERENCE}", 1)
     named = F.expr("map({})".format(", ".join(f"'{key}', '{value}'" for key, value in _NAMED_CODE_POINTS.items())))
     code_point = (
         F.when(name.rlike(r"\A#[xX]0*\w{1,6}\z"), F.conv(F.substr(name, F.lit(3)), 16, 10))
@@ -81,11 +89,15 @@ def _decode_leading(piece: Column) -> Column:
         .when(name.startswith("#"), "0")
         .otherwise(F.try_element_at(named, name))
     )
-    rest = F.substr(piece, F.length(name) + 3)
+    rest = F.regexp_replace(piece, rf"\A{_CHARACTER_REFERENCE}", "")
     return F.coalesce(F.concat(_character(code_point.cast("int")), rest), piece)
 
 
 def _character(code_point: Column) -> Column:
     """The character with this code point, or U+FFFD where no character has it."""
     exists = code_point.between(1, 0xD7FF) | code_point.between(0xE000, 0x10FFFF)
-    return F.when(exists, F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")).when(~exists, "\ufffd")
+    return (
+        F.when(code_point.between(128, 159), F.substr(F.lit(_WINDOWS_CHARACTERS), code_point - 127, F.lit(1)))
+        .when(exists, F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32"))
+        .when(~exists, "\N{REPLACEMENT CHARACTER}")
+    )

@@ -3,11 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Any character with Unicode's White_Space property.
 SPACE = r"\p{IsWhite_Space}"
 
 # What spreadsheet and dataframe tools write in a CSV cell that has no value.
@@ -22,7 +18,7 @@ UNSAFE_IN_FILE_NAME = '\\/*?"<>|'
 
 def trimmed(text: Column | str) -> Column:
     """``text`` without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, rf"(?s)[^{SPACE}](.*[^{SPACE}])?", 0)
 
 
 def non_blank(text: Column | str) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipwatch.functions.dates import parse_date
+from dipwatch.functions.evaluation import computed_once
 from dipwatch.functions.numeric import is_amount
 from dipwatch.functions.text import compact_slug, file_slug, is_digits, non_blank, parse_integer
 from dipwatch.operators.skew import salted_join
@@ -51,8 +52,8 @@ def clean_entities(typed: DataFrame) -> DataFrame:
         F.get(counts, 0).alias("hotfix_answer"),
     )
     listed = ", ".join(f"'{zone}'" for zone in _listed_zones(typed.sparkSession))
-    unlisted = " ".join(f"WHEN zone_name = '{name}' THEN '{zone}'" for name, zone in _UNLISTED_ZONES.items())
-    zone = F.expr(f"CASE WHEN zone_name IN ({listed}) THEN zone_name {unlisted} END")
+    unlisted = ", ".join(f"'{name}', '{zone}'" for name, zone in _UNLISTED_ZONES.items())
+    zone = F.expr(f"IF(zone_name IN ({listed}), zone_name, try_element_at(map({unlisted}), zone_name))")
     return cleaned.withColumns({"zone": zone, "has_app_id": is_digits(F.col("app_id"))})
 
 
@@ -65,7 +66,7 @@ def _listed_zones(spark: SparkSession) -> list[str]:
 
 def zones(entities: DataFrame) -> DataFrame:
     """The ``zone`` of each entity that has one."""
-    return entities.select("entity_id", "zone").where("zone IS NOT NULL")
+    return entities.select("entity_id", computed_once(F.col("zone")).alias("zone")).where("zone IS NOT NULL")
 
 
 def validate(entities: DataFrame) -> DataFrame:

@@ -2,19 +2,10 @@
 
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder."""
-
-    path: str
-    name: str
-    modified_ms: int
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -37,22 +28,16 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str):
-    file_system, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
-    return file_system.globStatus(location) or ()
-
-
-def list_matching(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
-    """The entries of ``folder`` whose names match a glob; none if the folder is absent."""
-    return [
-        Entry(status.getPath().toString(), status.getPath().getName(), status.getModificationTime())
-        for status in _matches(spark, folder, pattern)
-    ]
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute address with its scheme, the way Spark reports the files in it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The names in ``folder`` that match a glob, greatest first, fetched only as far as they are consumed."""
-    return (status.getPath().getName() for status in reversed(_matches(spark, folder, pattern)))
+    file_system, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(location) or ()))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

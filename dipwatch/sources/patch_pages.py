@@ -18,8 +18,8 @@ def extract_builds(pages: DataFrame) -> DataFrame:
     """One row per build on each page, numbered from 1 in ``row_no``, with the page's ``game``.
 
     A page without builds leaves one row whose ``row_no`` is null, and ``has_table`` says whether the table itself
-    is missing, so one pass over the pages serves both the patch log and the report. Nested tables and cells without
-    an end tag are not understood.
+    is missing, so one pass over the pages serves both the patch log and the report. Nested tables are not
+    understood.
     """
     heading = html.first_element("html", "h1", itemprop="name")
     page_title = F.substring_index(html.visible_text(html.first_element("html", "title")), TITLE_SEPARATOR, 1)

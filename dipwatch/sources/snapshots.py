@@ -11,29 +11,27 @@ from dipwatch.sources.csv_files import CsvFormat
 MASTER_SNAPSHOTS = "Master_Dataset_*"
 
 
-def newest_snapshot(spark: SparkSession, folder: str, pattern: str = MASTER_SNAPSHOTS) -> files.Entry:
-    """The matching snapshot that was modified last; a tie goes to the greatest name.
+def newest_snapshot(spark: SparkSession, folder: str, pattern: str = MASTER_SNAPSHOTS) -> str:
+    """The name of the matching snapshot that was modified last; a tie goes to the greatest name.
 
-    A snapshot is a CSV file, or a folder of them that is as new as its newest file. Only listings are read.
+    A snapshot is a CSV file, or a folder of them that is as new as its newest file. No file's content is read.
     """
-    dated = [
-        (part.modified_ms, snapshot.name.removesuffix(".csv"), snapshot)
-        for snapshot in files.list_matching(spark, folder, pattern)
-        for part in _csv_files(spark, snapshot)
-    ]
-    if not dated:
+    newest = None
+    if any(files.names_descending(spark, folder, pattern)):
+        listing = spark.read.load(f"{files.literal_glob(folder)}/{pattern}", "binaryFile", pathGlobFilter="*.csv")
+        inside_folder = F.substr("path", F.lit(len(files.qualified(spark, folder).rstrip("/")) + 2))
+        names = listing.withColumn("name", F.substring_index(inside_folder, "/", 1))
+        recency = F.struct("modificationTime", F.regexp_replace("name", r"\.csv$", ""))
+        newest = names.agg(F.max_by("name", recency)).first()[0]
+    if newest is None:
         raise MissingInputError(f"No CSV snapshot matches {pattern} in {folder}")
-    return max(dated)[-1]
+    return newest
 
 
 def read_newest_snapshot(
     spark: SparkSession, folder: str, schema: str, layout: CsvFormat = CsvFormat(), pattern: str = MASTER_SNAPSHOTS
 ) -> DataFrame:
-    """The rows of the newest snapshot, led by its ``snapshot_name``. No other snapshot is opened."""
-    snapshot = newest_snapshot(spark, folder, pattern)
-    rows = layout.read_foreign(spark, StructType.fromDDL(schema), snapshot.path)
-    return rows.select(F.lit(snapshot.name.removesuffix(".csv")).alias("snapshot_name"), "*")
-
-
-def _csv_files(spark: SparkSession, snapshot: files.Entry) -> list[files.Entry]:
-    return files.list_matching(spark, snapshot.path, "*.csv") or ([snapshot] if snapshot.name.endswith(".csv") else [])
+    """The rows of the newest snapshot, led by its ``snapshot_name``."""
+    name = newest_snapshot(spark, folder, pattern)
+    rows = layout.read_foreign(spark, StructType.fromDDL(schema), f"{folder}/{name}")
+    return rows.select(F.lit(name.removesuffix(".csv")).alias("snapshot_name"), "*")

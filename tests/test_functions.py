@@ -86,9 +86,9 @@ def test_weekday_arithmetic(evaluate):
 
 def test_white_space_is_exactly_unicodes(evaluate):
     spaces = {chr(code) for code in range(sys.maxunicode) if chr(code).isspace() and not 0x1C <= code <= 0x1F}
-    padded = [f"{space}a b{space}" for space in spaces]
-    assert set(text.WHITE_SPACE) == spaces
-    assert evaluate(text.trimmed, padded) == evaluate(text.single_spaced, padded) == dict.fromkeys(padded, "a b")
+    lookalikes = set(map(chr, (0x00, 0x1C, 0x1F, 0x180E, 0x200B, 0x2060, 0xFEFF, 0x1F6E0)))
+    expected = {f"{c}a b{c}": "a b" if c in spaces else f"{c}a b{c}" for c in spaces | lookalikes}
+    assert evaluate(text.trimmed, expected) == evaluate(text.single_spaced, expected) == expected
 
 
 def test_last_word(evaluate):
@@ -116,7 +116,7 @@ def test_hotfix_titles(evaluate):
 def test_character_references_are_decoded_once(evaluate):
     texts = [
         "plain", "&amp;lt;", "&lt;b&gt;&quot;&apos;", "&#8211;&#x27;&#X1F6E0;", "R&D; a & b", "&#0000065;&#x00000041;",
-        "&eacute;&nbsp;", "&#0;&#xD800;&#99999999999;&#x110000;", "&", "&&amp;&", "&#;",
+        "&eacute;&nbsp;", "&#0;&#xD800;&#99999999999;&#x110000;", "&", "&&amp;&", "&#;", "&#150;&#65 x;",
     ]
     assert evaluate(html.decode_references, texts) == {value: python_html.unescape(value) for value in texts}
 
