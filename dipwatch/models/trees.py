@@ -13,7 +13,7 @@ from dipwatch.functions.numeric import double_sql
 
 # A stack up to this size is scored as one JVM expression. A larger one would take too long to plan and compile,
 # and is scored on Arrow batches instead.
-MAX_COMPILED_QUESTIONS = 500
+MAX_COMPILED_LEAVES = 1_000
 
 
 @dataclass(frozen=True)
@@ -26,11 +26,10 @@ class Tree:
 
     def sql(self, inputs: Sequence[str]) -> str:
         """SQL for the value of the leaf that a row reaches. A null exceeds nothing."""
-        answers = [
-            f"IF({inputs[slot]} > {double_sql(cut)}, {1 << level}, 0)"
-            for level, (slot, cut) in enumerate(zip(self.slots, self.cuts, strict=True))
-        ]
-        return f"array({', '.join(map(double_sql, self.leaves))})[{' | '.join(answers) or 0}]"
+        if not self.slots:
+            return double_sql(self.leaves[0])
+        no, yes = (Tree(self.slots[1:], self.cuts[1:], self.leaves[answer::2]).sql(inputs) for answer in (0, 1))
+        return f"IF({inputs[self.slots[0]]} > {double_sql(self.cuts[0])}, {yes}, {no})"
 
 
 @dataclass(frozen=True)
@@ -57,8 +56,8 @@ class TreeStack:
     def with_probability(self, rows: DataFrame, features: Sequence[str], name: str = "drop_probability") -> DataFrame:
         """Add the stack's probability as the column ``name``. Slots count through ``features``."""
         inputs = ["`" + feature.replace("`", "``") + "`" for feature in features]
-        n_questions = sum(len(tree.slots) for learner in self.learners for tree in learner.trees)
-        build = self._as_expression if n_questions <= MAX_COMPILED_QUESTIONS else self._as_array_function
+        n_leaves = sum(len(tree.leaves) for learner in self.learners for tree in learner.trees)
+        build = self._as_expression if n_leaves <= MAX_COMPILED_LEAVES else self._as_array_function
         return rows.withColumn(name, build(inputs))
 
     def _as_expression(self, inputs: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ micro-batches harmless. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -22,7 +22,11 @@ from dipwatch.runtime import cached, local_frame
 from dipwatch.sources import files
 from dipwatch.sources.csv_files import CsvFormat
 
-_FULL, _CHANGES = "full", "changes"
+# A write holds the whole table, some changes to it, or all changes since it was last written whole.
+_FULL, _CHANGES, _ALL_CHANGES = "full", "changes", "all-changes"
+
+# A table is rewritten only once its changes have grown to this share of its size.
+_REWRITE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,8 @@ class TableSpec:
     ``key``: an upsert replaces all stored rows that have one of its values of these columns.
     ``month_of``: a date column by whose month the Parquet files are partitioned.
     ``keep``: a SQL condition. An upserted row that fails it removes its key from the table.
-    ``max_changes``: how many upserts may pile up before the table is rewritten in one piece. A CSV table is
-    rewritten at once, so that tools other than Spark find all its rows in the newest folder.
+    ``max_changes``: how many writes of changes may pile up before they are combined. A CSV table is rewritten
+    after each, so that tools other than Spark find all its rows in the newest folder.
     """
 
     name: str
@@ -93,10 +97,10 @@ class StoredTable:
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The table's rows, none before the first write. ``months`` lists the first days of the months to read."""
-        parts = [self._load(commit, months) for commit in self._live_commits()]
-        if not parts:
+        live = self._live_commits()
+        if not live:
             return local_frame(self.spark, [], self.spec.schema)
-        rows = self._newest_per_key(parts) if self.spec.key and len(parts) > 1 else reduce(DataFrame.union, parts)
+        rows = self._combined(live, months)
         return rows.where(self.spec.keep) if self.spec.keep else rows
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -116,16 +120,13 @@ class StoredTable:
         """Add rows to a table that has no key."""
         if self.spec.key:
             raise ValueError(f"Table {self.spec.name} has a key; upsert into it instead.")
-        return self._write(rows, _CHANGES, label)
+        return self._change(rows, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> Write:
         """Replace the stored rows of each key in ``rows`` and keep all others. Only ``rows`` are written."""
         if not self.spec.key:
             raise ValueError(f"Table {self.spec.name} has no key; append to it instead.")
-        written = self._write(rows, _CHANGES, label)
-        if len(self._live_commits()) > 1 + (0 if self.spec.csv else self.spec.max_changes):
-            self.compact()
-        return written
+        return self._change(rows, label)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> Write:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of the same keys.
@@ -139,8 +140,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one folder of evenly sized files."""
-        rows = self.read()
-        self.replace(rows if self.spec.csv else rows.hint("rebalance", *self.spec.key))
+        self.replace(self._evened(self.read()))
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
@@ -150,23 +150,45 @@ class StoredTable:
         """The folders that no new reader will use, for a retention job to expire."""
         live = self._live_commits()
         names = files.names_descending(self.spark, self.path, "[0-9]*.*.*.*") if live else ()
-        return [self._folder(commit) for commit in map(_Commit.parse, names) if commit.number < live[0].number]
+        settled = (commit for commit in map(_Commit.parse, names) if commit.number <= live[-1].number)
+        return [self._folder(commit) for commit in settled if commit not in live]
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{commit.name}"
 
+    def _commits(self, label: str = "*") -> Iterator[_Commit]:
+        """The finished writes, newest first, from one listing."""
+        return map(_Commit.parse, files.names_descending(self.spark, f"{self.path}/_commits", f"[0-9]*.*.{label}.*"))
+
     def _newest(self, label: str = "*") -> _Commit | None:
-        names = files.names_descending(self.spark, f"{self.path}/_commits", f"[0-9]*.*.{label}.*")
-        return next(map(_Commit.parse, names), None)
+        return next(self._commits(label), None)
 
     def _live_commits(self) -> list[_Commit]:
-        live = []
-        for name in files.names_descending(self.spark, f"{self.path}/_commits", "[0-9]*"):
-            live.append(_Commit.parse(name))
-            if live[-1].kind == _FULL:
+        live, commits = [], self._commits()
+        for commit in commits:
+            live.append(commit)
+            if commit.kind == _ALL_CHANGES:
+                live.append(next(older for older in commits if older.kind == _FULL))
+            if commit.kind != _CHANGES:
                 break
         return live[::-1]
 
+    def _change(self, rows: DataFrame, label: str | None) -> Write:
+        written = self._write(rows, _CHANGES, label)
+        base, *changes = self._live_commits()
+        if len(changes) > (0 if self.spec.csv else self.spec.max_changes):
+            if self.spec.csv or sum(map(self._size, changes)) >= _REWRITE_SHARE * self._size(base):
+                self.compact()
+            else:
+                self._write(self._evened(self._combined(changes)), _ALL_CHANGES, label=None)
+        return written
+
+    def _size(self, commit: _Commit) -> int:
+        return files.size_in_bytes(self.spark, self._folder(commit))
+
+    def _evened(self, rows: DataFrame) -> DataFrame:
+        return rows if self.spec.csv else rows.hint("rebalance", *self.spec.key)
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> Write:
         if label and not label.replace("-", "").isalnum():
             raise ValueError(f"A label holds only letters, digits and hyphens, not {label!r}.")
@@ -198,13 +220,15 @@ class StoredTable:
         rows = self.spark.read.schema(StructType([*self.schema]).add("month", DateType())).parquet(folder)
         return (rows if months is None else rows.where(F.col("month").isin(*months))).drop("month")
 
-    def _newest_per_key(self, parts: list[DataFrame]) -> DataFrame:
-        """Each key's rows from the last part that has the key.
+    def _combined(self, commits: list[_Commit], months: Collection[date] | None = None) -> DataFrame:
+        """The rows of some writes, each key's from the last write that has the key.
 
-        Only the keys of the later, small parts are aggregated, so the first part is not shuffled as long as Spark
-        finds them small enough to broadcast.
+        Only the keys of the later, small writes are aggregated, so the first is not shuffled as long as Spark finds
+        them small enough to broadcast.
         """
-        key = list(self.spec.key)
+        key, parts = list(self.spec.key), [self._load(commit, months) for commit in commits]
+        if not key or len(parts) == 1:
+            return reduce(DataFrame.union, parts)
         base, *changes = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
         changed = reduce(DataFrame.union, changes)
         newest = changed.groupBy(*key).agg(F.max("_part").alias("_newest"))

@@ -70,6 +70,23 @@ def test_changes_are_compacted_and_nothing_is_removed(spark, out, counts):
     assert [os.path.isdir(folder) for folder in table.superseded_folders()] == [True] * 4
 
 
+def test_small_changes_to_a_large_table_are_combined_without_rewriting_it(spark, out, counts):
+    table = replace(COUNTS, max_changes=2, keep="n != 0").at(spark, out)
+    base = table.replace(spark.range(100_000).selectExpr("id AS k", "xxhash64(id) AS n"))
+    for row in [(0, 5), (1, 0), (0, 6), (2, 7), (-1, 8), (2, 9)]:
+        table.upsert(counts(row))
+    assert table.live_folders()[0] == base.folder and len(table.live_folders()) == 3
+    assert (tuples(table.read().where("k < 3")), table.read().count()) == ([(-1, 8), (0, 6), (2, 9)], 100_000)
+    assert len(table.superseded_folders()) == 6
+
+
+def test_appended_rows_survive_compaction_with_their_repeats(spark, out, counts):
+    table = replace(COUNTS, key=(), max_changes=1).at(spark, out)
+    for number in (0, 1, 2, 3, 1):
+        table.append(counts((1, 1)), f"batch-{number}")
+    assert (tuples(table.read()), len(table.live_folders())) == ([(1, 1)] * 4, 2)
+
+
 def test_a_month_is_read_without_the_others(spark, out):
     table = TableSpec("days", "day date", month_of="day").at(spark, out)
     table.replace(frame(spark, "day date", [(date(2024, 1, 31),), (date(2024, 2, 1),)]))

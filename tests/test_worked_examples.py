@@ -165,7 +165,7 @@ def one_tree_bundle(feature_names, tree, threshold=0.5):
 
 @pytest.mark.parametrize("compiled_up_to", [0, 500])
 def test_a_cut_is_exceeded_by_neither_itself_nor_null_and_the_threshold_is_danger(spark, monkeypatch, compiled_up_to):
-    monkeypatch.setattr("dipwatch.models.trees.MAX_COMPILED_QUESTIONS", compiled_up_to)
+    monkeypatch.setattr("dipwatch.models.trees.MAX_COMPILED_LEAVES", compiled_up_to)
     bundle = one_tree_bundle(("b", "a"), Tree([1, 0], [1.0, 5.0], [0.0, -9.0, 9.0, 1.0]))
     rows = frame(spark, "id int, a double, b bigint", [(0, 1.0, 5), (1, None, None), (2, 1.1, 5), (3, 1.0, 6)])
     scored = tuples(bundle.score(rows), "id", "risk_status", "drop_probability")
