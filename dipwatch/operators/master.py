@@ -23,10 +23,11 @@ def attach_signals(finance: DataFrame, sentiment: DataFrame, peaks: DataFrame, h
 
     Signals of other days, such as weekends, are dropped, but they still set the entity's ``has_reviews`` and
     ``has_trend``. Every input has at most one row per entity and day, so instead of three joins they are stacked and
-    shuffled once by entity, and the windows that follow reuse that shuffle.
+    shuffled once by entity, and the windows that follow reuse that shuffle. The company is left behind until the
+    end: with a text among the values, Spark would aggregate by sorting, at twice the cost.
     """
     sources = [
-        finance.withColumn("is_finance_day", F.lit(True)),
+        finance.drop("company", "market_cap").withColumn("is_finance_day", F.lit(True)),
         negative_percent(sentiment).withColumn("has_reviews", F.lit(True)),
         peaks.selectExpr(*ENTITY_DAY, "double(trend_value) AS trend_value", "true AS has_trend"),
         hotfixes.select(*ENTITY_DAY, "hotfix_count"),
@@ -65,8 +66,7 @@ def signal_ages(attached: DataFrame) -> DataFrame:
 def recent_master(attached: DataFrame, entities: DataFrame, fit: CrisisFit) -> DataFrame:
     """The master table of a run, for the entities that have prices, reviews, searches and a valid market cap."""
     filled = fill_signals(attached.where("has_reviews AND has_trend"), look_ahead=True)
-    market_caps = entities.select("entity_id", "market_cap").dropna()
-    return fit.apply(filled.join(market_caps, "entity_id")).select(*MASTER_COLUMNS)
+    return _completed(filled, entities, fit).select(*MASTER_COLUMNS)
 
 
 def finance_history(entities: DataFrame, price_series: DataFrame) -> DataFrame:
@@ -75,9 +75,13 @@ def finance_history(entities: DataFrame, price_series: DataFrame) -> DataFrame:
     return per_entity(listed, unknown_as_zero(price_series)).drop("ticker", "has_bar")
 
 
-def master_history(attached: DataFrame, fit: CrisisFit) -> DataFrame:
+def master_history(attached: DataFrame, entities: DataFrame, fit: CrisisFit) -> DataFrame:
     """The master table over all days. Signals are optional, and no day takes a value from a later one."""
-    return fit.apply(fill_signals(attached, look_ahead=False)).select(*HISTORY_COLUMNS)
+    return _completed(fill_signals(attached, look_ahead=False), entities, fit).select(*HISTORY_COLUMNS)
+
+
+def _completed(filled: DataFrame, entities: DataFrame, fit: CrisisFit) -> DataFrame:
+    return fit.apply(filled.join(entities.select("entity_id", "company", "market_cap").dropna(), "entity_id"))
 
 
 def changed_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:

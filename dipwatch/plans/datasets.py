@@ -156,7 +156,7 @@ class Archive(Inputs):
     def master(self) -> DataFrame:
         """The master table over all days."""
         fit, attached = concurrently(lambda: self.crisis_fit, lambda: self.attached)
-        return master.master_history(attached, fit)
+        return master.master_history(attached, self.entities, fit)
 
 
 class History(Inputs):

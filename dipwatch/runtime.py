@@ -21,8 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Daily rows shuffle as a few bytes each but are costly in windows, so even small partitions are worth a core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    # One job generates more classes than the default cache of 100 holds, and each load or micro-batch repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No row is too late for the streaming aggregations, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dipwatch.functions.text import is_missing
-from dipwatch.runtime import materialize
 from dipwatch.sources.files import literal_glob
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -16,6 +15,10 @@ BYTE_ORDER_MARK = "\ufeff"
 # A file whose values may hold line breaks is read by one task, so files are kept to a moderate size.
 ROWS_PER_FILE = 1_000_000
 
+# So many of the largest groups that overflow a file are written by the tasks that read them, and not gathered in
+# one. No other group can then hold more than a thousandth of the rows.
+MAX_HOT_GROUPS = 1_000
+
 _LINE_END = "\n"
 _DIALECT = {
     "header": True,
@@ -62,7 +65,7 @@ class CsvFormat:
         return texts.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows dealt to tasks and sorted. Rows that ``order_by`` does not tell apart keep the order they came in.
+        """The rows dealt to tasks and sorted. In a group's own folder, ties keep the order they came in.
 
         The number of tasks is fixed, because Spark would size them by their few shuffled bytes and not by the far
         greater cost of formatting text and opening files.
@@ -74,13 +77,11 @@ class CsvFormat:
         order = [column for column in self.order_by if column in rows.columns]
         if self.keep_together:
             return rows.repartition(n_tasks, group).sortWithinPartitions(group, *order)
-        large = rows.groupBy(group).agg(F.expr(f"ceil(count(*) / {ROWS_PER_FILE}) AS _files")).where("_files > 1")
-        return (
-            rows.withColumns({"_place": F.monotonically_increasing_id(), "_split": F.spark_partition_id()})
-            .join(materialize(large, "large-groups"), group, "left")
-            .repartition(n_tasks, group, F.expr("_split % _files"))
-            .sortWithinPartitions(group, *order, "_place")
-        )
+        sizes = rows.groupBy(group).count().where(F.col("count") > ROWS_PER_FILE)
+        is_hot = F.col(group).isin([value for value, _ in sizes.orderBy(F.desc("count")).take(MAX_HOT_GROUPS)])
+        placed = rows.withColumn("_place", F.monotonically_increasing_id())
+        gathered = placed.where(~is_hot.eqNullSafe(True)).repartition(n_tasks, group)
+        return gathered.union(placed.where(is_hot)).sortWithinPartitions(group, *order, "_place")
 
     def _scan(self, spark: SparkSession, schema: StructType, path: str, **options: str) -> DataFrame:
         in_file = StructType([StructField(self.headers.get(f.name, f.name), f.dataType) for f in schema])

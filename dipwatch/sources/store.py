@@ -22,6 +22,9 @@ from dipwatch.runtime import cached, local_frame
 from dipwatch.sources import files
 from dipwatch.sources.csv_files import CsvFormat
 
+# The first days of some months, as dates or as their text; None means all months.
+Months = Collection[date | str] | None
+
 # A write holds the whole table, some changes to it, or all changes since it was last written whole.
 _FULL, _CHANGES, _ALL_CHANGES = "full", "changes", "all-changes"
 
@@ -95,8 +98,8 @@ class StoredTable:
             raise MissingInputError(f"No {self.spec.name} table has been written to {self.path}")
         return self.read()
 
-    def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """The table's rows, none before the first write. ``months`` lists the first days of the months to read."""
+    def read(self, months: Months = None) -> DataFrame:
+        """The table's rows, none before the first write. Of a table stored by month, only ``months`` are read."""
         live = self._live_commits()
         if not live:
             return local_frame(self.spark, [], self.spec.schema)
@@ -109,7 +112,7 @@ class StoredTable:
             return self.read()
         key, months = list(self.spec.key), None
         if self.spec.month_of in key:
-            months = rows.agg(F.collect_set(F.trunc(self.spec.month_of, "month"))).first()[0]
+            months = rows.agg(F.collect_set(F.trunc(self.spec.month_of, "month").cast("string"))).first()[0]
         return self.read(months).join(rows.select(*key).distinct(), key, "left_semi")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> Write:
@@ -211,16 +214,16 @@ class StoredTable:
         else:
             typed.write.parquet(folder)
 
-    def _load(self, commit: _Commit, months: Collection[date] | None = None) -> DataFrame:
+    def _load(self, commit: _Commit, months: Months = None) -> DataFrame:
         if self.spec.csv:
             return self.spec.csv.read(self.spark, self.schema, self._folder(commit))
         folder = files.literal_glob(self._folder(commit))
         if not self.spec.month_of:
             return self.spark.read.schema(self.schema).parquet(folder)
         rows = self.spark.read.schema(StructType([*self.schema]).add("month", DateType())).parquet(folder)
-        return (rows if months is None else rows.where(F.col("month").isin(*months))).drop("month")
+        return (rows if months is None else rows.where(F.col("month").isin(*map(str, months)))).drop("month")
 
-    def _combined(self, commits: list[_Commit], months: Collection[date] | None = None) -> DataFrame:
+    def _combined(self, commits: list[_Commit], months: Months = None) -> DataFrame:
         """The rows of some writes, each key's from the last write that has the key.
 
         Only the keys of the later, small writes are aggregated, so the first is not shuffled as long as Spark finds

@@ -96,6 +96,13 @@ def test_a_month_is_read_without_the_others(spark, out):
     assert tuples(table.read([])) == []
 
 
+def test_days_at_the_ends_of_the_calendar_can_be_merged(spark, out):
+    table = TableSpec("days", "day date", key=("day",), month_of="day").at(spark, out)
+    for _ in range(2):
+        table.merge(frame(spark, "day date", [(date.min,), (date.max,)]), lambda rows: rows.distinct())
+    assert tuples(table.read()) == [(date.min,), (date.max,)]
+
+
 def test_misuse_is_refused(spark, out, counts):
     with pytest.raises(ValueError, match="has a key"):
         COUNTS.at(spark, out).append(counts())
