@@ -1 +1 @@
-"""Stacked classifiers: storing, scoring, training and judging them."""
+"""Stacked classifiers: storing, scoring, training and evaluating them."""

@@ -1,4 +1,4 @@
-"""Judging probabilities against what prices then did.
+"""Measuring probabilities against what prices then did.
 
 Rows are first counted per score in basis points, so a curve has at most 10,001 points per model and no scored rows
 are ever sorted.

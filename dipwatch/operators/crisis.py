@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dipwatch.errors import NotEnoughDataError
@@ -155,7 +155,7 @@ def expanding_crisis_index(history: DataFrame) -> DataFrame:
     collected, and only one fit per calendar month is broadcast.
     """
     rows = history.where(_has_pair()).withColumn("month", F.expr("year(obs_date) * 12 + month(obs_date)"))
-    monthly: list[Row] = sorted(rows.groupBy("month").agg(_Moments.aggregate()).collect())
+    monthly = sorted(rows.groupBy("month").agg(_Moments.aggregate()).collect())
     so_far = accumulate(_Moments(*row.moments) for row in monthly[:-1])
     components = local_frame(
         history.sparkSession,
@@ -176,13 +176,16 @@ def expanding_crisis_index(history: DataFrame) -> DataFrame:
 def _extreme_candidates(rows: DataFrame, last_month: int) -> DataFrame:
     """For each month, the earlier pairs that can hold an extreme of its index.
 
-    The index never falls as ``negative_pct`` rises, so of the pairs with one ``trend_value`` only the outer two
-    matter. Search peaks are whole numbers up to 100, which leaves about 200 pairs of any month.
+    The index never falls as ``negative_pct`` rises, so a pair matters only if it is a new low or high among the pairs
+    with its ``trend_value``. Search peaks are whole numbers up to 100, which leaves few pairs of however many.
     """
+    earlier = Window.partitionBy("trend_value").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    records = "array_compact(array(IF(low >= low_before, NULL, low), IF(high <= high_before, NULL, high)))"
     return (
         rows.where(F.col("month") < last_month)
         .groupBy("month", "trend_value")
-        .agg(F.expr("array(min(negative_pct), max(negative_pct)) AS outer_pair"))
-        .selectExpr("month", "trend_value", "explode(array_distinct(outer_pair)) AS negative_pct")
+        .agg(F.min("negative_pct").alias("low"), F.max("negative_pct").alias("high"))
+        .withColumns({"low_before": F.min("low").over(earlier), "high_before": F.max("high").over(earlier)})
+        .selectExpr("month", "trend_value", f"explode({records}) AS negative_pct")
         .withColumn("month", F.expr(f"explode(sequence(month + 1, {last_month}))"))
     )

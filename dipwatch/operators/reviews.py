@@ -26,7 +26,7 @@ def in_tracked_language() -> Column:
 
 
 def played_enough(min_minutes: int = MIN_PLAYTIME_MINUTES) -> Column:
-    """Whether the author had played long enough to judge the game."""
+    """Whether the author had played long enough to know the game."""
     return F.col("playtime") >= min_minutes
 
 

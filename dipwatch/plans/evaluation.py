@@ -1,9 +1,9 @@
-"""Jobs that check the stored models and judge them on the history."""
+"""Jobs that check the stored models and test them on the history."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dipwatch.models import explain, metrics, scoring
 from dipwatch.models.bundles import Bundle, Registry, describe_bundles
@@ -15,8 +15,6 @@ from dipwatch.settings import DEFAULT_RUN_DATE
 from dipwatch.sources.landing import Landing
 from dipwatch.sources.store import TableSpec
 
-log = logging.getLogger(__name__)
-
 SKIPPED_BUNDLES = TableSpec("reports/skipped_bundles", "bundle_name string, missing_features string")
 
 
@@ -70,14 +68,8 @@ def signal_drift(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_R
 
 def _usable_bundles(data: History) -> list[Bundle]:
     """The landed bundles that the history can feed. Models are parameters of the plan, so they are collected."""
-    usable = []
-    for row in data.table("model_bundles").collect():
-        bundle = Bundle.from_row(row, data.landing.path("model_bundles"))
-        if missing := bundle.missing_features(MODEL_FEATURES):
-            log.info("Skipping bundle %s, which needs %s", bundle.name, ", ".join(missing))
-        else:
-            usable.append(bundle)
-    return usable
+    usable = data.table("model_bundles").where(F.forall("features", lambda feature: feature.isin(*MODEL_FEATURES)))
+    return [Bundle.from_row(row, data.landing.path("model_bundles")) for row in usable.collect()]
 
 
 def _labelled_scores(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ import pytest
 from dipwatch.errors import MissingInputError, NotEnoughDataError
 from dipwatch.models.bundles import Registry
 from dipwatch.operators.features import MODEL_FEATURES
-from dipwatch.plans import daily, training
+from dipwatch.plans import daily, evaluation, training
 from dipwatch.plans.datasets import history
+from dipwatch.streaming.alerts import stream_risk_status
 from tests.brute_force import average_precision
 from tests.support import assert_same_rows, crash_at_commit, read_table, records, specified, tuples, write_tables
 
@@ -75,6 +76,14 @@ def test_a_null_feature_gives_no_verdict(spark, sample_dir, trained):
     assert set(tuples(scored, "drop_probability", "risk_status")) == {(None, None)}
 
 
+def test_a_trained_bundle_brings_its_own_calibration_to_a_stream(spark, sample_dir, trained):
+    folder, scored = trained
+    held_out, alerts = by_day(scored), by_day(stream_risk_status(spark, sample_dir, model_dir=folder))
+    shared = sorted(held_out.keys() & alerts.keys())
+    streamed, expected = ([rows[key]["drop_probability"] for key in shared] for rows in (alerts, held_out))
+    assert shared and streamed == pytest.approx(expected)
+
+
 def test_a_stopped_save_leaves_the_earlier_bundle(spark, sample_dir, trained, out):
     registry, earlier = Registry(spark, out), history(spark, sample_dir).bundle()
     with pytest.raises(MissingInputError, match=out):
@@ -160,3 +169,12 @@ def test_a_constant_feature_does_not_move_the_odds(spark, tiny_dir, tmp_path):
     rows = [row | {"market_cap": 0.1} for row in read_table(tiny_dir, "signal_history")]
     found = training.logistic_baseline(spark, write_tables(tmp_path, signal_history=rows))
     assert tuples(found.where("term = 'log_market_cap'"), "odds_ratio", "feature_sd") == [(pytest.approx(1), 1)]
+
+
+def test_dropped_rows_and_skipped_bundles_are_reported(spark, messy_dir, messy_tables, out):
+    kept = training.history_features(spark, messy_dir, out)
+    dropped = training.UNUSABLE_HISTORY.at(spark, out).read()
+    assert kept.count() + dropped.count() == len(messy_tables["signal_history"])
+    assert ("close_price",) in tuples(dropped, "bad_measures")
+    evaluation.stack_score(spark, messy_dir, out)
+    assert tuples(evaluation.SKIPPED_BUNDLES.at(spark, out).read()) == [("draft", "Log_Volume,forum_posts")]
