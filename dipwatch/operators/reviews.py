@@ -83,7 +83,7 @@ def with_shares(votes: DataFrame) -> DataFrame:
 
 def on_target_dates(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """The rows dated on one of their entity's target dates, each once however many windows hold it."""
-    return rows.join(targets, ENTITY_DAY, "left_semi")
+    return rows.join(targets, ENTITY_DAY, "left_semi").select(*rows.columns)
 
 
 def event_sentiment(reviews: DataFrame, entities: DataFrame, targets: DataFrame) -> DataFrame:

@@ -62,6 +62,7 @@ def feature_reliance(spark: SparkSession, input_dir: str) -> DataFrame:
 def signal_drift(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Measure how far the run's features lie from the history that the models know."""
     past, run = history(spark, input_dir), recent(spark, input_dir, run_date)
+    # Both sides share one calibration, so the history is fitted only once.
     run.crisis_fit = past.crisis_fit
     return profiles.drift(past.features, run.features, MODEL_FEATURES)
 

@@ -295,12 +295,12 @@ def hotfix_override(spark: SparkSession, input_dir: str, run_date: date = DEFAUL
 
 
 def feature_assemble(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The inputs of the current model on each history day, in that model's order."""
+    """What each input slot of the current model holds on each history day."""
     data = history(spark, input_dir)
     bundle = data.bundle()
     bundle.require_features(data.features.columns)
     vectors = scoring.assembler(bundle.features).transform(data.features)
-    return vectors.select(*_GAME_DAY, vector_to_array(F.col("inputs")).alias("inputs"))
+    return vectors.select(*_GAME_DAY, F.posexplode(vector_to_array(F.col("inputs"))).alias("slot", "value"))
 
 
 def risk_decision(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -126,23 +126,21 @@ def tuples(result, *columns):
 
 
 def assert_same_rows(actual, expected):
-    """Both hold the same rows in any order, with doubles equal to nine places."""
+    """Both hold the same columns and the same rows in any order, with doubles equal to nine places."""
     ours, theirs = (sorted(records(result), key=_order) for result in (actual, expected))
     for left, right in zip(ours, theirs, strict=False):
-        assert left.keys() == right.keys()
+        assert list(left) == list(right)
         assert all(_close(left[column], right[column]) for column in left), f"\n{left}\n{right}"
     assert len(ours) == len(theirs)
 
 
 def _order(row):
     values = [row[column] for column in sorted(row)]
-    exact = [value for value in values if not isinstance(value, float | list)]
+    exact = [value for value in values if not isinstance(value, float)]
     return repr(exact), [value for value in values if isinstance(value, float)]
 
 
 def _close(left, right):
-    if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(map(_close, left, right))
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-9)
     return type(left) is type(right) and left == right

@@ -170,3 +170,10 @@ def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster()
     assert scratch_dir(configured, "x").startswith("hdfs:///shared/dipwatch/x-")
     with pytest.raises(DipwatchError, match="spark.checkpoint.dir"):
         scratch_dir(cluster({}), "x")
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    assert scratch_dir(SimpleNamespace(conf={}, sparkContext=context), "x").startswith(str(tmp_path))
