@@ -45,10 +45,10 @@ class Workspace:
     def __exit__(self, *failure) -> None:
         self._remove(self._folder)
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``rows`` to a table that lasts until it is discarded or the block ends."""
         path = f"{self._folder}/{next(self._numbers)}"
-        table = write_table(rows, path)
+        table = write_table(rows, path, *partition_by)
         self._paths[table] = path
         return table
 
@@ -66,11 +66,11 @@ class Workspace:
         location.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and read them back."""
     spark = rows.sparkSession
     with _write_settings(spark):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
