@@ -3,10 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dipwatch.llm.decontamination import contamination
 from dipwatch.llm.exact_dedup import exact_duplicates
 from dipwatch.llm.katz import fit_katz, score_katz
+from dipwatch.llm.language_id import fit_languages, predict_languages
+from dipwatch.llm.line_dedup import remove_repeated_lines
+from dipwatch.llm.mixing import mix_sources
 from dipwatch.llm.near_dedup import near_duplicates
 from dipwatch.llm.substring_dedup import remove_repeated_substrings
+from dipwatch.llm.url_filter import ALLOW, BLOCK, judge_urls, mine_url_rules, url_path
+from dipwatch.runtime import local_frame
+
+LISTED_URL_RULES = [
+    {"host": "org", "path": "/", "verdict": ALLOW},
+    {"host": "example.org", "path": "/es/", "verdict": BLOCK},
+    {"host": "example.org", "path": "/en/1", "verdict": BLOCK},
+    {"host": "com", "path": "/fr/", "verdict": ALLOW},
+    {"host": "com", "path": "/de/", "verdict": BLOCK},
+]
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -55,3 +69,42 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's language, by a model that has learned from two thirds of the corpus."""
+    docs, held_out = read_table(spark, input_dir, "documents"), in_fold(1, 3)
+    predicted = predict_languages(docs, fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether to keep each page, by the listed rules and else by rules mined from ``labels``.
+
+    A page shows the document whose number ends its path, and should be blocked if that is poor or toxic.
+    """
+    pages = read_table(spark, input_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, input_dir, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS blocked")
+    shown = F.regexp_extract(url_path(F.col("url")), r"/(\d+)\D*$", 1).try_cast("long")
+    mined = mine_url_rules(pages.withColumn("doc_id", shown).join(labels, "doc_id"))
+    return judge_urls(pages, local_frame(spark, LISTED_URL_RULES, "host string, path string, verdict string"), mined)
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each document leaks a benchmark item, and which one most."""
+    return contamination(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
+
+
+def standard_mix(docs: DataFrame) -> DataFrame:
+    """Sources weighted 3, 1 and 2 in turn share one and a half times the corpus, with at most two copies of a text."""
+    return mix_sources(docs, weights=(3, 1, 2), total_ratio=1.5, max_copies=2)
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many words the standard mix takes of each document."""
+    return standard_mix(read_table(spark, input_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document without the lines that earlier text already holds, and the runs that were deleted."""
+    return remove_repeated_lines(read_table(spark, input_dir, "documents")).drop("original")
