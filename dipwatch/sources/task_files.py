@@ -1,9 +1,11 @@
 """Named files that tasks read and write themselves, on the file systems PyArrow knows: mounted, HDFS, S3 and GCS."""
 
+import io
 import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyspark import cloudpickle
 # These functions travel with the tasks that use them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BUFFER_BYTES = 1 << 20
+
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     """``folder`` is an address as ``files.qualified`` gives it."""
@@ -21,13 +25,13 @@ def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(folder, safe=":/@"))
 
 
-def open_if_present(folder: str, name: str) -> pa.NativeFile:
+def open_if_present(folder: str, name: str) -> BinaryIO:
     """A file to read from any position. An absent file reads as an empty one."""
     file_system, path = _locate(folder)
     try:
-        return file_system.open_input_file(f"{path}/{name}")
+        return io.BufferedReader(file_system.open_input_file(f"{path}/{name}"), BUFFER_BYTES)
     except FileNotFoundError:
-        return pa.BufferReader(b"")
+        return io.BytesIO()
 
 
 @contextmanager
@@ -39,7 +43,7 @@ def publish(folder: str, name: str) -> Iterator[pa.NativeFile]:
     file_system, path = _locate(folder)
     file_system.create_dir(path)
     draft = f"{path}/.{uuid.uuid4().hex}.draft"
-    stream = file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    stream = file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
     try:
         with stream:
             yield stream
