@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipwatch.llm.tables import Workspace, broadcast_if_small
-from dipwatch.llm.warc import open_buffered, range_digest
+from dipwatch.llm.warc import range_digest
 from dipwatch.sources import files
+from dipwatch.sources.task_files import open_if_present
 
 _AS_INDEXED = ""
 _NODES = "file string, replica string, depth long, node long, leaf boolean, start long, end long, digest binary"
@@ -73,7 +74,7 @@ def _leaves(records: pa.Table, folder: str | None) -> list[_Node]:
     if folder is None:
         digests = [*records["digest"].to_pylist(), hashlib.sha256().digest()]
     else:
-        with open_buffered(folder, records["file"][0].as_py()) as stream:
+        with open_if_present(folder, records["file"][0].as_py()) as stream:
             size = stream.seek(0, io.SEEK_END)
             spans = [*zip(starts, ends), (ends[-1], size)]
             digests = [range_digest(stream, min(start, size), min(end, size)) for start, end in spans]

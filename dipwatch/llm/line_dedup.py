@@ -177,7 +177,7 @@ def _close_across_batches(open_suffixes: pa.Table) -> pa.Table:
 def _long_runs(repeats: DataFrame, suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Each document's maximal runs that are long enough. Both their starts and their ends ascend."""
     end = (F.col("line") + F.col("repeated")).cast("int")
-    maximal = repeats.groupBy("doc_id", end.alias("end")).agg(F.min("line").alias("start"))
+    maximal = repeats.groupBy("doc_id", end.alias("end")).agg(F.min("line").cast("int").alias("start"))
     before = suffixes.selectExpr("doc_id", "line AS start", "chars_so_far - chars AS chars_before")
     through = suffixes.selectExpr("doc_id", "line + 1 AS `end`", "chars_so_far")
     return (

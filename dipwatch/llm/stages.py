@@ -7,6 +7,7 @@ their names, applies the id rule of ``one_row_per_id``, and turns no rows into n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dipwatch.functions.evaluation import computed_once
 from dipwatch.llm.decontamination import leaked_items
 from dipwatch.llm.language_id import UNDETERMINED, fit_languages, predict_languages
 from dipwatch.llm.line_dedup import remove_repeated_lines
@@ -40,9 +41,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, input_dir: str) ->
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("original.n_chars")))
-    # As a generator, the condition cannot be pushed below the cleaning, which would then run twice.
-    stays = ~changed | F.col("text").rlike(r"\S")
-    return remove_repeated_lines(docs).select(F.inline(F.when(stays, F.array(row))))
+    judged = remove_repeated_lines(docs).withColumn("stays", computed_once(~changed | F.col("text").rlike(r"\S")))
+    return judged.where("stays").select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

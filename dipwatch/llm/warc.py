@@ -99,7 +99,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
             held, size = [], 0
-            with open_buffered(source, name) as stream:
+            with open_if_present(source, name) as stream:
                 for record in _records(stream):
                     held.append({"file": name, **record})
                     size += len(record.get("payload") or b"") + 256
@@ -111,11 +111,6 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(F.substring_index("path", "/", -1).alias("file")).mapInArrow(read, from_arrow_schema(_READ))
 
 
-def open_buffered(folder: str, name: str) -> BinaryIO:
-    """A file for many small reads. An absent file reads as an empty one."""
-    return io.BufferedReader(open_if_present(folder, name), READ_BYTES)
-
-
 def range_digest(stream: BinaryIO, start: int, end: int) -> bytes:
     """The SHA-256 of a range that lies within the file."""
     digest = hashlib.sha256()
