@@ -1,5 +1,6 @@
 """A bundle is a model with all it takes to use it: its ordered features, its threshold and its metrics."""
 
+import re
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
@@ -49,6 +50,11 @@ class TrainedStack:
         """Save the pipeline to a new folder."""
         self.pipeline.save(path)
 
+    def cuts(self) -> list[tuple[int, float]]:
+        """Every slot that a tree asks about, with the value that it compares it to."""
+        trees = "".join(getattr(stage, "toDebugString", "") for stage in self.pipeline.stages)
+        return [(int(slot), float(cut)) for slot, cut in re.findall(r"If \(feature (\d+) <= (\S+)\)", trees)]
+
     def with_probability(self, rows: DataFrame, features: Sequence[str], name: str = "drop_probability") -> DataFrame:
         """Add the probability of a fall as the column ``name``, null where one of the ``features`` is."""
         is_complete = F.expr(" AND ".join(f"{feature} IS NOT NULL" for feature in features))
@@ -90,6 +96,10 @@ class Bundle:
         if missing := self.missing_features(available):
             raise MissingFeatureError(f"Bundle {self.name} needs features that are missing: {', '.join(missing)}")
 
+    def cuts_on(self, feature: str) -> set[float]:
+        """The values of ``feature`` beyond which the probability can change."""
+        return {cut for slot, cut in self.model.cuts() if self.features[slot] == feature}
+
     def with_probability(self, rows: DataFrame, name: str = "drop_probability") -> DataFrame:
         """Add the probability of a fall as the column ``name``."""
         self.require_features(rows.columns)

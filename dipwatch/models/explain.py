@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dipwatch.functions.numeric import double_sql
 from dipwatch.models.bundles import DANGER, SAFE, Bundle
 
-PLAUSIBLE_HOTFIXES = 10
+_LARGEST_COUNT = 2**63 - 1
 
 
 def feature_means(rows: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
@@ -59,10 +59,14 @@ def contributions(latest: DataFrame, bundle: Bundle, ordinary: Mapping[str, floa
     )
 
 
-def hotfix_sensitivity(latest: DataFrame, bundle: Bundle, up_to: int = PLAUSIBLE_HOTFIXES) -> DataFrame:
-    """Per entity, the range of its probability over the hotfix counts from 0 to ``up_to``."""
+def hotfix_sensitivity(latest: DataFrame, bundle: Bundle) -> DataFrame:
+    """Per entity, the range of its probability over all hotfix counts.
+
+    The probability is constant between the model's cuts, so 0 and the first count above each cut stand for all.
+    """
+    counts = sorted({0, *(int(cut) + 1 for cut in bundle.cuts_on("hotfix_count") if 0 <= cut < _LARGEST_COUNT)})
     return (
-        bundle.score(latest.withColumn("hotfix_count", F.expr(f"explode(sequence(0L, {up_to}L))")))
+        bundle.score(latest.withColumn("hotfix_count", F.explode(F.lit(counts).cast("array<bigint>"))))
         .groupBy("entity_id")
         .agg(
             F.expr("min(drop_probability) AS lowest_probability"),

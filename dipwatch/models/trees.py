@@ -1,19 +1,13 @@
 """Stacks of symmetric trees that are stored as plain data."""
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from typing import Any, Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.functions.numeric import double_sql
-
-# A stack up to this size is scored as one JVM expression. A larger one would take too long to plan and compile,
-# and is scored on Arrow batches instead.
-MAX_COMPILED_LEAVES = 1_000
+from dipwatch.functions.numeric import double_sql, nan_to_null
 
 
 @dataclass(frozen=True)
@@ -26,10 +20,13 @@ class Tree:
 
     def sql(self, inputs: Sequence[str]) -> str:
         """SQL for the value of the leaf that a row reaches. A null exceeds nothing."""
-        if not self.slots:
-            return double_sql(self.leaves[0])
-        no, yes = (Tree(self.slots[1:], self.cuts[1:], self.leaves[answer::2]).sql(inputs) for answer in (0, 1))
-        return f"IF({inputs[self.slots[0]]} > {double_sql(self.cuts[0])}, {yes}, {no})"
+        answers = [
+            f"IF({inputs[slot]} > {double_sql(cut)}, {1 << level}, 0)"
+            for level, (slot, cut) in enumerate(zip(self.slots, self.cuts, strict=True))
+        ]
+        # The leaves are one constant, so the expression grows with the depth of the tree and not with its size.
+        leaves = f"CAST(split('{' '.join(repr(float(leaf)) for leaf in self.leaves)}', ' ') AS array<double>)"
+        return f"{leaves}[{' + '.join(answers) or 0}]"
 
 
 @dataclass(frozen=True)
@@ -53,48 +50,36 @@ class TreeStack:
         learners = [Learner(one["weight"], [Tree(**tree) for tree in one["trees"]]) for one in record["learners"]]
         return cls(record["meta_bias"], learners)
 
+    def cuts(self) -> list[tuple[int, float]]:
+        """Every slot that a tree asks about, with the value that it compares it to."""
+        trees = (tree for learner in self.learners for tree in learner.trees)
+        return [level for tree in trees for level in zip(tree.slots, tree.cuts, strict=True)]
+
     def with_probability(self, rows: DataFrame, features: Sequence[str], name: str = "drop_probability") -> DataFrame:
-        """Add the stack's probability as the column ``name``. Slots count through ``features``."""
-        inputs = ["`" + feature.replace("`", "``") + "`" for feature in features]
-        n_leaves = sum(len(tree.leaves) for learner in self.learners for tree in learner.trees)
-        build = self._as_expression if n_leaves <= MAX_COMPILED_LEAVES else self._as_array_function
-        return rows.withColumn(name, build(inputs))
+        """Add the stack's probability as the column ``name``. Slots count through ``features``; NaN is like null."""
+        quoted = ("`" + feature.replace("`", "``") + "`" for feature in features)
+        inputs = {f"_slot_{slot}": nan_to_null(F.col(feature).cast("double")) for slot, feature in enumerate(quoted)}
+        return rows.withColumns(inputs).withColumn(name, self._as_expression(list(inputs))).drop(*inputs)
 
     def _as_expression(self, inputs: Sequence[str]) -> Column:
+        # Each tree is parsed by itself: the SQL parser needs far more than linear time for one long, nested text.
         votes = [
-            f"{double_sql(learner.weight)} * {_logistic(_total([tree.sql(inputs) for tree in learner.trees]))}"
+            float(learner.weight) * _logistic(_total([F.expr(tree.sql(inputs)) for tree in learner.trees]))
             for learner in self.learners
         ]
         # Whole-stage code generation would put all trees in one method, too long for the JVM to compile to machine
         # code. A lambda anywhere in the projection makes Spark emit many short methods, which runs ten times as fast.
-        bias = f"transform(array({double_sql(self.meta_bias)}), bias -> bias)[0]"
-        return F.expr(_logistic(f"{bias} + {_total(votes)}"))
-
-    def _as_array_function(self, inputs: Sequence[str]) -> Column:
-        meta_bias, learners = astuple(self)
-
-        @F.arrow_udf("double")
-        def probability(*columns: pa.Array) -> pa.Array:
-            values = np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
-            margin = meta_bias
-            for weight, trees in learners:
-                total = sum(
-                    np.take(leaves, 2 ** np.arange(len(slots)) @ (values[list(slots)] > np.c_[list(cuts)]))
-                    for slots, cuts, leaves in trees
-                )
-                margin = margin + weight / (1 + np.exp(-total))
-            return pa.array(1 / (1 + np.exp(-margin)))
-
-        return probability(*inputs)
+        bias = F.expr(f"transform(array({double_sql(self.meta_bias)}), bias -> bias)[0]")
+        return _logistic(bias + _total(votes))
 
 
-def _logistic(margin: str) -> str:
-    return f"(1D / (1D + exp(-({margin}))))"
+def _logistic(margin: Column) -> Column:
+    return 1.0 / (1.0 + F.exp(-margin))
 
 
-def _total(terms: Sequence[str]) -> str:
-    """SQL for a sum, nested by halves so that hundreds of trees do not make a deep expression."""
+def _total(terms: Sequence[Column]) -> Column:
+    """A sum, nested by halves so that hundreds of trees do not make a deep expression."""
     if len(terms) == 1:
         return terms[0]
     middle = len(terms) // 2
-    return f"({_total(terms[:middle])} + {_total(terms[middle:])})"
+    return _total(terms[:middle]) + _total(terms[middle:])

@@ -1,7 +1,14 @@
--- Each entity's probabilities over the hotfix counts from 0 to 10.
+-- Each entity's probabilities over the hotfix counts: 0, and the first count above each cut on any feature.
 WITH answered AS (
     SELECT * REPLACE (map_concat(inputs, map(['hotfix_count'], [answer::DOUBLE])) AS inputs)
-    FROM (SELECT *, unnest(range(11)) AS answer FROM latest_inputs)
+    FROM (
+        SELECT *, unnest(list_distinct([0] || [
+                   floor(cut)::BIGINT + 1
+                   FOR cut IN flatten([tree.cuts FOR tree IN flatten([learner.trees FOR learner IN learners])])
+                   IF cut BETWEEN 0 AND 1e18
+               ])) AS answer
+        FROM latest_inputs
+    )
 ), scored AS (
     SELECT entity_id, answer, threshold, $stack_probability AS probability FROM answered
 )

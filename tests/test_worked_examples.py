@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from dipwatch.errors import MissingFeatureError, NotEnoughDataError
-from dipwatch.models import metrics, scoring
+from dipwatch.models import explain, metrics, scoring
 from dipwatch.models.bundles import Bundle, Metrics
 from dipwatch.models.trees import Learner, Tree, TreeStack
 from dipwatch.operators import events, features, master, patches, prices, reviews, trends
@@ -163,9 +163,7 @@ def one_tree_bundle(feature_names, tree, threshold=0.5):
     return Bundle("small", feature_names, threshold, Metrics(), TreeStack(-1.0, [Learner(2.0, [tree])]))
 
 
-@pytest.mark.parametrize("compiled_up_to", [0, 500])
-def test_a_cut_is_exceeded_by_neither_itself_nor_null_and_the_threshold_is_danger(spark, monkeypatch, compiled_up_to):
-    monkeypatch.setattr("dipwatch.models.trees.MAX_COMPILED_LEAVES", compiled_up_to)
+def test_a_cut_is_exceeded_by_neither_itself_nor_null_and_the_threshold_is_danger(spark):
     bundle = one_tree_bundle(("b", "a"), Tree([1, 0], [1.0, 5.0], [0.0, -9.0, 9.0, 1.0]))
     rows = frame(spark, "id int, a double, b bigint", [(0, 1.0, 5), (1, None, None), (2, 1.1, 5), (3, 1.0, 6)])
     scored = tuples(bundle.score(rows), "id", "risk_status", "drop_probability")
@@ -173,6 +171,20 @@ def test_a_cut_is_exceeded_by_neither_itself_nor_null_and_the_threshold_is_dange
     assert [probability for *_, probability in scored] == pytest.approx([0.5, 0.5, 0.26899, 0.73101], abs=1e-5)
 
 
+@pytest.mark.parametrize("n_idle_trees", [0, 500])
+def test_nan_is_like_null_however_large_the_model(spark, n_idle_trees):
+    trees = [Tree([0], [1.0], [-9.0, 9.0]), *[Tree([0], [0.0], [0.0, 0.0])] * n_idle_trees]
+    rows = frame(spark, "x double", [(math.nan,), (None,), (0.0,)])
+    scored = TreeStack(-1.0, [Learner(2.0, trees)]).with_probability(rows, ["x"])
+    assert [row.drop_probability for row in scored.collect()] == pytest.approx([0.26899] * 3, abs=1e-5)
+
+
+def test_an_answer_matters_however_high_the_models_cut(spark):
+    bundle = one_tree_bundle(("hotfix_count",), Tree([0], [10.5], [-9.0, 9.0]))
+    found = explain.hotfix_sensitivity(frame(spark, "entity_id bigint, hotfix_count bigint", [(1, 12)]), bundle)
+    assert tuples(found, "answer_matters", "fewest_for_danger") == [(True, 11)]
+
+
 def test_a_thousand_deep_trees_can_be_scored(spark):
     trees = [Tree([0] * 6, [n / 1000] * 6, [leaf / 63_000 for leaf in range(64)]) for n in range(1000)]
     scored = TreeStack(0.0, [Learner(1.0, trees)]).with_probability(spark.range(1, 2), ["id"])
