@@ -18,8 +18,11 @@ HELD_OUT_FOLD = 0
 
 EXAMPLE_KEY = ("game_id", "obs_date")
 
-# Learners make many short passes, so a partition should be worth starting a task for, and still fit in memory.
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 50_000, 1_000_000
+# Ensembles of a few dozen shallow trees gain nothing from more examples than this, and each costs many passes.
+MAX_FIT_ROWS = 400_000
+
+# A pass is short, so a partition must be worth starting a task for.
+PARTITION_ROWS = 50_000
 
 
 def labelled_examples(history: DataFrame) -> DataFrame:
@@ -79,6 +82,17 @@ class LabelCounts:
         return self.positive > 0 and self.negative > 0
 
 
+def fit_sample(
+    examples: DataFrame, max_rows: int = MAX_FIT_ROWS, counts: LabelCounts | None = None
+) -> tuple[DataFrame, LabelCounts]:
+    """The examples to fit on, with their labels counted: all, or about ``max_rows`` chosen by a hash of their keys."""
+    counts = counts or LabelCounts.of(examples)
+    if counts.total <= max_rows:
+        return examples, counts
+    sample = examples.where(F.pmod(F.xxhash64(*EXAMPLE_KEY), F.lit(counts.total)) < max_rows)
+    return sample, LabelCounts.of(sample)
+
+
 def training_rows(examples: DataFrame, counts: LabelCounts) -> AbstractContextManager[DataFrame]:
     """The examples, cached while learners are fitted, with a ``weight`` that gives both labels the same total.
 
@@ -90,12 +104,10 @@ def training_rows(examples: DataFrame, counts: LabelCounts) -> AbstractContextMa
             f"Training needs both labels, but there are {counts.positive} rows with label 1"
             f" and {counts.negative} with label 0."
         )
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    fewest, most = (math.ceil(counts.total / rows) for rows in (MAX_PARTITION_ROWS, MIN_PARTITION_ROWS))
     weight = F.expr(f"{counts.total} / IF(label = 1, {counts.positive}, {counts.negative}) / 2")
     return cached(
         examples.withColumn("weight", weight)
         .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        .repartition(max(fewest, min(cores, most)), *EXAMPLE_KEY)
+        .repartition(math.ceil(counts.total / PARTITION_ROWS), *EXAMPLE_KEY)
         .sortWithinPartitions(*EXAMPLE_KEY)
     )

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.models.examples import EXAMPLE_KEY, LabelCounts, training_rows
+from dipwatch.models.examples import EXAMPLE_KEY, LabelCounts, fit_sample, training_rows
 from dipwatch.models.learners import fit_single
 from dipwatch.models.metrics import best_cutoffs
 from dipwatch.operators.crisis import fit_crisis_index
@@ -40,7 +40,8 @@ def walk_forward(examples: DataFrame, first_quarter: date) -> DataFrame:
         if not counts.has_both:
             return nothing
         fit = fit_crisis_index(past)
-        with training_rows(with_row_features(past, fit).select(*_LABELLED, *MODEL_FEATURES), counts) as rows:
+        featured = with_row_features(past, fit).select(*_LABELLED, *MODEL_FEATURES)
+        with training_rows(*fit_sample(featured, counts=counts)) as rows:
             model = fit_single(rows, MODEL_FEATURES)
         return (
             model.with_probability(with_row_features(examples.where(quarter == start), fit), MODEL_FEATURES)
@@ -55,7 +56,7 @@ def ablation(
     training: DataFrame, held_out: DataFrame, feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS
 ) -> DataFrame:
     """Score the held-out examples with one equally configured model per feature set, beside that set's ``pr_auc``."""
-    with training_rows(training.select(*_LABELLED, *MODEL_FEATURES), LabelCounts.of(training)) as rows:
+    with training_rows(*fit_sample(training.select(*_LABELLED, *MODEL_FEATURES))) as rows:
         models = concurrently(*(partial(fit_single, rows, features) for features in feature_sets.values()))
     parts = (
         model.with_probability(held_out, features).withColumn("feature_set", F.lit(name))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dipwatch.errors import NotEnoughDataError
 from dipwatch.models.bundles import CURRENT, Bundle, Metrics, TrainedStack
-from dipwatch.models.examples import EXAMPLE_KEY, LabelCounts, training_rows
+from dipwatch.models.examples import EXAMPLE_KEY, MAX_FIT_ROWS, fit_sample, training_rows
 from dipwatch.models.learners import Boosting, Ensemble, Forest
 from dipwatch.models.metrics import best_cutoffs
 from dipwatch.models.scoring import assembler
@@ -40,18 +40,24 @@ class Trial:
 
 
 def train_stack(
-    examples: DataFrame, fit: CrisisFit, recipes: Sequence[Recipe] = (DEFAULT_RECIPE,), name: str = CURRENT
+    examples: DataFrame,
+    fit: CrisisFit,
+    recipes: Sequence[Recipe] = (DEFAULT_RECIPE,),
+    name: str = CURRENT,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> tuple[Bundle, list[Trial]]:
     """Try each recipe across the ``fold`` values of the examples, and fit the best on all of them.
 
     Returns the bundle, with its out-of-fold threshold and metrics, and all trials from the highest average precision
-    down. An ensemble that several recipes share is fitted only once per fold.
+    down. An ensemble that several recipes share is fitted only once per fold. Of more than ``max_fit_rows``
+    examples, a sample of that size is used.
     """
+    examples, counts = fit_sample(examples, max_fit_rows)
     inputs = assembler(MODEL_FEATURES)
     vectors = inputs.transform(with_row_features(examples, fit)).select(*EXAMPLE_KEY, "fold", "label", "inputs")
     distinct = dict.fromkeys(learner for recipe in recipes for learner in recipe)
     outputs = {learner: f"vote_{number}" for number, learner in enumerate(distinct)}
-    with training_rows(vectors, LabelCounts.of(examples)) as rows:
+    with training_rows(vectors, counts) as rows:
 
         def fit_on_all(recipe: Recipe) -> list[Transformer]:
             return _fit_learners(rows, {learner: outputs[learner] for learner in recipe})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dipwatch.models import experiments, linear, scoring
 from dipwatch.models.bundles import DANGER, Bundle, Metrics, Registry
-from dipwatch.models.examples import HELD_OUT_FOLD, company_folds, fold_summary, labelled_examples
+from dipwatch.models.examples import HELD_OUT_FOLD, MAX_FIT_ROWS, company_folds, fold_summary, labelled_examples
 from dipwatch.models.learners import Boosting, Forest
 from dipwatch.models.metrics import verdict_metrics
 from dipwatch.models.stacking import Trial, train_stack
@@ -99,10 +99,12 @@ def crisis_index_expanding_fit(spark: SparkSession, input_dir: str) -> DataFrame
     return expanding_crisis_index(_signals(spark, input_dir))
 
 
-def stack_train(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stack_train(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Train and save the stacked classifier, and score the held-out companies with the saved bundle."""
     holdout = _hold_out(_signals(spark, input_dir))
-    trained, _ = train_stack(holdout.training, holdout.fit)
+    trained, _ = train_stack(holdout.training, holdout.fit, max_fit_rows=max_fit_rows)
     bundle = _save_and_reload(spark, holdout.measured(trained), output_dir)
     return holdout.test(bundle).select(
         "game_id",
@@ -115,14 +117,16 @@ def stack_train(spark: SparkSession, input_dir: str, output_dir: str | None = No
     )
 
 
-def stack_tuning(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stack_tuning(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Compare tree depths and class balancing across company folds, and save the best stack.
 
     Returns one row per trial, ranked by out-of-fold average precision. Only the winner meets the held-out companies,
     so their figure is not flattered by the search.
     """
     holdout = _hold_out(_signals(spark, input_dir))
-    trained, trials = train_stack(holdout.training, holdout.fit, TUNING_GRID)
+    trained, trials = train_stack(holdout.training, holdout.fit, TUNING_GRID, max_fit_rows=max_fit_rows)
     bundle = holdout.measured(trained)
     Registry(spark, output_dir or scratch_dir(spark, "models")).save(bundle)
     ranking = local_frame(spark, [_describe(rank, trial) for rank, trial in enumerate(trials, start=1)], _TRIALS)
@@ -146,7 +150,11 @@ def _describe(rank: int, trial: Trial) -> dict[str, object]:
 
 
 def retrain_and_predict(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train and save a stack on the whole history, and report each entity's present risk with the saved bundle."""
     run = recent(spark, input_dir, run_date)
@@ -154,7 +162,8 @@ def retrain_and_predict(
     fit, folds = concurrently(lambda: run.crisis_fit, lambda: company_folds(signals))
 
     def train() -> Bundle:
-        trained, _ = train_stack(materialize(labelled_examples(signals).join(folds, "company"), "examples"), fit)
+        examples = materialize(labelled_examples(signals).join(folds, "company"), "examples")
+        trained, _ = train_stack(examples, fit, max_fit_rows=max_fit_rows)
         return _save_and_reload(spark, trained, output_dir)
 
     def prepare() -> DataFrame:

@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 
 from dipwatch.errors import MissingInputError, NotEnoughDataError
-from dipwatch.models.bundles import Registry
+from dipwatch.models.bundles import Bundle, Metrics, Registry
+from dipwatch.models.examples import fit_sample, training_rows
+from dipwatch.models.explain import hotfix_sensitivity
+from dipwatch.models.learners import Forest, fit_single
 from dipwatch.operators.features import MODEL_FEATURES
 from dipwatch.plans import daily, evaluation, training
 from dipwatch.plans.datasets import history
@@ -178,3 +181,22 @@ def test_dropped_rows_and_skipped_bundles_are_reported(spark, messy_dir, messy_t
     assert ("close_price",) in tuples(dropped, "bad_measures")
     evaluation.stack_score(spark, messy_dir, out)
     assert tuples(evaluation.SKIPPED_BUNDLES.at(spark, out).read()) == [("draft", "Log_Volume,forum_posts")]
+
+
+def test_the_rows_to_fit_on_are_bounded_and_dealt_by_their_number_alone(spark):
+    def partitions(n_partitions):
+        rows = spark.range(200_000, numPartitions=n_partitions)
+        examples = rows.selectExpr("id AS game_id", "DATE '2024-01-01' AS obs_date", "int(id % 2) AS label")
+        with training_rows(*fit_sample(examples, max_rows=120_000)) as dealt:
+            return tuples(dealt.selectExpr("spark_partition_id() AS part").groupBy("part").count())
+
+    sizes = partitions(2)
+    assert (len(sizes), sum(size for _, size in sizes)) == (3, pytest.approx(120_000, rel=0.01))
+    assert partitions(7) == sizes
+
+
+def test_the_hotfix_counts_that_matter_are_taken_from_a_trained_model(spark):
+    rows = spark.range(2000).selectExpr("id AS entity_id", "id % 20 AS hotfix_count", "int(id % 20 > 14) AS label")
+    model = fit_single(rows, ["hotfix_count"], Forest(trees=2, depth=1, balanced=False))
+    found = hotfix_sensitivity(rows.limit(1), Bundle("trained", ("hotfix_count",), 0.5, Metrics(), model))
+    assert tuples(found, "answer_matters", "fewest_for_danger") == [(True, 15)]
