@@ -1,5 +1,6 @@
 """Jobs that check landed data and turn it into typed tables and exchange files."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,13 +46,15 @@ PATCH_FILES = TableSpec(
     "patch_files",
     LANDED["patches"],
     key=("entity_id",),
-    csv=CsvFormat(PATCH_HEADERS, folder_per="entity_id", order_by=["row_no"]),
+    csv=CsvFormat(PATCH_HEADERS, keep_together="entity_id", folder_per="entity_id", order_by=["row_no"]),
 )
+# A game's whole log, unlike one saved page, has no bound, so several tasks may share its folder.
+PATCH_LOG_FILES = replace(PATCH_FILES, csv=CsvFormat(PATCH_HEADERS, folder_per="entity_id"))
 MASTER_FILES = TableSpec(
     "master_files",
     MASTER.schema,
     key=("entity_id",),
-    csv=CsvFormat(MASTER_HEADERS, folder_per="entity_id", order_by=["date"]),
+    csv=CsvFormat(MASTER_HEADERS, keep_together="entity_id", folder_per="entity_id", order_by=["date"]),
 )
 PAGES_WITHOUT_BUILDS = TableSpec("reports/pages_without_builds", "page_id bigint, entity_id bigint")
 PAGE_REVIEWS = TableSpec(
@@ -128,7 +131,7 @@ def patch_log_export(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def patch_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the patch log as per-game exchange files, and return what reading them gives."""
-    patch_files = PATCH_FILES.at(spark, output_dir or scratch_dir(spark, "patch-files"))
+    patch_files = PATCH_LOG_FILES.at(spark, output_dir or scratch_dir(spark, "patch-files"))
     return missing_as_null(patch_files.replace(Landing(spark, input_dir).table("patches")).read())
 
 

@@ -12,15 +12,8 @@ from dipwatch.sources.files import literal_glob
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A file whose values may hold line breaks is read by one task, so files are kept to a moderate size.
-ROWS_PER_FILE = 1_000_000
-
-# So many of the largest groups that overflow a file are written by the tasks that read them, and not gathered in
-# one. No other group can then hold more than a thousandth of the rows.
-MAX_HOT_GROUPS = 1_000
-
 _LINE_END = "\n"
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -35,8 +28,9 @@ class CsvFormat:
 
     ``headers``: the names that columns have in the files.
     ``keep_together``: a column whose groups, which must be small, are each written by one task.
-    ``folder_per``: a column that is left out of the files, and whose values each get a folder. That holds one file,
-    unless the value has more rows than fit in one.
+    ``folder_per``: a column that is left out of the files, and whose values each get a folder. That holds one file
+    if the column is also kept together. Otherwise the rows are cut into equal ranges, and a value has a file in each
+    range that it reaches into.
     ``order_by``: the order of each file's rows, as far as they have these columns.
     """
 
@@ -46,13 +40,13 @@ class CsvFormat:
     order_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, columns: Sequence[str], path: str) -> None:
-        """Write ``columns`` of ``rows`` to a new folder. With ``folder_per``, ``rows`` are read twice."""
+        """Write ``columns`` of ``rows`` to a new folder."""
         folders = [self.folder_per] if self.folder_per else []
         names = {column: self.headers.get(column, column) for column in columns if column not in folders}
         first = next(iter(names))
         names[first] = BYTE_ORDER_MARK + names[first]
         writer = self._arranged(rows).select(*columns).withColumnsRenamed(names).write.partitionBy(*folders)
-        writer.options(**_DIALECT, lineSep=_LINE_END, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+        writer.options(**DIALECT, lineSep=_LINE_END).csv(path)
 
     def read(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
         """Read back what ``write`` wrote, texts unchanged. A wrong header or a mistyped value fails the read."""
@@ -65,7 +59,7 @@ class CsvFormat:
         return texts.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows dealt to tasks and sorted. In a group's own folder, ties keep the order they came in.
+        """The rows dealt to tasks and sorted.
 
         The number of tasks is fixed, because Spark would size them by their few shuffled bytes and not by the far
         greater cost of formatting text and opening files.
@@ -77,15 +71,11 @@ class CsvFormat:
         order = [column for column in self.order_by if column in rows.columns]
         if self.keep_together:
             return rows.repartition(n_tasks, group).sortWithinPartitions(group, *order)
-        sizes = rows.groupBy(group).count().where(F.col("count") > ROWS_PER_FILE)
-        is_hot = F.col(group).isin([value for value, _ in sizes.orderBy(F.desc("count")).take(MAX_HOT_GROUPS)])
-        placed = rows.withColumn("_place", F.monotonically_increasing_id())
-        gathered = placed.where(~is_hot.eqNullSafe(True)).repartition(n_tasks, group)
-        return gathered.union(placed.where(is_hot)).sortWithinPartitions(group, *order, "_place")
+        return rows.repartitionByRange(n_tasks, group, F.xxhash64(*rows.columns)).sortWithinPartitions(group, *order)
 
     def _scan(self, spark: SparkSession, schema: StructType, path: str, **options: str) -> DataFrame:
         in_file = StructType([StructField(self.headers.get(f.name, f.name), f.dataType) for f in schema])
-        reader = spark.read.schema(in_file).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        reader = spark.read.schema(in_file).options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         return reader.options(**options).csv(literal_glob(path)).select(*in_file.names).toDF(*schema.names)
 
 

@@ -3,7 +3,8 @@
 Every write goes to a new folder and counts only once an empty marker of the same name exists in ``_commits``.
 Nothing is changed, renamed or removed in place, so readers see the state before or after a write, on object stores
 too. A write may carry a label, and a second write with that label is skipped; that makes replayed loads and
-micro-batches harmless. A table has one writer at a time.
+micro-batches harmless. A table has one writer at a time. A key's current rows are those in the newest committed
+folder that has the key.
 """
 
 import uuid
@@ -22,8 +23,8 @@ from dipwatch.runtime import cached, local_frame
 from dipwatch.sources import files
 from dipwatch.sources.csv_files import CsvFormat
 
-# The first days of some months, as dates or as their text; None means all months.
-Months = Collection[date | str] | None
+# The first days of some months, as dates or as their text; a single date means all from its month on, and None all.
+Months = Collection[date | str] | date | None
 
 # A write holds the whole table, some changes to it, or all changes since it was last written whole.
 _FULL, _CHANGES, _ALL_CHANGES = "full", "changes", "all-changes"
@@ -39,8 +40,7 @@ class TableSpec:
     ``key``: an upsert replaces all stored rows that have one of its values of these columns.
     ``month_of``: a date column by whose month the Parquet files are partitioned.
     ``keep``: a SQL condition. An upserted row that fails it removes its key from the table.
-    ``max_changes``: how many writes of changes may pile up before they are combined. A CSV table is rewritten
-    after each, so that tools other than Spark find all its rows in the newest folder.
+    ``max_changes``: how many writes of changes may pile up before they are combined.
     """
 
     name: str
@@ -179,8 +179,8 @@ class StoredTable:
     def _change(self, rows: DataFrame, label: str | None) -> Write:
         written = self._write(rows, _CHANGES, label)
         base, *changes = self._live_commits()
-        if len(changes) > (0 if self.spec.csv else self.spec.max_changes):
-            if self.spec.csv or sum(map(self._size, changes)) >= _REWRITE_SHARE * self._size(base):
+        if len(changes) > self.spec.max_changes:
+            if sum(map(self._size, changes)) >= _REWRITE_SHARE * self._size(base):
                 self.compact()
             else:
                 self._write(self._evened(self._combined(changes)), _ALL_CHANGES, label=None)
@@ -190,7 +190,10 @@ class StoredTable:
         return files.size_in_bytes(self.spark, self._folder(commit))
 
     def _evened(self, rows: DataFrame) -> DataFrame:
-        return rows if self.spec.csv else rows.hint("rebalance", *self.spec.key)
+        if self.spec.csv:
+            return rows
+        even = rows.hint("rebalance", *self.spec.key)
+        return even.sortWithinPartitions(*self.spec.key) if self.spec.key else even
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> Write:
         if label and not label.replace("-", "").isalnum():
@@ -221,6 +224,8 @@ class StoredTable:
         if not self.spec.month_of:
             return self.spark.read.schema(self.schema).parquet(folder)
         rows = self.spark.read.schema(StructType([*self.schema]).add("month", DateType())).parquet(folder)
+        if isinstance(months, date):
+            return rows.where(F.col("month") >= months.replace(day=1)).drop("month")
         return (rows if months is None else rows.where(F.col("month").isin(*map(str, months)))).drop("month")
 
     def _combined(self, commits: list[_Commit], months: Months = None) -> DataFrame:
