@@ -1,6 +1,6 @@
 """Reading flat HTML with regular expressions.
 
-Tag case, attribute order and quote style do not matter, a quoted attribute may hold ``>``, and the end tags of
+Tag case, attribute order and quote style do not matter, a quoted attribute may hold tags, and the end tags of
 table parts may be left out. An element nested in one of the same name is not understood. Repeated groups are
 possessive, so the JVM matches them without backtracking or recursion, however long the page is.
 """
@@ -34,13 +34,19 @@ def _up_to_value(attribute: str) -> str:
     return rf"(?:(?!{wanted}){_ATTRIBUTE})*+{wanted}"
 
 
+def _markup_before(stop: str) -> str:
+    """Matches text and whole tags up to where ``stop`` matches, so that nothing inside a tag is taken for one."""
+    return rf"(?:[^<]++|(?!{stop})(?:{_ANY_TAG}|<))*+"
+
+
 def _element(tag: str, attributes: dict[str, str]) -> str:
-    """Matches a start tag that has the given attribute values, and as group 1 the content after it."""
+    """Matches up to the end of the next element with these attributes: group 1 is all of it, and 2 its content."""
     required = "".join(
         rf"""(?={_up_to_value(name)}(?-i:"{value}"|'{value}'|{value}[\s>]))""" for name, value in attributes.items()
     )
     ending = "|".join((tag, *_ALSO_ENDED_BY.get(tag, ())))
-    return rf"(?i)<{tag}(?=[\s/>]){required}{_REST_OF_TAG}([^<]*+(?:<(?!/?(?:{ending})[\s/>])[^<]*+)*+)"
+    start, end = rf"<{tag}(?=[\s/>]){required}{_REST_OF_TAG}", rf"</?(?:{ending})[\s/>]"
+    return rf"(?i)\G{_markup_before(start)}({start}({_markup_before(end)}))"
 
 
 def without_unrendered(html: Column | str) -> Column:
@@ -50,12 +56,12 @@ def without_unrendered(html: Column | str) -> Column:
 
 def first_element(html: Column | str, tag: str, **attributes: str) -> Column:
     """The start tag and content of the first ``tag`` element with the given attribute values, else null."""
-    return F.regexp_substr(html, F.lit(_element(tag, attributes)))
+    return F.get(F.regexp_extract_all(html, F.lit(r"\A" + _element(tag, attributes)), 1), 0)
 
 
 def contents(html: Column | str, tag: str) -> Column:
     """The array of the contents of all ``tag`` elements, in page order."""
-    return F.regexp_extract_all(html, F.lit(_element(tag, {})), 1)
+    return F.regexp_extract_all(html, F.lit(_element(tag, {})), 2)
 
 
 def attribute(element: Column, name: str) -> Column:

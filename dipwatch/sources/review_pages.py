@@ -8,11 +8,13 @@ REVIEW = (
     " timestamp_created: bigint, voted_up: boolean>"
 )
 
-# Spark stops reading after the first JSON value, so a body is parsed inside {"page": [...], "closed": true}.
-# The envelope holds one page and is closed only if the body is one complete value with nothing after it.
-_ENVELOPE = "closed boolean, damaged string"
+# Spark stops reading after the first JSON value, so a body is parsed inside {"page": [...], "seal": its hash}. No
+# body can supply its own hash, so the envelope is sealed and holds one page only if the body is one complete value.
+_ENVELOPE = "seal bigint, damaged string"
 _TYPED = f"page array<struct<cursor: string, reviews: array<{REVIEW}>>>, {_ENVELOPE}"
-_UNTYPED = f"page array<struct<cursor: string, reviews: array<string>>>, {_ENVELOPE}"
+_UNTYPED = f"page array<struct<cursor: string>>, {_ENVELOPE}"
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_TEXT = rf'("{_IN_QUOTES}"\s*+:)|("){_IN_QUOTES}(")'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 REVIEW_COLUMNS = (
@@ -27,6 +29,12 @@ def _defect(review: str) -> str:
                     WHEN {review}.voted_up IS NULL THEN 'no_vote' END"""
 
 
+def _is_whole(envelope: str) -> str:
+    """SQL for whether a parsed envelope holds exactly one undamaged object."""
+    return f"""{envelope}.damaged IS NULL AND {envelope}.seal = seal
+               AND size({envelope}.page) = 1 AND get({envelope}.page, 0) IS NOT NULL"""
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace each page's ``body`` by its ``status``, its ``next_cursor`` and the array of its ``items``.
 
@@ -36,21 +44,25 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Spark pushes a filter on the new columns below the parse and repeats it there; materialize first to filter.
     """
     others = [column for column in pages.columns if column != "body"]
-    wrapped = F.expr("""IF(http_status = 200, concat('{"page":[', body, '],"closed":true}'), NULL)""")
-    again = F.when(F.isnotnull("typed.damaged"), wrapped)
-    second_look = {"untyped": F.from_json(again, _UNTYPED, _STRICT_JSON), "document": F.try_parse_json(again)}
-    one_by_one = f"""zip_with(
-        untyped.page[0].reviews, try_variant_get(document, '$.page[0].reviews', 'array<variant>'),
-        (text, value) -> IF(schema_of_variant(value) LIKE 'OBJECT%', from_json(text, '{REVIEW}'), NULL))"""
+    wrapped = F.expr("""IF(http_status = 200, concat('{"page":[', body, '],"seal":', seal, '}'), NULL)""")
+    is_unusual = F.isnotnull("typed.damaged")
+    # Texts are emptied first, so that an element that is a text cannot pass for the JSON that it spells.
+    without_texts = F.regexp_replace(F.when(is_unusual, F.col("body")), _KEY_OR_TEXT, "$1$2$3")
+    second_look = {
+        "untyped": F.from_json(F.when(is_unusual, wrapped), _UNTYPED, _STRICT_JSON),
+        "elements": F.from_json(without_texts, "reviews array<string>")["reviews"],
+    }
+    one_by_one = f"transform(elements, text -> IF(startswith(text, '{{'), from_json(text, '{REVIEW}'), NULL))"
     page = f"""
-        CASE WHEN typed.damaged IS NULL AND typed.closed AND size(typed.page) = 1 THEN typed.page[0]
-             WHEN document IS NOT NULL AND untyped.closed AND size(untyped.page) = 1 AND untyped.page[0] IS NOT NULL
-             THEN named_struct('cursor', untyped.page[0].cursor, 'reviews', {one_by_one}) END"""
+        CASE WHEN {_is_whole("typed")} THEN typed.page[0]
+             WHEN {_is_whole("untyped")} THEN named_struct('cursor', untyped.page[0].cursor, 'reviews', {one_by_one})
+        END"""
     status = """
         CASE WHEN NOT http_status <=> 200 THEN 'http_error' WHEN page IS NULL THEN 'malformed'
              WHEN size(page.reviews) > 0 THEN 'ok' ELSE 'empty' END"""
     return (
-        pages.withColumn("typed", F.from_json(wrapped, _TYPED, _STRICT_JSON))
+        pages.withColumn("seal", F.xxhash64("body"))
+        .withColumn("typed", F.from_json(wrapped, _TYPED, _STRICT_JSON))
         .withColumns(second_look)
         .selectExpr(*others, f"{page} AS page")
         .selectExpr(*others, f"{status} AS status", "page.cursor AS next_cursor", "page.reviews AS items")
