@@ -18,8 +18,12 @@ def features_for(master: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def latest_features(master: DataFrame, entities: DataFrame, bundle: Bundle) -> DataFrame:
-    """Each entity's newest feature row. If ``bundle`` uses the hotfix count, a typed answer replaces it."""
-    latest = BY_ENTITY.latest_rows(features_for(master, bundle))
+    """Each entity's newest feature row, as ``bundle`` is to see it."""
+    return as_answered(BY_ENTITY.latest_rows(features_for(master, bundle)), entities, bundle)
+
+
+def as_answered(latest: DataFrame, entities: DataFrame, bundle: Bundle) -> DataFrame:
+    """If ``bundle`` uses the hotfix count, a typed answer replaces it."""
     return override_hotfixes(latest, entities) if "hotfix_count" in bundle.features else latest
 
 

@@ -6,12 +6,14 @@ the moments and one for the extremes of the index, and only those few numbers le
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, product
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipwatch.errors import NotEnoughDataError
@@ -130,13 +132,14 @@ class _Moments:
         return CrisisFit(self.n, self.mean_neg, sd_neg or 1.0, self.mean_trend, sd_trend or 1.0, *loadings)
 
 
-def _has_pair() -> Column:
+def has_pair() -> Column:
+    """Whether both signals are finite, which is all that the index asks of a row."""
     return is_finite("negative_pct") & is_finite("trend_value")
 
 
 def fit_crisis_index(history: DataFrame) -> CrisisFit:
     """Calibrate the index on the rows in which both signals are finite. Fails if there is no such row."""
-    pairs = history.withColumn("has_pair", _has_pair()).selectExpr(
+    pairs = history.withColumn("has_pair", has_pair()).selectExpr(
         "IF(has_pair, negative_pct, NULL) AS negative_pct", "IF(has_pair, trend_value, NULL) AS trend_value"
     )
     summary, n_all = pairs.agg(_Moments.aggregate(), F.count("*")).first()
@@ -154,7 +157,7 @@ def expanding_crisis_index(history: DataFrame) -> DataFrame:
     The history is read three times, however many months it has. Only one row of moments per calendar month is
     collected, and only one fit per calendar month is broadcast.
     """
-    rows = history.where(_has_pair()).withColumn("month", F.expr("year(obs_date) * 12 + month(obs_date)"))
+    rows = history.where(has_pair()).withColumn("month", F.expr("year(obs_date) * 12 + month(obs_date)"))
     monthly = sorted(rows.groupBy("month").agg(_Moments.aggregate()).collect())
     so_far = accumulate(_Moments(*row.moments) for row in monthly[:-1])
     components = local_frame(
@@ -176,16 +179,22 @@ def expanding_crisis_index(history: DataFrame) -> DataFrame:
 def _extreme_candidates(rows: DataFrame, last_month: int) -> DataFrame:
     """For each month, the earlier pairs that can hold an extreme of its index.
 
-    The index never falls as ``negative_pct`` rises, so a pair matters only if it is a new low or high among the pairs
-    with its ``trend_value``. Search peaks are whole numbers up to 100, which leaves few pairs of however many.
+    The index is monotone in both signals, so a pair matters only if no other of its month lies beyond it in both,
+    towards one of the four corners. Such pairs are picked where the rows are read, and once more among the picked.
     """
-    earlier = Window.partitionBy("trend_value").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    records = "array_compact(array(IF(low >= low_before, NULL, low), IF(high <= high_before, NULL, high)))"
-    return (
-        rows.where(F.col("month") < last_month)
-        .groupBy("month", "trend_value")
-        .agg(F.min("negative_pct").alias("low"), F.max("negative_pct").alias("high"))
-        .withColumns({"low_before": F.min("low").over(earlier), "high_before": F.max("high").over(earlier)})
-        .selectExpr("month", "trend_value", f"explode({records}) AS negative_pct")
-        .withColumn("month", F.expr(f"explode(sequence(month + 1, {last_month}))"))
-    )
+
+    def outermost(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            months, negative, trend = (column.to_numpy() for column in batch.columns)
+            order = np.lexsort((negative, trend, months))
+            picked = np.zeros(len(batch), bool)
+            for month in np.split(order, np.flatnonzero(np.diff(months[order])) + 1):
+                for inwards, sign in product((month, month[::-1]), (1, -1)):
+                    values = sign * negative[inwards]
+                    picked[inwards[values > np.maximum.accumulate(np.append(-np.inf, values))[:-1]]] = True
+            yield batch.filter(picked)
+
+    pairs = rows.where(F.col("month") < last_month).select("month", "negative_pct", "trend_value")
+    by_month = pairs.mapInArrow(outermost, pairs.schema).repartition("month").sortWithinPartitions("month")
+    later_months = F.expr(f"explode(sequence(month + 1, {last_month}))")
+    return by_month.mapInArrow(outermost, pairs.schema).withColumn("month", later_months)

@@ -7,7 +7,7 @@ overlap, and nothing here rescales them; ``stitching`` does.
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipwatch.functions.dates import midnight
@@ -98,16 +98,16 @@ def is_reported(window: RunWindow) -> Column:
 def latest_batches(wide: DataFrame, window: RunWindow) -> DataFrame:
     """The run's days from each entity's newest English and newest Korean batch, lined up by day.
 
-    The newest batch may hold no day of the run, and then older ones must not stand in for it. So the days outside
-    the run are not dropped at once, but folded into one undated row per entity that carries only the fetch times.
+    The newest batch may hold no day of the run, and then older ones must not stand in for it. So it is found from
+    the ids and fetch times of all rows, and values are read for the run's days alone.
     """
-    reported_day = F.when(is_reported(window), F.col("trend_date"))
-    days = standing_days(wide.where(is_known(window)).withColumn("trend_date", reported_day))
-    entity = Window.partitionBy("entity_id")
-    fetched = {feed.lang: F.col(f"{feed.lang}_fetched_at") for feed in FEEDS}
+    known = wide.where(is_known(window))
+    newest = known.groupBy("entity_id").agg(*(F.expr(f"max({lang}_fetched_at) AS {lang}_newest") for lang, *_ in FEEDS))
     return (
-        days.withColumns({f"{lang}_is_newest": time == F.max(time).over(entity) for lang, time in fetched.items()})
-        .where("trend_date IS NOT NULL AND (en_is_newest OR ko_is_newest)")
+        standing_days(known.where(is_reported(window)))
+        .join(newest, "entity_id")
+        .withColumns({f"{lang}_is_newest": F.expr(f"{lang}_fetched_at = {lang}_newest") for lang, *_ in FEEDS})
+        .where("en_is_newest OR ko_is_newest")
         .selectExpr(
             "entity_id",
             "trend_date AS date",
@@ -178,14 +178,19 @@ def summary_peaks(summary: DataFrame) -> DataFrame:
     return summary.groupBy("entity_id", "date").agg(F.max(trouble).alias("trend_value"))
 
 
+def requested_trouble_terms(taxonomy: DataFrame) -> set[str]:
+    """Which of the eight requested terms signal trouble."""
+    requested = about_trouble(taxonomy).where(F.col("term").isin([term for _, term, _ in PLANNED]))
+    return {row.term for row in requested.select("term").take(len(PLANNED))}
+
+
 def daily_peaks(wide: DataFrame, phrases: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per entity and day, the highest trouble-related reading of all batches and phrases, and its term.
 
     A reading is ordered by falling value and then by term, so the least one is the peak. Each wide row is reduced
     to its own peak rather than unpivoted, for which the categories of the eight requested terms are looked up first.
     """
-    requested = about_trouble(taxonomy).where(F.col("term").isin([term for _, term, _ in PLANNED]))
-    trouble_terms = {row.term for row in requested.select("term").take(len(PLANNED))}
+    trouble_terms = requested_trouble_terms(taxonomy)
     readings = [
         f"IF({feed.lang}_fetched_at IS NULL, NULL, {_reading(column, repr(term))})" if term in trouble_terms else "NULL"
         for feed, term, column in PLANNED

@@ -16,7 +16,7 @@ from dipwatch.operators import coverage, events, master, patches, trends
 from dipwatch.operators.crisis import FIT_SCHEMA, CrisisFit
 from dipwatch.operators.entities import left_out
 from dipwatch.plans.datasets import Recent, recent
-from dipwatch.runtime import concurrently, scratch_dir
+from dipwatch.runtime import concurrently, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE
 from dipwatch.sources.csv_files import CsvFormat
 from dipwatch.sources.store import StoredTable, TableSpec
@@ -112,23 +112,15 @@ class Stages:
         )
         return written
 
-    def predict(self, bundle: Bundle) -> DataFrame:
-        """Write the risk report from the newest master table in the folder; fails if there is none."""
-        latest = scoring.latest_features(self.table(MASTER).require(), self.run.entities, bundle)
+    def predict(self, master_rows: DataFrame, bundle: Bundle) -> DataFrame:
+        """Write the risk report of the entities in ``master_rows``."""
+        latest = scoring.latest_features(master_rows, self.run.entities, bundle)
         return self.write(RISK_REPORT, scoring.report(bundle.score(latest), bundle))
 
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace the rows of some entities in an output."""
         return self.table(spec).upsert(rows).read()
 
-    def unless_finished(self, stage: Callable[[], DataFrame], output: TableSpec, *reports: TableSpec) -> DataFrame:
-        """The stored ``output`` of a stage, which is run only if that or one of its reports is missing."""
-        if all(self.table(spec).exists() for spec in (output, *reports)):
-            log.info("%s is finished already in %s", output.name, self.folder)
-        else:
-            stage()
-        return self.table(output).require()
-
     def _excluded(self) -> DataFrame:
         return coverage.first_lack(
             no_finance=self.table(WITHOUT_FINANCE).require(),
@@ -143,6 +135,40 @@ class Stages:
         return written
 
 
+class WholeRun(Stages):
+    """All stages in turn. Several steps read each CSV output, so it is parsed once, into a scratch table."""
+
+    def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Replace the rows of some entities in an output."""
+        written = super().write(spec, rows)
+        return written if spec is RISK_REPORT else materialize(written, spec.name)
+
+    def finish(self, bundle: Bundle) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
+        """Run the stages that have not finished, and return the finance, review, trend, master and report rows."""
+        finance, sentiment, trend, fit = concurrently(
+            lambda: self._unless_finished(self.finance, FINANCE, WITHOUT_FINANCE),
+            lambda: self._unless_finished(self.reviews, REVIEW_SUMMARY, WITHOUT_REVIEWS),
+            lambda: self._unless_finished(self.trend, TREND_SUMMARY, WITHOUT_TREND),
+            lambda: self._unless_finished(self.calibrate, CRISIS_FIT),
+        )
+        merged = self._unless_finished(
+            lambda: self.merge(finance, sentiment, trend, fit), MASTER, WITHOUT_MASTER, UNDATED_PATCHES
+        )
+        verdicts = self._unless_finished(lambda: self.predict(merged, bundle), RISK_REPORT)
+        return finance, sentiment, trend, merged, verdicts
+
+    def with_outcome(self, per_entity: DataFrame) -> DataFrame:
+        """Add the ``outcome`` of a finished run: ``scored``, or the first thing that the entity lacked."""
+        lacking = per_entity.join(self.table(WITHOUT_MASTER).require(), "entity_id", "left")
+        return lacking.selectExpr(*per_entity.columns, "coalesce(reason, 'scored') AS outcome")
+
+    def _unless_finished(self, stage: Callable[[], DataFrame], output: TableSpec, *reports: TableSpec) -> DataFrame:
+        if not all(self.table(spec).exists() for spec in (output, *reports)):
+            return stage()
+        log.info("%s is finished already in %s", output.name, self.folder)
+        return materialize(self.table(output).read(), output.name)
+
+
 def finance_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -203,22 +229,21 @@ def risk_prediction(
     """Write the run's master table and report each entity's risk of a 2% fall within three days."""
     stages = Stages(recent(spark, input_dir, run_date), output_dir)
     bundle, rows = concurrently(lambda: stages.run.bundle(model_dir), lambda: stages.run.master)
-    stages.write(MASTER, rows)
-    return stages.predict(bundle)
+    return stages.predict(stages.write(MASTER, rows), bundle)
 
 
 def predict_from_master(
     spark: SparkSession, input_dir: str, output_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Report each entity's risk from the master table that was last written to ``output_dir``."""
+    """Report each entity's risk from its newest master rows in ``output_dir``, however old; fails without any."""
     stages = Stages(recent(spark, input_dir), output_dir)
-    return stages.predict(stages.run.bundle(model_dir))
+    return stages.predict(stages.table(MASTER).require(), stages.run.bundle(model_dir))
 
 
 def risk_report(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE, model_dir: str | None = None
 ) -> DataFrame:
-    """Report each entity's risk straight from the landed tables, writing nothing."""
+    """Report each entity's risk straight from the landed tables, writing no output."""
     bundle, latest = recent(spark, input_dir, run_date).to_score(model_dir)
     return scoring.report(bundle.score(latest), bundle)
 
@@ -245,22 +270,9 @@ def daily_risk_run(
     run = recent(spark, input_dir, run_date)
     run.landing.check(*RUN_INPUTS, *(() if model_dir else ("model_bundles",)))
     bundle = run.bundle(model_dir)
-    stages = Stages(run, f"{output_dir or scratch_dir(spark, 'runs')}/{run_date}")
-    finance, sentiment, trend, fit = concurrently(
-        lambda: stages.unless_finished(stages.finance, FINANCE, WITHOUT_FINANCE),
-        lambda: stages.unless_finished(stages.reviews, REVIEW_SUMMARY, WITHOUT_REVIEWS),
-        lambda: stages.unless_finished(stages.trend, TREND_SUMMARY, WITHOUT_TREND),
-        lambda: stages.unless_finished(stages.calibrate, CRISIS_FIT),
-    )
-    merged = stages.unless_finished(
-        lambda: stages.merge(finance, sentiment, trend, fit), MASTER, WITHOUT_MASTER, UNDATED_PATCHES
-    )
-    verdicts = stages.unless_finished(lambda: stages.predict(bundle), RISK_REPORT)
+    stages = WholeRun(run, f"{output_dir or scratch_dir(spark, 'runs')}/{run_date}")
+    finance, sentiment, trend, merged, verdicts = stages.finish(bundle)
     counts = coverage.row_counts(
         run.entities, finance_rows=finance, review_rows=sentiment, trend_rows=trend, master_rows=merged
     )
-    return (
-        counts.join(stages.table(WITHOUT_MASTER).require(), "entity_id", "left")
-        .join(verdicts, "entity_id", "left")
-        .selectExpr(*counts.columns, "coalesce(reason, 'scored') AS outcome", "risk_status")
-    )
+    return stages.with_outcome(counts).join(verdicts.select("entity_id", "risk_status"), "entity_id", "left")

@@ -1,7 +1,9 @@
-"""How the operators are wired to the landed tables. Each dataset is a lazy DataFrame that jobs build on."""
+"""How the operators are wired to the landed tables. Each dataset is a DataFrame that jobs build on."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +11,9 @@ from dipwatch.errors import NotEnoughDataError
 from dipwatch.models.bundles import CURRENT, Bundle, Registry, pick_bundle
 from dipwatch.models.scoring import latest_features
 from dipwatch.operators import events, features, master, patches, prices, reviews, trends
-from dipwatch.operators.crisis import CrisisFit, fit_crisis_index
+from dipwatch.operators.crisis import CrisisFit, fit_crisis_index, has_pair
 from dipwatch.operators.entities import clean_entities
-from dipwatch.runtime import concurrently
+from dipwatch.runtime import concurrently, materialize
 from dipwatch.settings import DEFAULT_RUN_DATE, RunWindow
 from dipwatch.sources import review_pages
 from dipwatch.sources.landing import Landing
@@ -72,22 +74,42 @@ class Recent(Inputs):
     def __init__(self, landing: Landing, window: RunWindow):
         super().__init__(landing)
         self.window = window
+        self._written: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
+
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A small dataset that many stages read, written by the first of them that asks."""
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._written:
+                self._written[name] = materialize(build(), name)
+            return self._written[name]
+
+    def keep(self, dataset: str) -> DataFrame:
+        """Write the named dataset out, so that the datasets built on it from now on do not compute it again."""
+        setattr(self, dataset, materialize(getattr(self, dataset), dataset))
+        return getattr(self, dataset)
+
+    @property
+    def entities(self) -> DataFrame:
+        """The entities, cleaned once for the whole run."""
+        return self._once("entities", lambda: clean_entities(self.table("entities")))
 
     @cached_property
     def finance(self) -> DataFrame:
         """Weekday prices, returns and volatility."""
         return prices.recent_finance(self.entities, self.table("price_bars"), self.window)
 
-    @cached_property
+    @property
     def targets(self) -> DataFrame:
         """The launch and patch days that have not left the run's window."""
-        return events.target_dates(self.entities, self.table("patches"), self.window.start)
+        since = self.window.start
+        return self._once("targets", lambda: events.target_dates(self.entities, self.table("patches"), since))
 
     @cached_property
     def sentiment(self) -> DataFrame:
-        """Vote shares on target dates, from crawled pages. Pages in other languages are never parsed."""
+        """Vote shares on target dates. Pages in other languages, or of games without such a date, are never parsed."""
         pages = self.table("review_pages").where("http_status = 200").where(reviews.in_tracked_language())
-        crawled = review_pages.page_reviews(review_pages.parse_pages(pages))
+        crawled = review_pages.page_reviews(review_pages.parse_pages(pages.join(self.targets, "entity_id", "left_semi")))
         return reviews.event_sentiment(crawled, self.entities.where("has_app_id"), self.targets)
 
     @cached_property
@@ -162,6 +184,11 @@ class Archive(Inputs):
 class History(Inputs):
     """The datasets over the earlier games that calibrate, train and test the models."""
 
+    @cached_property
+    def calibrating(self) -> DataFrame:
+        """The rows that the crisis index is fitted on."""
+        return self.table("signal_history").where(has_pair())
+
     @cached_property
     def usable(self) -> DataFrame:
         """The rows whose measures are all valid."""

@@ -1,3 +1,3 @@
 -- Each entity's newest computed hotfix count beside the one that is scored.
-SELECT entity_id, date, hotfix_count AS computed_count, coalesce(answer, hotfix_count) AS hotfix_count
-FROM latest_row JOIN clean_entities USING (entity_id)
+SELECT entity_id, date, computed.hotfix_count AS computed_count, scored.hotfix_count
+FROM latest_row computed JOIN latest_inputs scored USING (entity_id, date)

@@ -16,7 +16,7 @@ from dipwatch.models.examples import company_folds
 from dipwatch.operators import entities, events, features, master, patches, prices, reviews, trends
 from dipwatch.operators.series import BY_ENTITY, BY_GAME
 from dipwatch.plans.datasets import archive, history, recent
-from dipwatch.runtime import scratch_dir
+from dipwatch.runtime import materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE
 from dipwatch.sources import patch_pages
 from dipwatch.sources.landing import Landing
@@ -147,7 +147,9 @@ def epoch_local_date(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def reviews_in_window(spark: SparkSession, input_dir: str) -> DataFrame:
     """The single reviews behind the sentiment on target dates."""
-    return reviews.on_target_dates(epoch_local_date(spark, input_dir), target_date_union(spark, input_dir))
+    # Spark splits a game's day with very many reviews only if the other side does not come from an aggregation.
+    targets = materialize(target_date_union(spark, input_dir), "targets")
+    return reviews.on_target_dates(epoch_local_date(spark, input_dir), targets)
 
 
 def daily_review_votes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -230,19 +232,19 @@ def gap_fill(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_D
 def standardize(spark: SparkSession, input_dir: str) -> DataFrame:
     """The history's two signals in standard deviations."""
     data = history(spark, input_dir)
-    return data.usable.withColumns(data.crisis_fit.z_scores()).select(*_GAME_DAY, "z_neg", "z_trend")
+    return data.calibrating.withColumns(data.crisis_fit.z_scores()).select(*_GAME_DAY, "z_neg", "z_trend")
 
 
 def first_component(spark: SparkSession, input_dir: str) -> DataFrame:
     """The history's unscaled crisis index."""
     data = history(spark, input_dir)
-    return data.usable.select(*_GAME_DAY, data.crisis_fit.index().alias("crisis_index"))
+    return data.calibrating.select(*_GAME_DAY, data.crisis_fit.index().alias("crisis_index"))
 
 
 def minmax_rescale(spark: SparkSession, input_dir: str) -> DataFrame:
     """The history's crisis index before and after scaling."""
     data = history(spark, input_dir)
-    return data.crisis_fit.apply(data.usable).select(*_GAME_DAY, "crisis_index", "crisis_index_scaled")
+    return data.crisis_fit.apply(data.calibrating).select(*_GAME_DAY, "crisis_index", "crisis_index_scaled")
 
 
 def crisis_index(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -291,7 +293,7 @@ def hotfix_override(spark: SparkSession, input_dir: str, run_date: date = DEFAUL
     run = recent(spark, input_dir, run_date)
     latest = BY_ENTITY.latest_rows(run.master)
     counts = latest.selectExpr("entity_id", "date", "hotfix_count AS computed_count", "hotfix_count")
-    return scoring.override_hotfixes(counts, run.entities)
+    return scoring.as_answered(counts, run.entities, run.bundle())
 
 
 def feature_assemble(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dipwatch.errors import MissingFeatureError, MissingInputError, SchemaMismatchError
-from dipwatch.plans import daily
+from dipwatch.plans import daily, steps
 from tests.support import assert_same_rows, commits, crash_at_commit, specified, tuples, write_tables
 
 RUN_FOLDER = "2024-04-03"
@@ -98,6 +98,19 @@ def test_an_absent_patch_log_counts_as_empty(spark, altered):
 def test_an_answer_is_ignored_by_a_model_without_the_hotfix_count(spark, messy_tables, altered):
     folder = altered(model_bundles=[("current", *messy_tables["model_bundles"][1][1:])])
     assert_same_rows(daily.risk_report(spark, folder), specified(folder, "risk_prediction"))
+    assert all(row.hotfix_count == row.computed_count for row in steps.hotfix_override(spark, folder).collect())
+
+
+def test_a_report_in_a_used_folder_holds_only_its_own_runs_entities(spark, messy_dir, messy_tables, altered, out):
+    assert daily.risk_prediction(spark, messy_dir, out, date(2024, 4, 2)).count() > 1
+    folder = altered(entities=messy_tables["entities"][:1])
+    assert_same_rows(daily.risk_prediction(spark, folder, out), specified(folder, "risk_prediction"))
+
+
+def test_the_views_of_the_index_have_all_rows_that_it_was_fitted_on(spark, messy_dir):
+    n_rows = daily.crisis_index_fit(spark, messy_dir).first().n_rows
+    views = (steps.standardize, steps.first_component, steps.minmax_rescale)
+    assert [view(spark, messy_dir).count() for view in views] == [n_rows] * 3
 
 
 def test_the_newest_written_master_table_is_scored(spark, messy_dir, out):

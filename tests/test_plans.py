@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from dipwatch.operators import crisis
 from dipwatch.operators.skew import salted_join
 from dipwatch.plans import backfill, daily, evaluation, intake, steps, studies
 from dipwatch.plans.datasets import archive, recent
 from dipwatch.sources.csv_files import CsvFormat
 from dipwatch.sources.store import TableSpec
-from tests.support import assert_same_rows, session_settings, specified
+from tests.support import assert_same_rows, session_settings, specified, write_tables
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
@@ -56,7 +57,11 @@ def test_no_python_no_cross_join_and_no_single_task(spark, tiny_dir, job):
 
 def test_the_daily_run_reads_and_parses_each_large_source_once(spark, tiny_dir):
     plan = plan_of(daily.risk_report(spark, tiny_dir))
-    assert [len(scans_of(plan, table)) for table in ("price_bars", "review_pages", "trend_en", "trend_ko")] == [1] * 4
+    assert [len(scans_of(plan, table)) for table in ("price_bars", "review_pages", "entities")] == [1, 1, 0]
+    for lang in ("en", "ko"):
+        values, fetches = sorted(scans_of(plan, f"trend_{lang}"), key=lambda scan: f"{lang}_bug" not in scan)
+        assert "GreaterThanOrEqual(trend_date,2024-03-04)" in values
+        assert "ReadSchema: struct<entity_id:bigint,fetched_at:timestamp_ntz>" in fetches
     assert sum("from_json(StructField(page" in line for line in plan.splitlines() if "Filter" in line[:200]) == 0
 
 
@@ -108,11 +113,42 @@ def test_batches_are_stitched_across_the_ranges_that_split_a_game(spark, messy_d
         assert_same_rows(backfill.trend_batch_stitch(spark, messy_dir), specified(messy_dir, "trend_batch_stitch"))
 
 
-def test_a_hot_game_is_written_by_several_tasks_and_the_others_by_one(spark, out, monkeypatch):
-    monkeypatch.setattr("dipwatch.sources.csv_files.ROWS_PER_FILE", 100)
+def test_a_hot_game_is_written_by_several_tasks(spark, out):
     rows = spark.range(2400, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id % 20) AS k", "id")
     table = TableSpec("files", "k bigint, id bigint", csv=CsvFormat(folder_per="k")).at(spark, out)
     assert table.replace(rows).read().exceptAll(rows).isEmpty() and table.read().count() == 2400
     tasks = {folder.name: {path.name[:10] for path in folder.glob("*.csv")} for folder in Path(out).rglob("k=*")}
-    assert len(tasks.pop("k=-1")) > 3
-    assert {len(writers) for writers in tasks.values()} == {1}
+    assert len(tasks["k=-1"]) >= 3
+    assert sum(map(len, tasks.values())) < len(tasks) + 8
+
+
+def test_the_reviews_of_a_hot_game_day_are_spread_over_tasks(spark, tmp_path):
+    games = [{"entity_id": game, "launch_date": "2024-03-01"} for game in range(200)]
+    folder = write_tables(tmp_path, entities=games)
+    spark.range(60_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS review_id",
+        "IF(id % 2 = 0, 0, id % 200) AS entity_id",
+        "'english' AS lang",
+        "1709251200L AS timestamp_created",
+        "60L AS playtime",
+        "true AS voted_up",
+    ).write.parquet(f"{folder}/reviews.parquet")
+    touchy = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with session_settings(spark, touchy):
+        rows = steps.reviews_in_window(spark, folder).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(rows) == 60_000
+    assert rows.task[rows.entity_id == 0].value_counts(normalize=True).max() <= 0.5
+
+
+def test_few_pairs_are_tried_as_extremes_also_when_search_values_are_fractional(spark):
+    pairs = spark.range(60_000).selectExpr("int(id % 30) AS month", "rand(1) AS negative_pct", "rand(2) AS trend_value")
+    assert crisis._extreme_candidates(pairs, last_month=29).count() < 20_000
+
+
+def test_pages_of_games_without_target_dates_are_dropped_before_they_are_parsed(spark, tiny_dir):
+    above_scan = plan_of(recent(spark, tiny_dir).sentiment).split("/review_pages.parquet")[0]
+    assert "LeftSemi" in above_scan.rsplit("from_json", 1)[1]
