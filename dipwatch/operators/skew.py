@@ -1,8 +1,10 @@
 """Joins and numbering that stay parallel when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipwatch.runtime import materialize
@@ -42,3 +44,14 @@ def with_position(rows: DataFrame, order_by: str, name: str) -> DataFrame:
     offsets = ranges.groupBy("range_no").count().select("range_no", F.sum("count").over(earlier).alias("_offset"))
     position = F.row_number().over(Window.partitionBy("range_no").orderBy(order_by)) + F.coalesce("_offset", F.lit(0))
     return ranges.join(F.broadcast(offsets), "range_no").withColumn(name, position).drop("range_no", "_offset")
+
+
+def covering_ranges(rows: DataFrame, column: str) -> Column:
+    """A condition of at most 65 ranges that holds for every value of an integer column, and that files can skip by.
+
+    The ranges double in width away from the greatest value, since ids that arrive together are mostly the newest.
+    """
+    greatest = rows.agg(F.max(column)).first()[0] or 0
+    octave = F.floor(F.log2(float(greatest) - F.col(column) + 1))
+    ranges = rows.groupBy(octave).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False))

@@ -39,8 +39,9 @@ def stream_risk_status(
     """Log each day on which a game's verdict under the current model changes. A game starts as safe.
 
     The crisis index is ``fit``, else the bundle's own, else calibrated on the rows that are there at the first start.
-    It is stored, and stays the same over restarts. Rows may come in any order within a micro-batch. A row no newer
-    than one that an earlier micro-batch scored cannot change alerts that are out, and is set aside.
+    It is stored, and stays the same over restarts. All waiting files are staged first and scored in date order, so
+    neither their order nor ``files_per_batch`` matters. A row no newer than one that an earlier run scored cannot
+    change alerts that are out, and is set aside.
     """
     job = StreamJob(spark, "risk_status", input_dir, output_dir, files_per_batch)
     inputs, tails, stored_fit = Inputs(job.landing), job.table(TAILS), job.table(CRISIS_FIT)
@@ -61,7 +62,7 @@ def stream_risk_status(
             )
             tails.upsert(series.where("is_tail"), label)
 
-    job.drain(features.usable_history(job.source("signal_history")), take_in)
+    job.drain(job.gathered(features.usable_history(job.source("signal_history"))), take_in)
     return job.table(ALERTS).read()
 
 

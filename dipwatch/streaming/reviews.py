@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dipwatch.functions.dates import HOUR, instant, seconds_since_epoch
 from dipwatch.operators import events, reviews, versions
+from dipwatch.operators.skew import covering_ranges
 from dipwatch.plans.daily import REVIEW_SUMMARY
 from dipwatch.plans.datasets import Inputs
 from dipwatch.plans.intake import PAGE_QUARANTINE, PAGE_REVIEWS
@@ -126,15 +127,18 @@ def stream_review_upsert(
     """Keep each game's live review score, in which every review counts once, with its latest vote.
 
     The scores move by the difference that a micro-batch makes to its own reviews, and are never counted afresh.
+    Standing reviews are stored in order of their ids, so only the parts of files near the landed ids are read.
     """
     job = StreamJob(spark, "review_upsert", input_dir, output_dir, files_per_batch)
     standing, scores = job.table(STANDING_REVIEWS), job.table(LIVE_SCORES)
 
     def take_in(landed: DataFrame, label: str) -> None:
         before = standing.matching(landed)
+        if standing.exists():
+            before = before.where(covering_ranges(landed, "review_id"))
         with cached(versions.standing_landings(versions.as_landings(landed).unionByName(before))) as after:
             scores.merge(versions.score_changes(before, after), versions.add_scores, label)
-            standing.upsert(after, label)
+            standing.upsert(after.sortWithinPartitions("review_id"), label)
 
     job.drain(job.source("reviews"), take_in)
     return scores.read().selectExpr(

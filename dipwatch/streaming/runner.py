@@ -3,8 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from dipwatch.runtime import scratch_dir
+from dipwatch.sources.files import literal_glob
 from dipwatch.sources.landing import Landing
 from dipwatch.sources.store import StoredTable, TableSpec
 
@@ -28,6 +30,12 @@ class StreamJob:
         """One of the job's tables."""
         return spec.at(self.spark, self.folder)
 
+    def gathered(self, stream: DataFrame) -> DataFrame:
+        """Stage all waiting rows of ``stream``, and return a stream that has them in a single micro-batch."""
+        staged = f"{self.folder}/staged"
+        self._run(stream.writeStream.format("parquet").option("path", staged), "_staging_checkpoint")
+        return self.spark.readStream.schema(stream.schema).parquet(literal_glob(staged))
+
     def drain(self, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
         """Call ``handle(rows, label)`` for each micro-batch that is waiting, and return when none is left.
 
@@ -35,13 +43,11 @@ class StreamJob:
         pass the label to each table write, which skips those that had finished, and must write a table only after
         everything that is derived from its former state.
         """
-        query = (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(lambda rows, batch_id: handle(rows, f"batch-{batch_id}"))
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update")
+        self._run(writer.foreachBatch(lambda rows, batch_id: handle(rows, f"batch-{batch_id}")), "_checkpoint")
+
+    def _run(self, writer: DataStreamWriter, checkpoint: str) -> None:
+        query = writer.option("checkpointLocation", f"{self.folder}/{checkpoint}").trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from dipwatch.operators import patches, prices, trends
 from dipwatch.operators.features import MOVING_AVERAGES
-from dipwatch.operators.series import BY_TICKER
-from dipwatch.plans.upkeep import BARS, merge_bars
+from dipwatch.operators.series import BY_TICKER, VOLATILITY_ROWS
+from dipwatch.plans.upkeep import BARS
+from dipwatch.runtime import cached
 from dipwatch.sources.store import TableSpec
 from dipwatch.streaming.runner import StreamJob
 
+# All that a ticker's next row depends on: its last eight, however long its series is.
 LATEST_PRICES = TableSpec(
     "latest_prices",
     """ticker string, date date, close_price double, volume bigint, daily_return double, volatility_7d double,
-       ema_5_return double""",
+       ema_5_return double, is_last boolean""",
     key=("ticker",),
 )
 TREND_PEAKS = TableSpec(
@@ -25,26 +27,52 @@ BURSTS = TableSpec(
     "bursts", "entity_id bigint, first_seconds bigint, last_seconds bigint, n_hotfixes bigint", key=("entity_id",)
 )
 
+_BAR_VALUES = ("ticker", "bar_date", "close_price", "volume")
+
 
 def stream_price_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each ticker's latest return, volatility and moving average current.
 
-    A revised bar changes everything after it, so the standing bars are stored, and the series of the tickers in a
-    micro-batch are computed from them again.
+    New days go on from a ticker's stored tail. A revised or late bar changes everything after it, so only then are
+    the ticker's stored bars read and its series computed again.
     """
     job = StreamJob(spark, "price_features", input_dir, output_dir, files_per_batch)
     bars, latest = job.table(BARS), job.table(LATEST_PRICES)
 
     def take_in(downloads: DataFrame, label: str) -> None:
-        tickers = merge_bars(bars, downloads, label).read().select("ticker").distinct()
-        series = prices.unknown_as_zero(prices.price_series(bars.read().join(tickers, "ticker", "left_semi")))
-        averaged = BY_TICKER.with_moving_averages(series, {"ema_5_return": MOVING_AVERAGES["ema_5_return"]})
-        latest.upsert(BY_TICKER.latest_rows(averaged), label)
+        known = bars.matching(downloads)
+        with (
+            cached(prices.standing_bars(prices.as_bar_versions(downloads).unionByName(known))) as merged,
+            cached(merged.select(*_BAR_VALUES).subtract(known.select(*_BAR_VALUES))) as changed,
+        ):
+            tails = latest.matching(changed)
+            ends = tails.where("is_last").select("ticker", "date")
+            starts = changed.groupBy("ticker").agg(F.min("bar_date").alias("start")).join(ends, "ticker", "left")
+            anew = starts.where("date IS NULL OR start <= date").select("ticker")
+            fresh = changed
+            if not anew.isEmpty():
+                whole = prices.standing_bars(bars.read().unionByName(merged).join(anew, "ticker", "left_semi"))
+                fresh = changed.join(anew, "ticker", "left_anti").union(whole.select(*_BAR_VALUES))
+            latest.upsert(_next_tails(tails.join(anew, "ticker", "left_anti"), fresh), label)
+            bars.upsert(merged, label)
 
     job.drain(job.source("price_bars"), take_in)
-    return latest.read()
+    return latest.read().where("is_last").drop("is_last")
+
+
+def _next_tails(tails: DataFrame, later_bars: DataFrame) -> DataFrame:
+    """The last rows of each series once it has gone on from its tail, if it has one, through ``later_bars``."""
+    carried = tails.withColumnRenamed("date", "bar_date").select(*_BAR_VALUES)
+    reached = tails.where("is_last").selectExpr("ticker", "date AS reached_on", "ema_5_return AS reached")
+    series = prices.unknown_as_zero(prices.price_series(carried.union(later_bars))).join(reached, "ticker", "left")
+    # A moving average that is fed the value it had reached on every carried row goes on from exactly there.
+    column, span = MOVING_AVERAGES["ema_5_return"]
+    fed = series.withColumn("feed", F.expr(f"IF(date <= reached_on, reached, {column})"))
+    marks = {"is_last": BY_TICKER.is_last(), "beyond": F.lead("date", VOLATILITY_ROWS + 1).over(BY_TICKER.ordered)}
+    averaged = BY_TICKER.with_moving_averages(fed, {"ema_5_return": ("feed", span)})
+    return averaged.withColumns(marks).where("beyond IS NULL")
 
 
 def stream_trend_peak(

@@ -2,13 +2,15 @@
 
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
+from dipwatch.operators.skew import covering_ranges
 from dipwatch.plans.datasets import history
 from dipwatch.plans.intake import PAGE_QUARANTINE, PAGE_REVIEWS
 from dipwatch.streaming import alerts, reviews, signals
-from tests.support import assert_same_rows, commits, crash_at_commit, land, specified, tuples, write_tables
+from tests.support import assert_same_rows, commits, crash_at_commit, frame, land, specified, tuples, write_tables
 
 # Each job with the tables it streams, and the tables whose writes it must survive failing.
 STREAMS = [
@@ -17,7 +19,7 @@ STREAMS = [
     (reviews.stream_event_sentiment, ["reviews", "patches"], ["review_days"]),
     (reviews.stream_review_upsert, ["reviews"], ["live_scores", "standing_reviews"]),
     (reviews.stream_negative_surge, ["reviews"], ["surges"]),
-    (signals.stream_price_features, ["price_bars"], ["bars", "latest_prices"]),
+    (signals.stream_price_features, ["price_bars"], ["latest_prices", "bars"]),
     (signals.stream_trend_peak, ["trend_en", "trend_ko"], ["trend_peaks"]),
     (signals.stream_hotfix_bursts, ["patches"], ["bursts"]),
 ]
@@ -110,3 +112,32 @@ def test_alerts_carry_their_series_over_batches_and_crashes(spark, messy_dir, me
     land(folder, "signal_history", [straggler])
     assert_same_rows(alerts.stream_risk_status(spark, folder, out), specified(messy_dir, "stream_risk_status"))
     assert tuples(alerts.OUT_OF_ORDER.at(spark, f"{out}/risk_status").read()) == [straggler]
+
+
+def test_waiting_files_are_scored_in_date_order(spark, messy_dir, messy_tables, tmp_path, out):
+    folder = write_tables(tmp_path / "in", model_bundles=messy_tables["model_bundles"])
+    rows = sorted(messy_tables["signal_history"], key=lambda row: row[2])
+    land(folder, "signal_history", rows[500:])
+    os.utime(Path(folder, "signal_history.parquet", "part-0000.parquet"), (1e9, 1e9))
+    land(folder, "signal_history", rows[:500])
+    found = alerts.stream_risk_status(spark, folder, out, files_per_batch=1)
+    assert_same_rows(found, specified(messy_dir, "stream_risk_status"))
+
+
+def test_new_and_repeated_bars_need_none_of_the_older_ones(spark, tmp_path, out):
+    def bar(month, day, fetched_on):
+        return "T", date(2024, month, day), 100.0 + day * day % 17, day, datetime(2024, 3, fetched_on)
+
+    land(tmp_path, "price_bars", [bar(month, day, 1) for month in (1, 2) for day in range(1, 20)])
+    signals.stream_price_features(spark, str(tmp_path), out)
+    for january_file in Path(out).rglob("month=2024-01-01/*.parquet"):
+        january_file.write_text("made-up damage that fails any read of this file")
+    land(tmp_path, "price_bars", [bar(2, day, 2) for day in (16, 19, 22)])
+    found = signals.stream_price_features(spark, str(tmp_path), out)
+    assert_same_rows(found, specified(tmp_path, "stream_price_features"))
+
+
+def test_a_few_ranges_cover_new_ids_and_stragglers_and_little_else(spark):
+    ids = frame(spark, "id bigint", [(value,) for value in (-(2**63), 17, 90_000, *range(99_900, 100_000))])
+    assert spark.range(100_000).where(covering_ranges(ids, "id")).count() == 102
+    assert ids.where(covering_ranges(ids.where("false"), "id")).isEmpty()
