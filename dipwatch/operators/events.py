@@ -12,20 +12,21 @@ DAYS_AFTER_LAUNCH = 3
 DAYS_AROUND_PATCH = 3
 
 
-def _days_around(events: DataFrame, before: int, after: int) -> DataFrame:
-    offsets = events.selectExpr("entity_id", "date", f"explode(sequence({-before}, {after})) AS day_offset")
-    return offsets.selectExpr("entity_id", "date_add(date, day_offset) AS date")
+def days_around(events: DataFrame, before: int, after: int, *kept: str) -> DataFrame:
+    """A row for each calendar day near each event's ``date``."""
+    offsets = events.selectExpr("entity_id", "date", *kept, f"explode(sequence({-before}, {after})) AS day_offset")
+    return offsets.selectExpr("entity_id", "date_add(date, day_offset) AS date", *kept)
 
 
 def launch_days(entities: DataFrame) -> DataFrame:
     """The launch day and the three calendar days after it, for entities with a zone."""
     launches = entities.withColumn("date", computed_once(F.expr("IF(zone IS NULL, NULL, launch_day)")))
-    return _days_around(launches.where("date IS NOT NULL"), 0, DAYS_AFTER_LAUNCH)
+    return days_around(launches.where("date IS NOT NULL"), 0, DAYS_AFTER_LAUNCH)
 
 
 def patch_days(patches: DataFrame, entities: DataFrame, utc_since: date = date.min) -> DataFrame:
     """The seven calendar days centred on each local patch day. Overlapping windows repeat days."""
-    return _days_around(local_patch_days(patches, entities, utc_since), DAYS_AROUND_PATCH, DAYS_AROUND_PATCH)
+    return days_around(local_patch_days(patches, entities, utc_since), DAYS_AROUND_PATCH, DAYS_AROUND_PATCH)
 
 
 def target_dates(entities: DataFrame, patches: DataFrame, since: date | None = None) -> DataFrame:

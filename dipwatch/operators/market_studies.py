@@ -105,3 +105,22 @@ def episodes(master: DataFrame, level: float = CRISIS_LEVEL) -> DataFrame:
         )
         .drop("calm_rows_before")
     )
+
+
+def payoff(warned_days: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per ticker with ``warned_days``, one unit held throughout against one that sits out the rows after a warning."""
+    close, before = F.col("close_price"), BY_TICKER.previous("close_price")
+    days = prices.join(warned_days, ["ticker", "date"]).withColumns({
+        "factor": F.when((close > 0) & (before > 0), close / before).otherwise(1.0),
+        "is_out": F.count_if("warned").over(BY_TICKER.ordered.rowsBetween(-HORIZON_ROWS, -1)) > 0,
+    })
+    factors = {"hold": F.col("factor"), "follow": F.expr("IF(is_out, 1D, factor)")}
+    values = days.withColumns({name: F.product(factor).over(BY_TICKER.so_far) for name, factor in factors.items()})
+    highs = {f"{name}_high": F.greatest(F.max(name).over(BY_TICKER.so_far), F.lit(1.0)) for name in factors}
+    return values.withColumns(highs).groupBy("ticker").agg(
+        F.count("*").alias("n_days"),
+        F.count_if("warned").alias("n_warned"),
+        F.count_if("is_out").alias("n_out"),
+        *(F.max_by(name, "date").alias(f"{name}_value") for name in factors),
+        *(F.expr(f"max(1 - {name} / {name}_high) AS {name}_drawdown") for name in factors),
+    )

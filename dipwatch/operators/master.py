@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipwatch.operators.crisis import CrisisFit
-from dipwatch.operators.prices import per_entity, unknown_as_zero
+from dipwatch.operators.prices import per_entity, price_series, unknown_as_zero
 from dipwatch.operators.reviews import ENTITY_DAY, negative_percent
 from dipwatch.operators.series import BY_ENTITY
 
@@ -69,10 +69,10 @@ def recent_master(attached: DataFrame, entities: DataFrame, fit: CrisisFit) -> D
     return _completed(filled, entities, fit).select(*MASTER_COLUMNS)
 
 
-def finance_history(entities: DataFrame, price_series: DataFrame) -> DataFrame:
+def finance_history(entities: DataFrame, series: DataFrame) -> DataFrame:
     """The whole price series of each entity with a company and a valid market cap, unknown values as 0."""
     listed = entities.select("entity_id", "company", "ticker", "market_cap").dropna()
-    return per_entity(listed, unknown_as_zero(price_series)).drop("ticker", "has_bar")
+    return per_entity(listed, unknown_as_zero(series)).drop("ticker", "has_bar")
 
 
 def master_history(attached: DataFrame, entities: DataFrame, fit: CrisisFit) -> DataFrame:
@@ -80,6 +80,26 @@ def master_history(attached: DataFrame, entities: DataFrame, fit: CrisisFit) ->
     return _completed(fill_signals(attached, look_ahead=False), entities, fit).select(*HISTORY_COLUMNS)
 
 
+def continued_finance(seeds: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each entity's price series from its stored master rows ``seeds`` through its later standing ``bars``.
+
+    A stored 0 for an unknown price leads to the same returns as the null that it replaced.
+    """
+    days = seeds.select(*ENTITY_DAY, "close_price", "volume").union(
+        bars.select("entity_id", "bar_date", "close_price", "volume")
+    )
+    series = price_series(days.withColumnsRenamed({"entity_id": "ticker", "date": "bar_date"}))
+    return unknown_as_zero(series).withColumnRenamed("ticker", "entity_id").drop("has_bar")
+
+
+def continued_history(attached: DataFrame, seeds: DataFrame, entities: DataFrame, fit: CrisisFit) -> DataFrame:
+    """The master rows after ``seeds``, whose stored signals fill the gaps up to the first new value."""
+    stored = seeds.select(*ENTITY_DAY, F.struct(*FILLED_SIGNALS).alias("seed"))
+    signals = {signal: F.coalesce(f"seed.{signal}", signal) for signal in FILLED_SIGNALS}
+    filled = fill_signals(attached.join(stored, ENTITY_DAY, "left").withColumns(signals), look_ahead=False)
+    return _completed(filled.where("seed IS NULL"), entities, fit).select(*HISTORY_COLUMNS)
+
+
 def _completed(filled: DataFrame, entities: DataFrame, fit: CrisisFit) -> DataFrame:
     return fit.apply(filled.join(entities.select("entity_id", "company", "market_cap").dropna(), "entity_id"))
 

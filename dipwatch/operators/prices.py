@@ -1,6 +1,8 @@
 """From downloaded price bars to weekday prices, returns and volatility."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipwatch.functions.dates import is_weekday, weekday_number
@@ -46,9 +48,13 @@ def bars_of_run(bars: DataFrame, window: RunWindow) -> DataFrame:
 
 def weekday_bars(standing: DataFrame, window: RunWindow | None = None) -> DataFrame:
     """Standing bars on the weekdays of a run or of each ticker's whole history, with nulls in the gaps."""
+    return bars_on_weekdays(standing, (window.warmup_start, window.run_date) if window else None)
+
+
+def bars_on_weekdays(standing: DataFrame, span: tuple[date | Column, date | Column] | None) -> DataFrame:
+    """Standing bars on the weekdays of a span, which may differ from one series to the next."""
     close = F.when(is_finite("close_price"), F.col("close_price"))
     days = standing.select("ticker", F.expr("bar_date AS date"), close.alias("close_price"), "volume")
-    span = (window.warmup_start, window.run_date) if window else None
     return BY_TICKER.on_weekdays(days, span).withColumnRenamed("is_observed", "has_bar")
 
 
@@ -59,8 +65,13 @@ def fill_forward(weekdays: DataFrame) -> DataFrame:
 
 def price_series(standing: DataFrame, window: RunWindow | None = None) -> DataFrame:
     """Each ticker's filled weekday prices with returns and volatility, null where they cannot be known yet."""
+    return with_returns(weekday_bars(standing, window))
+
+
+def with_returns(weekdays: DataFrame) -> DataFrame:
+    """Fill the gaps in weekday bars, and add returns and volatility."""
     return (
-        fill_forward(weekday_bars(standing, window))
+        fill_forward(weekdays)
         .withColumn("daily_return", BY_TICKER.daily_return("close_price"))
         .withColumn("volatility_7d", BY_TICKER.volatility("daily_return"))
     )

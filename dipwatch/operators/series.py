@@ -58,7 +58,7 @@ class Series:
         days = keys.select(self.key, explode_days(F.lit(first), F.lit(last)).alias("_day"))
         return days.select(self.key, F.date_from_unix_date("_day").alias(self.day)).where(is_weekday(self.day))
 
-    def on_weekdays(self, rows: DataFrame, span: tuple[date, date] | None = None) -> DataFrame:
+    def on_weekdays(self, rows: DataFrame, span: tuple[date | Column, date | Column] | None = None) -> DataFrame:
         """Lay each series on every weekday of ``span``, by default from its own first to its own last day.
 
         Weekend rows vanish. A day without a row gets null values, and false in the new column ``is_observed``.

@@ -1,6 +1,7 @@
 """Lasting tables end up the same however their loads are split, ordered, repeated or interrupted."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -119,3 +120,33 @@ def test_a_second_backfill_replaces_the_first(spark, messy_dir, tiny_dir, out, j
     expected = records(specified(tiny_dir, job.__name__))
     assert_same_rows(table.at(spark, out).read(), expected)
     assert_same_rows(table.at(spark, out).read([date(2024, 3, 1)]), [row for row in expected if row["date"].month == 3])
+
+
+def test_a_refresh_reaches_back_only_as_far_as_the_late_rows_do(spark, messy_tables, tmp_path, out):
+    def with_bars(*late):
+        games = [{"entity_id": n, "company": "C", "ticker": name, "market_cap": 1.0} for n, name in enumerate("ABN", 1)]
+        bars = [
+            (ticker, date(2023, 11, 1) + timedelta(n), 50.0 + n * n % 13, n, datetime(2024, 3, 23))
+            for ticker, n_days in (("A", 143), ("B", 40))
+            for n in range(n_days)
+        ]
+        phrases = [(1, "Star boring", date(2023, 11, 8), 60, datetime(2023, 11, 9))]
+        known = {name: messy_tables[name] for name in ("signal_history", "term_taxonomy")}
+        tables = {"entities": games, "price_bars": [*bars, *late], "trend_phrases": phrases}
+        return write_tables(tmp_path / str(len(late)), **dict.fromkeys(COLUMNS, []) | known | tables)
+
+    backfill.master_late_refresh(spark, with_bars(), out)
+    january = {path: path.read_bytes() for path in Path(out).rglob("month=2024-01-01/*.parquet")}
+    for path in january:
+        path.write_text("made-up damage that fails any read of this file")
+    next_day = ("A", date(2024, 3, 25), 70.0, 1, datetime(2024, 3, 26))
+    backfill.master_late_refresh(spark, with_bars(next_day), out)
+    for path, content in january.items():
+        path.write_bytes(content)
+
+    revision, resumption = ("A", date(2023, 11, 15)), ("B", date(2024, 3, 26))
+    later = [(*bar, 9.0, 1, datetime(2024, 3, 27)) for bar in (revision, resumption, ("N", date(2024, 3, 26)))]
+    folder = with_bars(next_day, *later)
+    refreshed = backfill.master_late_refresh(spark, folder, out, date(2024, 3, 27))
+    assert january
+    assert_same_rows(refreshed.drop("change"), specified(folder, "master_backfill"))
