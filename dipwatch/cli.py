@@ -13,14 +13,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from dipwatch.errors import DipwatchError
-from dipwatch.plans import backfill, daily, diagnostics, evaluation, intake, steps, studies, training, upkeep
+from dipwatch.plans import backfill, daily, diagnostics, evaluation, exchange, intake, steps, studies, training, upkeep
 from dipwatch.runtime import build_session
 from dipwatch.streaming import alerts, reviews, signals
 
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    daily, diagnostics, intake, upkeep, backfill, training, evaluation, studies, reviews, signals, alerts, steps,
+    daily, diagnostics, exchange, intake, upkeep, backfill, training, evaluation, studies,
+    reviews, signals, alerts, steps,
 )
 
 # Dates are always asked for, so that a scheduled job cannot fall back on a fixed day unnoticed.
@@ -31,8 +32,14 @@ _OPTIONS = {
     "run_date": {**_DATE, "help": "the day to report on"},
     "run_dates": {**_DATE, "nargs": "+", "help": "the days to run for, in turn"},
     "since": {**_DATE, "help": "the first day to cover"},
+    "until": {**_DATE, "help": "the last day to cover"},
     "cutoffs": {**_DATE, "nargs": "*", "help": "the days on which a new load starts; none for a single load"},
     "files_per_batch": {"type": int, "help": "the most files of one source in a micro-batch"},
+    "history_csv": {"help": "CSV file, or folder of them, that calibrates the crisis index"},
+    "patch_dir": {"help": "folder of the games' patch logs as CSV"},
+    "master_dir": {"help": "folder of master CSV files"},
+    "newest_only": {"action": "store_true", "help": "read only the file that was modified last"},
+    "max_fit_rows": {"type": int, "help": "the most labelled rows to fit on"},
     "strict": {"action": "store_true", "help": "fail on an unreadable date"},
 }
 

@@ -13,10 +13,17 @@ MOVING_AVERAGES = {"ema_5_return": ("daily_return", 5), "ema_3_neg": ("negative_
 HORIZON_ROWS, FALLEN_SHARE = 3, 0.98
 
 MEASURES = ("close_price", "volume", "negative_pct", "trend_value", "hotfix_count", "market_cap")
-DERIVED_FEATURES = (
-    "log_volume", "log_market_cap", "ema_5_return", "ema_3_neg",
-    "panic_signal", "crisis_volume_ratio", "neg_ratio_pct_chg",
-)
+# The master columns without which a derived feature cannot be had.
+DERIVED_FROM = {
+    "log_volume": ("volume",),
+    "log_market_cap": (),
+    "ema_5_return": ("daily_return",),
+    "ema_3_neg": ("negative_pct",),
+    "panic_signal": ("negative_pct", "volume"),
+    "crisis_volume_ratio": ("crisis_index_scaled", "volume"),
+    "neg_ratio_pct_chg": ("negative_pct",),
+}
+DERIVED_FEATURES = tuple(DERIVED_FROM)
 # What a model is trained on.
 MODEL_FEATURES = (
     "daily_return", "volatility_7d", "negative_pct", "trend_value", "hotfix_count", "crisis_index_scaled",
