@@ -52,7 +52,7 @@ def repeated_substrings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of texts that differ in white space only, and the one that stays."""
-    return exact_duplicates(read_table(spark, input_dir, "documents"))
+    return exact_duplicates(read_table(spark, input_dir, "documents")).drop("n_chunks")
 
 
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
