@@ -109,7 +109,8 @@ class Recent(Inputs):
     def sentiment(self) -> DataFrame:
         """Vote shares on target dates. Pages in other languages, or of games without such a date, are never parsed."""
         pages = self.table("review_pages").where("http_status = 200").where(reviews.in_tracked_language())
-        crawled = review_pages.page_reviews(review_pages.parse_pages(pages.join(self.targets, "entity_id", "left_semi")))
+        wanted = pages.join(self.targets, "entity_id", "left_semi")
+        crawled = review_pages.page_reviews(review_pages.parse_pages(wanted))
         return reviews.event_sentiment(crawled, self.entities.where("has_app_id"), self.targets)
 
     @cached_property
