@@ -57,10 +57,11 @@ def _recipes(work: Workspace, chunks: DataFrame) -> DataFrame:
     first_places = group_totals(suspects, content, F.min(place).alias("identifier"))
     verified = suspects.join(first_places, content).select("doc_id", "position", "identifier")
     step = F.struct("position", F.coalesce("identifier", place).alias("identifier"))
+    recipe = F.sort_array(F.collect_list(step))["identifier"]
     return (
         chunks.join(verified, ["doc_id", "position"], "left")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(step))["identifier"].alias("recipe"), F.max("text_sha256").alias("text_sha256"))
+        .agg(recipe.alias("recipe"), F.max("text_sha256").alias("text_sha256"))
     )
 
 

@@ -105,7 +105,7 @@ def fit_katz(
             for n in reversed(lengths)
         }
         summary = _summarise(n_shards, n_docs, n_tokens, [_spectrum(tallies[n], reliable_above + 2) for n in lengths])
-        replies = {n: tallies[n].where("block IS NOT NULL").select("shard", "block", "counts", "owned") for n in lengths}
+        replies = {n: tallies[n].where("block IS NOT NULL").drop("keys", "spectrum") for n in lengths}
         for n in lengths:
             counts = tallies[n].where("block IS NULL").select("shard", "keys", "counts")
             if n == order:
@@ -295,7 +295,7 @@ def _context_counts(shorter_counts: np.ndarray | None, tokens: Ragged, summary:
 
 
 def _context_masses(block: pa.Table, replies: dict[int, pa.Table], n: int, summary: Summary) -> pa.Table:
-    """Per context, what discounting frees from the n-grams a block owns, and what their last words get one level down."""
+    """Per context, what discounting frees from a block's own n-grams, and what their words get one level down."""
     tokens = _block_tokens(block)
 
     def token_counts(length: int) -> np.ndarray:

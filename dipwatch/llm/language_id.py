@@ -135,11 +135,12 @@ def _contests(families: Sequence[Sequence[str]]) -> Iterator[tuple[Sequence[str]
 
 def _sample(labelled: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFrame:
     """Thin each language to about twice the limit where it is read, so that few rows are ranked."""
-    shares = [{"lang": lang, "share": 2 * limit / size + 20 / size} for lang, size in sizes.items()]
+    shares = [{"lang": lang, "share": (2 * limit + 20) / size} for lang, size in sizes.items()]
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    thinned = labelled.join(F.broadcast(local_frame(labelled.sparkSession, shares, "lang string, share double")), "lang")
+    per_language = F.broadcast(local_frame(labelled.sparkSession, shares, "lang string, share double"))
+    thinned = labelled.join(per_language, "lang").where(draw < F.col("share"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
-    return thinned.where(draw < F.col("share")).withColumn("place", place).where(F.col("place") <= limit)
+    return thinned.withColumn("place", place).where(F.col("place") <= limit)
 
 
 def _snippets(docs: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def mix_sources(docs: DataFrame, weights: Weights, total_ratio: float, max_copie
         sized = work.save(
             one_row_per_id(docs.select("doc_id", "text", "source")).select(
                 "doc_id",
-                "source",
+                F.col("source").cast("string"),
                 _source_key().alias("key"),
                 F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
             )
@@ -54,11 +54,12 @@ def mix_sources(docs: DataFrame, weights: Weights, total_ratio: float, max_copie
         targets = _with_targets(work.save(_with_weights(sources, weights)), total_ratio, max_copies)
         tilts = _solve_tilts(work, histogram, targets, max_copies)
         rate = F.when(F.col("size") > 0, max_copies * _fill_probability()).otherwise(0.0)
-        rated = work.save(sized.join(_per_source(tilts), "key").withColumn("rate", rate))
-        rounded_up = _round_up(work, rated, seed).withColumn("extra", F.lit(1))
-        copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
+        start = F.when(F.col("tilt") < 0, F.ceil(rate)).otherwise(F.floor(rate))
+        rated = work.save(sized.join(_per_source(tilts), "key").withColumns({"rate": rate, "start": start}))
+        moved = _rounded_with_the_tilt(work, rated, seed).withColumn("moves", F.lit(True))
+        copies = F.col("start") + F.when(F.col("moves"), F.signum("tilt").cast("long")).otherwise(0)
         return work.keep(
-            rated.join(rounded_up, "doc_id", "left")
+            rated.join(moved, "doc_id", "left")
             .withColumns({"copies": copies, "taken": copies * F.col("size")})
             .select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
         )
@@ -117,12 +118,13 @@ def _solve_tilts(work: Workspace, histogram: DataFrame, targets: DataFrame, max_
     state = work.save(targets.withColumn("tilt", start))
     fill = F.when(F.col("size") > 0, _fill_probability()).otherwise(0.0)
     expected = max_copies * F.col("words") * fill
+    curvature = expected * (1 - fill) * F.col("size")
     unsettled = F.abs("gradient") > 0.01 + 1e-9 * target
     for _ in range(_MAX_NEWTON_STEPS):
         moments = (
             histogram.join(state, "key")
             .groupBy("key", "source_size", "target", "tilt")
-            .agg(_exact_sum(expected).alias("words"), _exact_sum(expected * (1 - fill) * F.col("size")).alias("hessian"))
+            .agg(_exact_sum(expected).alias("words"), _exact_sum(curvature).alias("hessian"))
             .withColumn("gradient", F.col("words") - target)
         )
         step = F.when(unsettled, F.col("gradient") / F.col("hessian")).otherwise(0.0)
@@ -132,22 +134,22 @@ def _solve_tilts(work: Workspace, histogram: DataFrame, targets: DataFrame, max_
     raise DipwatchError(f"The tilts have not settled after {_MAX_NEWTON_STEPS} Newton steps.")
 
 
-def _round_up(work: Workspace, rated: DataFrame, seed: int) -> DataFrame:
-    """The documents whose rate is rounded up.
+def _rounded_with_the_tilt(work: Workspace, rated: DataFrame, seed: int) -> DataFrame:
+    """The documents that move one copy away from ``start``, which is their rate rounded against the tilt.
 
-    They queue in the order of Pareto sampling (Rosén 1997), which honours their fractional rates, and are taken
-    while they fit into what their source still lacks. A second sweep passes over documents that have become too
-    long, and at last the one that fits best is added if that brings the source nearer.
+    They queue in the order of Pareto sampling (Rosén 1997), which honours their fractional rates, and move while
+    they fit into their source's gap. Short documents come last, so they can close it finely: a second sweep passes
+    over those that have become too long, and at last the one that fits best moves if that narrows the gap.
     """
-    fraction = F.col("rate") - F.floor("rate")
+    fraction = F.abs(F.col("rate") - F.col("start"))
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2.0**52
     turn = F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
     waiting = rated.where(fraction > 0).select("doc_id", "key", "size", turn.alias("turn"))
-    gaps = work.save(rated.groupBy("key").agg((F.max("target") - F.sum(F.floor("rate") * F.col("size"))).alias("gap")))
+    gaps = work.save(rated.groupBy("key").agg(F.expr("abs(max(target) - sum(start * size)) AS gap")))
     taken = []
     for _ in range(_ROUNDING_SWEEPS):
         queue = _with_running_words(work, waiting.join(_per_source(gaps), "key"))
-        queue = work.save(queue.withColumn("fits", (F.col("size") <= F.col("gap")) & (F.col("running") <= F.col("gap"))))
+        queue = work.save(queue.withColumn("fits", F.greatest("size", "running") <= F.col("gap")))
         filled = F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0))
         gaps = work.save(queue.groupBy("key").agg((F.max("gap") - filled).alias("gap")))
         taken.append(queue.where("fits").select("doc_id"))

@@ -139,8 +139,9 @@ def _rules(itemsets: DataFrame) -> DataFrame:
 def _prune(rules: DataFrame) -> DataFrame:
     shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
     general = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("general"))
-    redundant = rules.withColumn("shorter", shorter).join(general, ["shorter", "verdict"]).where("general >= confidence")
-    return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
+    compared = rules.withColumn("shorter", shorter).join(general, ["shorter", "verdict"])
+    redundant = compared.where("general >= confidence").select("tokens", "verdict")
+    return rules.join(redundant, ["tokens", "verdict"], "left_anti")
 
 
 def _best_listed(parsed: DataFrame, listed: DataFrame) -> DataFrame:
