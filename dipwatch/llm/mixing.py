@@ -143,7 +143,7 @@ def _rounded_with_the_tilt(work: Workspace, rated: DataFrame, seed: int) -> Data
     """
     fraction = F.abs(F.col("rate") - F.col("start"))
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2.0**52
-    turn = F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
+    turn = draw / (1 - draw) * (1 - fraction) / fraction
     waiting = rated.where(fraction > 0).select("doc_id", "key", "size", turn.alias("turn"))
     gaps = work.save(rated.groupBy("key").agg(F.expr("abs(max(target) - sum(start * size)) AS gap")))
     taken = []
