@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dipwatch.llm import arrays
 from dipwatch.llm.arrays import Ragged
 from dipwatch.llm.suffix_sort import common_prefixes, suffix_array
-from dipwatch.llm.tables import Workspace, broadcast_if_small, id_and_text, total
+from dipwatch.llm.tables import Workspace, id_and_text, total
 from dipwatch.llm.text import binary_column, text_bytes, text_slices, window_hashes
 
 _CENSUS_SHARD_ANCHORS = 1_000_000
@@ -168,8 +168,8 @@ def _join_within_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    joined = texts.join(broadcast_if_small(spans, 32 * F.size("spans")), "doc_id", how)
-    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+    """Most documents have spans, so the list grows with the corpus and is not worth a broadcast."""
+    return texts.join(spans.hint("merge"), "doc_id", how).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _span_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
