@@ -4,6 +4,7 @@ A line that occurs once can be part of no repeat, so it ends a suffix just as th
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -49,13 +50,14 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     """
     rows = one_row_per_id(docs).select("doc_id", "text", F.struct("*").alias("original"))
     with Workspace(docs.sparkSession, "line-dedup") as work:
-        suffixes, levels = _rank_suffixes(work, *_repeated_lines(work, rows))
-        runs = work.keep(_long_runs(_longest_repeats(work, suffixes, levels), suffixes, min_lines, min_chars))
+        lines = _repeated_lines(work, rows)
+        repeats = _longest_repeats(work, *_rank_suffixes(work, lines))
+        runs = work.keep(_long_runs(repeats, lines, min_lines, min_chars))
     return _delete(rows.join(broadcast_if_small(runs, 32 * F.size("runs")), "doc_id", "left"))
 
 
-def _repeated_lines(work: Workspace, docs: DataFrame) -> tuple[DataFrame, int]:
-    """Each occurrence of a repeated line with the ``room`` of its suffix, and the number of distinct such lines."""
+def _repeated_lines(work: Workspace, docs: DataFrame) -> DataFrame:
+    """Each occurrence of a repeated line, with the ``length`` of its stretch of such lines and its ``room`` in it."""
     lines = work.save(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).select(
             "doc_id",
@@ -71,47 +73,72 @@ def _repeated_lines(work: Workspace, docs: DataFrame) -> tuple[DataFrame, int]:
         "stretch": F.col("line") - F.row_number().over(in_order),
         "chars_so_far": F.sum("chars").over(in_order),
     })
-    room = F.max("line").over(Window.partitionBy("doc_id", "stretch")) - F.col("line") + 1
-    return numbered.withColumns({"room": room, "rank": F.col("line_id")}).drop("digest", "stretch"), ids.count()
+    stretch = Window.partitionBy("doc_id", "stretch")
+    extent = {"room": F.max("line").over(stretch) - F.col("line") + 1, "length": F.count("*").over(stretch)}
+    occurrences = work.save(numbered.withColumns(extent).drop("stretch"))
+    work.discard(lines, ids)
+    return occurrences
 
 
-def _rank_suffixes(work: Workspace, suffixes: DataFrame, n_ranks: int) -> tuple[DataFrame, list[DataFrame]]:
+def _rank_suffixes(work: Workspace, lines: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Prefix doubling: rank each suffix by the ranks of its two halves, until no tie is broken any more.
 
-    Only equal suffixes then share a rank. Level ``k`` lists the halves, of ``2**k`` lines, behind each new rank.
+    A stretch drops out once the halves are as long as it is, so a few long copies do not keep all rows moving. The
+    list of a suffix's successive ``ranks`` sorts like the suffix. Level ``k`` has the halves, of ``2**k`` lines,
+    behind each new rank.
     """
-    levels = []
+    active = lines.select("doc_id", "line", "room", "length", F.array("line_id").alias("ranks"))
+    finished, levels = [active.where("length = 1")], []
     while True:
-        span = 1 << len(levels)
-        ahead = F.lead("rank", span).over(Window.partitionBy("doc_id").orderBy("line"))
-        halves = work.save(suffixes.withColumn("next", F.when(F.col("room") > span, ahead).otherwise(_ENDED)))
+        span, rank = 1 << len(levels), F.col("ranks")[len(levels)]
+        ahead = F.lead(rank, span).over(Window.partitionBy("doc_id").orderBy("line"))
+        halves = active.where(F.col("length") > span).withColumns(
+            {"rank": rank, "next": F.when(F.col("room") > span, ahead).otherwise(_ENDED)}
+        )
         pairs = halves.select("rank", "next").distinct().orderBy("rank", "next")
         level = work.save(pairs.withColumn("new_rank", F.monotonically_increasing_id()))
-        n_ranks, n_before = level.count(), n_ranks
-        if n_ranks == n_before:
-            return halves.drop("next"), levels
         levels.append(level)
-        suffixes = halves.join(level, ["rank", "next"]).drop("rank", "next").withColumnRenamed("new_rank", "rank")
+        ranked = halves.join(level, ["rank", "next"]).withColumn("ranks", F.array_append("ranks", F.col("new_rank")))
+        active = work.save(ranked.select(active.columns))
+        if level.agg(F.count("*") == F.count_distinct("rank")).first()[0]:
+            return reduce(DataFrame.union, finished, active), levels
+        finished.append(active.where(F.col("length") <= 2 * span))
 
 
 def _neighbours(distinct: DataFrame) -> DataFrame:
-    """The suffixes that start with the same line as the one before them, with the rank of that one."""
+    """Compare each suffix with the one before it.
+
+    They have the ranks ``a`` and ``b`` at the first place, counted from 1, where their lists are ``parting``. That
+    is 0 if the earlier suffix is a prefix of this one, and they then share all its ``room``.
+    """
     # Ranks are consecutive within the partition that numbered them, so this has one row per partition.
     blocks = distinct.groupBy(F.shiftright("rank", _PARTITION_SHIFT)).agg(
         F.min("rank").alias("rank"), F.max("rank").alias("last")
     )
     jumps = blocks.select("rank", F.lag("last").over(Window.orderBy("rank")).alias("previous"))
-    linked = distinct.join(F.broadcast(jumps), "rank", "left").select(
-        "rank", "line_id", F.coalesce("previous", F.col("rank") - 1).alias("previous")
+    linked = distinct.join(F.broadcast(jumps), "rank", "left").withColumn(
+        "previous", F.coalesce("previous", F.col("rank") - 1)
+    )
+    before = distinct.selectExpr("rank AS previous", "ranks AS ranks_before", "room")
+    parting = F.array_position(F.zip_with("ranks_before", "ranks", lambda a, b: a != b), True).cast("int")
+    return linked.drop("room").join(before, "previous", "left").withColumn("parting", parting).selectExpr(
+        "rank",
+        "ranks[0] AS line_id",
+        "doc_id",
+        "line",
+        "parting",
+        "room",
+        "get(ranks_before, parting - 1) AS a",
+        "get(ranks, parting - 1) AS b",
     )
-    before = distinct.select(F.col("rank").alias("previous"), "line_id")
-    return linked.join(before, ["previous", "line_id"], "left_semi")
 
 
 def _common_prefixes(neighbours: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Walk down the levels: equal first halves add their length, and the search goes on in the halves that differ."""
-    pairs = neighbours.select("rank", F.col("previous").alias("a"), F.col("rank").alias("b"), F.lit(0).alias("lcp"))
+    unmeasured = neighbours.withColumn("lcp", F.lit(0))
+    pairs = unmeasured.select("rank", "a", "b", "lcp").limit(0)
     for power, level in reversed(list(enumerate(levels))):
+        pairs = pairs.union(unmeasured.where(F.col("parting") == power + 2).select(pairs.columns))
         split = pairs.join(level.toDF("a1", "a2", "a"), "a", "left").join(level.toDF("b1", "b2", "b"), "b", "left")
         same = F.col("a1") == F.col("b1")
         pairs = split.select(
@@ -120,15 +147,16 @@ def _common_prefixes(neighbours: DataFrame, levels: list[DataFrame]) -> DataFram
             F.when(same, F.col("b2")).otherwise(F.col("b1")).alias("b"),
             (F.col("lcp") + F.when(same, 1 << power).otherwise(0)).alias("lcp"),
         )
-    return pairs.select("rank", "lcp")
+    return pairs.select("rank", "lcp").union(neighbours.where("parting = 0").select("rank", "room"))
 
 
 def _longest_repeats(work: Workspace, suffixes: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """For each line that starts a later copy, the number of lines ``repeated`` from there on."""
-    firsts = suffixes.groupBy("rank", "line_id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    distinct = work.save(firsts.select("rank", "line_id", "first.*"))
+    firsts = suffixes.groupBy("ranks").agg(F.min(F.struct("doc_id", "line", "room")).alias("first")).orderBy("ranks")
+    distinct = work.save(firsts.select("ranks", "first.*", F.monotonically_increasing_id().alias("rank")))
+    neighbours = work.save(_neighbours(distinct))
     suffix_array = work.save(
-        distinct.join(_common_prefixes(_neighbours(distinct), levels), "rank", "left")
+        neighbours.join(_common_prefixes(neighbours, levels), "rank", "left")
         .withColumns({"lcp": F.coalesce("lcp", F.lit(0)), "repeated": F.lit(0)})
         .select(*(F.col(name).cast("long") for name in _Suffix._fields))
     )

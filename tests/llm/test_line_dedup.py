@@ -58,3 +58,9 @@ def test_deleted_runs_match_a_search_of_all_earlier_text(spark, tiny_batches, mi
         assert [(run["start"], run["end"]) for run in row["runs"]] == runs
         assert (row["text"], row["n_removed"]) == (kept, len(gone))
         assert row["n_lines"] == (0 if text is None else text.count("\n") + 1)
+
+
+def test_a_run_is_no_copy_of_its_own_beginning(spark):
+    texts = {1: "first", 2: "first\nsecond", 3: "first\nsecond"}
+    result = by_id(remove_repeated_lines(frame(spark, texts), min_chars=1))
+    assert [result[doc_id]["text"] for doc_id in texts] == ["first", "second", ""]
