@@ -74,8 +74,8 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
 
         followers = work.save(_followers(distinct, settings))
         first_pass = connected_components(work, verify(_seats_with_leaders(followers)))
-        unsettled = _unsettled_followers(work, texts, _with_component(followers, first_pass, "doc_id"), settings)
-        late_links = verify(_seats_across_components(unsettled, settings))
+        pools = work.save(_pools(work.save(_with_component(followers, first_pass, "doc_id"))))
+        late_links = verify(_seats_across_components(work.save(_within_reach(work, texts, pools, settings)), settings))
         parents = connected_components(work, late_links.unionByName(first_pass.toDF("a", "b")))
 
         placed = signed.join(originals, "set_digest", "left").withColumn("original", F.coalesce("original", "doc_id"))
@@ -158,70 +158,70 @@ def _seats_with_leaders(followers: DataFrame) -> DataFrame:
         F.min("band").alias("band"), F.min_by("block", "band").alias("block")
     )
     seats = once.select(*_BUCKET, "block", F.explode(F.array("leader", "doc_id")).alias("doc_id")).distinct()
-    return seats.withColumns({"other_block": F.col("block"), "component": F.col("doc_id"), "bands_done": F.lit(0)})
+    return seats.withColumns({"other_block": F.col("block"), "component": F.col("doc_id")})
 
 
-def _with_bucket_totals(followers: DataFrame) -> DataFrame:
-    """The followers in buckets that hold several components, with the size of the bucket and of its largest one."""
-    parts = followers.groupBy(*_BUCKET, "component").agg(
-        F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles")
-    )
-    buckets = group_totals(
+def _in_mixed_groups(members: DataFrame, keys: list[str]) -> DataFrame:
+    """The members of groups that hold several components, with the size of the group and of its largest one."""
+    parts = members.groupBy(*keys, "component").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+    groups = group_totals(
         parts,
-        _BUCKET,
+        keys,
         F.sum("docs").alias("docs"),
         F.sum("shingles").alias("shingles"),
         F.max(F.struct("docs", "shingles", "component")).alias("largest"),
     )
-    return followers.join(buckets.where("docs > largest.docs"), _BUCKET)
+    return members.join(groups.where("docs > largest.docs"), keys)
 
 
-def _unsettled_followers(work: Workspace, texts: DataFrame, followers: DataFrame, settings: MinHash) -> DataFrame:
-    """The followers that may still link two components.
+def _pools(followers: DataFrame) -> DataFrame:
+    """The followers of buckets that still hold several components.
 
-    A passage that many documents share crowds a bucket with documents that are otherwise unlike. A document that
-    shares too few of its shingles with the whole crowd cannot be linked with anyone in it, and leaves.
+    Similar documents share a bucket in many bands. So buckets with the same largest component are pooled under it
+    as their ``leader``, and their members meet only once.
     """
-    mixed = work.save(_with_bucket_totals(work.save(followers)))
-    crowded = F.col("docs") > settings.block_docs
-    if mixed.where(crowded).isEmpty():
-        return mixed
-    crowd = work.save(mixed.where(crowded).select("doc_id").distinct())
-    shingles = texts.join(broadcast_if_small(crowd), "doc_id").mapInArrow(
-        partial(_shingle_rows, n_words=settings.shingle_words), "doc_id long, shingle long"
+    mixed = _in_mixed_groups(followers, _BUCKET)
+    return mixed.select(F.col("largest.component").alias("leader"), "doc_id", "n_shingles", "component").distinct()
+
+
+def _within_reach(work: Workspace, texts: DataFrame, pools: DataFrame, settings: MinHash) -> DataFrame:
+    """Leave out the documents that share too few shingles with all other components together to be linked to one.
+
+    This empties the buckets that a passage of many otherwise unlike documents has crowded.
+    """
+    members = work.save(pools.select("doc_id", "component").distinct())
+    shingles = work.save(
+        texts.join(broadcast_if_small(members), "doc_id").mapInArrow(
+            partial(_shingle_rows, n_words=settings.shingle_words), "doc_id long, component long, shingle long"
+        )
     )
-    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-    private = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
-    shared = F.col("n_shingles") - F.coalesce("private", F.lit(0))
-    within_reach = 100 * shared >= settings.threshold_percent * F.col("n_shingles")
-    staying = mixed.join(private, "doc_id", "left").where(~crowded | within_reach)
-    return _with_bucket_totals(work.save(staying.select(*followers.columns)))
+    holders = group_totals(shingles, ["shingle"], (F.min("component") < F.max("component")).alias("several"))
+    shared = shingles.join(holders.where("several"), "shingle", "left_semi").groupBy("doc_id").count()
+    return pools.join(shared, "doc_id").where(100 * F.col("count") >= settings.threshold_percent * F.col("n_shingles"))
 
 
 def _shingle_rows(batches: Iterable[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = shingle_sets(batch["text"], n_words)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(sets.owners), "shingle": sets.values.view(np.int64)})
+        holders = batch.select(["doc_id", "component"]).take(sets.owners)
+        yield holders.append_column("shingle", pa.array(sets.values.view(np.int64)))
 
 
-def _seats_across_components(followers: DataFrame, settings: MinHash) -> DataFrame:
-    """Seat the blocks of a bucket so that any two followers of different components meet.
-
-    The blocks of the largest component never meet each other. A pair is examined in its first common band only.
-    """
+def _seats_across_components(pools: DataFrame, settings: MinHash) -> DataFrame:
+    """Seat the blocks of a pool so that any two members meet, unless both are of its largest component."""
     largest_docs, largest_shingles = F.col("largest.docs"), F.col("largest.shingles")
     n_inner = _n_blocks(largest_docs, largest_shingles, settings)
     n_outer = _n_blocks(F.col("docs") - largest_docs, F.col("shingles") - largest_shingles, settings)
     inner, draw = F.col("component") == F.col("largest.component"), F.xxhash64("doc_id")
     own = F.when(inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
     met = F.sequence(F.lit(0).cast("long"), F.when(inner, n_outer).otherwise(n_outer + n_inner) - 1)
-    return followers.select(*_BUCKET, "doc_id", "component", own.alias("own"), F.explode(met).alias("met")).select(
-        *_BUCKET,
+    return _in_mixed_groups(pools, ["leader"]).withColumn("own", own).withColumn("met", F.explode(met)).select(
+        F.lit(0).alias("band"),
+        "leader",
         F.least("own", "met").alias("block"),
         F.greatest("own", "met").alias("other_block"),
         "doc_id",
         "component",
-        F.col("band").alias("bands_done"),
     )
 
 
@@ -242,14 +242,12 @@ def _verified_links(
 
 
 def _screen(panel: pa.Table, settings: MinHash) -> pa.Table:
-    bands = panel["signature"].combine_chunks().flatten().to_numpy().reshape(len(panel), -1)
-    minima, earlier_bands = bands.view(np.uint16), bands[:, : panel["bands_done"][0].as_py()]
+    minima = panel["signature"].combine_chunks().flatten().to_numpy().view(np.uint16).reshape(len(panel), -1)
     components, least = panel["component"].to_numpy(), settings.least_agreement
     likely = np.zeros(len(panel), bool)
     for seat in range(len(panel) - 1):
         others = seat + 1 + np.flatnonzero(components[seat + 1 :] != components[seat])
         others = others[(minima[others] == minima[seat]).sum(axis=1) >= least]
-        others = others[~(earlier_bands[others] == earlier_bands[seat]).any(axis=1)]
         if len(others):
             likely[seat] = likely[others] = True
     return panel.select([*_PANEL, "doc_id", "component"]).filter(likely)
