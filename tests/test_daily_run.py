@@ -53,12 +53,15 @@ def test_every_entity_is_in_each_output_or_in_its_report(spark, messy_tables, fi
     assert ("soon",) in tuples(daily.UNDATED_PATCHES.at(spark, f"{finished}/{RUN_FOLDER}").read(), "patch_date")
 
 
-def test_the_trend_summary_is_written_in_reading_order(finished):
-    (path,) = Path(finished, RUN_FOLDER, "trend_summary").rglob("*.csv")
-    assert path.read_bytes().startswith(b"\xef\xbb\xbfentity_id,date,game,event,")
-    rows = csv.DictReader(path.read_text(encoding="utf-8-sig").splitlines())
-    keys = [(int(r["entity_id"]), r["game"], r["event"], r["category"], r["keyword"], r["date"]) for r in rows]
-    assert keys == sorted(keys)
+def test_each_entitys_trend_summary_lies_in_one_file_in_reading_order(messy_dir, finished):
+    entities_by_file = []
+    for path in Path(finished, RUN_FOLDER, "trend_summary").rglob("*.csv"):
+        assert path.read_bytes().startswith(b"\xef\xbb\xbfentity_id,date,game,event,")
+        rows = csv.DictReader(path.read_text(encoding="utf-8-sig").splitlines())
+        keys = [(int(r["entity_id"]), r["game"], r["event"], r["category"], r["keyword"], r["date"]) for r in rows]
+        assert keys == sorted(keys)
+        entities_by_file += {key[0] for key in keys}
+    assert sorted(entities_by_file) == sorted(specified(messy_dir, "trend_summary")["entity_id"].unique().to_pylist())
 
 
 def test_a_second_run_writes_nothing(spark, messy_dir, finished):
