@@ -14,7 +14,7 @@ from dipwatch.models import scoring
 from dipwatch.models.bundles import Bundle
 from dipwatch.operators import coverage, events, master, patches, trends
 from dipwatch.operators.crisis import FIT_SCHEMA, CrisisFit
-from dipwatch.operators.entities import left_out
+from dipwatch.operators.entities import clean_entities, left_out
 from dipwatch.plans.datasets import Recent, recent
 from dipwatch.runtime import concurrently, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE
@@ -178,7 +178,8 @@ def finance_features(
 
 def event_target_dates(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """List the recent local days around each game's launch and patches."""
-    return recent(spark, input_dir, run_date).targets
+    run = recent(spark, input_dir, run_date)
+    return events.target_dates(clean_entities(run.table("entities")), run.table("patches"), run.window.start)
 
 
 def target_day_count(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
