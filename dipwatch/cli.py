@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -58,13 +58,19 @@ def jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="dipwatch", description="Share-price risk signals for game publishers.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    """The parser of all share-price jobs."""
+    return job_parser("dipwatch", "Share-price risk signals for game publishers.", jobs())
+
+
+def job_parser(program: str, purpose: str, offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    """A parser with one sub-command per job."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(job=job)
         command.add_argument("input_dir", help="folder of the landed tables")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in _OPTIONS:
@@ -77,9 +83,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save, show = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+    """Run one share-price job and return the exit status."""
+    return run_job(build_parser(), arguments)
+
+
+def run_job(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
+    """Run the job that the arguments choose from a ``job_parser``, and return the exit status."""
+    options = vars(parser.parse_args(arguments))
+    job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("dipwatch").setLevel(logging.INFO)
     try:
