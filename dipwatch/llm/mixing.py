@@ -17,7 +17,6 @@ from dipwatch.errors import DipwatchError
 from dipwatch.llm.tables import Workspace, broadcast_if_small, one_row_per_id, total
 from dipwatch.llm.text import WORD_PATTERN
 from dipwatch.operators.skew import with_position
-from dipwatch.runtime import local_frame
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -45,7 +44,7 @@ def mix_sources(docs: DataFrame, weights: Weights, total_ratio: float, max_copie
             one_row_per_id(docs.select("doc_id", "text", "source")).select(
                 "doc_id",
                 F.col("source").cast("string"),
-                _source_key().alias("key"),
+                _source_key(F.col("source")).alias("key"),
                 F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
             )
         )
@@ -65,9 +64,9 @@ def mix_sources(docs: DataFrame, weights: Weights, total_ratio: float, max_copie
         )
 
 
-def _source_key() -> Column:
+def _source_key(source: Column) -> Column:
     """A join key that is never null, and that sorts like the source with null last."""
-    return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
+    return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
 
 
 def _per_source(table: DataFrame) -> DataFrame:
@@ -76,9 +75,9 @@ def _per_source(table: DataFrame) -> DataFrame:
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
-        rows = [{"source": source, "weight": float(weight)} for source, weight in weights.items()]
-        given = local_frame(sources.sparkSession, rows, "source string, weight double")
-        return sources.join(given.select(_source_key().alias("key"), "weight"), "key", "left").fillna(0.0, "weight")
+        keys = F.array(*(_source_key(F.lit(source)) for source in weights))
+        given = F.map_from_arrays(keys, F.lit([float(weight) for weight in weights.values()]))
+        return sources.withColumn("weight", F.coalesce(F.try_element_at(given, "key"), F.lit(0.0)))
     cycle = F.array(*(F.lit(float(weight)) for weight in weights))
     numbered = with_position(sources, "key", "position")
     return numbered.withColumn("weight", cycle[(F.col("position") - 1) % len(weights)]).drop("position")
