@@ -67,7 +67,8 @@ def fit_languages(
     snippets of 1 to 32 words from anywhere in it, because short texts are the hard ones. ``cost`` is the SVMs' C.
 
     Rows without a language or a letter teach nothing; if there are no others, the model finds every text
-    undetermined. Ids follow ``one_row_per_id``, and other columns are ignored.
+    undetermined. Ids follow ``one_row_per_id``, and other columns are ignored. Each pair of families, and each pair
+    of languages within one, takes a machine; more than ``MAX_MACHINES`` are refused.
     """
     spark = docs.sparkSession
     labelled = one_row_per_id(docs.select("doc_id", "text", "lang")).where(F.col("lang").isNotNull() & _has_letter())
