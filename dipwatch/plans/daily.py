@@ -14,8 +14,8 @@ from dipwatch.models import scoring
 from dipwatch.models.bundles import Bundle
 from dipwatch.operators import coverage, events, master, patches, trends
 from dipwatch.operators.crisis import FIT_SCHEMA, CrisisFit
-from dipwatch.operators.entities import clean_entities, left_out
-from dipwatch.plans.datasets import Recent, recent
+from dipwatch.operators.entities import left_out
+from dipwatch.plans.datasets import Recent, recent, single_stage
 from dipwatch.runtime import concurrently, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE
 from dipwatch.sources.csv_files import CsvFormat
@@ -173,13 +173,12 @@ def finance_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Build each entity's last 30 days of weekday prices, returns and volatility."""
-    return Stages(recent(spark, input_dir, run_date), output_dir).finance()
+    return Stages(single_stage(spark, input_dir, run_date), output_dir).finance()
 
 
 def event_target_dates(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """List the recent local days around each game's launch and patches."""
-    run = recent(spark, input_dir, run_date)
-    return events.target_dates(clean_entities(run.table("entities")), run.table("patches"), run.window.start)
+    return single_stage(spark, input_dir, run_date).targets
 
 
 def target_day_count(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -141,6 +141,11 @@ class Recent(Inputs):
         return bundle, latest_features(rows, self.entities, bundle)
 
 
+class _Unshared(Recent):
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return build()
+
+
 class Archive(Inputs):
     """The datasets over everything that has landed for the tracked games."""
 
@@ -215,6 +220,11 @@ def recent(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DAT
     return Recent(Landing(spark, input_dir), RunWindow(run_date))
 
 
+def single_stage(spark: SparkSession, input_dir: str, run_date: date) -> Recent:
+    """Like ``recent``, but without the scratch tables that pay off only when several stages read them."""
+    return _Unshared(Landing(spark, input_dir), RunWindow(run_date))
+
+
 def archive(spark: SparkSession, input_dir: str) -> Archive:
     """The datasets over all landed days."""
     return Archive(Landing(spark, input_dir))
