@@ -35,13 +35,14 @@ class _Suffix(NamedTuple):
 _SUFFIXES = ", ".join(f"{name} long" for name in _Suffix._fields)
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Delete the later copies of repeated runs of lines.
 
     Lines end at line feeds and are compared exactly, by SHA-256. A run is a later copy if the same lines also start
     in a document with a smaller id, or earlier in the same one. It goes if it has ``min_lines`` lines and
-    ``min_chars`` characters, so blank or short lines go only as part of a longer run. Runs are judged on the input,
-    and the first occurrence of a line always stays.
+    ``min_chars`` characters in lines that are not blank. So by default every later copy of a line goes, however short
+    or rare, except that blank lines, which only separate paragraphs, go only as part of a run with text. Runs are
+    judged on the input, and the first occurrence of a line always stays.
 
     Returns one row per document: ``doc_id``, the cleaned ``text``, ``n_lines``, ``n_removed``, ``runs`` (the maximal
     deleted runs, each from line ``start`` up to ``end``, counted from 0) and the whole input row as ``original``. A
@@ -62,7 +63,7 @@ def _repeated_lines(work: Workspace, docs: DataFrame) -> DataFrame:
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).select(
             "doc_id",
             "line",
-            F.length("content").alias("chars"),
+            F.when(F.col("content").rlike(r"\S"), F.length("content")).otherwise(0).alias("chars"),
             F.substring(F.unhex(F.sha2("content", 256)), 1, 16).alias("digest"),
         )
     )

@@ -64,3 +64,11 @@ def test_a_run_is_no_copy_of_its_own_beginning(spark):
     texts = {1: "first", 2: "first\nsecond", 3: "first\nsecond"}
     result = by_id(remove_repeated_lines(frame(spark, texts), min_chars=1))
     assert [result[doc_id]["text"] for doc_id in texts] == ["first", "second", ""]
+
+
+def test_short_lines_go_however_often_they_repeat_and_blank_ones_stay(spark):
+    bodies = {doc_id: f"opening {doc_id}\n\nmiddle {doc_id}\n \r\nclosing {doc_id}" for doc_id in range(30)}
+    texts = {doc_id: f"{body}\nShare" for doc_id, body in bodies.items()} | {30: "one\nx\ntwo", 31: "three\nx\nfour"}
+    result = by_id(remove_repeated_lines(frame(spark, texts)))
+    expected = bodies | {0: texts[0], 30: texts[30], 31: "three\nfour"}
+    assert {doc_id: row["text"] for doc_id, row in result.items()} == expected
