@@ -3,6 +3,7 @@
 import math
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from dipwatch.llm.tables import Workspace, broadcast_if_small, one_row_per_id
 
 ALLOW, BLOCK = "allow", "block"
 
-_RULE_COLUMNS = "tokens array<string>, verdict string, support long, confidence double, index_token string"
+_RULE_COLUMNS = "tokens array<string>, verdict string, support long, confidence double"
 
 
 @dataclass(frozen=True)
@@ -21,8 +22,9 @@ class Mining:
 
     A rule has at most ``max_rule_tokens`` tokens. It holds for ``min_support`` of the labelled URLs and at least
     ``min_urls`` of them, and is right on ``min_confidence`` of those it matches. Mining uses a sample of about
-    ``max_urls`` labelled rows. Each contributes its ``tokens_per_url`` most telling tokens, since FP-growth lists
-    every subset of a frequent URL.
+    ``max_urls`` labelled rows. All their tokens count. FP-growth lists every subset of a frequent URL, so the
+    combinations in URLs with more than ``tokens_per_url`` frequent tokens are counted directly instead; that number
+    changes the cost, but never the rules.
     """
 
     min_support: float = 0.001
@@ -67,19 +69,16 @@ def mine_url_rules(labelled: DataFrame, settings: Mining = Mining()) -> DataFram
     with Workspace(spark, "url-rules") as work:
         rows = work.save(rows)
         sample = rows.where(F.pmod(F.xxhash64("page_id"), F.lit(max(rows.count(), 1))) < settings.max_urls)
-        n_urls, n_blocked = sample.agg(F.count("*"), F.count_if("blocked")).first()
-        least = max(settings.min_urls, math.ceil(settings.min_support * n_urls), 1)
+        least = max(settings.min_urls, math.ceil(settings.min_support * sample.count()), 1)
         mentions = sample.select("page_id", "blocked", F.explode(url_tokens(F.col("url"))).alias("token"))
-        surprise = F.abs(F.count_if("blocked") - F.count("*") * (n_blocked / max(n_urls, 1))) / F.sqrt(F.count("*"))
-        counted = mentions.groupBy("token").agg(F.count("*").alias("urls"), surprise.alias("surprise"))
+        counted = mentions.groupBy("token").agg(F.count("*").alias("urls"))
         frequent = broadcast_if_small(work.save(counted.where(F.col("urls") >= least)), F.octet_length("token"))
         baskets = work.save(_baskets(mentions.join(frequent, "token"), settings.tokens_per_url))
-        n_baskets = baskets.count()
-        if n_baskets < least:
-            return spark.createDataFrame([], _RULE_COLUMNS)
-        growth = FPGrowth(minSupport=(least - 0.5) / n_baskets, numPartitions=spark.sparkContext.defaultParallelism)
-        itemsets = growth.fit(baskets).freqItemsets.where(F.size("items") <= settings.max_rule_tokens + 1)
-        rules = _prune(_rules(work.save(itemsets)).where(F.col("confidence") >= settings.min_confidence))
+        rules = _grown_rules(work, baskets.where("NOT wide"), least, settings.max_rule_tokens)
+        if not baskets.where("wide").isEmpty():
+            counts = _wide_combinations(work, baskets, least, settings.max_rule_tokens)
+            rules = rules.join(counts, "tokens", "left_anti").unionByName(_counted_rules(counts, least))
+        rules = _prune(rules.where(F.col("confidence") >= settings.min_confidence))
         indexed = rules.withColumn("token", F.explode("tokens")).join(frequent, "token").groupBy(*rules.columns)
         return work.keep(indexed.agg(F.min_by("token", F.struct("urls", "token")).alias("index_token")))
 
@@ -117,11 +116,49 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
 
 
 def _baskets(mentions: DataFrame, n_tokens: int) -> DataFrame:
-    """Each URL's most telling tokens and its verdict. A verdict has no colon, so it is never taken for a token."""
-    ranked = F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False)["token"]
-    verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
-    urls = mentions.groupBy("page_id", "blocked").agg(F.slice(ranked, 1, n_tokens).alias("tokens"))
-    return urls.select(F.array_append("tokens", verdict).alias("items"))
+    """Each URL's label and sorted ``tokens``. It is ``wide`` if they are more than ``n_tokens``."""
+    urls = mentions.groupBy("page_id", "blocked").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    return urls.select("tokens", "blocked", (F.size("tokens") > n_tokens).alias("wide"))
+
+
+def _grown_rules(work: Workspace, baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
+    """The rules that FP-growth finds in the baskets. A verdict has no colon, so it is never taken for a token."""
+    spark, n_baskets = baskets.sparkSession, baskets.count()
+    if n_baskets < least:
+        return spark.createDataFrame([], _RULE_COLUMNS)
+    items = F.array_append("tokens", F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)).alias("items")
+    growth = FPGrowth(minSupport=(least - 0.5) / n_baskets, numPartitions=spark.sparkContext.defaultParallelism)
+    return _rules(work.save(growth.fit(baskets.select(items)).freqItemsets.where(F.size("items") <= max_tokens + 1)))
+
+
+def _wide_combinations(work: Workspace, baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
+    """The frequent combinations of ``tokens`` that occur in a wide basket, each counted over all baskets.
+
+    They grow by one token at a time, and only the frequent ones grow on, since no longer one can occur more often.
+    """
+    distinct = baskets.groupBy(F.col("tokens").alias("held"), "wide").agg(
+        F.count("*").alias("matched"), F.count_if("blocked").alias("n_blocked")
+    )
+    # The baskets are small beside their combinations, so tasks must not be sized by their bytes.
+    spread = work.save(distinct).repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "held")
+    growing, levels = spread.withColumns({"tokens": F.array().cast("array<string>"), "passed": F.lit(0)}), []
+    for _ in range(max_tokens):
+        later = F.posexplode(F.slice("held", F.col("passed") + 1, F.size("held"))).alias("skipped", "token")
+        longer = {"tokens": F.array_append("tokens", F.col("token")), "passed": F.expr("passed + skipped + 1")}
+        grown = growing.select("*", later).withColumns(longer).drop("skipped", "token")
+        counts = grown.groupBy("tokens").agg(
+            F.sum("matched").alias("matched"), F.sum("n_blocked").alias("n_blocked"), F.bool_or("wide").alias("wide")
+        )
+        levels.append(work.save(counts.where(F.col("wide") & (F.col("matched") >= least)).drop("wide")))
+        frequent = broadcast_if_small(levels[-1].select("tokens"), 2 * F.octet_length(F.array_join("tokens", " " * 16)))
+        growing = grown.join(frequent, "tokens", "left_semi")
+    return reduce(DataFrame.union, levels)
+
+
+def _counted_rules(counts: DataFrame, least: int) -> DataFrame:
+    sides = f"stack(2, '{BLOCK}', n_blocked, '{ALLOW}', matched - n_blocked) AS (verdict, support)"
+    rules = counts.selectExpr("tokens", "matched", sides).where(F.col("support") >= least)
+    return rules.selectExpr("tokens", "verdict", "support", "support / matched AS confidence")
 
 
 def _rules(itemsets: DataFrame) -> DataFrame:

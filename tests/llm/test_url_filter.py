@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from dipwatch.llm.queries import LISTED_URL_RULES
-from dipwatch.llm.url_filter import judge_urls, mine_url_rules
+from dipwatch.llm.url_filter import Mining, judge_urls, mine_url_rules
 from dipwatch.runtime import local_frame
 from tests.llm.corpora import by_id
 
@@ -92,3 +92,21 @@ def test_a_frequent_url_of_many_words_stays_cheap(spark):
     wordy = "http://spam.test/" + "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     rules = mine_url_rules(pages(spark, [wordy] * 20 + [None] * 5, [True] * 25))
     assert judged(spark, [wordy], rules)[0]["verdict"] == "block"
+
+
+def test_words_that_tell_only_together_are_found_in_long_urls(spark):
+    tracking = "&".join(f"k{letter}" for letter in "abcdefghijklmn")
+    pairs = [(host, path) for host in ("a", "b") for path in ("a", "b")]
+    # Neither the long nor the short URLs of a pair are enough for a rule by themselves.
+    cases = [(f"http://{h}.test/{p}?{query}", h == p) for h, p in pairs for query in [tracking] * 6 + [""] * 6]
+    rules = mine_url_rules(pages(spark, *zip(*cases)))
+    assert {(*row.tokens, row.verdict, row.support, row.confidence) for row in rules.collect()} == {
+        (f"host:{host}", f"path:{path}", "block" if host == path else "allow", 12, 1.0) for host, path in pairs
+    }
+
+
+def test_the_rules_do_not_depend_on_which_urls_are_counted_directly(spark, examples):
+    urls, labels = examples
+    labelled = pages(spark, [url + "?from=feed" * (at % 2) for at, url in enumerate(urls)], labels)
+    mixed, grown = (sorted(mine_url_rules(labelled, Mining(tokens_per_url=n)).collect()) for n in (4, 12))
+    assert mixed == grown != []
