@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +13,7 @@ from pyspark.sql import functions as F
 
 from dipwatch.llm.arrays import GOLDEN, Ragged
 from dipwatch.llm.tables import id_and_text, one_row_per_id
-from dipwatch.llm.text import (
-    WORD_PATTERN,
-    collapse_gaps,
-    eight_bytes,
-    first_bytes,
-    is_letter,
-    text_bytes,
-    text_slices,
-)
+from dipwatch.llm.text import collapse_gaps, eight_bytes, first_bytes, is_letter, text_bytes, text_slices
 from dipwatch.runtime import local_frame
 
 UNDETERMINED = "und"
@@ -44,6 +36,8 @@ MAX_MACHINES = 512
 _FEATURE_BITS = 17
 _GRAM_BYTES = (1, 2, 3, 4)
 _SNIPPET_WORDS = (1, 2, 3, 5, 8, 32)
+# A word with the space after it. Scripts without spaces have words of any length, so each 20 characters count as one.
+_WORD = r"[^\x20\x09-\x0D]{1,20}[\x20\x09-\x0D]?"
 _EPOCHS = 6
 
 
@@ -60,11 +54,14 @@ def fit_languages(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     docs_per_language: int = 2000,
     cost: float = 0.5,
+    words_per_language: int = 200_000,
 ) -> LanguageModel:
     """Fit the machines on ``text`` and ``lang``, each in a task of its own.
 
-    At most ``docs_per_language`` documents of each language are used, chosen by a hash of their ids. Each gives six
-    snippets of 1 to 32 words from anywhere in it, because short texts are the hard ones. ``cost`` is the SVMs' C.
+    At most ``docs_per_language`` documents of each language are used, chosen by a hash of their ids. Each is cut from
+    start to end into snippets of 1 to 32 words, because short texts are the hard ones. A language with up to
+    ``words_per_language`` words is learned from all its snippets. A larger one gives about that many words, drawn
+    evenly from all over its texts, since a machine's examples must fit in one task. ``cost`` is the SVMs' C.
 
     Rows without a language or a letter teach nothing; if there are no others, the model finds every text
     undetermined. Ids follow ``one_row_per_id``, and other columns are ignored. Each pair of families, and each pair
@@ -89,7 +86,7 @@ def fit_languages(
             for sign, members in zip((1, -1), contest)
             for lang in members
         ]
-        examples = _snippets(_sample(labelled, sizes, docs_per_language)).join(
+        examples = _snippets(_sample(labelled, sizes, docs_per_language), words_per_language).join(
             F.broadcast(local_frame(spark, sides, "machine int, lang string, sign int")), "lang"
         )
         fitted = examples.groupBy("machine").applyInArrow(
@@ -144,14 +141,19 @@ def _sample(labelled: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFr
     return thinned.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def _snippets(docs: DataFrame) -> DataFrame:
-    def snippet(n_words: int) -> Column:
-        start = F.pmod(F.xxhash64("doc_id", F.lit(n_words)), F.greatest(F.size("words") - n_words + 1, F.lit(1)))
-        # Scripts without spaces have words of any length.
-        return F.substring(F.array_join(F.slice("words", start + 1, n_words), " "), 1, 20 * n_words)
+def _snippets(docs: DataFrame, words_per_language: int) -> DataFrame:
+    """Cut whole texts into snippets whose lengths take turns. All those of a language have the same chance to stay."""
 
-    split = docs.select("lang", "doc_id", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words"))
-    return split.select("lang", F.explode(F.array(*map(snippet, _SNIPPET_WORDS))).alias("text")).where(_has_letter())
+    def one_of_each_length(first: Column) -> Column:
+        spans = zip(accumulate(_SNIPPET_WORDS, initial=0), _SNIPPET_WORDS)
+        return F.array(*(F.array_join(F.slice("words", first + offset, n_words), "") for offset, n_words in spans))
+
+    share = words_per_language / F.sum(F.regexp_count("text", F.lit(_WORD))).over(Window.partitionBy("lang"))
+    split = docs.withColumn("share", share).withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+    firsts = F.sequence(F.lit(1), F.size("words"), F.lit(sum(_SNIPPET_WORDS)))
+    snippets = F.posexplode(F.flatten(F.transform(firsts, one_of_each_length))).alias("number", "text")
+    is_drawn = F.xxhash64("doc_id", "number") / 2.0**64 + 0.5 <= F.col("share")
+    return split.select("lang", "doc_id", "share", snippets).where(is_drawn & _has_letter()).select("lang", "text")
 
 
 def _letters(column: pa.Array) -> Ragged:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dipwatch.llm.language_id import fit_languages, predict_languages
+from dipwatch.llm.language_id import _snippets, fit_languages, predict_languages
 from dipwatch.llm.queries import document_languages, read_table
 from tests.llm.corpora import by_id, frame
 
@@ -59,3 +59,25 @@ def test_a_text_is_judged_whole_and_by_itself(spark, docs, model):
 def test_fewer_than_two_languages_need_no_machine(spark, lang, expected):
     few = frame(spark, {1: "some words"}).withColumn("lang", F.lit(lang).cast("string"))
     assert predict_languages(few, fit_languages(few)).first()[1:] == expected
+
+
+def two_long_texts(spark, gap):
+    """Made-up texts in two languages that differ in their last words alone."""
+    texts = {1: gap.join(["mama"] * 3000 + ["kuku"] * 20), 2: gap.join(["mama"] * 3000 + ["zizi"] * 20)}
+    return frame(spark, texts).withColumn("lang", F.expr("IF(doc_id = 1, 'ja', 'zh')"))
+
+
+@pytest.mark.parametrize("gap", [" ", ""])
+def test_a_rare_language_is_learned_from_its_whole_texts(spark, gap):
+    model = fit_languages(two_long_texts(spark, gap))
+    result = by_id(predict_languages(frame(spark, {1: gap.join(["kuku"] * 9), 2: gap.join(["zizi"] * 9)}), model))
+    assert [result[doc_id]["lang_pred"] for doc_id in (1, 2)] == ["ja", "zh"]
+    assert all(row["score"] > 0.8 for row in result.values())
+
+
+def test_only_a_language_beyond_the_budget_is_thinned_and_that_evenly(spark):
+    texts = {doc_id: " ".join(f"w{at}" for at in range(n_words)) for doc_id, n_words in ((1, 9000), (2, 60_000))}
+    snippets = _snippets(frame(spark, texts).withColumn("lang", F.col("doc_id")), 20_000).collect()
+    whole, thinned = ([int(w[1:]) for row in snippets if row.lang == lang for w in row.text.split()] for lang in texts)
+    assert sorted(whole) == list(range(9000))
+    assert np.bincount(np.array(thinned) // 30_000).tolist() == pytest.approx([10_000, 10_000], rel=0.15)
