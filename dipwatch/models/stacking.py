@@ -50,19 +50,20 @@ def train_stack(
 
     Returns the bundle, with its out-of-fold threshold and metrics, and all trials from the highest average precision
     down. An ensemble that several recipes share is fitted only once per fold. Of more than ``max_fit_rows``
-    examples, a sample of that size is used.
+    examples, a sample of that size is fitted on; thresholds, metrics and the ranking come from the scores of all.
     """
-    examples, counts = fit_sample(examples, max_fit_rows)
     inputs = assembler(MODEL_FEATURES)
     vectors = inputs.transform(with_row_features(examples, fit)).select(*EXAMPLE_KEY, "fold", "label", "inputs")
     distinct = dict.fromkeys(learner for recipe in recipes for learner in recipe)
     outputs = {learner: f"vote_{number}" for number, learner in enumerate(distinct)}
-    with training_rows(vectors, counts) as rows:
+    sample, counts = fit_sample(vectors, max_fit_rows)
+    with training_rows(sample, counts) as rows:
 
         def fit_on_all(recipe: Recipe) -> list[Transformer]:
             return _fit_learners(rows, {learner: outputs[learner] for learner in recipe})
 
-        cross_validate = partial(_cross_validate, rows, recipes, outputs)
+        all_rows = rows if sample is vectors else vectors
+        cross_validate = partial(_cross_validate, rows, all_rows, recipes, outputs, max_fit_rows)
         if len(recipes) == 1:
             trials, learners = concurrently(cross_validate, partial(fit_on_all, recipes[0]))
         else:
@@ -73,9 +74,12 @@ def train_stack(
     return Bundle(name, MODEL_FEATURES, best.threshold, best.metrics, model, fit), trials
 
 
-def _cross_validate(rows: DataFrame, recipes: Sequence[Recipe], outputs: dict[Ensemble, str]) -> list[Trial]:
-    votes = _out_of_fold_votes(rows, outputs)
-    metas = concurrently(*(partial(_fit_meta, votes, [outputs[learner] for learner in recipe]) for recipe in recipes))
+def _cross_validate(
+    fit_rows: DataFrame, all_rows: DataFrame, recipes: Sequence[Recipe], outputs: dict[Ensemble, str], max_fit_rows: int
+) -> list[Trial]:
+    votes = _out_of_fold_votes(fit_rows, all_rows, outputs)
+    sample, _ = fit_sample(votes, max_fit_rows)
+    metas = concurrently(*(partial(_fit_meta, sample, [outputs[learner] for learner in recipe]) for recipe in recipes))
     probability = vector_to_array(F.col("probability"))[1].alias("drop_probability")
     scores = (
         meta.transform(votes).select(F.lit(number).alias("number"), "label", probability)
@@ -89,15 +93,15 @@ def _cross_validate(rows: DataFrame, recipes: Sequence[Recipe], outputs: dict[En
     return sorted(trials, key=lambda trial: -trial.metrics.pr_auc)
 
 
-def _out_of_fold_votes(rows: DataFrame, outputs: dict[Ensemble, str]) -> DataFrame:
-    """Each row's label with the probabilities of learners that were fitted without its fold."""
-    folds = sorted(rows.agg(F.collect_set("fold")).first()[0])
-    if len(folds) < 2:
+def _out_of_fold_votes(fit_rows: DataFrame, all_rows: DataFrame, outputs: dict[Ensemble, str]) -> DataFrame:
+    """Each row's key and label, with the probabilities of learners fitted on the ``fit_rows`` of the other folds."""
+    fit_folds, folds = (sorted(rows.agg(F.collect_set("fold")).first()[0]) for rows in (fit_rows, all_rows))
+    if len(fit_folds) < 2:
         raise NotEnoughDataError("Stacking needs labelled rows of companies in at least two folds.")
 
     def votes_on(fold: int) -> DataFrame:
-        learners = PipelineModel(_fit_learners(rows.where(f"fold != {fold}"), outputs))
-        return learners.transform(rows.where(f"fold = {fold}")).select("label", *outputs.values())
+        learners = PipelineModel(_fit_learners(fit_rows.where(f"fold != {fold}"), outputs))
+        return learners.transform(all_rows.where(f"fold = {fold}")).select(*EXAMPLE_KEY, "label", *outputs.values())
 
     return materialize(reduce(DataFrame.union, concurrently(*(partial(votes_on, fold) for fold in folds))), "votes")
 

@@ -3,18 +3,21 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from dipwatch.errors import MissingInputError, NotEnoughDataError
+from dipwatch.models import stacking
 from dipwatch.models.bundles import Bundle, Metrics, Registry
-from dipwatch.models.examples import fit_sample, training_rows
+from dipwatch.models.examples import company_folds, fit_sample, labelled_examples, training_rows
 from dipwatch.models.explain import hotfix_sensitivity
 from dipwatch.models.learners import Forest, fit_single
 from dipwatch.operators.features import MODEL_FEATURES
 from dipwatch.plans import daily, evaluation, training
 from dipwatch.plans.datasets import history
+from dipwatch.runtime import materialize
 from dipwatch.streaming.alerts import stream_risk_status
 from tests.brute_force import average_precision
 from tests.support import assert_same_rows, crash_at_commit, read_table, records, specified, tuples, write_tables
@@ -200,3 +203,16 @@ def test_the_hotfix_counts_that_matter_are_taken_from_a_trained_model(spark):
     model = fit_single(rows, ["hotfix_count"], Forest(trees=2, depth=1, balanced=False))
     found = hotfix_sensitivity(rows.limit(1), Bundle("trained", ("hotfix_count",), 0.5, Metrics(), model))
     assert tuples(found, "answer_matters", "fewest_for_danger") == [(True, 15)]
+
+
+def test_a_stack_fitted_on_a_sample_takes_its_threshold_and_metrics_from_all_rows(spark, sample_dir):
+    data = history(spark, sample_dir)
+    signals = data.table("signal_history")
+    examples = materialize(labelled_examples(signals).join(company_folds(signals), "company"), "examples")
+    with mock.patch.object(stacking, "best_cutoffs", wraps=stacking.best_cutoffs) as cutoffs:
+        bundle, _ = stacking.train_stack(examples, data.crisis_fit, [(Forest(trees=2, depth=2),)], max_fit_rows=1000)
+    scored = records(cutoffs.call_args.args[0])
+    flagged = [row["label"] for row in scored if row["drop_probability"] >= bundle.threshold]
+    assert len(scored) == examples.count() > 2000
+    assert bundle.metrics.precision_rate == pytest.approx(np.mean(flagged))
+    assert bundle.metrics.pr_auc == pytest.approx(average_precision(scored))
