@@ -150,3 +150,34 @@ def test_a_refresh_reaches_back_only_as_far_as_the_late_rows_do(spark, messy_tab
     refreshed = backfill.master_late_refresh(spark, folder, out, date(2024, 3, 27))
     assert january
     assert_same_rows(refreshed.drop("change"), specified(folder, "master_backfill"))
+
+
+def test_edited_patches_and_entities_reach_the_stored_rows(spark, messy_tables, tmp_path, out):
+    def landed(name, games, builds):
+        bars = [
+            (ticker, date(2024, 1, 1) + timedelta(n), 50.0 + n * n % 13, n, datetime(2024, 3, 1))
+            for ticker, days in (("A", range(50)), ("B", range(10, 30)))
+            for n in days
+        ]
+        plain, noon = {"company": "C", "ticker": "A", "market_cap": 1.0}, 1_705_492_800
+        tables = {
+            "entities": [plain | {"entity_id": game} | edit for game, edit in games.items()],
+            "price_bars": bars,
+            "patches": [(game, day, None, "12:00", title, "1", None) for game, day, title in builds],
+            "reviews": [(1, 2, 1, "english", noon, 600, False, datetime(2024, 1, 18))],
+        }
+        known = {table: messy_tables[table] for table in ("signal_history", "term_taxonomy")}
+        return write_tables(tmp_path / name, **dict.fromkeys(COLUMNS, []) | known | tables)
+
+    before = landed("before", dict.fromkeys(range(1, 7), {}), [(3, "2024-01-10", "Hotfix")])
+    backfill.master_late_refresh(spark, before, out)
+    # The update is no hotfix, but makes the review of two days earlier count.
+    builds = [(1, "2024-01-23", "Hotfix"), (2, "2024-01-19", "Update")]
+    after = landed("after", {1: {}, 2: {}, 3: {}, 4: {"market_cap": 2.0}, 5: {"ticker": "B"}, 7: {}}, builds)
+    refreshed = backfill.master_late_refresh(spark, after, out)
+    assert_same_rows(refreshed.drop("change"), specified(after, "master_backfill"))
+
+    with crash_at_commit("live_master_facts", skip=1):
+        backfill.master_late_refresh(spark, before, out)
+    refreshed = backfill.master_late_refresh(spark, after, out)
+    assert_same_rows(refreshed.drop("change"), specified(after, "master_backfill"))
