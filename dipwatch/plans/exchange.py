@@ -147,7 +147,7 @@ def _as_master(records: DataFrame) -> DataFrame:
 def _file_without(records: DataFrame, headers: list[str]) -> tuple[str, list[str]] | None:
     """The first file that lacks any of ``headers``, with those that it lacks."""
     absent = F.array_except(F.lit(headers), "header").alias("absent")
-    lacking = records.where("record_no = 0").select("file_name", absent).where("size(absent) > 0")
+    lacking = records.where("header IS NOT NULL").select("file_name", absent).where("size(absent) > 0")
     return lacking.orderBy("file_name").first()
 
 
@@ -192,12 +192,13 @@ class _FromCsv(Recent):
     @cached_property
     def _history(self) -> DataFrame:
         listed = named_csv.list_files(self.spark, self._history_csv)
-        records = materialize(named_csv.read_by_header(listed, HISTORY_HEADERS), "history-records")
-        if records.isEmpty():
+        headed = materialize(named_csv.with_header(listed), "history-headers")
+        if headed.isEmpty():
             raise MissingInputError(f"The history file is absent: {self._history_csv}")
-        if lacking := _file_without(records, list(HISTORY_HEADERS.values())):
+        if lacking := _file_without(headed, list(HISTORY_HEADERS.values())):
             raise SchemaMismatchError(f"The history file {lacking[0]} lacks {', '.join(lacking[1])}.")
-        return records.where("record_no > 0").select(*(F.col(signal).try_cast("double") for signal in HISTORY_HEADERS))
+        signals = (F.col(signal).try_cast("double") for signal in HISTORY_HEADERS)
+        return materialize(named_csv.read_large(headed, HISTORY_HEADERS).select(*signals), "history-records")
 
 
 def run_from_csv(

@@ -3,6 +3,7 @@
 import csv
 import io
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -18,6 +19,9 @@ from dipwatch.sources.task_files import open_if_present, publish
 _FILES = "folder string, file_name string, modified timestamp"
 _RECORDS_PER_BATCH = 10_000
 
+_CELL = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+
 
 def as_lines(rows: DataFrame, headers: Mapping[str, str], order_by: Sequence[str]) -> DataFrame:
     """Rows with a ``file_name``, formatted for ``write_lines``. ``order_by`` names text or date columns."""
@@ -64,7 +68,8 @@ def read_by_header(listed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The records of listed files as texts, each column found by its header in its own file.
 
     Records count from 1 in ``record_no``. Each file also gives a row 0 whose ``header`` lists the columns that it
-    has. Further columns are ignored, and absent columns and empty cells are null.
+    has. Further columns are ignored, and absent columns and empty cells are null. One task reads a whole file, so
+    large ones are for ``read_large``.
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,3 +93,40 @@ def read_by_header(listed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return listed.select("folder", "file_name").mapInArrow(
         read, f"file_name string, record_no long, header array<string>, {texts}"
     )
+
+
+def with_header(listed: DataFrame) -> DataFrame:
+    """The ``folder`` and ``file_name`` of listed files, with the ``header`` that lists the columns of each."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def header_of(folder: str, file_name: str) -> list[str]:
+            with io.TextIOWrapper(open_if_present(folder, file_name), "utf-8-sig", "replace", newline="") as text:
+                return next(csv.reader(text), [])
+
+        for batch in batches:
+            found = [header_of(**file) for file in batch.to_pylist()]
+            yield batch.append_column("header", pa.array(found, pa.list_(pa.string())))
+
+    schema = "folder string, file_name string, header array<string>"
+    return listed.select("folder", "file_name").mapInArrow(read, schema)
+
+
+def read_large(headed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """The records of files of any size as texts, in no order, each file split over tasks by Spark's own reader.
+
+    ``headed`` comes from ``with_header`` and lists at least one file, each with all ``headers``. A file with line
+    breaks inside quotes cannot be cut at line ends, so it and those with the same header are each parsed in one piece.
+    """
+    spark = headed.sparkSession
+
+    def read(header: list[str], paths: list[str]) -> DataFrame:
+        globs = [files.literal_glob(path) for path in sorted(paths)]
+        line = F.col("value")
+        broken = spark.read.text(globs).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD))
+        schema = ", ".join(f"cell_{place} string" for place in range(len(header)))
+        records = spark.read.schema(schema).options(**DIALECT, multiLine=not broken.isEmpty()).csv(globs)
+        places = {name: place for place, name in enumerate(header)}
+        return records.select(*(F.col(f"cell_{places[name]}").alias(column) for column, name in headers.items()))
+
+    layouts = sorted(headed.groupBy("header").agg(F.collect_set(F.concat_ws("/", "folder", "file_name"))).collect())
+    return reduce(DataFrame.union, (read(*layout) for layout in layouts))

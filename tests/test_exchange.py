@@ -10,7 +10,18 @@ import pytest
 from dipwatch.errors import MissingFeatureError, MissingInputError, SchemaMismatchError
 from dipwatch.plans import exchange
 from dipwatch.plans.intake import PATCH_HEADERS
-from tests.support import assert_same_rows, frame, read_table, records, specified, tuples, write_tables
+from dipwatch.settings import DEFAULT_RUN_DATE, RunWindow
+from dipwatch.sources.landing import Landing
+from tests.support import (
+    assert_same_rows,
+    frame,
+    read_table,
+    records,
+    session_settings,
+    specified,
+    tuples,
+    write_tables,
+)
 
 SOURCES = {
     "finance": "finance_features",
@@ -124,3 +135,23 @@ def test_a_run_from_csv_equals_one_from_landed_tables(spark, tiny_dir, tmp_path,
     assert n_records == {game: sum(patch_log.entity_id == game) * (game in slugs) for game in n_records}
     absent = tuples(exchange.WITHOUT_PATCH_FILE.at(spark, f"{out}/2024-04-03").read(), "entity_id")
     assert absent == [(game,) for game, count in n_records.items() if not count]
+
+
+def read_history(spark, input_dir, path):
+    run = exchange._FromCsv(Landing(spark, input_dir), RunWindow(DEFAULT_RUN_DATE), str(path), input_dir, None)
+    return run.table("signal_history")
+
+
+def test_one_history_file_is_read_by_several_tasks(spark, tiny_dir, tmp_path):
+    path, lines = tmp_path / "history [1] 5%.csv", (f'"A, ""B""",{n},{n / 2}\r\n' for n in range(5000))
+    path.write_text('"Company, Inc",Trend_Value,Negative_Ratio\r\n' + "".join(lines), "utf-8-sig")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        history = read_history(spark, tiny_dir, path)
+    assert tuples(history) == [(n / 2, n) for n in range(5000)]
+    assert len(history.inputFiles()) > 2
+
+
+def test_history_parts_may_differ_in_their_columns_and_hold_line_breaks(spark, tiny_dir, tmp_path):
+    (tmp_path / "a.csv").write_text("Negative_Ratio,Trend_Value\n1,2\n\n3\n4,N/A\n5,6,surplus\n", "utf-8-sig")
+    (tmp_path / "b.csv").write_text('Trend_Value,Note,Negative_Ratio\r\n8,"one\n0,0,0\nnote",7\r\n10,,9\r\n')
+    assert tuples(read_history(spark, tiny_dir, tmp_path)) == [(1, 2), (3, None), (4, None), (5, 6), (7, 8), (9, 10)]
