@@ -116,3 +116,35 @@ def equal_slices(sorted_values: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     starts = np.flatnonzero(changes(sorted_values))
     bounds = [*starts.tolist(), len(sorted_values)]
     return sorted_values[starts], [slice(start, end) for start, end in zip(bounds, bounds[1:])]
+
+
+def to_varints(sorted_rows: Ragged) -> Ragged:
+    """Rows of ascending 32-bit numbers as rows of bytes: each step in groups of seven bits, the lowest first."""
+    steps = np.diff(sorted_rows.values, prepend=np.uint32(0))
+    firsts = sorted_rows.offsets[:-1][sorted_rows.lengths > 0]
+    steps[firsts] = sorted_rows.values[firsts]
+    sizes = np.ones(len(steps), np.uint8)
+    for bits in range(7, int(steps.max(initial=0)).bit_length(), 7):
+        sizes += steps >= 1 << bits
+    offsets = offsets_of(sizes)
+    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(steps):
+        goes_on = steps > 0x7F
+        data[places] = steps.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        longer = np.flatnonzero(goes_on)
+        steps, places = steps[longer] >> 7, places[longer] + 1
+    return Ragged(data, offsets[sorted_rows.offsets])
+
+
+def from_varints(rows: Ragged) -> Ragged:
+    """The rows that ``to_varints`` was given."""
+    bounds = np.concatenate([[0], np.flatnonzero(rows.values < 0x80) + 1])
+    lowest = rows.values[bounds[:-1]]
+    steps, longer, place = (lowest & 0x7F).astype(np.uint32), np.flatnonzero(lowest > 0x7F), 1
+    while len(longer):
+        group = rows.values[bounds[longer] + place]
+        steps[longer] |= (group & 0x7F).astype(np.uint32) << 7 * place
+        longer, place = longer[group > 0x7F], place + 1
+    offsets = np.searchsorted(bounds, rows.offsets)
+    sums = np.cumsum(np.append(np.uint32(0), steps), dtype=np.uint32)
+    return Ragged(sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)), offsets)

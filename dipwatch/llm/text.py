@@ -39,6 +39,11 @@ def binary_column(texts: Ragged) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(texts.offsets) - 1, buffers).cast(pa.binary())
 
 
+def string_column(texts: Ragged) -> pa.Array:
+    """Like ``binary_column``, for bytes that were cut from UTF-8 texts between characters."""
+    return binary_column(texts).view(pa.string())
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Whether each byte is a space, or one of the controls from tab to carriage return."""
     return (data == _SPACE) | (data - np.uint8(0x09) <= 4)
@@ -105,7 +110,12 @@ def plain_words(column: pa.Array | pa.ChunkedArray) -> Ragged:
 
 def _word_hashes(texts: Ragged, inside: np.ndarray) -> Ragged:
     starts, ends = true_runs(Ragged(inside, texts.offsets))
-    lengths, loads = ends - starts, eight_bytes(texts.values)
+    return Ragged(span_hashes(texts.values, starts, ends), np.searchsorted(starts, texts.offsets))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its end. No span may be empty."""
+    lengths, loads = ends - starts, eight_bytes(data)
     hashes = mix(first_bytes(loads[starts], lengths)) + lengths.view(np.uint64) * GOLDEN
     long = np.flatnonzero(lengths > 8)
     if len(long):
@@ -114,7 +124,7 @@ def _word_hashes(texts: Ragged, inside: np.ndarray) -> Ragged:
         positions = starts[word] + 8 * lanes.values
         rest = mix(mix(first_bytes(loads[positions], ends[word] - positions)) + lanes.values.view(np.uint64))
         hashes[long] += np.add.reduceat(rest, lanes.offsets[:-1])
-    return Ragged(hashes, np.searchsorted(starts, texts.offsets))
+    return hashes
 
 
 def gram_hashes(words: Ragged, n: int) -> Ragged:
