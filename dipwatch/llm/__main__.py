@@ -16,6 +16,10 @@ JOBS = (
     queries.url_verdicts,
     queries.language_model_scores,
     queries.source_mix,
+    queries.top_collocations,
+    queries.packed_pieces,
+    queries.training_sequences,
+    queries.dataset_manifest,
 )
 
 

@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dipwatch.llm.collocations import collocations, strongest
 from dipwatch.llm.decontamination import contamination
 from dipwatch.llm.exact_dedup import exact_duplicates
 from dipwatch.llm.katz import fit_katz, score_katz
 from dipwatch.llm.language_id import fit_languages, predict_languages
 from dipwatch.llm.line_dedup import remove_repeated_lines
+from dipwatch.llm.manifest import build_manifest, verify_rows
 from dipwatch.llm.mixing import mix_sources
 from dipwatch.llm.near_dedup import near_duplicates
+from dipwatch.llm.packing import assemble_sequences, pack_pieces
 from dipwatch.llm.substring_dedup import remove_repeated_substrings
+from dipwatch.llm.tokens import tokenize_pieces, tokenizer_file
 from dipwatch.llm.url_filter import ALLOW, BLOCK, judge_urls, mine_url_rules, url_path
 from dipwatch.runtime import local_frame
 
@@ -22,6 +26,9 @@ LISTED_URL_RULES = [
     {"host": "com", "path": "/de/", "verdict": BLOCK},
 ]
 
+# The tokenizer's file, the id that ends a document, and the tokens in a training sequence.
+TOKENIZER, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 4096
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of an input folder."""
@@ -108,3 +115,34 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document without the lines that earlier text already holds, and the runs that were deleted."""
     return remove_repeated_lines(read_table(spark, input_dir, "documents")).drop("original")
+
+
+def top_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words, among those that occur at least 100 times."""
+    return strongest(collocations(read_table(spark, input_dir, "documents")), per_language=2000)
+
+
+def _pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None) -> DataFrame:
+    docs = read_table(spark, input_dir, "documents")
+    return tokenize_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_LENGTH, END_ID)
+
+
+def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    checked = _pieces(spark, input_dir, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checked, SEQUENCE_LENGTH)
+
+
+def training_sequences(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as token ids, packed into sequences of at most 4,096 tokens."""
+    return assemble_sequences(pack_pieces(_pieces(spark, input_dir, tokenizer_dir), SEQUENCE_LENGTH))
+
+
+def dataset_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The Merkle root of the documents, and each document's proof."""
+    return build_manifest(read_table(spark, input_dir, "documents"))
+
+
+def verified_documents(spark: SparkSession, input_dir: str, manifest_dir: str) -> DataFrame:
+    """Whether each document is still the one that a saved ``dataset_manifest`` commits to."""
+    return verify_rows(read_table(spark, input_dir, "documents"), spark.read.parquet(manifest_dir)).drop("proof")

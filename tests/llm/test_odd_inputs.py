@@ -11,9 +11,12 @@ from dipwatch.llm.exact_dedup import exact_duplicates
 from dipwatch.llm.katz import fit_katz, score_katz
 from dipwatch.llm.language_id import fit_languages, predict_languages
 from dipwatch.llm.line_dedup import remove_repeated_lines
+from dipwatch.llm.manifest import build_manifest
 from dipwatch.llm.near_dedup import near_duplicates
-from dipwatch.llm.queries import LISTED_URL_RULES, standard_mix
+from dipwatch.llm.packing import pack_pieces
+from dipwatch.llm.queries import LISTED_URL_RULES, TOKENIZER, standard_mix
 from dipwatch.llm.substring_dedup import remove_repeated_substrings
+from dipwatch.llm.tokens import tokenize_pieces, tokenizer_file
 from dipwatch.llm.url_filter import judge_urls, mine_url_rules
 from dipwatch.llm.warc import write_warc
 from dipwatch.runtime import local_frame, scratch_dir
@@ -21,7 +24,7 @@ from dipwatch.runtime import local_frame, scratch_dir
 # Names that the operators use for columns of their own, and two that need quoting.
 CLASHING = (
     "line", "rank", "key", "size", "row", "id", "n", "count", "score", "kept", "copies", "runs", "original",
-    "component", "chunk", "host", "verdict", "file", "a.b", "back`tick",
+    "component", "chunk", "host", "verdict", "file", "length", "offset", "tree", "digest", "a.b", "back`tick",
 )
 ROWS = [
     (1, "the same row twice", "en", "web"),
@@ -45,6 +48,10 @@ def judge(docs):
     return judge_urls(pages, listed, mine_url_rules(pages))
 
 
+def first_pieces(docs):
+    return pack_pieces(tokenize_pieces(docs, tokenizer_file(TOKENIZER), 4096, end_id=1), 4096).where("piece = 0")
+
+
 OPERATORS = {
     "near": near_duplicates,
     "substrings": remove_repeated_substrings,
@@ -56,6 +63,8 @@ OPERATORS = {
     "lines": remove_repeated_lines,
     "exact": exact_duplicates,
     "katz": lambda docs: score_katz(docs, fit_katz(docs)),
+    "packing": first_pieces,
+    "manifest": build_manifest,
 }
 
 
