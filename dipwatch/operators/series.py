@@ -21,6 +21,9 @@ VOLATILITY_ROWS = 7
 # A weight this small cannot change a double, even if it falls on a value 1e20 times the size of the others.
 _NEGLIGIBLE_WEIGHT = 1e-40
 _BLOCK_STEP = 256
+# Multiples of this add up in doubles without any rounding.
+_TICK = 2.0**-20
+_CLOCK_PARTS = ("time", "drift", "step_ahead", "share")
 
 
 def explode_days(first: Column, last: Column) -> Column:
@@ -33,10 +36,14 @@ def explode_days(first: Column, last: Column) -> Column:
 
 @dataclass(frozen=True)
 class Series:
-    """The daily series that the column ``key`` tells apart and the column ``day`` orders."""
+    """The daily series that the column ``key`` tells apart and the column ``day`` orders.
+
+    ``ties`` are the columns that order rows of the same day, for sources that may repeat one.
+    """
 
     key: str
     day: str = "date"
+    ties: tuple[str, ...] = ()
 
     @property
     def whole(self) -> WindowSpec:
@@ -46,7 +53,7 @@ class Series:
     @property
     def ordered(self) -> WindowSpec:
         """The series in date order."""
-        return Window.partitionBy(self.key).orderBy(self.day)
+        return Window.partitionBy(self.key).orderBy(self.day, *self.ties)
 
     @property
     def so_far(self) -> WindowSpec:
@@ -128,28 +135,60 @@ class Series:
         return F.when(is_complete, F.min(column).over(self.ordered.rowsBetween(1, n_rows)))
 
     def with_moving_averages(self, rows: DataFrame, averages: Mapping[str, tuple[str, int]]) -> DataFrame:
-        """Add exponential moving averages, given as ``{name: (non-null column, span)}``.
+        """Add exponential moving averages, given as ``{name: (column, span)}``.
 
         An average starts at the first value and goes on as ``(1 - a) * previous + a * value``, with
-        ``a = 2 / (span + 1)``. Unrolled, that is a running sum with geometrically growing weights, divided by the
-        current weight. The weights would overflow on a long series, so the sum restarts in blocks and each block
-        takes over what the one before ended with. Blocks are so long that anything older is lost to rounding anyway.
+        ``a = 2 / (span + 1)``. It is null before that value and holds over nulls, but it ages meanwhile: a value after
+        ``k`` nulls gives ``(w * previous + a * value) / (w + a)``, with ``w = (1 - a) ** (k + 1)``.
+
+        Unrolled, that is a running sum with geometrically growing weights, divided by the current weight. The weights
+        would overflow on a long series, so the sum restarts in blocks and each block takes over what the one before
+        ended with. Blocks are so long that anything older is lost to rounding anyway.
         """
-        within_block, carried_over = {}, {}
+        before = self.ordered.rowsBetween(Window.unboundedPreceding, -1)
+        gaps, clocks, sums, results = {}, {}, {}, {}
         for name, (column, span) in averages.items():
             if span < 2:
                 raise ValueError(f"The span of {name} must be at least 2, not {span}.")
             alpha = 2 / (span + 1)
             size = _BLOCK_STEP * math.ceil(math.log(_NEGLIGIBLE_WEIGHT, 1 - alpha) / _BLOCK_STEP)
-            block = Window.partitionBy(self.key, F.expr(f"_row DIV {size}")).orderBy(self.day)
-            weight = F.expr(f"pow({1 - alpha!r}D, {size - 1} - _row % {size})")
-            share = F.expr(f"IF(_row = 0, 1D, {alpha!r}D) * {column}")
-            within_block[name] = F.sum(share * weight).over(block.rowsBetween(Window.unboundedPreceding, 0)) / weight
-            block_end = F.last(F.expr(f"IF(_row % {size} = {size - 1}, {name}, NULL)"), ignorenulls=True)
-            carry = F.coalesce(block_end.over(self.ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-            carried_over[name] = F.col(name) + carry * F.expr(f"pow({1 - alpha!r}D, _row % {size} + 1)")
-        numbered = rows.withColumn("_row", F.row_number().over(self.ordered) - 1)
-        return numbered.withColumns(within_block).withColumns(carried_over).drop("_row")
+            if rows.schema[column].nullable:
+                own_row = F.when(F.isnotnull(column), F.col("_row"))
+                gaps[f"_{name}_gap"] = own_row - F.last(own_row, ignorenulls=True).over(before) - 1
+                clocks[f"_{name}_clock"] = self._clock_over_gaps(F.col(f"_{name}_gap"), alpha, size)
+                time, drift, step_ahead, share = (F.col(f"_{name}_clock.{part}") for part in _CLOCK_PARTS)
+            else:
+                time, drift, step_ahead, share = F.col("_row"), F.lit(0.0), 1, F.expr(f"IF(_row = 0, 1D, {alpha!r}D)")
+            number, within, decay = F.floor(time / size), time % size, F.lit(1 - alpha)
+            block = Window.partitionBy(self.key, number).orderBy(self.day, *self.ties)
+            weight = F.pow(decay, size - 1 - within) / F.pow(decay, drift)
+            sums[name] = F.sum(share * F.col(column) * weight).over(block.rowsBetween(Window.unboundedPreceding, 0))
+            block_end = F.last(F.when(within + step_ahead >= size, F.col(name)), ignorenulls=True).over(before)
+            carried = F.coalesce(block_end, F.lit(0.0)) * F.pow(decay, within + 1) * F.pow(decay, drift)
+            results[name] = F.col(name) / weight + carried
+        rows = rows.withColumn("_row", F.row_number().over(self.ordered) - 1)
+        for columns in filter(None, (gaps, clocks, sums, results)):
+            rows = rows.withColumns(columns)
+        return rows.drop("_row", *gaps, *clocks)
+
+    def _clock_over_gaps(self, gap: Column, alpha: float, longest_step: int) -> Column:
+        """A time on which each value's weight shrinks by ``1 - alpha`` per unit, and the share that a value gets.
+
+        ``gap`` counts the nulls before a value, and is null on nulls and on the first value. Without gaps the time is
+        the row's number. After one it takes a fractional step, of which what lies below a tick is summed apart as
+        drift, so that a long series loses no precision.
+        """
+        total = F.pow(F.lit(1 - alpha), gap + 1) + alpha
+        after_gap = F.least(gap + 1 - F.log(1 - alpha, total), F.lit(float(longest_step)))
+        step = F.when(gap.isNull(), 0.0).when(gap == 0, 1.0).otherwise(after_gap)
+        ticks = step - step % _TICK
+        parts = (
+            F.sum(ticks).over(self.so_far),
+            F.sum(step % _TICK).over(self.so_far),
+            F.lead(ticks).over(self.ordered),
+            F.when(gap.isNull(), 1.0).when(gap == 0, alpha).otherwise(alpha / total),
+        )
+        return F.struct(*(part.alias(name) for name, part in zip(_CLOCK_PARTS, parts, strict=True)))
 
 
 BY_ENTITY = Series("entity_id")

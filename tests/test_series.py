@@ -43,6 +43,27 @@ def test_moving_average_equals_the_recursion_across_blocks(spark, span):
     assert found == pytest.approx(pd.Series(values).ewm(span=span, adjust=False).mean().tolist(), rel=1e-12, abs=1e-10)
 
 
+def test_a_moving_average_holds_and_ages_over_nulls(spark):
+    rows = series_frame(spark, a=[None, 80.0, None, 80.0, 20.0, None, 20.0, None], b=[None, None])
+    averaged = SERIES.with_moving_averages(rows, {"y": ("x", 3)})
+    assert values_of(averaged, "y") == pytest.approx([None, 80, 80, 80, 50, 50, 30, 30], abs=1e-12)
+    assert values_of(averaged, "y", key="b") == [None, None]
+
+
+@pytest.mark.parametrize("span", [2, 3, 5, 30])
+def test_moving_average_over_gaps_equals_pandas_across_blocks(spark, span):
+    draw, values = random.Random(span), [None] * 300
+    while len(values) < 30_000:
+        values += [draw.choice((0.0, draw.gauss(0, 5), draw.gauss(0, 1e4))) for _ in range(draw.choice((1, 1, 2, 9)))]
+        values += [None] * draw.choices((1, 2, 4, 40, 255, 256, 3000), (300, 100, 100, 10, 1, 1, 0.3))[0]
+    rows = series_frame(spark, a=values, b=[7.0]).withColumn("filled", SERIES.gap_filled("x", look_ahead=False))
+    found = SERIES.with_moving_averages(rows, {"y": ("x", span), "z": ("filled", span)}).where("key = 'a'")
+    measured = pd.Series(values, dtype=float)
+    expected = pd.DataFrame({"y": measured, "z": measured.ffill().fillna(0)}).ewm(span=span, adjust=False).mean()
+    ours = found.toArrow().sort_by("date").select(["y", "z"]).to_pandas()
+    pd.testing.assert_frame_equal(ours, expected, rtol=1e-12, atol=1e-10)
+
+
 def test_moving_average_needs_a_span_of_two(spark):
     with pytest.raises(ValueError, match="at least 2"):
         SERIES.with_moving_averages(series_frame(spark, a=[1.0]), {"y": ("x", 1)})
