@@ -19,3 +19,11 @@ class MissingFeatureError(DipwatchError, ValueError):
 
 class NotEnoughDataError(DipwatchError, ValueError):
     """The rows at hand cannot support the requested fit."""
+
+
+class RejectedRecordError(DipwatchError, ValueError):
+    """A file holds something unreadable, and the job was asked to be strict."""
+
+
+class UnsupportedLocationError(DipwatchError, ValueError):
+    """A folder lies on a file system in which tasks cannot open named files."""

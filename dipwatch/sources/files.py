@@ -1,7 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +44,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. Having no content, it can never be seen half written."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def hadoop_settings(spark: SparkSession) -> Callable[[str], str | None]:
+    """A lookup of the settings with which this session opens files."""
+    return spark._jsparkSession.sessionState().newHadoopConf().get
+
+
+def smallest_split(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark gives a file to one task in any case."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())

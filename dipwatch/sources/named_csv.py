@@ -1,26 +1,17 @@
-"""CSV files that people pass around: each has a name of its own, and columns in any order."""
+"""Writing CSV files that people pass around: each is one plain file with a name of its own."""
 
-import csv
-import io
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.runtime import local_frame, materialize
-from dipwatch.sources import files
+from dipwatch.runtime import materialize
 from dipwatch.sources.csv_files import BYTE_ORDER_MARK, DIALECT
-from dipwatch.sources.task_files import open_if_present, publish
-
-_FILES = "folder string, file_name string, modified timestamp"
-_RECORDS_PER_BATCH = 10_000
-
-_CELL = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+from dipwatch.sources.task_files import task_folder
 
 
 def as_lines(rows: DataFrame, headers: Mapping[str, str], order_by: Sequence[str]) -> DataFrame:
@@ -36,97 +27,25 @@ def as_lines(rows: DataFrame, headers: Mapping[str, str], order_by: Sequence[str
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write one plain file per ``file_name`` into ``folder``, and return the names. Other files stay as they are.
 
-    One task writes a whole file, so files must be of moderate size.
+    A file is streamed by one task, whose memory does not grow with it. Many files are written side by side.
     """
-    target = files.qualified(lines.sparkSession, folder)
+    target = task_folder(lines.sparkSession, folder)
+
+    def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str, pa.StringScalar]]:
+        for batch in batches:
+            bounds = pa.array([0, *pc.run_end_encode(batch["file_name"]).run_ends.to_pylist()], pa.int32())
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.string())), "\n")
+            firsts = batch.take(bounds[:-1])
+            yield from zip(firsts["file_name"].to_pylist(), firsts["header"].to_pylist(), texts, strict=True)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (name, header), members in groupby(rows, itemgetter("file_name", "header")):
-            with publish(target, name) as stream:
+        connection = target.connect()
+        for (name, header), parts in groupby(chunks(batches), itemgetter(0, 1)):
+            with connection.publish(name) as stream:
                 stream.write(f"{BYTE_ORDER_MARK}{header}\n".encode())
-                stream.writelines(f"{row['line']}\n".encode() for row in members)
+                for *_, text in parts:
+                    stream.writelines((text.as_buffer(), b"\n"))
             yield pa.record_batch({"file_name": [name]})
 
     ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "place", "line").drop("place")
     return materialize(ordered.mapInArrow(write, "file_name string"), "written-files")
-
-
-def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The ``folder``, ``file_name`` and time ``modified`` of a file, or of those in a folder that match a glob."""
-    if not files.exists(spark, path):
-        return local_frame(spark, [], _FILES)
-    found = spark.read.load(files.literal_glob(path), "binaryFile", pathGlobFilter=pattern)
-    return found.selectExpr(
-        "regexp_replace(path, '/[^/]*$', '') AS folder",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS modified",
-    )
-
-
-def read_by_header(listed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """The records of listed files as texts, each column found by its header in its own file.
-
-    Records count from 1 in ``record_no``. Each file also gives a row 0 whose ``header`` lists the columns that it
-    has. Further columns are ignored, and absent columns and empty cells are null. One task reads a whole file, so
-    large ones are for ``read_large``.
-    """
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        columns = {"file_name": pa.string(), "record_no": pa.int64(), "header": pa.list_(pa.string())}
-        schema = pa.schema(columns | dict.fromkeys(headers, pa.string()))
-
-        def rows_of(folder: str, file_name: str) -> Iterator[dict]:
-            with io.TextIOWrapper(open_if_present(folder, file_name), "utf-8-sig", "replace", newline="") as text:
-                reader = csv.DictReader(text)
-                yield {"file_name": file_name, "record_no": 0, "header": reader.fieldnames or []}
-                for number, record in enumerate(reader, start=1):
-                    cells = {column: record.get(header) or None for column, header in headers.items()}
-                    yield {"file_name": file_name, "record_no": number, **cells}
-
-        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(**file))
-        while part := list(islice(rows, _RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(part, schema)
-
-    texts = ", ".join(f"{column} string" for column in headers)
-    return listed.select("folder", "file_name").mapInArrow(
-        read, f"file_name string, record_no long, header array<string>, {texts}"
-    )
-
-
-def with_header(listed: DataFrame) -> DataFrame:
-    """The ``folder`` and ``file_name`` of listed files, with the ``header`` that lists the columns of each."""
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def header_of(folder: str, file_name: str) -> list[str]:
-            with io.TextIOWrapper(open_if_present(folder, file_name), "utf-8-sig", "replace", newline="") as text:
-                return next(csv.reader(text), [])
-
-        for batch in batches:
-            found = [header_of(**file) for file in batch.to_pylist()]
-            yield batch.append_column("header", pa.array(found, pa.list_(pa.string())))
-
-    schema = "folder string, file_name string, header array<string>"
-    return listed.select("folder", "file_name").mapInArrow(read, schema)
-
-
-def read_large(headed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """The records of files of any size as texts, in no order, each file split over tasks by Spark's own reader.
-
-    ``headed`` comes from ``with_header`` and lists at least one file, each with all ``headers``. A file with line
-    breaks inside quotes cannot be cut at line ends, so it and those with the same header are each parsed in one piece.
-    """
-    spark = headed.sparkSession
-
-    def read(header: list[str], paths: list[str]) -> DataFrame:
-        globs = [files.literal_glob(path) for path in sorted(paths)]
-        line = F.col("value")
-        broken = spark.read.text(globs).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD))
-        schema = ", ".join(f"cell_{place} string" for place in range(len(header)))
-        records = spark.read.schema(schema).options(**DIALECT, multiLine=not broken.isEmpty()).csv(globs)
-        places = {name: place for place, name in enumerate(header)}
-        return records.select(*(F.col(f"cell_{places[name]}").alias(column) for column, name in headers.items()))
-
-    layouts = sorted(headed.groupBy("header").agg(F.collect_set(F.concat_ws("/", "folder", "file_name"))).collect())
-    return reduce(DataFrame.union, (read(*layout) for layout in layouts))

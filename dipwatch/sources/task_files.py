@@ -1,53 +1,154 @@
-"""Named files that tasks read and write themselves, on the file systems PyArrow knows: mounted, HDFS, S3 and GCS."""
+"""Named files that tasks read and write themselves.
+
+Spark's writers choose their own file names, and Python workers have no Hadoop client. So a folder's Hadoop address and
+settings are translated once, before any task starts, into a PyArrow file system that reaches the same place.
+"""
 
 import io
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import BinaryIO
-from urllib.parse import quote
+from dataclasses import dataclass, field
+from typing import Any, BinaryIO, Self
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+from dipwatch.errors import UnsupportedLocationError
+from dipwatch.sources import files
 
-# These functions travel with the tasks that use them, so executors need not have this package installed.
+# This code travels with the tasks that use it, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUFFER_BYTES = 1 << 20
 
+Settings = Callable[[str], str | None]
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """``folder`` is an address as ``files.qualified`` gives it."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(folder, safe=":/@"))
 
+@dataclass(frozen=True)
+class OpenFolder:
+    """A task's connection to a folder."""
+
+    file_system: fs.FileSystem
+    path: str
+    is_object_store: bool = False
+
+    def open_if_present(self, name: str) -> BinaryIO:
+        """A file to read from any position. An absent file reads as an empty one."""
+        try:
+            return io.BufferedReader(self.file_system.open_input_file(f"{self.path}/{name}"), BUFFER_BYTES)
+        except FileNotFoundError:
+            return io.BytesIO()
+
+    @contextmanager
+    def publish(self, name: str) -> Iterator[pa.NativeFile]:
+        """Write a file under a hidden name, and give it its own only once it is whole.
+
+        So a task that is lost or run twice never leaves half a file for readers to find.
+        """
+        if not self.is_object_store:
+            self.file_system.create_dir(self.path)
+        draft = f"{self.path}/.{uuid.uuid4().hex}.draft"
+        stream = self.file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
+        try:
+            with stream:
+                yield stream
+        except BaseException:
+            self.file_system.delete_file(draft)
+            raise
+        self.file_system.move(draft, f"{self.path}/{name}")
 
-def open_if_present(folder: str, name: str) -> BinaryIO:
-    """A file to read from any position. An absent file reads as an empty one."""
-    file_system, path = _locate(folder)
-    try:
-        return io.BufferedReader(file_system.open_input_file(f"{path}/{name}"), BUFFER_BYTES)
-    except FileNotFoundError:
-        return io.BytesIO()
 
+@dataclass(frozen=True)
+class TaskFolder:
+    """How tasks reach a folder: the ``kind`` of PyArrow file system, its ``options``, and the ``path`` in it."""
 
-@contextmanager
-def publish(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name, and give it its own only once it is whole.
+    kind: str
+    path: str
+    # Options may hold keys, which must not show in logs.
+    options: dict[str, Any] = field(default_factory=dict, repr=False)
 
-    So a task that is lost or run twice never leaves half a file for readers to find.
-    """
-    file_system, path = _locate(folder)
-    file_system.create_dir(path)
-    draft = f"{path}/.{uuid.uuid4().hex}.draft"
-    stream = file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
+    @classmethod
+    def of(cls, kind: str, path: str, **options: Any) -> Self:
+        """The folder with those options that are set."""
+        return cls(kind, path.rstrip("/"), {name: value for name, value in options.items() if value not in (None, "")})
+
+    def connect(self) -> OpenFolder:
+        """Connect once per task, however many files it opens."""
+        is_object_store = self.kind not in ("LocalFileSystem", "HadoopFileSystem")
+        return OpenFolder(getattr(fs, self.kind)(**self.options), self.path, is_object_store)
+
+
+def task_folder(spark: SparkSession, path: str) -> TaskFolder:
+    """The folder that Spark means by ``path``. Fails at once if tasks could not reach it."""
+    has_host = "://" in path and ":///" not in path
+    return resolve(path if has_host else files.qualified(spark, path), files.hadoop_settings(spark))
+
+
+def resolve(address: str, settings: Settings) -> TaskFolder:
+    """Translate an absolute Hadoop address. Hadoop does not escape paths, so every character stands for itself."""
+    scheme, _, rest = address.partition(":")
+    authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest.lstrip("/"))
+    if scheme.lower() not in _SCHEMES:
+        raise UnsupportedLocationError(f"Tasks cannot open files in {address}. Use one of: {', '.join(_SCHEMES)}.")
+    folder = _SCHEMES[scheme.lower()](scheme.lower(), authority, path, settings)
     try:
-        with stream:
-            yield stream
-    except BaseException:
-        file_system.delete_file(draft)
-        raise
-    file_system.move(draft, f"{path}/{name}")
+        getattr(fs, folder.kind)
+    except ImportError as error:
+        raise UnsupportedLocationError(f"Tasks cannot open files in {address}: {error}") from error
+    return folder
+
+
+def _mounted(scheme: str, host: str, path: str, settings: Settings) -> TaskFolder:
+    return TaskFolder.of("LocalFileSystem", f"/{path}")
+
+
+def _hadoop(scheme: str, authority: str, path: str, settings: Settings) -> TaskFolder:
+    host, _, port = authority.partition(":")
+    # Port 0 leaves a name service or mount table to the cluster's own configuration.
+    return TaskFolder.of("HadoopFileSystem", f"/{path}", host=f"{scheme}://{host}", port=int(port or 0))
+
+
+def _s3(scheme: str, bucket: str, path: str, settings: Settings) -> TaskFolder:
+    def setting(name: str) -> str:
+        return settings(f"fs.s3a.bucket.{bucket}.{name}") or settings(f"fs.s3a.{name}") or ""
+
+    protocol, _, endpoint = setting("endpoint").rpartition("://")
+    is_plain = setting("connection.ssl.enabled").lower() == "false"
+    by_host_name = bool(endpoint) and setting("path.style.access").lower() != "true"
+    return TaskFolder.of(
+        "S3FileSystem",
+        f"{bucket}/{path}",
+        region=setting("endpoint.region"),
+        endpoint_override=endpoint,
+        scheme=protocol or ("http" if is_plain else None),
+        force_virtual_addressing=by_host_name or None,
+        access_key=setting("access.key"),
+        secret_key=setting("secret.key"),
+        session_token=setting("session.token"),
+        role_arn=None if setting("access.key") else setting("assumed.role.arn"),
+    )
+
+
+def _gcs(scheme: str, bucket: str, path: str, settings: Settings) -> TaskFolder:
+    return TaskFolder.of("GcsFileSystem", f"{bucket}/{path}", project_id=settings("fs.gs.project.id"))
+
+
+def _azure(scheme: str, authority: str, path: str, settings: Settings) -> TaskFolder:
+    container, _, host = authority.partition("@")
+    if not host:
+        raise UnsupportedLocationError(f"An address in {scheme} needs the form {scheme}://container@account.host/path.")
+    key = settings(f"fs.azure.account.key.{host}")
+    return TaskFolder.of("AzureFileSystem", f"{container}/{path}", account_name=host.split(".")[0], account_key=key)
+
+
+_SCHEMES = {
+    "file": _mounted,
+    **dict.fromkeys(("hdfs", "viewfs"), _hadoop),
+    **dict.fromkeys(("s3", "s3a", "s3n"), _s3),
+    "gs": _gcs,
+    **dict.fromkeys(("abfs", "abfss", "wasb", "wasbs"), _azure),
+}
