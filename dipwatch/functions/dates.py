@@ -35,6 +35,10 @@ _SHORT_MONTH = "|".join(name[:3] for name in MONTHS)
 _ISO_DATE = _whole_text(rf"{_YEAR}-(\d\d)-(\d\d)")
 _SLASHED_DATE = _whole_text(rf"(\d\d?)/(\d\d?)/{_YEAR}")
 _WORDED_DATE = _whole_text(rf"(?:(\d\d?) (?:{_FULL_MONTH}|{_SHORT_MONTH})|(?:{_FULL_MONTH}) (\d\d?),) {_YEAR}")
+_YEAR_FIRST_DATE = _whole_text(rf"{_YEAR}(?:([-/.]) ?(\d\d?)\2 ?(\d\d?)\.?|(\d\d)(\d\d))")
+_PLAIN_DATE = rf"\A{_YEAR}-\d\d-\d\d\z"
+_CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?: ?[AP]M)?"
+_TRAILING_TIME = rf"(?i)(?<=[\d.])[ T]{_CLOCK} ?(?:Z|UTC|[+-]\d\d(?::?\d\d)?)?{SPACE}*\z"
 _TIME = _whole_text(r"((?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)")
 
 
@@ -54,6 +58,20 @@ def parse_date(text: Column) -> Column:
     )
 
 
+def parse_foreign_date(text: Column) -> Column:
+    """The day in a cell of a spreadsheet or data frame export, else null.
+
+    Besides the forms of ``parse_date``, the year may come first, as in 2024/01/09, 2024.1.9 or 20240109. A time of day
+    and a zone may follow; the day is the one that is written.
+    """
+    day = F.regexp_replace(text, _TRAILING_TIME, "")
+    return (
+        F.when(text.rlike(_PLAIN_DATE), text.try_cast("date"))
+        .when(day.rlike(_YEAR_FIRST_DATE), F.regexp_replace(day, _YEAR_FIRST_DATE, "$1-$3$5-$4$6").try_cast("date"))
+        .otherwise(parse_date(day))
+    )
+
+
 def parse_time(text: Column) -> Column:
     """The seconds since midnight in a text like 16:30 or 16:30:05, else null."""
     clock = F.concat(F.regexp_extract(text, _TIME, 1), F.lit(":00"))

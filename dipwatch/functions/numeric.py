@@ -21,6 +21,23 @@ def nan_to_null(number: Column | str) -> Column:
     return F.nanvl(number, F.lit(None).cast("double"))
 
 
+def finite_or_null(number: Column | str) -> Column:
+    """``number``, with null for NaN and infinity."""
+    return F.when(is_finite(number), nan_to_null(number))
+
+
+def parse_number(text: Column) -> Column:
+    """The finite number in a possibly padded decimal text, else null. A plain cast would also take 5d or 0x1p3."""
+    is_decimal = text.rlike(r"\A\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z")
+    return F.when(is_decimal, finite_or_null(text.try_cast("double")))
+
+
+def parse_whole_number(text: Column) -> Column:
+    """Like ``parse_number`` for a bigint, which data frames write as 12.0 once its column has a blank."""
+    number = parse_number(text)
+    return F.coalesce(text.try_cast("bigint"), F.when(number % 1 == 0, number.try_cast("bigint")))
+
+
 def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, or 0 if there is no whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -13,35 +13,11 @@ from dipwatch.runtime import concurrently, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE
 from dipwatch.sources import patch_pages, review_pages
 from dipwatch.sources.csv_files import CsvFormat, missing_as_null
+from dipwatch.sources.exchange_files import MASTER_HEADERS, PATCH_HEADERS
 from dipwatch.sources.landing import Landing
 from dipwatch.sources.schemas import LANDED
 from dipwatch.sources.store import TableSpec
 
-# The headers of the per-game files that analysts exchange.
-PATCH_HEADERS = {
-    "patch_date": "Date",
-    "patch_day": "Day",
-    "patch_time": "Time",
-    "patch_title": "Patch_Title",
-    "build_id": "Build_ID",
-    "patch_link": "Patch_Link",
-}
-MASTER_HEADERS = {
-    "date": "Date",
-    "company": "Company",
-    "close_price": "Close",
-    "volume": "Volume",
-    "window_start": "Window_Start",
-    "daily_return": "Daily_Return",
-    "volatility_7d": "Volatility_7D",
-    "negative_pct": "Negative_Ratio",
-    "trend_value": "Trend_Value",
-    "hotfix_count": "Hotfix_Count",
-    "crisis_index": "Crisis_Index",
-    "crisis_index_scaled": "Crisis_Index_Scaled",
-    "market_cap": "Market_Cap",
-}
-
 PATCH_FILES = TableSpec(
     "patch_files",
     LANDED["patches"],

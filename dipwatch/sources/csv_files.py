@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from dipwatch.functions.text import is_missing
 from dipwatch.sources.files import literal_glob
@@ -49,14 +49,13 @@ class CsvFormat:
         writer.options(**DIALECT, lineSep=_LINE_END).csv(path)
 
     def read(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-        """Read back what ``write`` wrote, texts unchanged. A wrong header or a mistyped value fails the read."""
-        return self._scan(spark, schema, path, lineSep=_LINE_END)
+        """Read back what ``write`` wrote, texts unchanged. A wrong header or a mistyped value fails the read.
 
-    def read_foreign(self, spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-        """Read a file or folder that any tool may have written, with its line ends and its markers for no value."""
-        as_text = StructType([StructField(name, StringType()) for name in schema.names])
-        texts = missing_as_null(self._scan(spark, as_text, path))
-        return texts.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+        Each file was one task's share, and is read by one. Files of other tools are for ``CsvFiles``.
+        """
+        in_file = StructType([StructField(self.headers.get(f.name, f.name), f.dataType) for f in schema])
+        reader = spark.read.schema(in_file).options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        return reader.csv(literal_glob(path), lineSep=_LINE_END).select(*in_file.names).toDF(*schema.names)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows dealt to tasks and sorted.
@@ -73,11 +72,6 @@ class CsvFormat:
             return rows.repartition(n_tasks, group).sortWithinPartitions(group, *order)
         return rows.repartitionByRange(n_tasks, group, F.xxhash64(*rows.columns)).sortWithinPartitions(group, *order)
 
-    def _scan(self, spark: SparkSession, schema: StructType, path: str, **options: str) -> DataFrame:
-        in_file = StructType([StructField(self.headers.get(f.name, f.name), f.dataType) for f in schema])
-        reader = spark.read.schema(in_file).options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        return reader.options(**options).csv(literal_glob(path)).select(*in_file.names).toDF(*schema.names)
-
 
 def missing_as_null(rows: DataFrame) -> DataFrame:
     """``rows`` with null for texts such as ``N/A`` and ``NaN``, which other tools write for a missing value."""

@@ -1,37 +1,53 @@
 """Picking the most recent of the CSV snapshots in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipwatch.errors import MissingInputError
 from dipwatch.sources import files
-from dipwatch.sources.csv_files import CsvFormat
+from dipwatch.sources.foreign_csv import CsvFiles
 
 MASTER_SNAPSHOTS = "Master_Dataset_*"
 
 
 def newest_snapshot(spark: SparkSession, folder: str, pattern: str = MASTER_SNAPSHOTS) -> str:
-    """The name of the matching snapshot that was modified last; a tie goes to the greatest name.
+    """The name of the matching snapshot that was modified last; a tie goes to the greatest name without its ending.
 
     A snapshot is a CSV file, or a folder of them that is as new as its newest file. No file's content is read.
     """
+    scope = (f"{files.literal_glob(folder)}/{pattern}", "*.csv")
+    return _newest(spark, folder, pattern, scope, tie=F.regexp_replace("name", r"\.csv$", ""))
+
+
+def newest_file(spark: SparkSession, folder: str, pattern: str) -> str:
+    """Like ``newest_snapshot`` among plain files, from one listing of the folder; a tie goes to the greatest name."""
+    return _newest(spark, folder, pattern, (files.literal_glob(folder), pattern), tie=F.col("name"))
+
+
+def _newest(spark: SparkSession, folder: str, pattern: str, scope: tuple[str, str], tie: Column) -> str:
+    """``scope`` is a glob for what to list, and one for the names of the files in it."""
     newest = None
     if any(files.names_descending(spark, folder, pattern)):
-        listing = spark.read.load(f"{files.literal_glob(folder)}/{pattern}", "binaryFile", pathGlobFilter="*.csv")
+        listing = spark.read.load(scope[0], "binaryFile", pathGlobFilter=scope[1])
         inside_folder = F.substr("path", F.lit(len(files.qualified(spark, folder).rstrip("/")) + 2))
         names = listing.withColumn("name", F.substring_index(inside_folder, "/", 1))
-        recency = F.struct("modificationTime", F.regexp_replace("name", r"\.csv$", ""))
-        newest = names.agg(F.max_by("name", recency)).first()[0]
+        newest = names.agg(F.max_by("name", F.struct("modificationTime", tie))).first()[0]
     if newest is None:
         raise MissingInputError(f"No CSV snapshot matches {pattern} in {folder}")
     return newest
 
 
 def read_newest_snapshot(
-    spark: SparkSession, folder: str, schema: str, layout: CsvFormat = CsvFormat(), pattern: str = MASTER_SNAPSHOTS
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    headers: Mapping[str, str] | None = None,
+    pattern: str = MASTER_SNAPSHOTS,
 ) -> DataFrame:
-    """The rows of the newest snapshot, led by its ``snapshot_name``."""
+    """The rows of the newest snapshot as ``CsvFiles.read`` gives them, led by its ``snapshot_name``."""
     name = newest_snapshot(spark, folder, pattern)
-    rows = layout.read_foreign(spark, StructType.fromDDL(schema), f"{folder}/{name}")
+    rows = CsvFiles(spark, f"{folder}/{name}", "*.csv").read(StructType.fromDDL(schema), headers)
     return rows.select(F.lit(name.removesuffix(".csv")).alias("snapshot_name"), "*")
