@@ -4,9 +4,11 @@ Each stage writes a CSV table in which a rerun replaces the rows of the entities
 a report of the entities that it had to leave out.
 """
 
+import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from dipwatch.operators.entities import left_out
 from dipwatch.plans.datasets import Recent, recent, single_stage
 from dipwatch.runtime import concurrently, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE
+from dipwatch.sources import files
 from dipwatch.sources.csv_files import CsvFormat
 from dipwatch.sources.store import StoredTable, TableSpec
 
@@ -136,25 +139,38 @@ class Stages:
 
 
 class WholeRun(Stages):
-    """All stages in turn. Several steps read each CSV output, so it is parsed once, into a scratch table."""
+    """All stages in turn, for all entities.
+
+    A finished stage leaves a marker that is named after the versions of all that it read and wrote. So it is skipped
+    only while both are unchanged, and redoing it makes the stages after it due as well.
+    """
 
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Replace the rows of some entities in an output."""
-        written = super().write(spec, rows)
+        """Replace an output. Several steps read it, so its CSV is parsed once, into a scratch table."""
+        written = self.table(spec).replace(rows).read()
         return written if spec is RISK_REPORT else materialize(written, spec.name)
 
     def finish(self, bundle: Bundle) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
-        """Run the stages that have not finished, and return the finance, review, trend, master and report rows."""
+        """Run the stages that are due, and return the finance, review, trend, master and report rows."""
+
+        def from_inputs(stage: Callable[[], DataFrame], outputs: Sequence[TableSpec], *tables: str) -> DataFrame:
+            return self._if_due(stage, outputs, self.run.version(*tables))
+
+        feeds = ("trend_en", "trend_ko", "term_taxonomy")
         finance, sentiment, trend, fit = concurrently(
-            lambda: self._unless_finished(self.finance, FINANCE, WITHOUT_FINANCE),
-            lambda: self._unless_finished(self.reviews, REVIEW_SUMMARY, WITHOUT_REVIEWS),
-            lambda: self._unless_finished(self.trend, TREND_SUMMARY, WITHOUT_TREND),
-            lambda: self._unless_finished(self.calibrate, CRISIS_FIT),
+            lambda: from_inputs(self.finance, (FINANCE, WITHOUT_FINANCE), "entities", "price_bars"),
+            lambda: from_inputs(self.reviews, (REVIEW_SUMMARY, WITHOUT_REVIEWS), "entities", "patches", "review_pages"),
+            lambda: from_inputs(self.trend, (TREND_SUMMARY, WITHOUT_TREND), "entities", *feeds),
+            lambda: from_inputs(self.calibrate, (CRISIS_FIT,), "signal_history"),
         )
-        merged = self._unless_finished(
-            lambda: self.merge(finance, sentiment, trend, fit), MASTER, WITHOUT_MASTER, UNDATED_PATCHES
+        # The last two stages also read entities and patches, but a change in those renews the review summary.
+        merged = self._if_due(
+            partial(self.merge, finance, sentiment, trend, fit),
+            (MASTER, WITHOUT_MASTER, UNDATED_PATCHES),
+            self._versions((FINANCE, REVIEW_SUMMARY, TREND_SUMMARY, CRISIS_FIT)),
         )
-        verdicts = self._unless_finished(lambda: self.predict(merged, bundle), RISK_REPORT)
+        scored_from = f"{self._versions((MASTER,))} {bundle!r}"
+        verdicts = self._if_due(partial(self.predict, merged, bundle), (RISK_REPORT,), scored_from)
         return finance, sentiment, trend, merged, verdicts
 
     def with_outcome(self, per_entity: DataFrame) -> DataFrame:
@@ -162,11 +178,20 @@ class WholeRun(Stages):
         lacking = per_entity.join(self.table(WITHOUT_MASTER).require(), "entity_id", "left")
         return lacking.selectExpr(*per_entity.columns, "coalesce(reason, 'scored') AS outcome")
 
-    def _unless_finished(self, stage: Callable[[], DataFrame], output: TableSpec, *reports: TableSpec) -> DataFrame:
-        if not all(self.table(spec).exists() for spec in (output, *reports)):
-            return stage()
-        log.info("%s is finished already in %s", output.name, self.folder)
-        return materialize(self.table(output).read(), output.name)
+    def _if_due(self, stage: Callable[[], DataFrame], outputs: Sequence[TableSpec], inputs: str) -> DataFrame:
+        def marker() -> str:
+            digest = hashlib.sha256(f"{inputs} {self._versions(outputs)}".encode()).hexdigest()
+            return f"{self.folder}/_finished/{outputs[0].name}.{digest}"
+
+        if files.exists(self.run.spark, marker()):
+            log.info("%s is up to date in %s", outputs[0].name, self.folder)
+            return materialize(self.table(outputs[0]).read(), outputs[0].name)
+        rows = stage()
+        files.create_marker(self.run.spark, marker())
+        return rows
+
+    def _versions(self, specs: Sequence[TableSpec]) -> str:
+        return " ".join(str(self.table(spec).version()) for spec in specs)
 
 
 def finance_features(
@@ -265,7 +290,7 @@ def daily_risk_run(
     """Run every stage for every entity, and say per entity how far it got.
 
     Each run date has a folder of its own, so an earlier day's output never stands in for a missing one. Starting a
-    stopped run again goes on with the stages that had not finished.
+    stopped run again goes on with the stages that had not finished, and redoes those whose inputs have changed.
     """
     run = recent(spark, input_dir, run_date)
     run.landing.check(*RUN_INPUTS, *(() if model_dir else ("model_bundles",)))

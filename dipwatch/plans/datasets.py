@@ -30,6 +30,10 @@ class Inputs:
         """A landed table."""
         return self.landing.table(name)
 
+    def version(self, *names: str) -> str:
+        """A text that changes when any of the tables does."""
+        return self.landing.version(*names)
+
     def bundle(self, model_dir: str | None = None) -> Bundle:
         """The current bundle of a training job's output folder, or else the landed one.
 

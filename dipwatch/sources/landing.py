@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from dipwatch.errors import MissingInputError, SchemaMismatchError
 from dipwatch.functions.dates import midnight
-from dipwatch.runtime import concurrently, local_frame
+from dipwatch.runtime import concurrently, fingerprint, local_frame
 from dipwatch.sources import files
 from dipwatch.sources.schemas import ARRIVAL_COLUMN, LANDED, OPTIONAL
 
@@ -65,6 +65,14 @@ class Landing:
         # A file stream takes a plain path for a folder. A pattern lets the table be a single file as well.
         return reader.parquet(self._glob(name).removesuffix("parquet") + "{parquet}")
 
+    def version(self, *names: str) -> str:
+        """A text that changes with the names, sizes and times of the tables' files. No content is read."""
+        globs = [self._glob(name) for name in names if self._has(name)]
+        if not globs:
+            return ""
+        listing = self.spark.read.load(globs, "binaryFile", recursiveFileLookup=True)
+        return fingerprint(listing.select("path", "length", "modificationTime"))
+
     def check(self, *names: str) -> None:
         """Fail unless each required table exists and has its declared columns with their declared types."""
         present = [name for name in names if name not in OPTIONAL or self._has(name)]

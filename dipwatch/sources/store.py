@@ -92,6 +92,11 @@ class StoredTable:
         """Whether any write has finished."""
         return self._newest() is not None
 
+    def version(self) -> str | None:
+        """A text that changes with every finished write, None before the first."""
+        newest = self._newest()
+        return newest and newest.attempt
+
     def require(self) -> DataFrame:
         """The table's rows; fails if nothing has been written."""
         if not self.exists():

@@ -80,6 +80,18 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, messy_dir,
         assert len(commits(f"{out}/{RUN_FOLDER}/{spec.name}")) == 1
 
 
+def test_a_rerun_follows_a_changed_bundle_and_changed_entities(spark, messy_tables, altered, out):
+    folder = altered()
+    daily.daily_risk_run(spark, folder, out)
+    write_tables(folder, model_bundles=[("current", *messy_tables["model_bundles"][1][1:])])
+    before = commits(out)
+    daily.daily_risk_run(spark, folder, out)
+    assert [Path(commit).parts[1] for commit in commits(out) if commit not in before] == ["risk_report"]
+    write_tables(folder, entities=messy_tables["entities"][:1])
+    assert_same_rows(daily.daily_risk_run(spark, folder, out), specified(folder, "daily_risk_run"))
+    assert_same_rows(daily.RISK_REPORT.at(spark, f"{out}/{RUN_FOLDER}").read(), specified(folder, "risk_prediction"))
+
+
 def test_an_earlier_days_output_never_stands_in(spark, messy_dir, finished):
     much_later = daily.daily_risk_run(spark, messy_dir, finished, date(2025, 1, 1))
     assert set(tuples(much_later, "finance_rows", "outcome", "risk_status")) == {(0, "no_finance", None)}
