@@ -1,5 +1,7 @@
 """Model features and the label. Scoring, training and streaming all use these same definitions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +36,10 @@ AVAILABLE_FEATURES = ("close_price", "volume", "crisis_index", "market_cap", *MO
 
 
 def with_log_features(rows: DataFrame) -> DataFrame:
-    """Add ``log_volume``, null for a negative volume, and ``log_market_cap``, 0 without a market cap column."""
-    log_market_cap = F.log1p("market_cap") if "market_cap" in rows.columns else F.lit(0.0)
-    return rows.withColumns(
-        {"log_volume": F.expr("IF(volume >= 0, log1p(volume), NULL)"), "log_market_cap": log_market_cap}
-    )
+    """Add ``log_volume`` and ``log_market_cap``, null for a negative value. Without a market cap column, that is 0."""
+    market_cap = "market_cap" if "market_cap" in rows.columns else "0D"
+    logs = {"log_volume": "volume", "log_market_cap": market_cap}
+    return rows.withColumns({name: F.expr(f"IF({value} >= 0, log1p({value}), NULL)") for name, value in logs.items()})
 
 
 def with_interactions(rows: DataFrame) -> DataFrame:
@@ -55,9 +56,9 @@ def with_momentum(rows: DataFrame, series: Series) -> DataFrame:
     return series.with_moving_averages(changed, MOVING_AVERAGES)
 
 
-def with_risk_features(master: DataFrame) -> DataFrame:
-    """Add the seven derived features to a master table. Each entity is a series of its own."""
-    derived = with_interactions(with_log_features(with_momentum(master, BY_ENTITY)))
+def with_risk_features(master: DataFrame, series: Series = BY_ENTITY) -> DataFrame:
+    """Add the seven derived features to a master table. By default each entity is a series of its own."""
+    derived = with_interactions(with_log_features(with_momentum(master, series)))
     return derived.select(*master.columns, *DERIVED_FEATURES)
 
 
@@ -88,7 +89,8 @@ def with_returns(usable: DataFrame) -> DataFrame:
 
 def with_series_features(usable: DataFrame) -> DataFrame:
     """Add the features of usable history rows that need a window. None of them depends on anything fitted."""
-    return with_momentum(with_returns(usable), BY_GAME)
+    # No usable row has a null to fill. Showing that in the schema spares the average its handling of gaps.
+    return with_momentum(with_returns(usable).fillna(0, ["negative_pct"]), BY_GAME)
 
 
 def with_row_features(rows: DataFrame, fit: CrisisFit) -> DataFrame:
@@ -109,3 +111,13 @@ def with_label(usable: DataFrame) -> DataFrame:
     }
     label = has_fallen(F.col("lowest_close"), F.col("close_price")).cast("int")
     return usable.withColumns(ahead).withColumn("label", label)
+
+
+def with_label_where_usable(history: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add the ``label`` to all rows of the series that the given columns tell apart; unusable rows have none.
+
+    Those rows form a series of their own, so that the others look past them without a second pass.
+    """
+    is_usable = F.expr(f"({' AND '.join(map(_is_valid, MEASURES))}) IS TRUE")
+    labelled = with_label(history.withColumn("game_id", F.struct(*series, is_usable.alias("is_usable"))))
+    return labelled.select(*history.columns, F.when(F.col("game_id.is_usable"), F.col("label")).alias("label"))

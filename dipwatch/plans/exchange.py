@@ -7,40 +7,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dipwatch.errors import MissingFeatureError, MissingInputError, SchemaMismatchError
-from dipwatch.functions.dates import parse_date
-from dipwatch.functions.numeric import nan_to_null
-from dipwatch.functions.text import compact_slug, file_slug
 from dipwatch.models import scoring
-from dipwatch.models.bundles import Bundle
-from dipwatch.operators import features
-from dipwatch.operators.series import BY_ENTITY
+from dipwatch.operators.features import DERIVED_FEATURES
 from dipwatch.operators.skew import salted_join
 from dipwatch.plans import daily
 from dipwatch.plans.datasets import Inputs, Recent, recent
-from dipwatch.plans.intake import MASTER_HEADERS, PATCH_HEADERS
-from dipwatch.runtime import concurrently, materialize, scratch_dir
+from dipwatch.plans.master_files import MEASURES, MasterFiles, refuse_problems
+from dipwatch.runtime import concurrently, fingerprint, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE, RunWindow
 from dipwatch.sources import named_csv
-from dipwatch.sources.csv_files import missing_as_null
+from dipwatch.sources.dated_records import PROBLEMS
+from dipwatch.sources.exchange_files import (
+    FILE_PREFIXES,
+    MASTER_HEADERS,
+    PatchLogs,
+    file_name,
+    file_pattern,
+    read_history,
+)
+from dipwatch.sources.files import literal_glob
+from dipwatch.sources.foreign_csv import CsvFiles
 from dipwatch.sources.landing import Landing
+from dipwatch.sources.snapshots import newest_file
 from dipwatch.sources.store import TableSpec
-
-# How the files of each dataset begin, how a game's patch file ends, and the headers of the calibration history.
-FILE_PREFIXES = {
-    "finance": "finance_",
-    "reviews": "steam_sentiment_summary_",
-    "trend": "pytrend_summary_",
-    "master": "Master_Dataset_",
-}
-PATCH_FILE_SUFFIX = "_Patches.csv"
-HISTORY_HEADERS = {"negative_pct": "Negative_Ratio", "trend_value": "Trend_Value"}
+from dipwatch.sources.task_files import task_folder
 
 # What common file systems refuse in a name.
 MAX_NAME_BYTES, FORBIDDEN_IN_NAME = 200, r'[\x00-\x1F\\/:*?"<>|]'
 
 UNWRITTEN_FILES = TableSpec("reports/unwritten_files", "entity_id bigint, kind string, file_name string, status string")
-WITHOUT_PATCH_FILE = TableSpec("reports/without_patch_file", "entity_id bigint, file_name string")
+WITHOUT_PATCH_FILE = TableSpec("reports/without_patch_file", "entity_id bigint, file_name string, reason string")
+MASTER_PROBLEMS = TableSpec("quarantine/master_records", PROBLEMS)
+IMPORTED_FEATURES = TableSpec(
+    "imported_features",
+    f"""file_name string, date_text string, date date, company string, {MEASURES},
+        {", ".join(f"{feature} double" for feature in DERIVED_FEATURES)}, is_scorable boolean""",
+)
+
+# Each dataset's table, and the headers that its columns get.
+_LAYOUTS = {
+    "finance": (daily.FINANCE, MASTER_HEADERS),
+    "reviews": (daily.REVIEW_SUMMARY, {}),
+    "trend": (daily.TREND_SUMMARY, {}),
+    "master": (daily.MASTER, MASTER_HEADERS),
+}
 
 
 def data_folder_export(
@@ -49,39 +59,31 @@ def data_folder_export(
     """Publish a run's finance, review, trend and master rows as CSV files named after company, app and brand.
 
     Of entities that share a name, the highest id gets the file. Returns what became of each entity's files, and what
-    reading the written ones back shows.
+    reading the written ones back shows. A folder that tasks cannot reach is refused before any work is done.
     """
     run, folder = recent(spark, input_dir, run_date), output_dir or scratch_dir(spark, "data-folder")
+    task_folder(spark, folder)
     sources = ("finance", "sentiment", "trend_summary")
     finance, sentiment, trend = concurrently(*(partial(run.keep, name) for name in sources))
     merged = materialize(run.master, "master")
     named = publish_datasets(run.entities, folder, finance=finance, reviews=sentiment, trend=trend, master=merged)
     UNWRITTEN_FILES.at(spark, folder).replace(named.where("status != 'written'"))
-    listed = named_csv.list_files(spark, folder, "{" + ",".join(FILE_PREFIXES.values()) + "}*.csv")
-    records = named_csv.read_by_header(listed, {"titled": "Date", "plain": "date"})
+    published = CsvFiles(spark, folder, file_pattern(*FILE_PREFIXES))
     day = F.coalesce("titled", "plain").try_cast("date")
-    found = records.groupBy("file_name", F.lit("written").alias("status")).agg(
-        F.max(F.array_join("header", ",")).alias("header"),
-        F.max("record_no").alias("n_rows"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
+    spans = published.records({"titled": "Date", "plain": "date"}).groupBy("file_name").agg(
+        F.count("*").alias("n_rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date")
     )
+    headers = published.listing.selectExpr("file_name", "'written' AS status", "array_join(header, ',') AS header")
+    found = headers.join(spans, "file_name")
     return named.join(found, ["file_name", "status"], "left").select(*named.columns, *found.columns[2:])
 
 
 def publish_datasets(entities: DataFrame, folder: str, **datasets: DataFrame) -> DataFrame:
     """Write datasets, given by kind, as one file per entity. Returns each ``file_name`` with its ``status``."""
-    layouts = {
-        "finance": (daily.FINANCE, compact_slug("company"), MASTER_HEADERS),
-        "reviews": (daily.REVIEW_SUMMARY, F.col("app_id"), {}),
-        "trend": (daily.TREND_SUMMARY, compact_slug("en_brand"), {}),
-        "master": (daily.MASTER, compact_slug("company"), MASTER_HEADERS),
-    }
 
     def claims(kind: str) -> DataFrame:
-        name = F.concat(F.lit(FILE_PREFIXES[kind]), layouts[kind][1], F.lit(".csv"))
         with_rows = entities.join(datasets[kind], "entity_id", "left_semi")
-        return with_rows.select("entity_id", F.lit(kind).alias("kind"), name.alias("file_name"))
+        return with_rows.select("entity_id", F.lit(kind).alias("kind"), file_name(kind))
 
     claimed = materialize(reduce(DataFrame.union, map(claims, datasets)), "file-claims")
     owners = claimed.groupBy("file_name").agg(F.max("entity_id").alias("owner"))
@@ -91,7 +93,7 @@ def publish_datasets(entities: DataFrame, folder: str, **datasets: DataFrame) ->
     named = materialize(decided.select(*claimed.columns, status.alias("status")), "file-names")
 
     def lines(kind: str) -> DataFrame:
-        spec, _, titles = layouts[kind]
+        spec, titles = _LAYOUTS[kind]
         headers = {column: titles.get(column, column) for column in StructType.fromDDL(spec.schema).names[1:]}
         rows = datasets[kind].join(named.where(f"kind = '{kind}' AND status = 'written'"), "entity_id")
         return named_csv.as_lines(rows, headers, spec.csv.order_by)
@@ -107,59 +109,63 @@ def predict_from_files(
     model_dir: str | None = None,
     newest_only: bool = False,
     answers: DataFrame | None = None,
+    output_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Score the last row of each ``Master_Dataset_*.csv`` in a folder, and mark the file that was modified last.
 
-    The files may come from any tool and may lack ``Market_Cap``. Their rows are taken by company and then by date. A
-    tie in time goes to the greatest name. ``answers`` gives some ``file_name`` values a typed ``hotfix_answer``.
+    The files may come from any tool, may lack ``Market_Cap`` and may have blank cells. Their rows are taken by company
+    and then by date. A tie in time goes to the greatest name. ``answers`` gives some ``file_name`` values a typed
+    ``hotfix_answer``.
+
+    Whatever cannot be read is named in ``quarantine/master_records`` and counted in ``n_problems``; with ``strict`` it
+    fails the job. A file with an unreadable date gets no verdict, because that record may be its newest.
     """
-    bundle, pattern = Inputs(Landing(spark, input_dir)).bundle(model_dir), f"{FILE_PREFIXES['master']}*.csv"
-    listed = named_csv.list_files(spark, master_dir, pattern)
-    newest = listed.agg(F.max(F.struct("modified", "file_name"))["file_name"]).first()[0]
-    if newest is None:
-        raise MissingInputError(f"No file matches {pattern} in {master_dir}")
-    is_newest = F.col("file_name") == newest
-    chosen = listed.where(is_newest) if newest_only else listed
-    records = materialize(named_csv.read_by_header(chosen, MASTER_HEADERS), "master-records")
-    _require_features(records, bundle)
-    latest = BY_ENTITY.latest_rows(scoring.features_for(_as_master(records), bundle))
-    last = latest.groupBy("file_name").agg(F.max_by(F.struct("*"), F.struct("company")).alias("row")).select("row.*")
-    last = last.withColumn("entity_id", F.col("file_name"))
+    bundle = Inputs(Landing(spark, input_dir)).bundle(model_dir)
+    newest = newest_file(spark, master_dir, file_pattern("master"))
+    found = MasterFiles(spark, master_dir, literal_glob(newest) if newest_only else file_pattern("master"))
+    found.require_features(bundle)
+    problems = _quarantine(found, output_dir or scratch_dir(spark, "file-prediction"), strict)
+    last = found.with_features(bundle.crisis_fit).where("is_scorable").withColumn("entity_id", F.col("file_name"))
     if answers is not None:
         last = scoring.as_answered(last, answers.selectExpr("file_name AS entity_id", "hotfix_answer"), bundle)
     reports = scoring.report(bundle.score(last), bundle).withColumnRenamed("entity_id", "file_name")
-    sizes = records.groupBy("file_name", is_newest.alias("is_newest")).agg(F.max("record_no").alias("n_rows"))
-    return sizes.join(reports, "file_name", "left")
+    return (
+        found.source.listing.select("file_name", (F.col("file_name") == newest).alias("is_newest"))
+        .join(found.records.rows.groupBy("file_name").agg(F.expr("count(*) AS n_rows")), "file_name", "left")
+        .join(problems.groupBy("file_name").agg(F.expr("count(*) AS n_problems")), "file_name", "left")
+        .fillna(0)
+        .join(reports, "file_name", "left")
+    )
+
 
+def import_master_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Import the ``Master_Dataset_*.csv`` files in the input folder, from any tool, into a table of model features.
 
-def _as_master(records: DataFrame) -> DataFrame:
-    """Typed master rows in which each company of each file is an entity. Rows without a readable date are left out."""
-    measures = [column for column in MASTER_HEADERS if column not in ("date", "company", "window_start")]
-    typed = records.withColumns({column: nan_to_null(F.col(column).try_cast("double")) for column in measures})
-    return typed.withColumns({
-        "entity_id": F.struct("file_name", "company"),
-        "date": F.coalesce(parse_date(F.col("date")), F.col("date").try_cast("date")),
-        "hotfix_count": F.col("hotfix_count").try_cast("bigint"),
-        "market_cap": F.coalesce("market_cap", F.lit(0.0)),
-    }).where("date IS NOT NULL")
+    Moving averages step over blank cells. Records with a readable date go to ``imported_features``, and whatever
+    cannot be read is named in ``quarantine/master_records``; a rerun replaces both. With ``strict``, any problem fails
+    the job instead. Returns every record, those without a date too, and marks the one per file that can be scored.
+    """
+    found, folder = MasterFiles(spark, input_dir), output_dir or scratch_dir(spark, "master-import")
+    _quarantine(found, folder, strict)
+    imported = IMPORTED_FEATURES.at(spark, folder).replace(found.with_features()).read()
+    undated = found.records.rows.where("date IS NULL").selectExpr("file_name", "date_text", "false AS is_scorable")
+    shown = imported.select("file_name", "date_text", "date", *DERIVED_FEATURES, "is_scorable")
+    return shown.unionByName(undated, allowMissingColumns=True)
 
 
-def _file_without(records: DataFrame, headers: list[str]) -> tuple[str, list[str]] | None:
-    """The first file that lacks any of ``headers``, with those that it lacks."""
-    absent = F.array_except(F.lit(headers), "header").alias("absent")
-    lacking = records.where("header IS NOT NULL").select("file_name", absent).where("size(absent) > 0")
-    return lacking.orderBy("file_name").first()
+def check_master_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name each unreadable date or number, repeated day and absent column in the input folder's master files."""
+    return MasterFiles(spark, input_dir).problems()
 
 
-def _require_features(records: DataFrame, bundle: Bundle) -> None:
-    needs = {
-        feature: [MASTER_HEADERS[column] for column in features.DERIVED_FROM.get(feature, (feature,))]
-        for feature in ("date", "company", *bundle.features)
-    }
-    if lacking := _file_without(records, [header for headers in needs.values() for header in headers]):
-        file_name, absent = lacking
-        missing = ", ".join(feature for feature, headers in needs.items() if set(headers) & set(absent))
-        raise MissingFeatureError(f"{file_name} lacks {', '.join(absent)}, so these features are missing: {missing}")
+def _quarantine(found: MasterFiles, folder: str, strict: bool) -> DataFrame:
+    problems = MASTER_PROBLEMS.at(found.source.spark, folder).replace(found.problems()).read()
+    if strict:
+        refuse_problems(problems)
+    return problems
 
 
 class _FromCsv(Recent):
@@ -169,36 +175,28 @@ class _FromCsv(Recent):
         self, landing: Landing, window: RunWindow, history_csv: str, patch_dir: str, patch_files: DataFrame | None
     ):
         super().__init__(landing, window)
-        self._history_csv, self._patch_dir = history_csv, patch_dir
-        by_brand = F.concat(file_slug("en_brand"), F.lit(PATCH_FILE_SUFFIX)).alias("file_name")
-        self._names = self.entities.select("entity_id", by_brand) if patch_files is None else patch_files
+        self._history_csv = history_csv
+        self.patch_logs = PatchLogs(self.entities, patch_dir, patch_files)
 
     def table(self, name: str) -> DataFrame:
         """A landed table, or the rows of the files that replace it."""
         if name == "patches":
-            return missing_as_null(self._patch_records.where("record_no > 0").select("entity_id", *PATCH_HEADERS))
+            return self._patches
         return self._history if name == "signal_history" else super().table(name)
 
-    def without_patch_file(self) -> DataFrame:
-        """The entities whose patch file is absent, with the name that was looked for."""
-        lacking = self.entities.join(self._patch_records.where("record_no = 0"), "entity_id", "left_anti")
-        return lacking.join(self._names, "entity_id", "left")
+    def version(self, *names: str) -> str:
+        """As for landed tables, but files are told apart by what was read from them."""
+        own = [name for name in names if name in ("patches", "signal_history")]
+        landed = super().version(*(name for name in names if name not in own))
+        return " ".join([landed, *(fingerprint(self.table(name)) for name in own)])
 
     @cached_property
-    def _patch_records(self) -> DataFrame:
-        records = named_csv.read_by_header(named_csv.list_files(self.spark, self._patch_dir, "*.csv"), PATCH_HEADERS)
-        return materialize(records.join(self._names, "file_name"), "patch-records")
+    def _patches(self) -> DataFrame:
+        return self.patch_logs.table()
 
     @cached_property
     def _history(self) -> DataFrame:
-        listed = named_csv.list_files(self.spark, self._history_csv)
-        headed = materialize(named_csv.with_header(listed), "history-headers")
-        if headed.isEmpty():
-            raise MissingInputError(f"The history file is absent: {self._history_csv}")
-        if lacking := _file_without(headed, list(HISTORY_HEADERS.values())):
-            raise SchemaMismatchError(f"The history file {lacking[0]} lacks {', '.join(lacking[1])}.")
-        signals = (F.col(signal).try_cast("double") for signal in HISTORY_HEADERS)
-        return materialize(named_csv.read_large(headed, HISTORY_HEADERS).select(*signals), "history-records")
+        return read_history(self.spark, self._history_csv)
 
 
 def run_from_csv(
@@ -215,14 +213,16 @@ def run_from_csv(
 
     ``history_csv`` is a file or a folder of parts. ``patch_files`` gives each ``entity_id`` the ``file_name`` of its
     log in ``patch_dir``; by default that is its English brand's slug with ``_Patches.csv``. An absent log is empty.
+    Running again into the same folder redoes exactly the stages whose inputs have changed.
     """
     run = _FromCsv(Landing(spark, input_dir), RunWindow(run_date), history_csv, patch_dir, patch_files)
     bundle, patch_log, _ = concurrently(
         lambda: run.bundle(model_dir), lambda: run.table("patches"), lambda: run.table("signal_history")
     )
     stages = daily.WholeRun(run, f"{output_dir or scratch_dir(spark, 'runs')}/{run_date}")
-    stages.table(WITHOUT_PATCH_FILE).replace(run.without_patch_file())
-    _, sentiment, _, merged, verdicts = stages.finish(bundle)
+    (_, sentiment, _, merged, verdicts), _ = concurrently(
+        lambda: stages.finish(bundle), lambda: stages.table(WITHOUT_PATCH_FILE).replace(run.patch_logs.unusable())
+    )
     tallies = {
         "patch_rows": (patch_log, "count(*)"),
         "bad_dates": (stages.table(daily.UNDATED_PATCHES).read(), "count(*)"),

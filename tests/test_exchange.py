@@ -9,11 +9,12 @@ import pytest
 
 from dipwatch.errors import MissingFeatureError, MissingInputError, SchemaMismatchError
 from dipwatch.plans import exchange
-from dipwatch.plans.intake import PATCH_HEADERS
 from dipwatch.settings import DEFAULT_RUN_DATE, RunWindow
+from dipwatch.sources.exchange_files import HISTORY_HEADERS, PATCH_HEADERS
 from dipwatch.sources.landing import Landing
 from tests.support import (
     assert_same_rows,
+    commits,
     frame,
     read_table,
     records,
@@ -83,7 +84,7 @@ def test_exported_master_files_score_like_the_run(spark, tiny_dir, exported):
     typed = [(name, verdicts[entity]["hotfix_count"]) for name, entity in owners.items()]
     answers = frame(spark, "file_name string, hotfix_answer bigint", typed)
     expected = [
-        {"file_name": name, "is_newest": name == sorted(owners)[1], "n_rows": 23, **verdicts[entity]}
+        {"file_name": name, "is_newest": name == sorted(owners)[1], "n_rows": 23, "n_problems": 0, **verdicts[entity]}
         for name, entity in owners.items()
     ]
     assert_same_rows(exchange.predict_from_files(spark, tiny_dir, str(folder), answers=answers), expected)
@@ -124,7 +125,7 @@ def test_a_run_from_csv_equals_one_from_landed_tables(spark, tiny_dir, tmp_path,
     history.rename(columns={"negative_pct": "Negative_Ratio"}).to_csv(history_csv)
     with pytest.raises(SchemaMismatchError, match="lacks Trend_Value"):
         run()
-    history.rename(columns=exchange.HISTORY_HEADERS).to_csv(history_csv)
+    history.rename(columns=HISTORY_HEADERS).to_csv(history_csv)
 
     result = run()
 
@@ -137,6 +138,27 @@ def test_a_run_from_csv_equals_one_from_landed_tables(spark, tiny_dir, tmp_path,
     assert absent == [(game,) for game, count in n_records.items() if not count]
 
 
+def test_a_rerun_after_edits_equals_a_fresh_run_and_redoes_only_what_they_reach(spark, tiny_dir, tmp_path, out):
+    game = records(specified(tiny_dir, "risk_prediction"))[0]["entity_id"]
+    log = pd.DataFrame(read_table(tiny_dir, "patches")).query(f"entity_id == {game}").rename(columns=PATCH_HEADERS)
+    names = frame(spark, "entity_id bigint, file_name string", [(game, "log.csv")])
+
+    def run(folder, patch_date, highest):
+        added = pd.DataFrame([{"Date": patch_date, "Time": "12:00", "Patch_Title": "Hotfix"}])
+        pd.concat([log, added]).to_csv(tmp_path / "log.csv")
+        (tmp_path / "history.csv").write_text(f"Negative_Ratio,Trend_Value\n0,0\n{highest},{highest}\n")
+        files = (str(tmp_path / "history.csv"), str(tmp_path))
+        return records(exchange.run_from_csv(spark, tiny_dir, *files, folder, patch_files=names))
+
+    before, after = run(out, "2024-04-31", 90), run(out, "2024-04-01", 10)
+
+    assert_same_rows(after, run(None, "2024-04-01", 10))
+    old, new = (next(row for row in rows if row["entity_id"] == game) for rows in (before, after))
+    assert (new["bad_dates"], new["hotfixes"]) == (old["bad_dates"] - 1, old["hotfixes"] + 1)
+    n_writes = {"finance": 1, "trend_summary": 1, "review_summary": 2, "crisis_fit": 2, "master": 2, "risk_report": 2}
+    assert {name: len(commits(f"{out}/2024-04-03/{name}")) for name in n_writes} == n_writes
+
+
 def read_history(spark, input_dir, path):
     run = exchange._FromCsv(Landing(spark, input_dir), RunWindow(DEFAULT_RUN_DATE), str(path), input_dir, None)
     return run.table("signal_history")
