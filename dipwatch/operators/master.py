@@ -63,12 +63,34 @@ def signal_ages(attached: DataFrame) -> DataFrame:
     return attached.groupBy("entity_id").agg(F.expr("max(date) AS date"), F.expr("count(*) AS n_rows"), *ages)
 
 
+def measured_averages(attached: DataFrame, span: int) -> DataFrame:
+    """Each signal as measured, with its moving average over the gaps and the one over the filled values."""
+    filled = attached.withColumns({f"filled_{name}": BY_ENTITY.gap_filled(name, True) for name in FILLED_SIGNALS})
+    averages = {
+        f"{signal}_{kind}_ema": (column, span)
+        for signal in FILLED_SIGNALS
+        for kind, column in (("measured", signal), ("filled", f"filled_{signal}"))
+    }
+    return BY_ENTITY.with_moving_averages(filled, averages).select(*ENTITY_DAY, *FILLED_SIGNALS, *averages)
+
+
 def recent_master(attached: DataFrame, entities: DataFrame, fit: CrisisFit) -> DataFrame:
     """The master table of a run, for the entities that have prices, reviews, searches and a valid market cap."""
     filled = fill_signals(attached.where("has_reviews AND has_trend"), look_ahead=True)
     return _completed(filled, entities, fit).select(*MASTER_COLUMNS)
 
 
+def master_from_files(attached: DataFrame, entities: DataFrame, fit: CrisisFit) -> DataFrame:
+    """The master table of finance rows that may have blanks, and that name their own company as ``listed_as``.
+
+    A blank number is 0, a blank company the entity's, and a blank window start the entity's first day.
+    """
+    start = F.coalesce("window_start", F.min("date").over(BY_ENTITY.whole))
+    filled = fill_signals(unknown_as_zero(attached), look_ahead=True).withColumn("window_start", start)
+    completed = _completed(filled, entities, fit)
+    return completed.withColumn("company", F.coalesce("listed_as", "company")).select(*MASTER_COLUMNS)
+
+
 def finance_history(entities: DataFrame, series: DataFrame) -> DataFrame:
     """The whole price series of each entity with a company and a valid market cap, unknown values as 0."""
     listed = entities.select("entity_id", "company", "ticker", "market_cap").dropna()

@@ -70,12 +70,14 @@ def local_patch_days(patches: DataFrame, entities: DataFrame, utc_since: date =
 
 def daily_hotfixes(patches: DataFrame) -> DataFrame:
     """``n_patches`` and ``hotfix_count`` per entity and ``date`` as written in the log, in no other zone."""
-    return (
-        patches.withColumn("date", computed_once(parse_date(F.col("patch_date"))))
-        .where("date IS NOT NULL")
-        .groupBy("entity_id", "date")
-        .agg(F.count("*").alias("n_patches"), F.count_if(is_hotfix(F.col("patch_title"))).alias("hotfix_count"))
-    )
+    dated = patches.withColumn("date", computed_once(parse_date(F.col("patch_date"))))
+    return count_hotfixes(dated.where("date IS NOT NULL"), "entity_id")
+
+
+def count_hotfixes(dated: DataFrame, log: str) -> DataFrame:
+    """``n_patches`` and ``hotfix_count`` per ``date`` in each of the logs that the column ``log`` tells apart."""
+    hotfixes = F.count_if(is_hotfix(F.col("patch_title")))
+    return dated.groupBy(log, "date").agg(F.count("*").alias("n_patches"), hotfixes.alias("hotfix_count"))
 
 
 def hotfix_spans(patches: DataFrame) -> DataFrame:

@@ -172,10 +172,10 @@ def about_trouble(tagged: DataFrame, categories: Collection[str] = TROUBLE_CATEG
     return tagged.where(F.col("category").isin(*categories))
 
 
-def summary_peaks(summary: DataFrame) -> DataFrame:
+def summary_peaks(summary: DataFrame, key: str = "entity_id") -> DataFrame:
     """The signal ``trend_value`` for every day of a trend summary, null if no term of that day means trouble."""
     trouble = F.when(F.col("category").isin(*TROUBLE_CATEGORIES), F.col("value"))
-    return summary.groupBy("entity_id", "date").agg(F.max(trouble).alias("trend_value"))
+    return summary.groupBy(key, "date").agg(F.max(trouble).alias("trend_value"))
 
 
 def requested_trouble_terms(taxonomy: DataFrame) -> set[str]:
