@@ -13,14 +13,27 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from dipwatch.errors import DipwatchError
-from dipwatch.plans import backfill, daily, diagnostics, evaluation, exchange, intake, steps, studies, training, upkeep
+from dipwatch.plans import (
+    backfill,
+    daily,
+    diagnostics,
+    evaluation,
+    exchange,
+    folder_merge,
+    history_store,
+    intake,
+    steps,
+    studies,
+    training,
+    upkeep,
+)
 from dipwatch.runtime import build_session
 from dipwatch.streaming import alerts, reviews, signals
 
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    daily, diagnostics, exchange, intake, upkeep, backfill, training, evaluation, studies,
+    daily, diagnostics, exchange, folder_merge, intake, upkeep, backfill, history_store, training, evaluation, studies,
     reviews, signals, alerts, steps,
 )
 
@@ -38,9 +51,11 @@ _OPTIONS = {
     "history_csv": {"help": "CSV file, or folder of them, that calibrates the crisis index"},
     "patch_dir": {"help": "folder of the games' patch logs as CSV"},
     "master_dir": {"help": "folder of master CSV files"},
+    "data_dir": {"help": "folder of finance, review, trend and patch CSV files"},
+    "history_dir": {"help": "output folder of history_extend, whose history is used instead of the landed one"},
     "newest_only": {"action": "store_true", "help": "read only the file that was modified last"},
     "max_fit_rows": {"type": int, "help": "the most labelled rows to fit on"},
-    "strict": {"action": "store_true", "help": "fail on an unreadable date"},
+    "strict": {"action": "store_true", "help": "fail on anything unreadable instead of reporting it"},
 }
 
 
@@ -62,8 +77,10 @@ def build_parser() -> argparse.ArgumentParser:
     return job_parser("dipwatch", "Share-price risk signals for game publishers.", jobs())
 
 
-def job_parser(program: str, purpose: str, offered: Mapping[str, Job]) -> argparse.ArgumentParser:
-    """A parser with one sub-command per job."""
+def job_parser(
+    program: str, purpose: str, offered: Mapping[str, Job], options: Mapping[str, dict] = _OPTIONS
+) -> argparse.ArgumentParser:
+    """A parser with one sub-command per job, which has a flag for each of its parameters that ``options`` describes."""
     parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in offered.items():
@@ -73,10 +90,10 @@ def job_parser(program: str, purpose: str, offered: Mapping[str, Job]) -> argpar
         command.set_defaults(job=job)
         command.add_argument("input_dir", help="folder of the landed tables")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in _OPTIONS:
+            if parameter.name in options:
                 from_signature = {"default": parameter.default, "required": parameter.default is parameter.empty}
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, **from_signature | _OPTIONS[parameter.name])
+                command.add_argument(flag, **from_signature | options[parameter.name])
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print without --save")
     return parser

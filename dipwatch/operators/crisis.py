@@ -59,6 +59,10 @@ class CrisisFit:
         """The unscaled index."""
         return F.expr(_index(self._literal))
 
+    def scaled_index(self) -> Column:
+        """The index on the scale on which the history spans 0 to 100."""
+        return F.expr(_scaled(self._literal))
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``crisis_index`` and ``crisis_index_scaled``, on which the history spans 0 to 100. Nothing is clipped."""
         return _with_index(rows, self._literal)
@@ -80,10 +84,14 @@ def _index(value_of: Callable[[str], str] = str) -> str:
     return f"{value_of('load_neg')} * {z['z_neg']} + {value_of('load_trend')} * {z['z_trend']}"
 
 
-def _with_index(rows: DataFrame, value_of: Callable[[str], str] = str) -> DataFrame:
+def _scaled(value_of: Callable[[str], str]) -> str:
     low, high = value_of("index_min"), value_of("index_max")
-    scaled = f"100 * ({_index(value_of)} - {low}) / IF({high} = {low}, 1D, {high} - {low})"
-    return rows.withColumns({"crisis_index": F.expr(_index(value_of)), "crisis_index_scaled": F.expr(scaled)})
+    return f"100 * ({_index(value_of)} - {low}) / IF({high} = {low}, 1D, {high} - {low})"
+
+
+def _with_index(rows: DataFrame, value_of: Callable[[str], str] = str) -> DataFrame:
+    formulas = {"crisis_index": _index(value_of), "crisis_index_scaled": _scaled(value_of)}
+    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,7 @@ from dipwatch.operators import features
 from dipwatch.operators.crisis import CrisisFit, expanding_crisis_index, fit_crisis_index
 from dipwatch.operators.series import BY_ENTITY
 from dipwatch.plans.datasets import history, recent
+from dipwatch.plans.history_store import stored_signals
 from dipwatch.runtime import concurrently, local_frame, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE
 from dipwatch.sources.landing import Landing
@@ -70,8 +71,8 @@ def _save_and_reload(spark: SparkSession, bundle: Bundle, output_dir: str | None
     return registry.load(bundle.name)
 
 
-def _signals(spark: SparkSession, input_dir: str) -> DataFrame:
-    return Landing(spark, input_dir).table("signal_history")
+def _signals(spark: SparkSession, input_dir: str, history_dir: str | None = None) -> DataFrame:
+    return stored_signals(spark, history_dir) if history_dir else Landing(spark, input_dir).table("signal_history")
 
 
 def history_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,10 +101,17 @@ def crisis_index_expanding_fit(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def stack_train(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_fit_rows: int = MAX_FIT_ROWS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    history_dir: str | None = None,
 ) -> DataFrame:
-    """Train and save the stacked classifier, and score the held-out companies with the saved bundle."""
-    holdout = _hold_out(_signals(spark, input_dir))
+    """Train and save the stacked classifier, and score the held-out companies with the saved bundle.
+
+    With ``history_dir``, it learns from the history that ``history_extend`` keeps there, tracked games included.
+    """
+    holdout = _hold_out(_signals(spark, input_dir, history_dir))
     trained, _ = train_stack(holdout.training, holdout.fit, max_fit_rows=max_fit_rows)
     bundle = _save_and_reload(spark, holdout.measured(trained), output_dir)
     return holdout.test(bundle).select(
