@@ -32,3 +32,9 @@ def hotfix_answer_sensitivity(
 def signal_staleness(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Show how old the review and search values are that filling carries onto each entity's newest row."""
     return master.signal_ages(recent(spark, input_dir, run_date).attached)
+
+
+def measured_signal_averages(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Show how far gap filling moves the signals' moving averages from those over the measured days alone."""
+    _, span = features.MOVING_AVERAGES["ema_3_neg"]
+    return master.measured_averages(recent(spark, input_dir, run_date).attached, span)

@@ -31,18 +31,27 @@ def has_spec(job: str) -> bool:
 
 def spec_sql(job: str) -> str:
     """One self-contained query for the result of ``job``."""
-    name = SAME_RESULT_AS.get(job, job)
-    parts = ",\n".join(f"{needed} AS MATERIALIZED (\n{_text(needed)})" for needed in _after_inputs(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    return with_specs(f"SELECT * FROM {_files()[SAME_RESULT_AS.get(job, job)].stem}")
+
+
+def with_specs(sql: str) -> str:
+    """A query that selects from the statements and uses their formulas, made self-contained."""
+    query = _expanded(sql)
+    parts = ",\n".join(f"{needed} AS MATERIALIZED (\n{_text(needed)})" for needed in _inputs(query))
+    return f"WITH {parts}\nSELECT * FROM ({query})" if parts else query
+
+
+def _expanded(sql: str) -> str:
+    return re.sub(r"\$([a-z_]+)", lambda formula: _text(formula[1]), sql)
 
 
 @cache
 def _text(name: str) -> str:
-    return re.sub(r"\$([a-z_]+)", lambda formula: _text(formula[1]), _files()[name].read_text(encoding="utf-8"))
+    return _expanded(_files()[name].read_text(encoding="utf-8"))
 
 
 @cache
-def _after_inputs(name: str) -> tuple[str, ...]:
-    """``name`` after all statements that it selects from, directly or not."""
-    inputs = [word for word in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _text(name)) if word in _files()]
-    return tuple(dict.fromkeys([*(needed for word in inputs for needed in _after_inputs(word)), name]))
+def _inputs(sql: str) -> tuple[str, ...]:
+    """The statements that ``sql`` selects from, directly or not, each after its own inputs."""
+    names = [word for word in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql) if word in _files()]
+    return tuple(dict.fromkeys(needed for name in names for needed in (*_inputs(_text(name)), name)))
