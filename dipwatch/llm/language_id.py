@@ -1,4 +1,8 @@
-"""Language identification in two steps: first the family, then one-versus-one linear SVMs among its languages."""
+"""Language identification in two steps: first the family, then one-versus-one linear SVMs among its languages.
+
+The family is chosen by one machine per family against the rest. So the model grows in proportion to the number of
+families, and a text is shown only to those machines and to the ones of the family that wins.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -8,11 +12,11 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dipwatch.llm.arrays import GOLDEN, Ragged
-from dipwatch.llm.tables import id_and_text, one_row_per_id
+from dipwatch.llm.arrays import GOLDEN, Ragged, changes
+from dipwatch.llm.tables import broadcast_if_small, id_and_text, one_row_per_id
 from dipwatch.llm.text import collapse_gaps, eight_bytes, first_bytes, is_letter, text_bytes, text_slices
 from dipwatch.runtime import local_frame
 
@@ -30,23 +34,49 @@ FAMILIES = {
     "malayic": ("id", "ms"),
 }
 
-# At 512 KiB a machine, this bounds the model that is sent to the executors.
-MAX_MACHINES = 512
-
 _FEATURE_BITS = 17
 _GRAM_BYTES = (1, 2, 3, 4)
 _SNIPPET_WORDS = (1, 2, 3, 5, 8, 32)
 # A word with the space after it. Scripts without spaces have words of any length, so each 20 characters count as one.
 _WORD = r"[^\x20\x09-\x0D]{1,20}[\x20\x09-\x0D]?"
 _EPOCHS = 6
+# One side of a machine learns from the words of this many languages at most. More languages share that budget.
+_LANGUAGES_PER_SIDE = 4
+
+_Vector = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages of each family, and a row of ``weights`` for each machine in the order of ``_contests``."""
+    """The languages of each family, and the machines of each of the ``steps``: among families, then within each.
+
+    A step has a column of weights, 512 KiB, for each machine in the order of ``_contests``. So the size of a model
+    follows from its languages alone.
+    """
 
     families: Sequence[Sequence[str]]
-    weights: np.ndarray
+    steps: Sequence[np.ndarray]
+
+    @property
+    def weights(self) -> np.ndarray:
+        """A row for each machine."""
+        return np.hstack(self.steps).T
+
+
+def model_table(spark: SparkSession, model: LanguageModel) -> DataFrame:
+    """A model as a table with a row per step, for saving."""
+    rows = [
+        {"step": number, "languages": members, "weights": step.tobytes()}
+        for number, (members, step) in enumerate(zip([[], *model.families], model.steps, strict=True))
+    ]
+    return local_frame(spark, rows, "step int, languages array<string>, weights binary")
+
+
+def load_model(table: DataFrame) -> LanguageModel:
+    """The model that ``model_table`` was given."""
+    rows = sorted(table.collect(), key=lambda row: row.step)
+    steps = [np.frombuffer(row.weights, np.float32).reshape(1 << _FEATURE_BITS, -1) for row in rows]
+    return LanguageModel([row.languages for row in rows[1:]], steps)
 
 
 def fit_languages(
@@ -61,54 +91,54 @@ def fit_languages(
     At most ``docs_per_language`` documents of each language are used, chosen by a hash of their ids. Each is cut from
     start to end into snippets of 1 to 32 words, because short texts are the hard ones. A language with up to
     ``words_per_language`` words is learned from all its snippets. A larger one gives about that many words, drawn
-    evenly from all over its texts, since a machine's examples must fit in one task. ``cost`` is the SVMs' C.
+    evenly from all over its texts, since a machine's examples must fit in one task. For the same reason, the languages
+    on one side of a machine share four times that many words. ``cost`` is the SVMs' C.
 
-    Rows without a language or a letter teach nothing; if there are no others, the model finds every text
-    undetermined. Ids follow ``one_row_per_id``, and other columns are ignored. Each pair of families, and each pair
-    of languages within one, takes a machine; more than ``MAX_MACHINES`` are refused.
+    There may be any number of languages. Rows without a language or a letter teach nothing; if there are no others,
+    the model finds every text undetermined. Ids follow ``one_row_per_id``, and other columns are ignored.
     """
     spark = docs.sparkSession
-    labelled = one_row_per_id(docs.select("doc_id", "text", "lang")).where(F.col("lang").isNotNull() & _has_letter())
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_MACHINES + 2).collect())
+    labelled = one_row_per_id(docs.select("doc_id", "text", "lang")).where(F.col("lang").isNotNull() & has_letter())
+    sizes = dict(labelled.groupBy("lang").count().collect())
     family_of = {lang: name for name, members in families.items() for lang in members}
     grouped = defaultdict(list)
     for lang in sorted(sizes):
         grouped[family_of.get(lang, (lang,))].append(lang)
-    contests = list(_contests(list(grouped.values())))
-    if len(contests) > MAX_MACHINES:
-        raise ValueError(f"The languages need more than {MAX_MACHINES} machines; group them into fewer families.")
-
-    weights = np.zeros((len(contests), 1 << _FEATURE_BITS), np.float32)
-    if contests:
-        sides = [
-            {"machine": machine, "lang": lang, "sign": sign}
-            for machine, contest in enumerate(contests)
-            for sign, members in zip((1, -1), contest)
-            for lang in members
-        ]
-        examples = _snippets(_sample(labelled, sizes, docs_per_language), words_per_language).join(
-            F.broadcast(local_frame(spark, sides, "machine int, lang string, sign int")), "lang"
+    contests = _contests(list(grouped.values()))
+    steps = [np.zeros((1 << _FEATURE_BITS, len(machines)), np.float32) for machines in contests]
+    sides = [
+        {"step": step, "machine": machine, "lang": lang, "sign": sign, "part": _LANGUAGES_PER_SIDE / len(members)}
+        for step, machines in enumerate(contests)
+        for machine, contest in enumerate(machines)
+        for sign, members in zip((1, -1), contest)
+        for lang in members
+    ]
+    if sides:
+        roles = local_frame(spark, sides, "step int, machine int, lang string, sign int, part double")
+        snippets = _snippets(_sample(labelled, sizes, docs_per_language), words_per_language)
+        examples = snippets.join(broadcast_if_small(roles, F.octet_length("lang")), "lang").where("draw <= part")
+        fitted = examples.groupBy("step", "machine").applyInArrow(
+            lambda rows: _fit_machine(rows, cost), "step int, machine int, weights binary"
         )
-        fitted = examples.groupBy("machine").applyInArrow(
-            lambda rows: _fit_machine(rows, cost), "machine int, weights binary"
-        )
-        for machine, packed in fitted.collect():
-            weights[machine] = np.frombuffer(packed, np.float32)
-    return LanguageModel(list(grouped.values()), weights)
+        for step, machine, packed in fitted.collect():
+            steps[step][:, machine] = np.frombuffer(packed, np.float32)
+    return LanguageModel(list(grouped.values()), steps)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predict from the whole ``text`` alone.
+    """Predict from the whole ``text`` alone, however long it is.
 
     Returns one row per document: ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1, which grows with the
-    narrowest margin at each of the two steps; a step that is a toss-up halves it. Tied votes go to the greater sum
-    of margins, then to the smaller code. A null text, or one without a letter, is ``und`` with score 0. Ids follow
-    ``one_row_per_id``, other columns are ignored, and no rows give no rows.
+    narrowest margin at each of the two steps; a step that is a toss-up halves it. Of tied families the one with the
+    smallest code wins. Tied votes within it go to the greater sum of margins, then to the smaller code. A null text,
+    or one without a letter, is ``und`` with score 0. Ids follow ``one_row_per_id``, other columns are ignored, and no
+    rows give no rows.
     """
+    shared = docs.sparkSession.sparkContext.broadcast((model.families, model.steps))
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            langs, scores = _decide(model, _margins(model.weights, batch["text"]))
+            langs, scores = _decide(LanguageModel(*shared.value), _sparse_vectors(batch["text"]))
             readable = batch["readable"].to_numpy(zero_copy_only=False)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
@@ -116,19 +146,23 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 "score": np.where(readable, scores, 0.0),
             })
 
-    texts = id_and_text(docs).withColumn("readable", _has_letter())
+    texts = id_and_text(docs).withColumn("readable", has_letter())
     return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def _has_letter() -> Column:
+def has_letter() -> Column:
+    """Whether ``text`` has anything to tell a language by."""
     return F.col("text").rlike(r"\p{L}")
 
 
-def _contests(families: Sequence[Sequence[str]]) -> Iterator[tuple[Sequence[str], Sequence[str]]]:
-    """The two sides of each machine: all pairs of families, then all pairs of languages within each family."""
-    yield from combinations(families, 2)
-    for members in families:
-        yield from combinations([[lang] for lang in members], 2)
+def _contests(families: Sequence[Sequence[str]]) -> list[list[tuple[Sequence[str], Sequence[str]]]]:
+    """The two sides of each step's machines: each family against the rest, then the pairs within each family.
+
+    Between two families, the second machine would only mirror the first.
+    """
+    among = [(own, [lang for other in families if other is not own for lang in other]) for own in families]
+    within = (list(combinations([[lang] for lang in members], 2)) for members in families)
+    return [among if len(among) > 2 else among[:-1], *within]
 
 
 def _sample(labelled: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFrame:
@@ -142,7 +176,10 @@ def _sample(labelled: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFr
 
 
 def _snippets(docs: DataFrame, words_per_language: int) -> DataFrame:
-    """Cut whole texts into snippets whose lengths take turns. All those of a language have the same chance to stay."""
+    """Cut whole texts into snippets whose lengths take turns. All those of a language have the same chance to stay.
+
+    Those with a ``draw`` up to some share make up about that share of ``words_per_language``.
+    """
 
     def one_of_each_length(first: Column) -> Column:
         spans = zip(accumulate(_SNIPPET_WORDS, initial=0), _SNIPPET_WORDS)
@@ -152,8 +189,9 @@ def _snippets(docs: DataFrame, words_per_language: int) -> DataFrame:
     split = docs.withColumn("share", share).withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
     firsts = F.sequence(F.lit(1), F.size("words"), F.lit(sum(_SNIPPET_WORDS)))
     snippets = F.posexplode(F.flatten(F.transform(firsts, one_of_each_length))).alias("number", "text")
-    is_drawn = F.xxhash64("doc_id", "number") / 2.0**64 + 0.5 <= F.col("share")
-    return split.select("lang", "doc_id", "share", snippets).where(is_drawn & _has_letter()).select("lang", "text")
+    draw = (F.xxhash64("doc_id", "number") / 2.0**64 + 0.5) / F.col("share")
+    drawn = split.select("lang", "doc_id", "share", snippets).select("lang", "text", draw.alias("draw"))
+    return drawn.where((F.col("draw") <= 1) & has_letter())
 
 
 def _letters(column: pa.Array) -> Ragged:
@@ -182,31 +220,32 @@ def _scales(texts: Ragged) -> np.ndarray:
     return np.maximum(np.sqrt(n_grams), n_grams / 16)
 
 
-def _margins(weights: np.ndarray, column: pa.Array) -> np.ndarray:
+def _sparse_vectors(column: pa.Array) -> list[_Vector]:
+    """Each text's distinct features and their scaled counts."""
     texts = _letters(column)
-    margins = np.zeros((len(weights), len(column)))
-    for features in _features(texts):
-        for sums, machine in zip(margins, weights):
-            sums += np.add.reduceat(machine.take(features), texts.offsets[:-1], dtype=np.float64)
-    return margins / _scales(texts)
+    cell_type = np.min_scalar_type(len(column) << _FEATURE_BITS)
+    firsts = np.arange(len(column) + 1, dtype=cell_type) << _FEATURE_BITS
+    owners = np.repeat(firsts[:-1], texts.lengths)
+    cells = np.concatenate([owners | features.astype(cell_type) for features in _features(texts)])
+    cells.sort()
+    starts = np.flatnonzero(changes(cells))
+    cells, counts = cells[starts], np.diff(starts, append=len(cells))
+    offsets = np.searchsorted(cells, firsts)
+    features = (cells & (1 << _FEATURE_BITS) - 1).astype(np.int32)
+    values = (counts / np.repeat(_scales(texts), np.diff(offsets))).astype(np.float32) * (features > 0)
+    return list(zip(Ragged(features, offsets).rows(), Ragged(values, offsets).rows()))
 
 
-def _sparse_vectors(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in text_slices(rows.to_batches()):
-        texts = _letters(batch["text"])
-        owners = texts.owners << _FEATURE_BITS
-        cells = np.concatenate([(owners | features)[features > 0] for features in _features(texts)])
-        cells, counts = np.unique(cells, return_counts=True)
-        row, features = np.divmod(cells, 1 << _FEATURE_BITS)
-        offsets = np.searchsorted(row, np.arange(len(batch) + 1))
-        values = (counts / _scales(texts)[row]).astype(np.float32)
-        yield from zip(Ragged(features.astype(np.int32), offsets).rows(), Ragged(values, offsets).rows())
+def _margins(step: np.ndarray, vectors: Sequence[_Vector]) -> np.ndarray:
+    """A row for each text, with a column for each machine of a step."""
+    return np.array([np.einsum("f,fm", values, step.take(features, axis=0)) for features, values in vectors], float)
 
 
 def _fit_machine(rows: pa.Table, cost: float) -> pa.Table:
     """Dual coordinate descent for the squared hinge loss (Hsieh and others, 2008)."""
     rows = rows.sort_by([("lang", "ascending"), ("text", "ascending")])
-    vectors, signs = list(_sparse_vectors(rows)), rows["sign"].to_pylist()
+    vectors = [vector for batch in text_slices(rows.to_batches()) for vector in _sparse_vectors(batch["text"])]
+    signs = rows["sign"].to_pylist()
     weights, duals, ridge = np.zeros(1 << _FEATURE_BITS, np.float32), [0.0] * len(rows), 0.5 / cost
     shuffle = np.random.default_rng(0)
     for _ in range(_EPOCHS):
@@ -216,29 +255,43 @@ def _fit_machine(rows: pa.Table, cost: float) -> pa.Table:
             if dual > 0 or gradient < 0:
                 duals[example] = max(dual - gradient / (float(values @ values) + ridge), 0.0)
                 weights[features] += (duals[example] - dual) * sign * values
-    return pa.table({"machine": rows["machine"][:1], "weights": [weights.tobytes()]})
+    return pa.table({"step": rows["step"][:1], "machine": rows["machine"][:1], "weights": [weights.tobytes()]})
 
 
-def _vote(n_classes: int, margins: Iterator[np.ndarray], n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Take the margins of one machine per pair of classes, and return each text's winner and its confidence."""
-    duels = np.zeros((n_texts, n_classes, n_classes))
-    for (first, second), margin in zip(combinations(range(n_classes), 2), margins):
-        duels[:, first, second], duels[:, second, first] = margin, -margin
+def _choose_family(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's family, and half of its lead over the next."""
+    if not margins.shape[1]:
+        return np.zeros(len(margins), int), np.full(len(margins), np.inf)
+    if margins.shape[1] == 1:
+        margins = np.hstack([margins, -margins])
+    second, best = np.sort(margins, axis=1)[:, -2:].T
+    return margins.argmax(axis=1), (best - second) / 2
+
+
+def _vote(n_classes: int, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take the margins of one machine per pair of classes, and return each text's winner and its narrowest margin."""
+    duels = np.zeros((len(margins), n_classes, n_classes))
+    first, second = np.triu_indices(n_classes, 1)
+    duels[:, first, second], duels[:, second, first] = margins, -margins
     votes = (duels > 0).sum(axis=2)
     winners = np.where(votes == votes.max(axis=1, keepdims=True), duels.sum(axis=2), -np.inf).argmax(axis=1)
-    against = np.where(np.arange(n_classes) == winners[:, None], np.inf, duels[np.arange(n_texts), winners])
-    return winners, (1 + np.tanh(2 * against.min(axis=1))) / 2
+    against = np.where(np.arange(n_classes) == winners[:, None], np.inf, duels[np.arange(len(margins)), winners])
+    return winners, against.min(axis=1)
+
+
+def _confidence(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(2 * margins)) / 2
 
 
-def _decide(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    n_texts, machines = margins.shape[1], iter(margins)
-    langs = np.full(n_texts, UNDETERMINED, object)
+def _decide(model: LanguageModel, vectors: Sequence[_Vector]) -> tuple[np.ndarray, np.ndarray]:
+    langs = np.full(len(vectors), UNDETERMINED, object)
     if not model.families:
-        return langs, np.zeros(n_texts)
-    family, scores = _vote(len(model.families), machines, n_texts)
-    for number, members in enumerate(model.families):
-        winners, confidence = _vote(len(members), machines, n_texts)
-        chosen = family == number
-        langs[chosen] = np.array(members, object)[winners[chosen]]
-        scores[chosen] *= confidence[chosen]
+        return langs, np.zeros(len(vectors))
+    families, leads = _choose_family(_margins(model.steps[0], vectors))
+    scores = _confidence(leads)
+    for family in np.unique(families):
+        members, chosen = model.families[family], np.flatnonzero(families == family)
+        winners, narrowest = _vote(len(members), _margins(model.steps[family + 1], [vectors[row] for row in chosen]))
+        langs[chosen] = np.array(members, object)[winners]
+        scores[chosen] *= _confidence(narrowest)
     return langs, scores

@@ -1,34 +1,46 @@
 """The corpus operators as steps from documents to documents.
 
 Every stage takes a session, the documents and the input folder. It keeps the columns that it is given, whatever
-their names, applies the id rule of ``one_row_per_id``, and turns no rows into no rows.
+their names, applies the id rule of ``one_row_per_id``, and turns no rows into no rows. Very long texts are judged
+whole, like any others.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipwatch.functions.evaluation import computed_once
 from dipwatch.llm.decontamination import leaked_items
-from dipwatch.llm.language_id import UNDETERMINED, fit_languages, predict_languages
+from dipwatch.llm.language_id import UNDETERMINED, fit_languages, has_letter, load_model, predict_languages
 from dipwatch.llm.line_dedup import remove_repeated_lines
 from dipwatch.llm.near_dedup import near_duplicates
 from dipwatch.llm.queries import read_table, standard_mix
 from dipwatch.llm.tables import broadcast_if_small, one_row_per_id, quoted, write_table
 from dipwatch.runtime import scratch_dir
+from dipwatch.sources import files
+
+log = logging.getLogger(__name__)
 
 # Between the score of a toss-up at both steps, 0.25, and that of a sure family with an unsure language, 0.5.
 MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those whose language cannot be told.
+    """Drop the documents whose language cannot be told, among them null texts and texts without a letter.
 
-    Null texts and texts without a letter go, and so does everything if no document is labelled. A document without
-    a label is judged like any other, and ``lang`` is left as it is.
+    The model is the folder's ``language_model`` table if there is one, and else learned from the labelled documents.
+    A document without a label is judged like any other, and ``lang`` is left as it is. With neither a model nor a
+    label there is no ground to reject a text that has letters, so all those stay, and a warning says so.
     """
     docs = one_row_per_id(docs)
+    given = f"{input_dir}/language_model.parquet"
+    model = load_model(spark.read.parquet(given)) if files.exists(spark, given) else fit_languages(docs)
+    if not model.families:
+        log.warning("No document has a language and %s has no language_model, so languages are not checked.", input_dir)
+        return docs.where(has_letter())
     unsure = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SCORE)
-    return _without(docs, predict_languages(docs, fit_languages(docs)).where(unsure))
+    return _without(docs, predict_languages(docs, model).where(unsure))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

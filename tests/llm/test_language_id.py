@@ -1,10 +1,17 @@
 """Language identification on held-out documents and odd texts."""
 
+import math
+import random
+import re
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dipwatch.llm.language_id import _snippets, fit_languages, predict_languages
+from dipwatch.llm import language_id, stages
+from dipwatch.llm.language_id import FAMILIES, LanguageModel, _snippets, fit_languages, predict_languages
 from dipwatch.llm.queries import document_languages, read_table
 from tests.llm.corpora import by_id, frame
 
@@ -81,3 +88,55 @@ def test_only_a_language_beyond_the_budget_is_thinned_and_that_evenly(spark):
     whole, thinned = ([int(w[1:]) for row in snippets if row.lang == lang for w in row.text.split()] for lang in texts)
     assert sorted(whole) == list(range(9000))
     assert np.bincount(np.array(thinned) // 30_000).tolist() == pytest.approx([10_000, 10_000], rel=0.15)
+
+
+def test_a_hundred_languages_are_told_apart(spark):
+    draw, listed = random.Random(1), [lang for members in FAMILIES.values() for lang in members]
+    langs = listed + [f"x{number}" for number in range(100 - len(listed))]
+    # Each language is made up of syllables of its own.
+    syllables = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(8)] for _ in langs]
+    texts = {n: " ".join("".join(draw.choices(syllables[n % 100], k=2)) for _ in range(51)) for n in range(200)}
+    docs = frame(spark, texts).withColumn("lang", F.get(F.lit(langs), (F.col("doc_id") % 100).cast("int")))
+    model = fit_languages(docs.where("doc_id < 100"))
+    assert model.steps[0].shape[1] == len(model.families) == 64
+    result = by_id(predict_languages(docs.where("doc_id >= 100"), model))
+    assert [result[doc_id]["lang_pred"] for doc_id in range(100, 200)] == langs
+
+
+def plain_prediction(model, text):
+    data = f" {' '.join(re.findall('[a-zé]+', text.lower()))} ".encode()
+    grams = [data[at : at + n] for n in (1, 2, 3, 4) for at in range(len(data) - n + 1)]
+    features = [int.from_bytes(gram, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 47 for gram in grams if gram != b" "]
+    scale = max(math.sqrt(4 * len(data)), len(data) / 4)
+    among, *within = ([sum(float(w[f]) for f in features if f) / scale for w in step.T] for step in model.steps)
+    family = among.index(max(among))
+    duels = {lang: [] for lang in model.families[family]}
+    for (first, second), margin in zip(combinations(duels, 2), within[family]):
+        duels[first].append(margin)
+        duels[second].append(-margin)
+    lang = max(duels, key=lambda one: (sum(margin > 0 for margin in duels[one]), sum(duels[one])))
+    leads = ((max(among) - sorted(among)[-2]) / 2, min(duels[lang], default=math.inf))
+    return lang, math.prod((1 + math.tanh(2 * lead)) / 2 for lead in leads)
+
+
+@pytest.mark.parametrize("spread", [1, 0], ids=["random", "all tied"])
+def test_features_margins_and_votes_match_plain_python(spread):
+    draw, families = np.random.default_rng(2), [["a", "b", "c", "d"], ["e"], ["f", "g"]]
+    steps = [spread * draw.standard_normal((1 << 17, n_machines), np.float32) for n_machines in (3, 6, 0, 1)]
+    texts = ["x" + "".join(draw.choice(list("abcDé 1."), size)) for size in range(0, 300, 3)]
+    model = LanguageModel(families, steps)
+    langs, scores = language_id._decide(model, language_id._sparse_vectors(pa.array(texts)))
+    expected = [plain_prediction(model, text) for text in texts]
+    assert list(langs) == [lang for lang, _ in expected]
+    assert list(scores) == pytest.approx([score for _, score in expected], abs=1e-5)
+
+
+def test_unlabelled_documents_are_judged_by_a_given_model_or_else_kept(spark, docs, model, tmp_path, caplog):
+    raw, folder = docs.withColumn("lang", F.lit(None).cast("string")), str(tmp_path)
+    assert stages.keep_identified_languages(spark, raw, folder).count() == docs.where(language_id.has_letter()).count()
+    assert "languages are not checked" in caplog.text
+    undecided = LanguageModel(model.families, [0 * step for step in model.steps])
+    language_id.model_table(spark, undecided).write.parquet(f"{folder}/language_model.parquet")
+    assert stages.keep_identified_languages(spark, raw, folder).isEmpty()
+    reloaded = language_id.load_model(language_id.model_table(spark, model))
+    assert reloaded.families == model.families and np.array_equal(reloaded.weights, model.weights)
