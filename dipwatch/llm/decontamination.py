@@ -1,8 +1,7 @@
 """Finding benchmark items in documents by greedy string tiling (Wise 1993), also when their parts are reordered."""
 
 import heapq
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,16 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dipwatch.llm.arrays import GOLDEN, Ragged, offsets_of, true_runs
+from dipwatch.llm.arrays import GOLDEN, Ragged, offsets_of, ranges, true_runs
 from dipwatch.llm.tables import Workspace, broadcast_if_small, group_totals, id_and_text
-from dipwatch.llm.text import gram_hashes, plain_words, text_slices
+from dipwatch.llm.text import gram_hashes, plain_words, text_slices, tokens_per_word
 
 _MAX_FILTER_BITS = 27
 _ITEMS_PER_ROW = 256
 _TILE = pa.struct([("item_start", pa.int64()), ("doc_start", pa.int64()), ("length", pa.int64())])
-_TILINGS = (
-    "doc_id long, item long, item_words long, tiles array<struct<item_start: long, doc_start: long, length: long>>"
-)
+_TILINGS = """
+    doc_id long, doc_words long, item long, item_words long, per_word long,
+    tiles array<struct<item_start: long, doc_start: long, length: long>>"""
+_SEEDS = "item long, words long, per_word long, width long, start long, seed long"
+_MAX_COMPARISONS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,18 @@ class Tiling:
 
     A *tile* is a match of at least ``min_tile`` words, and no word lies in two tiles. An item has leaked if tiles
     cover ``coverage_percent`` of it, or if a single one has ``long_tile`` words.
+
+    An item shorter than a tile is one tile, and must be found whole. Fewer than ``min_embedded`` words occur in any
+    text by chance, so such an item must also make up ``coverage_percent`` of the document.
+
+    Scripts without spaces are matched character by character. For their items these lengths are multiplied by the
+    characters that make a word: 2 in Chinese and Japanese, and 4 in Thai and its neighbours.
     """
 
     min_tile: int = 5
     coverage_percent: int = 50
     long_tile: int = 13
+    min_embedded: int = 3
 
     def __post_init__(self):
         if not 0 < self.min_tile <= self.long_tile or not 0 < self.coverage_percent <= 100:
@@ -42,6 +50,11 @@ class Tiling:
     def words_to_cover(self, item_words: Column) -> Column:
         return F.ceil(item_words * self.coverage_percent / 100)
 
+    def longest_document(self, item_words: Column, per_word: Column) -> Column:
+        """The most words that a document can have and still leak an item."""
+        is_tiny = item_words < self.min_embedded * per_word
+        return F.when(is_tiny, F.floor(item_words * 100 / self.coverage_percent)).otherwise(np.iinfo(np.int64).max)
+
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tiling()) -> DataFrame:
     """Find every pair of a document and an item of ``benchmark`` (``item_id``, ``text``) that it leaks.
@@ -49,18 +62,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tilin
     Words are runs of letters and digits in lower case, so spacing and punctuation do not hide a leak.
 
     Returns ``doc_id``, ``item_id``, ``item_words``, ``covered_words``, ``coverage`` and ``tiles``, longest first,
-    with positions in words. Null texts and those shorter than a tile match nothing. Items with the same text count
-    once, under their smallest id; item ids may repeat or be null. Document ids follow ``one_row_per_id``, other
-    columns are ignored, and an empty table on either side gives no rows.
+    with positions in words, or in characters where there are no spaces. Null texts and those without a word match
+    nothing, and very long ones are searched whole. Items with the same text count once, under their smallest id; item
+    ids may repeat or be null. Document ids follow ``one_row_per_id``, other columns are ignored, and an empty table on
+    either side gives no rows.
     """
     texts = id_and_text(docs)
     with Workspace(docs.sparkSession, "leaks") as work:
         distinct = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
         items = work.save(distinct.withColumn("item", F.monotonically_increasing_id()))
-        seeds = work.save(
-            items.mapInArrow(partial(_item_seeds, n=settings.min_tile), "item long, words long, start long, seed long")
-        )
-        find = partial(_document_seeds, n=settings.min_tile, bitmap=_seed_bitmap(seeds))
+        seeds = work.save(items.mapInArrow(partial(_item_seeds, min_tile=settings.min_tile), _SEEDS))
+        reach = seeds.groupBy("width").agg(F.max(settings.longest_document(F.col("words"), F.col("per_word"))))
+        find = partial(_document_seeds, longest_by_width=dict(reach.collect()), bitmap=_seed_bitmap(seeds))
         hits = work.save(texts.mapInArrow(find, "doc_id long, seed long").distinct())
         pairs = hits.join(work.save(_telling_seeds(seeds, hits, settings)), "seed").select("doc_id", "item").distinct()
         suspects = work.save(
@@ -76,7 +89,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tilin
         )
         covered = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda so_far, length: so_far + length)
         enough = covered >= settings.words_to_cover(F.col("item_words"))
-        leaks = tilings.where(enough | (F.array_max("tiles.length") >= settings.long_tile))
+        is_long = F.array_max("tiles.length") >= settings.long_tile * F.col("per_word")
+        stands_out = F.col("doc_words") <= settings.longest_document(F.col("item_words"), F.col("per_word"))
+        leaks = tilings.where((enough | is_long) & stands_out)
         return work.keep(
             leaks.join(items.select("item", "item_id"), "item").select(
                 "doc_id",
@@ -108,17 +123,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, settings: Tiling = Tili
     )
 
 
-def _item_seeds(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+def _item_seeds(batches: Iterable[pa.RecordBatch], min_tile: int) -> Iterator[pa.RecordBatch]:
+    """Every run of words that is as wide as its item's shortest tile."""
     for batch in text_slices(batches):
         words = plain_words(batch["text"])
-        seeds = gram_hashes(words, n)
-        rows = seeds.owners
-        yield pa.record_batch({
-            "item": batch["item"].take(rows),
-            "words": words.lengths[rows],
-            "start": np.arange(len(rows)) - seeds.offsets[rows],
-            "seed": seeds.values.view(np.int64),
-        })
+        per_word = tokens_per_word(batch["text"], words)
+        widths = np.minimum(min_tile * per_word, words.lengths)
+        for width in np.unique(widths[widths > 0]).tolist():
+            seeds = gram_hashes(words, width)
+            chosen = np.flatnonzero(widths[seeds.owners] == width)
+            rows = seeds.owner_of(chosen)
+            yield pa.record_batch({
+                "item": batch["item"].take(rows),
+                "words": words.lengths[rows],
+                "per_word": per_word[rows],
+                "width": widths[rows],
+                "start": chosen - seeds.offsets[rows],
+                "seed": seeds.values[chosen].view(np.int64),
+            })
 
 
 def _seed_bitmap(seeds: DataFrame) -> np.ndarray:
@@ -131,13 +153,17 @@ def _seed_bitmap(seeds: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _document_seeds(batches: Iterable[pa.RecordBatch], n: int, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _document_seeds(
+    batches: Iterable[pa.RecordBatch], longest_by_width: Mapping[int, int], bitmap: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        grams = gram_hashes(plain_words(batch["text"]), n)
-        seeds = grams.values.view(np.int64)
-        found = np.flatnonzero((bitmap[(seeds >> 6) & (len(bitmap) - 1)] >> (seeds & 63)) & 1)
-        if len(found):
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(grams.owner_of(found)), "seed": seeds[found]})
+        words = plain_words(batch["text"])
+        for width, longest in longest_by_width.items():
+            grams = gram_hashes(words.where(np.repeat(words.lengths <= longest, words.lengths)), width)
+            seeds = grams.values.view(np.int64)
+            found = np.flatnonzero((bitmap[(seeds >> 6) & (len(bitmap) - 1)] >> (seeds & 63)) & 1)
+            if len(found):
+                yield pa.record_batch({"doc_id": batch["doc_id"].take(grams.owner_of(found)), "seed": seeds[found]})
 
 
 def _telling_seeds(seeds: DataFrame, hits: DataFrame, settings: Tiling) -> DataFrame:
@@ -146,24 +172,28 @@ def _telling_seeds(seeds: DataFrame, hits: DataFrame, settings: Tiling) -> DataF
     Every leak still shares a seed that is left, but a stock phrase no longer pairs many items with many documents.
     """
     found = seeds.join(group_totals(hits, ["seed"], F.count("*").alias("docs")), "seed")
-    word = F.explode(F.sequence("start", F.col("start") + settings.min_tile - 1))
-    words = found.withColumn("word", word).groupBy("item", "words", "word").agg(F.max("docs").alias("most_docs"))
-    needed = F.least(settings.words_to_cover(F.col("words")), F.lit(settings.long_tile))
+    word = F.explode(F.sequence("start", F.col("start") + F.col("width") - 1))
+    needed = F.least(settings.words_to_cover(F.col("words")), settings.long_tile * F.col("per_word")).alias("needed")
+    words = found.withColumn("word", word).groupBy("item", needed, "word").agg(F.max("docs").alias("most_docs"))
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("most_docs")))
-    limits = words.withColumn("place", place).where(F.col("place") == needed).select("item", "most_docs")
+    limits = words.withColumn("place", place).where("place = needed").select("item", "most_docs")
     return found.join(limits, "item").where("docs <= most_docs").select("item", "seed").distinct()
 
 
 def _tile_rows(batches: Iterable[pa.RecordBatch], min_tile: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        docs, items = list(plain_words(batch["text"]).rows()), batch["items"].flatten()
+        doc_words, items = plain_words(batch["text"]), batch["items"].flatten()
         rows = np.repeat(np.arange(len(batch)), batch["items"].value_lengths().to_numpy())
-        item_words = plain_words(items.field("text"))
-        tiles = [greedy_tiles(words, docs[row], min_tile) for row, words in zip(rows, item_words.rows())]
+        docs, item_words = list(doc_words.rows()), plain_words(items.field("text"))
+        per_word = tokens_per_word(items.field("text"), item_words)
+        widths = np.minimum(min_tile * per_word, item_words.lengths).tolist()
+        tiles = [greedy_tiles(words, docs[row], width) for row, words, width in zip(rows, item_words.rows(), widths)]
         yield pa.record_batch({
             "doc_id": batch["doc_id"].take(rows),
+            "doc_words": doc_words.lengths[rows],
             "item": items.field("item"),
             "item_words": item_words.lengths,
+            "per_word": per_word,
             "tiles": pa.array(tiles, pa.list_(_TILE)),
         })
 
@@ -183,6 +213,10 @@ class _Tokens:
         starts = np.flatnonzero(marks[length:] == marks[:-length])
         return starts, (self._sums[starts + length] - self._sums[starts]) * self._inverse_powers[starts]
 
+    def fenced(self, fence: int, width: int) -> np.ndarray:
+        """The words with ``fence`` in place of marked ones, and ``width`` more of it after the end."""
+        return np.append(np.where(self.marked, np.uint64(fence), self.words), np.full(width, fence, np.uint64))
+
 
 def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
     """Mark the longest match of unmarked words again and again; ties go to the earlier place in item, then document.
@@ -191,16 +225,18 @@ def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_tile: int) -
     scan to scan, so long matches are marked before their many short parts are looked at.
     """
     item, doc, tiles = _Tokens(item_words), _Tokens(doc_words), []
-    for power in reversed(range((min(len(item_words), len(doc_words)) // min_tile).bit_length())):
+    room = min(len(item_words), len(doc_words))
+    for power in reversed(range((room // min_tile).bit_length())):
         search = min_tile << power
         queue = sorted(_maximal_matches(item, doc, search))
-        while queue:
+        while queue and room >= search:
             negative_length, at, to = heapq.heappop(queue)
             length = -negative_length
             free = ~(item.marked[at : at + length] | doc.marked[to : to + length])
             if free.all():
                 item.marked[at : at + length] = doc.marked[to : to + length] = True
                 tiles.append((at, to, length))
+                room -= length
             elif free.sum() >= search:
                 for start, end in np.transpose(true_runs(Ragged(free, np.array([0, length])))).tolist():
                     if end - start >= search:
@@ -209,24 +245,38 @@ def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_tile: int) -
 
 
 def _maximal_matches(item: _Tokens, doc: _Tokens, search: int) -> Iterator[tuple[int, int, int]]:
-    """The matches of at least ``search`` unmarked words, as their negated length and their two starts."""
+    """The matches of at least ``search`` unmarked words, as their negated length and their two starts.
+
+    No match has twice as many words, or the scan before would have taken it. Comparing that many verifies the hashes.
+    """
     item_starts, item_hashes = item.free_windows(search)
     if not len(item_starts):
         return
-    starts_by_hash = defaultdict(list)
-    for start, value in zip(item_starts.tolist(), item_hashes.tolist()):
-        starts_by_hash[value].append(start)
     doc_starts, doc_hashes = doc.free_windows(search)
     shared = np.isin(doc_hashes, item_hashes)
-    reached: dict[int, int] = {}
-    for to, value in zip(doc_starts[shared].tolist(), doc_hashes[shared].tolist()):
-        for at in starts_by_hash[value]:
-            if reached.get(to - at, 0) > to:
-                continue
-            room = min(len(item.words) - at, len(doc.words) - to)
-            here, there = slice(at, at + room), slice(to, to + room)
-            stops = (item.words[here] != doc.words[there]) | item.marked[here] | doc.marked[there]
-            length = int(stops.argmax()) if stops.any() else room
-            reached[to - at] = to + length
-            if length >= search:
-                yield -length, at, to
+    if not shared.any():
+        return
+    steps, doc_starts = np.arange(2 * search), doc_starts[shared]
+    here, there = item.fenced(0, len(steps)), doc.fenced(1, len(steps))
+    own, other = _match_starts(item_hashes, here[item_starts - 1], doc_hashes[shared], there[doc_starts - 1])
+    for some in np.array_split(np.arange(len(own)), len(own) * len(steps) // _MAX_COMPARISONS + 1):
+        at, to = item_starts[own[some]], doc_starts[other[some]]
+        lengths = (here[at[:, None] + steps] != there[to[:, None] + steps]).argmax(axis=1)
+        yield from map(tuple, np.column_stack([-lengths, at, to])[lengths >= search].tolist())
+
+
+def _match_starts(
+    hashes: np.ndarray, before: np.ndarray, other_hashes: np.ndarray, other_before: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of equal windows with different words before them. All other equal pairs only go on with a match.
+
+    Those lie side by side once windows are sorted by both values, and so are skipped without being listed.
+    """
+    window = np.unique(np.concatenate([hashes, other_hashes]), return_inverse=True)[1] << 32
+    keys = window | np.unique(np.concatenate([before, other_before]), return_inverse=True)[1]
+    window, keys, others = window[: len(hashes)], keys[: len(hashes)], keys[len(hashes) :]
+    order = np.argsort(others)
+    starts = np.searchsorted(others[order], np.concatenate([window, keys + 1]))
+    ends = np.searchsorted(others[order], np.concatenate([keys, window + (1 << 32)]))
+    found = ranges(starts, ends - starts)
+    return found.owners % len(hashes), order[found.values]

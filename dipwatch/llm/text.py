@@ -14,6 +14,21 @@ SLICE_BYTES = 1 << 18
 _SPACE = np.uint8(0x20)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
+# Blocks of scripts without spaces, each with about how many characters make a word. 0 marks full-width punctuation.
+_UNSPACED_BLOCKS = np.array([
+    (0x0E00, 0x109F, 4),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x17FF, 4),  # Khmer
+    (0x3040, 0x30FF, 2),  # Hiragana, Katakana
+    (0x3400, 0x9FFF, 2),  # Han
+    (0xF900, 0xFAFF, 2),  # Han compatibility forms
+    (0xFF00, 0xFF0F, 0),
+    (0xFF1A, 0xFF20, 0),
+    (0xFF3B, 0xFF40, 0),
+    (0xFF5B, 0xFF65, 0),
+    (0xFF66, 0xFF9F, 2),  # Half-width Katakana
+    (0x20000, 0x3FFFF, 2),  # Han extensions
+])
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of about ``SLICE_BYTES``, so that per-byte arrays stay small."""
@@ -103,9 +118,37 @@ def spaced_words(column: pa.Array | pa.ChunkedArray) -> Ragged:
 
 
 def plain_words(column: pa.Array | pa.ChunkedArray) -> Ragged:
-    """The hashes of each text's runs of letters and digits, so that case and punctuation do not matter."""
-    texts = text_bytes(pc.utf8_lower(column))
-    return _word_hashes(texts, is_letter(texts.values) | is_digit(texts.values))
+    """The hashes of each text's runs of letters and digits, so that case and punctuation do not matter.
+
+    In a script without spaces, each character stands by itself.
+    """
+    data, offsets = text_bytes(pc.utf8_lower(column))
+    inside = is_letter(data) | is_digit(data)
+    firsts, sizes, per_word = _unspaced_characters(data)
+    inside[ranges(firsts[per_word == 0], sizes[per_word == 0]).values] = False
+    starts, ends = true_runs(Ragged(inside, np.sort(np.concatenate([offsets, firsts, firsts + sizes]))))
+    return Ragged(span_hashes(data, starts, ends), np.searchsorted(starts, offsets))
+
+
+def tokens_per_word(column: pa.Array, words: Ragged) -> np.ndarray:
+    """How many of each text's ``plain_words`` make a word, rounded: 1 with spaces, 2 in Chinese and 4 in Thai."""
+    texts = text_bytes(column)
+    firsts, _, per_word = _unspaced_characters(texts.values)
+    surplus = np.bincount(texts.owner_of(firsts), 1 - 1 / np.maximum(per_word, 1), len(column))
+    n_tokens = np.maximum(words.lengths, 1)
+    return np.rint(n_tokens / (n_tokens - surplus)).astype(np.int64)
+
+
+def _unspaced_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first byte and the size of each character in ``_UNSPACED_BLOCKS``, and its block's characters per word."""
+    firsts = np.flatnonzero(data >= 0xE0)
+    sizes = 3 + (data[firsts] >= 0xF0)
+    code = data[firsts].astype(np.int64) & 0x0F
+    for place in (1, 2, 3):
+        code = np.where(place < sizes, code << 6 | data.take(firsts + place, mode="clip") & 0x3F, code)
+    low, high, per_word = _UNSPACED_BLOCKS[np.searchsorted(_UNSPACED_BLOCKS[:, 0], code, "right") - 1].T
+    listed = (low <= code) & (code <= high) & (firsts + sizes <= len(data))
+    return firsts[listed], sizes[listed], per_word[listed]
 
 
 def _word_hashes(texts: Ragged, inside: np.ndarray) -> Ragged:

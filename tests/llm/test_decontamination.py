@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dipwatch.llm.arrays import mix
-from dipwatch.llm.decontamination import contamination, greedy_tiles, leaked_items
+from dipwatch.llm.decontamination import Tiling, _match_starts, contamination, greedy_tiles, leaked_items
 from dipwatch.runtime import local_frame
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, frame, numbered, words
 
@@ -79,3 +79,40 @@ def test_case_punctuation_and_odd_items_hide_nothing(spark):
         (4, False, 0, None, 0.0, 0),
     ]
     assert leaked_items(frame(spark, texts), benchmark_of(spark, [])).isEmpty()
+
+
+def test_items_without_spaces_and_short_items_are_found(spark):
+    # Questions and sentences that are made up for the test.
+    chinese = ("哪一条河流穿过这座古老的城市", "它最后流入哪一片大海")
+    thai = ("แม่น้ำสายใดไหลผ่านเมืองเก่าแห่งนี้", "และสุดท้ายไหลลงสู่ทะเลแห่งใด")
+    items = [(1, "，".join(chinese) + "？"), (2, "".join(thai)), (3, "Who wrote the Iliad?"), (4, "old town")]
+    texts = {
+        items[0][1]: 1,
+        f"请问{chinese[1]}。还有,{chinese[0]}呢": 1,
+        f"คำถาม{items[1][1]}ครับ": 2,
+        f"{thai[1]}หรือ{thai[0]}": 2,
+        "The quiz began: who wrote the Iliad, and when?": 3,
+        "Old town!": 4,
+        "这座城市很古老，哪一片大海最后有一条河流": None,
+        "เมืองเก่ามีแม่น้ำสายเล็กไหลผ่านและทะเลแห่งนี้ไหลลงสู่สุดท้าย": None,
+        "Who wrote the play?": None,
+        "We walked through the old town.": None,
+    }
+    docs, benchmark = frame(spark, dict(enumerate(texts))), benchmark_of(spark, items)
+    result = by_id(contamination(docs, benchmark))
+    found = [(result[doc_id]["item_id"], result[doc_id]["coverage"]) for doc_id in range(len(texts))]
+    assert found == [(item_id, float(item_id is not None)) for item_id in texts.values()]
+    assert leaked_items(docs, benchmark, Tiling(min_embedded=1)).where("item_id = 4").count() == 2
+
+
+def test_of_items_that_are_covered_alike_the_smallest_is_reported(spark):
+    items = [(9, "one two three four five"), (8, "six seven eight nine ten")]
+    row = contamination(frame(spark, {1: f"{items[0][1]} {items[1][1]}"}), benchmark_of(spark, items)).first()
+    assert (row.n_items, row.item_id) == (2, 8)
+
+
+def test_a_repeated_word_starts_a_linear_number_of_matches():
+    item, doc = np.full(200, 7, np.uint64), np.full(200_000, 7, np.uint64)
+    own, _ = _match_starts(item, np.append(np.uint64(0), item[1:]), doc, np.append(np.uint64(1), doc[1:]))
+    assert len(own) == len(item) + len(doc) - 1
+    assert greedy_tiles(item, doc, 5) == [(0, 0, 200)]
