@@ -59,8 +59,9 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     come from the bands, are screened on their whole signatures, and are confirmed on their full sets.
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it is connected to)
-    and ``kept``. A text shorter than a shingle is one shingle. A null text, or one without words, has none and is
-    linked with nothing. Ids follow ``one_row_per_id``, other columns are ignored, and no rows give no rows.
+    and ``kept``. A text shorter than a shingle is one shingle, and a very long one counts whole. A null text, or one
+    without words, has none and is linked with nothing. Ids follow ``one_row_per_id``, other columns are ignored, and
+    no rows give no rows.
     """
     texts = id_and_text(docs)
     with Workspace(docs.sparkSession, "near-dedup") as work:
@@ -161,16 +162,12 @@ def _seats_with_leaders(followers: DataFrame) -> DataFrame:
     return seats.withColumns({"other_block": F.col("block"), "component": F.col("doc_id")})
 
 
-def _in_mixed_groups(members: DataFrame, keys: list[str]) -> DataFrame:
-    """The members of groups that hold several components, with the size of the group and of its largest one."""
-    parts = members.groupBy(*keys, "component").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
-    groups = group_totals(
-        parts,
-        keys,
-        F.sum("docs").alias("docs"),
-        F.sum("shingles").alias("shingles"),
-        F.max(F.struct("docs", "shingles", "component")).alias("largest"),
-    )
+def _in_mixed_groups(members: DataFrame, keys: list[str], **sums: Column) -> DataFrame:
+    """The members of groups that hold several components, with the group's size, its largest one and its ``sums``."""
+    sums = {"docs": F.lit(1), "shingles": F.col("n_shingles"), **sums}
+    parts = members.groupBy(*keys, "component").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    largest = F.max(F.struct("docs", "shingles", "component")).alias("largest")
+    groups = group_totals(parts, keys, *(F.sum(name).alias(name) for name in sums), largest)
     return members.join(groups.where("docs > largest.docs"), keys)
 
 
@@ -187,7 +184,9 @@ def _pools(followers: DataFrame) -> DataFrame:
 def _within_reach(work: Workspace, texts: DataFrame, pools: DataFrame, settings: MinHash) -> DataFrame:
     """Leave out the documents that share too few shingles with all other components together to be linked to one.
 
-    This empties the buckets that a passage of many otherwise unlike documents has crowded.
+    This empties the buckets that a passage of many otherwise unlike documents has crowded. The smaller set of a link
+    needs even more: ``2t / (1 + t)`` of it is shared at threshold ``t``. A document that falls short of that is
+    ``passive``, and no two passive ones are linked. Pages of one template that stay under the threshold are all so.
     """
     members = work.save(pools.select("doc_id", "component").distinct())
     shingles = work.save(
@@ -197,7 +196,9 @@ def _within_reach(work: Workspace, texts: DataFrame, pools: DataFrame, settings:
     )
     holders = group_totals(shingles, ["shingle"], (F.min("component") < F.max("component")).alias("several"))
     shared = shingles.join(holders.where("several"), "shingle", "left_semi").groupBy("doc_id").count()
-    return pools.join(shared, "doc_id").where(100 * F.col("count") >= settings.threshold_percent * F.col("n_shingles"))
+    count, needed = F.col("count"), settings.threshold_percent * F.col("n_shingles")
+    reached = pools.join(shared, "doc_id").where(100 * count >= needed)
+    return reached.withColumn("passive", (100 + settings.threshold_percent) * count < 2 * needed)
 
 
 def _shingle_rows(batches: Iterable[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
@@ -208,14 +209,26 @@ def _shingle_rows(batches: Iterable[pa.RecordBatch], n_words: int) -> Iterator[p
 
 
 def _seats_across_components(pools: DataFrame, settings: MinHash) -> DataFrame:
-    """Seat the blocks of a pool so that any two members meet, unless both are of its largest component."""
-    largest_docs, largest_shingles = F.col("largest.docs"), F.col("largest.shingles")
-    n_inner = _n_blocks(largest_docs, largest_shingles, settings)
-    n_outer = _n_blocks(F.col("docs") - largest_docs, F.col("shingles") - largest_shingles, settings)
-    inner, draw = F.col("component") == F.col("largest.component"), F.xxhash64("doc_id")
+    """Seat the blocks of a pool so that any two members meet, unless both are *inner* ones.
+
+    Those need not meet: they are the pool's largest component, or its passive members if these are more.
+    """
+    passive = F.col("passive").cast("long")
+    mixed = _in_mixed_groups(pools, ["leader"], passive_docs=passive, passive_shingles=passive * F.col("n_shingles"))
+    inner, inner_docs, inner_shingles = (
+        F.expr(f"IF(passive_docs > largest.docs, {if_passive}, {if_largest})")
+        for if_passive, if_largest in (
+            ("passive", "component = largest.component"),
+            ("passive_docs", "largest.docs"),
+            ("passive_shingles", "largest.shingles"),
+        )
+    )
+    n_inner = _n_blocks(inner_docs, inner_shingles, settings)
+    n_outer = _n_blocks(F.col("docs") - inner_docs, F.col("shingles") - inner_shingles, settings)
+    draw = F.xxhash64("doc_id")
     own = F.when(inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
     met = F.sequence(F.lit(0).cast("long"), F.when(inner, n_outer).otherwise(n_outer + n_inner) - 1)
-    return _in_mixed_groups(pools, ["leader"]).withColumn("own", own).withColumn("met", F.explode(met)).select(
+    return mixed.where(F.col("docs") > inner_docs).withColumn("own", own).withColumn("met", F.explode(met)).select(
         F.lit(0).alias("band"),
         "leader",
         F.least("own", "met").alias("block"),

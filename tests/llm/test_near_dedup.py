@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from dipwatch.llm import near_dedup
 from dipwatch.llm.components import connected_components
 from dipwatch.llm.near_dedup import MinHash, near_duplicates
 from dipwatch.llm.tables import Workspace
@@ -50,6 +51,22 @@ def test_groups_match_the_similarity_of_all_pairs(spark, block_docs):
     }
 
 
+def test_pages_of_one_template_cost_linear_work_and_hide_no_link(spark, monkeypatch):
+    draw, n_seats, seat = random.Random(6), [], near_dedup._seats_across_components
+    template = words(draw, 104)
+    pages = [template + words(draw, 20) for _ in range(1500)]
+    texts = dict(enumerate(map(" ".join, [*pages, pages[-1][:112] + words(draw, 12)])))
+
+    def counted(pools, settings):
+        n_seats.append(seat(pools, settings).count())
+        return seat(pools, settings)
+
+    monkeypatch.setattr(near_dedup, "_seats_across_components", counted)
+    dropped = near_duplicates(frame(spark, texts)).where("NOT kept").select("doc_id", "component_id")
+    assert dropped.collect() == [(1500, 1499)]
+    assert n_seats[0] < 1.1 * len(texts)
+
+
 def test_components_of_paths_hubs_and_loops(spark):
     draw = random.Random(5)
     path = draw.sample(range(100), 100)
