@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Sequence
+from datetime import datetime
 
 from dipwatch.cli import job_parser, run_job
 from dipwatch.llm import queries
@@ -12,6 +13,7 @@ JOBS = (
     queries.repeated_substrings,
     queries.repeated_lines,
     queries.document_languages,
+    queries.language_model,
     queries.benchmark_leaks,
     queries.url_verdicts,
     queries.language_model_scores,
@@ -20,13 +22,24 @@ JOBS = (
     queries.packed_pieces,
     queries.training_sequences,
     queries.dataset_manifest,
+    queries.verified_documents,
+    queries.archived_pages,
+    queries.archive_audit,
 )
+OPTIONS = {
+    "tokenizer_dir": {"help": "folder of the tokenizer's file (default: TOKENIZER_DIR)"},
+    "manifest_dir": {"help": "the saved result of dataset_manifest"},
+    "archive_dir": {"help": "new folder for the archive"},
+    "captured_at": {"type": datetime.fromisoformat, "help": "when the pages were fetched, in UTC"},
+    "replicas": {"type": lambda pair: pair.split("=", 1), "nargs": "*", "metavar": "NAME=FOLDER"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one corpus job and return the exit status."""
     offered = {job.__name__: job for job in JOBS}
-    return run_job(job_parser("dipwatch.llm", "Preparation of text corpora for model training.", offered), arguments)
+    parser = job_parser("dipwatch.llm", "Preparation of text corpora for model training.", offered, OPTIONS)
+    return run_job(parser, arguments)
 
 
 if __name__ == "__main__":

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from dipwatch.llm.tables import Workspace, broadcast_if_small
 from dipwatch.llm.warc import range_digest
-from dipwatch.sources import files
-from dipwatch.sources.task_files import open_if_present
+from dipwatch.sources.task_files import TaskFolder, task_folder
 
 _AS_INDEXED = ""
 _NODES = "file string, replica string, depth long, node long, leaf boolean, start long, end long, digest binary"
@@ -43,7 +42,7 @@ def audit_replicas(index: DataFrame, replicas: Mapping[str, str], fan_out: int =
     if fan_out < 2 or _AS_INDEXED in replicas:
         raise ValueError("fan_out must be at least 2, and every replica needs a name.")
     spark = index.sparkSession
-    folders = {name: files.qualified(spark, folder) for name, folder in replicas.items()}
+    folders = {name: task_folder(spark, folder) for name, folder in replicas.items()}
     with Workspace(spark, "fixity") as work:
         records = work.save(index.select("file", "offset", "length", "digest").dropna().distinct())
         copies = records.withColumn("replica", F.explode(F.lit([_AS_INDEXED, *folders]))).groupBy("file", "replica")
@@ -67,21 +66,21 @@ def _node(kind: bytes, start: int, end: int, content: bytes) -> _Node:
     return _Node(start, end, hashlib.sha256(struct.pack(">cqq", kind, start, end) + content).digest())
 
 
-def _leaves(records: pa.Table, folder: str | None) -> list[_Node]:
+def _leaves(records: pa.Table, folder: TaskFolder | None) -> list[_Node]:
     """A leaf for each record and one for what follows the last, from a replica or else from the index."""
     starts = records["offset"].to_pylist()
     ends = [start + length for start, length in zip(starts, records["length"].to_pylist())]
     if folder is None:
         digests = [*records["digest"].to_pylist(), hashlib.sha256().digest()]
     else:
-        with open_if_present(folder, records["file"][0].as_py()) as stream:
+        with folder.connect().open_if_present(records["file"][0].as_py()) as stream:
             size = stream.seek(0, io.SEEK_END)
             spans = [*zip(starts, ends), (ends[-1], size)]
             digests = [range_digest(stream, min(start, size), min(end, size)) for start, end in spans]
     return [_node(b"L", *leaf) for leaf in zip([*starts, ends[-1]], [*ends, ends[-1]], digests)]
 
 
-def _tree(records: pa.Table, folders: Mapping[str, str], fan_out: int) -> pa.Table:
+def _tree(records: pa.Table, folders: Mapping[str, TaskFolder], fan_out: int) -> pa.Table:
     levels = [_leaves(records.sort_by("offset"), folders.get(records["replica"][0].as_py()))]
     while len(levels[0]) > 1:
         groups = (levels[0][at : at + fan_out] for at in range(0, len(levels[0]), fan_out))

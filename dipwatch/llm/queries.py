@@ -1,21 +1,27 @@
 """Each corpus operator applied to the tables of an input folder, with one summary row per document or page."""
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipwatch.llm.collocations import collocations, strongest
 from dipwatch.llm.decontamination import contamination
 from dipwatch.llm.exact_dedup import exact_duplicates
+from dipwatch.llm.fixity import audit_replicas
 from dipwatch.llm.katz import fit_katz, score_katz
-from dipwatch.llm.language_id import fit_languages, predict_languages
+from dipwatch.llm.language_id import fit_languages, model_table, predict_languages
 from dipwatch.llm.line_dedup import remove_repeated_lines
 from dipwatch.llm.manifest import build_manifest, verify_rows
 from dipwatch.llm.mixing import mix_sources
 from dipwatch.llm.near_dedup import near_duplicates
 from dipwatch.llm.packing import assemble_sequences, pack_pieces
 from dipwatch.llm.substring_dedup import remove_repeated_substrings
+from dipwatch.llm.tables import write_table
 from dipwatch.llm.tokens import tokenize_pieces, tokenizer_file
 from dipwatch.llm.url_filter import ALLOW, BLOCK, judge_urls, mine_url_rules, url_path
+from dipwatch.llm.warc import write_warc
 from dipwatch.runtime import local_frame
 
 LISTED_URL_RULES = [
@@ -85,6 +91,29 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def language_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A model of the documents' languages. Saved beside unlabelled documents, it lets the pipeline check those."""
+    return model_table(spark, fit_languages(read_table(spark, input_dir, "documents")))
+
+
+def archived_pages(spark: SparkSession, input_dir: str, archive_dir: str, captured_at: datetime) -> DataFrame:
+    """Write the pages as WARC files to ``<archive_dir>/warc``, beside the index that later audits trust."""
+    index = write_warc(read_table(spark, input_dir, "pages"), f"{archive_dir}/warc", captured_at)
+    return write_table(index, f"{archive_dir}/index.parquet")
+
+
+def archive_audit(spark: SparkSession, input_dir: str, replicas: Mapping[str, str]) -> DataFrame:
+    """Each page of a folder that ``archived_pages`` wrote, with the replicas in which its record is damaged.
+
+    ``replicas`` names folders that hold copies of the WARC files. The archive's own are audited as ``primary``.
+    """
+    index = read_table(spark, input_dir, "index")
+    audit = audit_replicas(index, {"primary": f"{input_dir}/warc", **dict(replicas)})
+    return audit.join(index, ["file", "offset", "length"], "left").select(
+        "page_id", "file", "offset", "length", F.lower(F.hex("digest")).alias("record_sha256"), "intact", "damaged_in"
+    )
+
+
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether to keep each page, by the listed rules and else by rules mined from ``labels``.
 

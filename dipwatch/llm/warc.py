@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from dipwatch.llm.tables import one_row_per_id, total, write_table
 from dipwatch.runtime import scratch_dir
 from dipwatch.sources import files
-from dipwatch.sources.task_files import open_if_present, publish
+from dipwatch.sources.task_files import task_folder
 
 READ_BYTES = 1 << 20
 
@@ -52,13 +52,13 @@ def write_warc(
     ``level``. ``captured_at`` is in UTC. The same pages give the same bytes, so a repeated task does no harm.
 
     A null URL is left out of the header, and control characters and spaces in one are percent-encoded. A null page
-    is an empty record marked as truncated. Ids follow ``one_row_per_id``, other columns are ignored, and no rows
-    give an empty archive.
+    is an empty record marked as truncated, and a very long one is one record. Ids follow ``one_row_per_id``, other
+    columns are ignored, and no rows give an empty archive.
     """
     spark = pages.sparkSession
+    target = task_folder(spark, folder)
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already.")
-    target = files.qualified(spark, folder)
     rows = one_row_per_id(pages.select(F.col("page_id").cast("long"), "url", "html"), "page_id", "html")
     n_files = max(min_files, total(rows, F.octet_length("html")) // file_bytes + 1)
 
@@ -69,9 +69,10 @@ def write_warc(
             yield pa.record_batch([batch["page_id"], members], _MEMBERS)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connection = target.connect()
         for name, members in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file")):
             index, offset = [], 0
-            with publish(target, name) as stream:
+            with connection.publish(name) as stream:
                 for row in members:
                     length = stream.write(row["member"])
                     index.append((name, offset, length, hashlib.sha256(row["member"]).digest(), row["page_id"]))
@@ -91,15 +92,16 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the index with ``readable``, ``record_type``, ``record_id``, ``url`` and ``payload``, which is without
     its HTTP header in a response. Damaged bytes give a row that is not readable, and reading goes on at the next
-    record. An empty record that is marked as truncated has a null payload.
+    record. An empty record that is marked as truncated has a null payload. A folder without such files gives no rows.
     """
-    source = files.qualified(spark, folder)
+    source = task_folder(spark, folder)
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(files.literal_glob(folder))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connection = source.connect()
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
             held, size = [], 0
-            with open_if_present(source, name) as stream:
+            with connection.open_if_present(name) as stream:
                 for record in _records(stream):
                     held.append({"file": name, **record})
                     size += len(record.get("payload") or b"") + 256

@@ -5,7 +5,18 @@ import sys
 
 from pyspark import cloudpickle
 
-from dipwatch.llm import decontamination, exact_dedup, fixity, katz, language_id, line_dedup, near_dedup, warc
+from dipwatch.llm import (
+    collocations,
+    decontamination,
+    exact_dedup,
+    fixity,
+    katz,
+    language_id,
+    line_dedup,
+    near_dedup,
+    tokens,
+    warc,
+)
 from dipwatch.llm import substring_dedup as substrings
 
 TASK_CODE = [
@@ -14,6 +25,7 @@ TASK_CODE = [
     *(substrings._census_rows, substrings._search_shards, exact_dedup._chunk_rows, line_dedup._close_within_batches),
     *(katz._tally_shard, katz._context_masses, katz._score_block),
     *(decontamination._tile_rows, language_id._fit_machine, language_id._decide, fixity._tree, warc._records),
+    *(collocations._tally_block, collocations._summarize_shards, collocations._spell_block, tokens._piece_rows),
 ]
 EXECUTOR = """
 import pickle, sys
