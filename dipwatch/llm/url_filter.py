@@ -77,7 +77,7 @@ def mine_url_rules(labelled: DataFrame, settings: Mining = Mining()) -> DataFram
         rules = _grown_rules(work, baskets.where("NOT wide"), least, settings.max_rule_tokens)
         if not baskets.where("wide").isEmpty():
             counts = _wide_combinations(work, baskets, least, settings.max_rule_tokens)
-            rules = rules.join(counts, "tokens", "left_anti").unionByName(_counted_rules(counts, least))
+            rules = _outside(rules, counts).unionByName(_counted_rules(counts, least))
         rules = _prune(rules.where(F.col("confidence") >= settings.min_confidence))
         indexed = rules.withColumn("token", F.explode("tokens")).join(frequent, "token").groupBy(*rules.columns)
         return work.keep(indexed.agg(F.min_by("token", F.struct("urls", "token")).alias("index_token")))
@@ -92,8 +92,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
 
     Returns one row per page: ``page_id``, ``host``, ``path``, the listed ``rule``, the ``verdict``, and the
     ``mined_rule`` with its ``confidence`` where that decided. A null URL, or one without ``://``, has an empty host
-    and path. Listed rules with a null are ignored. Ids follow ``one_row_per_id``, other columns are ignored, and no
-    rows give no rows.
+    and path, and a very long one is judged whole. Listed rules with a null are ignored. Ids follow ``one_row_per_id``,
+    other columns are ignored, and no rows give no rows.
     """
     urls = one_row_per_id(pages.select("page_id", "url"), "page_id", "url")
     with Workspace(pages.sparkSession, "url-verdicts") as work:
@@ -135,26 +135,42 @@ def _wide_combinations(work: Workspace, baskets: DataFrame, least: int, max_toke
     """The frequent combinations of ``tokens`` that occur in a wide basket, each counted over all baskets.
 
     They grow by one token at a time, and only the frequent ones grow on, since no longer one can occur more often.
+    Nor does a combination that is ``final``: its label is certain, or it matches the same URLs without its last token.
+    Every rule that extended it would be pruned, so copies of one long URL do not list all triples of its tokens.
     """
     distinct = baskets.groupBy(F.col("tokens").alias("held"), "wide").agg(
         F.count("*").alias("matched"), F.count_if("blocked").alias("n_blocked")
     )
     # The baskets are small beside their combinations, so tasks must not be sized by their bytes.
     spread = work.save(distinct).repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "held")
-    growing, levels = spread.withColumns({"tokens": F.array().cast("array<string>"), "passed": F.lit(0)}), []
+    empty = {"tokens": F.array().cast("array<string>"), "passed": F.lit(0), "matched_before": F.lit(0)}
+    growing, levels = spread.withColumns(empty), []
     for _ in range(max_tokens):
         later = F.posexplode(F.slice("held", F.col("passed") + 1, F.size("held"))).alias("skipped", "token")
         longer = {"tokens": F.array_append("tokens", F.col("token")), "passed": F.expr("passed + skipped + 1")}
         grown = growing.select("*", later).withColumns(longer).drop("skipped", "token")
-        counts = grown.groupBy("tokens").agg(
+        counts = grown.groupBy("tokens", "matched_before").agg(
             F.sum("matched").alias("matched"), F.sum("n_blocked").alias("n_blocked"), F.bool_or("wide").alias("wide")
         )
-        levels.append(work.save(counts.where(F.col("wide") & (F.col("matched") >= least)).drop("wide")))
-        frequent = broadcast_if_small(levels[-1].select("tokens"), 2 * F.octet_length(F.array_join("tokens", " " * 16)))
-        growing = grown.join(frequent, "tokens", "left_semi")
+        frequent = counts.where(F.col("wide") & (F.col("matched") >= least))
+        is_final = "n_blocked IN (0, matched) OR matched = matched_before AS final"
+        levels.append(work.save(frequent.selectExpr("tokens", "matched", "n_blocked", is_final)))
+        stems = levels[-1].where("NOT final").selectExpr("tokens", "matched AS matched_before")
+        growing = grown.drop("matched_before").join(broadcast_if_small(stems, _token_bytes()), "tokens")
     return reduce(DataFrame.union, levels)
 
 
+def _token_bytes() -> Column:
+    return 2 * F.octet_length(F.array_join("tokens", " " * 16))
+
+
+def _outside(rules: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rules whose tokens were not counted, and do not extend a final combination either."""
+    stem = F.explode(F.transform("tokens", lambda _, last: F.slice("tokens", 1, last + 1))).alias("stem")
+    extending = rules.select("tokens", stem).join(counts.where("final").selectExpr("tokens AS stem"), "stem")
+    return rules.join(extending.select("tokens").union(counts.select("tokens")), "tokens", "left_anti")
+
+
 def _counted_rules(counts: DataFrame, least: int) -> DataFrame:
     sides = f"stack(2, '{BLOCK}', n_blocked, '{ALLOW}', matched - n_blocked) AS (verdict, support)"
     rules = counts.selectExpr("tokens", "matched", sides).where(F.col("support") >= least)
@@ -197,7 +213,7 @@ def _best_listed(parsed: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _best_mined(parsed: DataFrame, mined: DataFrame) -> DataFrame:
     """Match through an inverted index that lists each rule under its rarest token alone."""
-    index = broadcast_if_small(mined, 2 * F.octet_length(F.array_join("tokens", " " * 16)))
+    index = broadcast_if_small(mined, _token_bytes())
     probes = parsed.select("page_id", "held", F.explode("held").alias("index_token")).join(index, "index_token")
     matching = probes.where(F.size(F.array_except("tokens", "held")) == 0)
     return matching.groupBy("page_id").agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("mined"))

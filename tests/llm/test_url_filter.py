@@ -7,7 +7,9 @@ from itertools import combinations
 
 import pytest
 
-from dipwatch.llm.queries import LISTED_URL_RULES
+from dipwatch.llm import url_filter
+from dipwatch.llm.queries import LISTED_URL_RULES, url_verdicts
+from dipwatch.llm.tables import Workspace
 from dipwatch.llm.url_filter import Mining, judge_urls, mine_url_rules
 from dipwatch.runtime import local_frame
 from tests.llm.corpora import by_id
@@ -110,3 +112,32 @@ def test_the_rules_do_not_depend_on_which_urls_are_counted_directly(spark, examp
     labelled = pages(spark, [url + "?from=feed" * (at % 2) for at, url in enumerate(urls)], labels)
     mixed, grown = (sorted(mine_url_rules(labelled, Mining(tokens_per_url=n)).collect()) for n in (4, 12))
     assert mixed == grown != []
+
+
+@pytest.mark.parametrize(("n_blocked", "n_candidates"), [(10, 200), (9, 200 + 19_900)])
+def test_copies_of_a_long_url_do_not_list_its_triples(spark, n_blocked, n_candidates):
+    tokens = "array_sort(transform(sequence(1, 200), n -> 'path:' || n)) AS tokens"
+    baskets = spark.range(10).selectExpr(tokens, f"id < {n_blocked} AS blocked", "true AS wide")
+    with Workspace(spark, "test") as work:
+        assert url_filter._wide_combinations(work, baskets, 10, 3).count() == n_candidates
+
+
+def test_tied_rules_go_to_the_longer_host_and_then_to_block(spark):
+    rules = [("a.test", "/", "allow"), ("test", "/xy", "block"), ("b.test", "/", "allow"), ("b.test", "/", "block")]
+    tied = [([token], verdict, 10, 0.9, token) for token, verdict in (("path:good", "allow"), ("path:bad", "block"))]
+    result = judge_urls(
+        pages(spark, ["http://a.test/xy", "http://b.test/", "http://c.test/good/bad"]),
+        spark.createDataFrame(rules, "host string, path string, verdict string"),
+        spark.createDataFrame(tied, f"{url_filter._RULE_COLUMNS}, index_token string"),
+    )
+    assert [row.verdict for row in result.orderBy("page_id").collect()] == ["allow", "block", "block"]
+
+
+def test_pages_learn_from_the_labels_of_the_documents_that_they_show(spark, tmp_path):
+    hosts = ["fine", "poor", "toxic"]
+    urls = [f"http://{hosts[at % 3]}.test/7/{1000 + at}.html" for at in range(60)]
+    labels = [{"doc_id": 1000 + at, "quality": int(at % 3 != 1), "toxic": int(at % 3 == 2)} for at in range(45)]
+    pages(spark, urls).write.parquet(f"{tmp_path}/pages.parquet")
+    local_frame(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [row.verdict for row in verdicts] == ["allow", "block", "block"] * 20
