@@ -26,7 +26,8 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = 2048, fingerprint_bits:
 
     Returns one row per document: ``doc_id``, ``keep_id`` (the smallest id of its group), ``group_size``, ``kept``,
     ``text_sha256`` (of the normalised text) and ``n_chunks``. A null text equals the empty one, and white space at
-    either end counts. Ids follow ``one_row_per_id``, other columns are ignored, and no rows give no rows.
+    either end counts. A very long text only has more chunks. Ids follow ``one_row_per_id``, other columns are ignored,
+    and no rows give no rows.
     """
     if chunk_bytes < 4 or not 1 <= fingerprint_bits <= 64:
         raise ValueError("chunk_bytes must be at least 4, and fingerprint_bits between 1 and 64.")

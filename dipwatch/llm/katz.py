@@ -84,8 +84,8 @@ def fit_katz(
     gibberish does not score better than rare words. ``block_tokens`` sizes blocks and shards, and so bounds a
     task's memory.
 
-    A null text is just its end token. Ids follow ``one_row_per_id``, and other columns are ignored. Without
-    documents, the model has a single unknown word, which then has probability 1.
+    A null text is just its end token, and a very long one is counted whole. Ids follow ``one_row_per_id``, and other
+    columns are ignored. Without documents, the model has a single unknown word, which then has probability 1.
     """
     if min(order, reliable_above, block_tokens) < 1:
         raise ValueError("order, reliable_above and block_tokens must be at least 1.")

@@ -46,8 +46,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
 
     Returns one row per document: ``doc_id``, the cleaned ``text``, ``n_lines``, ``n_removed``, ``runs`` (the maximal
     deleted runs, each from line ``start`` up to ``end``, counted from 0) and the whole input row as ``original``. A
-    null text has no lines and stays null; an empty one is one line. Ids follow ``one_row_per_id``, and no rows give
-    no rows.
+    null text has no lines and stays null; an empty one is one line, and very long texts and lines are compared whole.
+    Ids follow ``one_row_per_id``, and no rows give no rows.
     """
     rows = one_row_per_id(docs).select("doc_id", "text", F.struct("*").alias("original"))
     with Workspace(docs.sparkSession, "line-dedup") as work:

@@ -33,8 +33,9 @@ def mix_sources(docs: DataFrame, weights: Weights, total_ratio: float, max_copie
 
     Returns one row per document: ``doc_id``, ``source``, ``size`` (its words), ``source_size``, ``target``, ``rate``
     (expected copies), ``copies`` (the rate rounded up or down) and ``taken`` (words, repeats counted). Null is a
-    source like any other. A null text, or one without words, has size 0 and no copies. Ids follow
-    ``one_row_per_id``, other columns are ignored, and no rows give no rows.
+    source like any other. A null text, or one without words, has size 0 and no copies, and a very long one is taken
+    whole or not at all. Documents of a source and size tie in their rate, and a hash of id and ``seed`` says which are
+    rounded up. Ids follow ``one_row_per_id``, other columns are ignored, and no rows give no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or total_ratio < 0 or max_copies < 1:

@@ -34,7 +34,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shard_segme
 
     Returns one row per document: ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed byte ranges, each from
     ``start`` up to ``end``) and ``kept_bytes``, which is binary because a span may end inside a character. A null
-    text counts as empty. Ids follow ``one_row_per_id``, other columns are ignored, and no rows give no rows.
+    text counts as empty, and a very long one is searched whole. Ids follow ``one_row_per_id``, other columns are
+    ignored, and no rows give no rows.
     """
     if min_bytes < 2 or shard_segments < 1:
         raise ValueError("min_bytes must be at least 2, and shard_segments at least 1.")

@@ -74,6 +74,10 @@ def test_discounts_of_a_worked_example():
     assert 100 * (1 - once) + 2 * 30 * (1 - twice) == pytest.approx(100)
 
 
+def test_a_count_without_a_valid_share_gives_up_one_half():
+    assert good_turing_discounts([0, 3, 30, 10, 55]) == [0.0, 0.5, 0.75, 0.001]
+
+
 def test_a_stored_model_prefers_the_word_order_it_learned(spark, out):
     fit_katz(frame(spark, numbered(["the cat sat on the mat"] * 3 + zipf_texts(3, 20))), out)
     texts = {1: "the cat sat on the mat", 2: "mat the on sat cat the"}

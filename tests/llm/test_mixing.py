@@ -59,3 +59,34 @@ def test_rates_are_tilted_and_rounded_near_the_targets(spark):
         tilts = [math.log(row["rate"] / (3 - row["rate"])) / row["size"] for row in rows if 1e-3 < row["rate"] < 2.999]
         assert tilts == pytest.approx([tilts[0]] * len(tilts))
     assert by_id(mix_sources(docs.repartition(7), weights, 0.8, 3)) == result
+
+
+def solve(rising, goal, low, high):
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < goal else (low, middle)
+    return low
+
+
+def plain_rates(sizes, target):
+    """The rates of greatest entropy that take ``target`` words in at most two copies, found by bisection."""
+
+    def rates(tilt):
+        return [1 + math.tanh(tilt * size / 2) for size in sizes]
+
+    return rates(solve(lambda tilt: sum(rate * size for rate, size in zip(rates(tilt), sizes)), target, -50, 50))
+
+
+def test_targets_and_rates_match_a_plain_search(spark):
+    draw, weights = random.Random(3), (3, 1, 2, 3, 1)
+    sizes = {source: draw.choices(range(1, 60), k=n) for source, n in zip([*"abcd", None], (10, 150, 60, 90, 40))}
+
+    def targets(level):
+        return [min(level * weight, 2 * sum(own)) for weight, own in zip(weights, sizes.values())]
+
+    level = solve(lambda level: sum(targets(level)), 1.5 * sum(map(sum, sizes.values())), 0, 1e6)
+    sources = by_source(dict(sorted(by_id(mix_sources(corpus(spark, sizes), (3, 1, 2), 1.5, 2)).items())))
+    for source, target in zip(sizes, targets(level)):
+        assert sources[source][0]["target"] == pytest.approx(target)
+        assert [row["rate"] for row in sources[source]] == pytest.approx(plain_rates(sizes[source], target), abs=1e-4)
+        assert abs(sum(row["taken"] for row in sources[source]) - target) <= 30

@@ -105,6 +105,12 @@ def test_a_stage_keeps_its_columns_and_their_values(spark, tiny_dir, docs, stage
     assert stage(spark, docs.limit(0), tiny_dir).collect() == []
 
 
+def test_the_mix_replaces_a_given_copy_number(spark, tiny_dir, docs):
+    mixed = stages.mix_to_weights(spark, docs.withColumn("copy_no", F.lit("given")), tiny_dir)
+    assert mixed.columns == [*docs.columns, "copy_no"]
+    assert {row.copy_no for row in mixed.collect()} == {1, 2}
+
+
 def test_only_a_table_of_a_checked_size_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 1000)
     ids = spark.range(40)

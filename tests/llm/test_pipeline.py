@@ -47,3 +47,11 @@ def test_each_stage_takes_effect(spark, tiny_dir, tmp_path):
     assert len(originals) > 0.7 * len(docs)
     n_words = sum(len(text.split()) for text in originals)
     assert sum(len(row.text.split()) for row in rows) / n_words == pytest.approx(1.6, abs=0.15)
+
+
+def test_no_documents_give_an_empty_mix(spark, tiny_dir, tmp_path):
+    docs, benchmark = (pq.read_table(Path(tiny_dir, f"{name}.parquet")) for name in ("documents", "benchmark"))
+    pq.write_table(docs.slice(0, 0), tmp_path / "documents.parquet")
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert (result.columns, result.count()) == ([*docs.column_names, "copy_no"], 0)
