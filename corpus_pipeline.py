@@ -16,7 +16,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each reads what the one before wrote as Parquet."""
+    """Apply the stages to the folder's ``documents``. Each reads what the one before wrote as Parquet.
+
+    Null and empty texts go in the first stage, and rows without an id or with a repeated one follow ``one_row_per_id``.
+    Further columns are carried along, and a table without rows gives a mix without rows.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
     with Workspace(spark, "corpus") as work:
