@@ -47,7 +47,6 @@ _CAPACITY_FACTOR = 3
 _MAX_FILTER_BITS = 26
 
 _TALLIES = "shard int, block long, mass long, prints binary"
-_COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.string(), "n_words": pa.int32(), "count": pa.int64()})
 
 
 def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5) -> DataFrame:
@@ -147,7 +146,7 @@ def _count_phrases(docs: DataFrame, min_count: int, max_words: int, work: Worksp
     lang = F.coalesce("lang", F.lit(UNDETERMINED))
     blocks = unique.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"),
-        lang.alias("lang"),
+        F.hex(lang).alias("label"),
         F.xxhash64(lang).alias("seed"),
         "text",
     ).groupBy("block")
@@ -159,11 +158,18 @@ def _count_phrases(docs: DataFrame, min_count: int, max_words: int, work: Worksp
     )
     wanted = work.save(_headed(survivors, tallies).mapInArrow(_answer_blocks, "block long, shard int, prints binary"))
     work.discard(tallies, survivors)
-    spelled = blocks.cogroup(wanted.groupBy("block")).applyInArrow(
-        lambda rows, answers: _spell_block(rows, answers, census), "lang string, phrase string, n_words int, count long"
+    replies = blocks.cogroup(wanted.groupBy("block")).applyInArrow(
+        lambda rows, asked: _spell_block(rows, asked, census), "shard int, lines string, counts binary"
+    )
+    totals = replies.repartition("shard").sortWithinPartitions("shard").mapInArrow(
+        partial(_total_shards, min_count=min_count), "line string, count long"
+    )
+    return totals.withColumn("parts", F.split("line", " ")).selectExpr(
+        "string(unhex(parts[0])) AS lang",
+        f"array_join(slice(parts, 2, {max_words}), ' ') AS phrase",
+        "size(parts) - 1 AS n_words",
+        "count",
     )
-    counts = spelled.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
-    return counts.where(F.col("count") >= min_count)
 
 
 class _Words:
@@ -223,15 +229,19 @@ def _headed(heads: DataFrame, tallies: DataFrame) -> DataFrame:
     return stacked.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
 
 
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]]:
-    """Read what ``_headed`` laid out: each head with a stream of its tallies, which need not fit in memory."""
+def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Sorted rows as a stream for each shard, which need not fit in memory."""
     runs = (
         (shard, batch[rows])
         for batch in batches
         for shard, rows in zip(*equal_slices(batch["shard"].to_numpy()), strict=True)
     )
-    for _, members in groupby(runs, itemgetter(0)):
-        parts = map(itemgetter(1), members)
+    return (map(itemgetter(1), members) for _, members in groupby(runs, itemgetter(0)))
+
+
+def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]]:
+    """Read what ``_headed`` laid out: each head with a stream of its tallies."""
+    for parts in _by_shard(batches):
         first = next(parts)
         yield first[:1], text_slices(chain([first[1:]], parts), "prints")
 
@@ -279,30 +289,49 @@ def _answer_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield answered.filter(answers.lengths > 0)
 
 
-def _spell_block(rows: pa.Table, answers: pa.Table, census: _Census) -> pa.Table:
-    """Count a block's phrases whose fingerprints have survived, and its words."""
-    if not len(answers):
-        wanted = _KeySet(np.empty(0, np.int64))
-    else:
-        prints = _prints(answers)
-        wanted = _KeySet(np.sort(answers["shard"].to_numpy().astype(np.int64)[prints.owners] << 32 | prints.values))
+def _spell_block(rows: pa.Table, asked: pa.Table, census: _Census) -> pa.Table:
+    """Count a block's words, and its phrases whose fingerprints have survived. Each shard gets its own in one row.
+
+    A phrase travels as a *line*: its language in hex digits and then its words, with spaces between.
+    """
+    prints = _prints(asked)
+    wanted = _KeySet(np.sort(asked["shard"].to_numpy().astype(np.int64)[prints.owners] << 32 | prints.values))
     counts = []
     for batch in text_slices(rows.to_batches()):
-        words = _Words(batch)
-        spellings, langs = words.spellings(), batch["lang"]
-        found = [_count_rows(langs, pa.repeat("", len(batch)), 0, np.bincount(words.rows, minlength=len(batch)))]
-        for n_words, (firsts, hashes) in enumerate(words.grams(census.max_words), start=1):
-            firsts = firsts[wanted.find(census.keys(hashes))]
-            phrases = pc.binary_join_element_wise(*(spellings.take(firsts + shift) for shift in range(n_words)), " ")
-            found.append(_count_rows(langs.take(words.rows[firsts]), phrases, n_words, np.ones(len(firsts), np.int64)))
+        words, labels = _Words(batch), batch["label"]
+        spellings, n_words = words.spellings(), np.bincount(words.rows, minlength=len(batch))
+        found = [pa.table({"line": labels, "count": n_words, "shard": np.zeros_like(n_words)})]
+        for size, (firsts, hashes) in enumerate(words.grams(census.max_words), start=1):
+            keys = census.keys(hashes)
+            chosen = wanted.find(keys)
+            parts = (spellings.take(firsts[chosen] + shift) for shift in range(size))
+            lines = pc.binary_join_element_wise(labels.take(words.rows[firsts[chosen]]), *parts, " ")
+            found.append(pa.table({"line": lines, "count": np.ones_like(chosen), "shard": keys[chosen] >> 32}))
         counts.append(_added_up(found))
-    return _added_up(counts)
-
-
-def _count_rows(langs: pa.Array, phrases: pa.Array, n_words: int, counts: np.ndarray) -> pa.Table:
-    return pa.table([langs, phrases, np.full(len(langs), n_words, np.int32), counts], schema=_COUNTS)
-
-
-def _added_up(counts: list[pa.Table]) -> pa.Table:
-    groups = pa.concat_tables(counts).group_by(_COUNTS.names[:-1], use_threads=False)
-    return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).select(_COUNTS.names)
+    table = _added_up(counts).sort_by("shard")
+    lines, totals, shards = (table[name].combine_chunks() for name in ("line", "count", "shard"))
+    bounds = np.append(np.flatnonzero(changes(shards.to_numpy())), len(table))
+    return pa.table({
+        "shard": shards.take(bounds[:-1]).cast(pa.int32()),
+        "lines": pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "\n"),
+        "counts": binary_column(Ragged(totals.to_numpy().astype(np.uint32).view(np.uint8), 4 * bounds)),
+    })
+
+
+def _total_shards(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """Add up each shard's replies, in memory that follows its survivors and not the number of blocks."""
+    for replies in _by_shard(batches):
+        held = []
+        for rows in text_slices(replies, "lines"):
+            counts = text_bytes(rows["counts"]).values.view(np.uint32).astype(np.int64)
+            held.append(pa.table({"line": pc.split_pattern(rows["lines"], "\n").flatten(), "count": counts}))
+            if sum(map(len, held)) > 4 * len(held[0]):
+                held = [_added_up(held)]
+        yield from _added_up(held).filter(pc.field("count") >= min_count).to_batches()
+
+
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    """Sum ``count`` over the rows that agree in all other columns."""
+    names = tables[0].column_names
+    groups = pa.concat_tables(tables).group_by([name for name in names if name != "count"], use_threads=False)
+    return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).select(names)
