@@ -1,4 +1,4 @@
-"""Preparation of text corpora for model training: deduplication, filtering, scoring, mixing and archiving.
+"""Preparation of text corpora for model training: deduplication, filtering, scoring, mixing, packing and archiving.
 
 Nothing else in the library depends on this package.
 """
@@ -7,5 +7,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the tasks, so executors need NumPy and PyArrow but not this package.
+# Task code travels with the tasks, so executors need the libraries that it uses but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
