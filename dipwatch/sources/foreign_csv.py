@@ -24,6 +24,10 @@ MAX_BROADCAST_FILES = 100_000
 # Where a record lies. Within a file, places ascend in the order of the records.
 PLACE = "struct<split: bigint, serial: bigint>"
 
+# On a mounted folder, Hadoop would look for checksum files. It cannot name one for a file with a colon in its name, and
+# would refuse a file that someone has edited since.
+_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 _CELL = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 _WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _LISTING = "file_name string, stored_name string, size bigint, header array<string>, has_line_breaks boolean"
@@ -129,7 +133,8 @@ class CsvFiles:
         return texts.withColumns(values)
 
     def _scan(self, kind: str, schema: str | None = None, **options) -> DataFrame:
-        return self.spark.read.load(files.literal_glob(self.path), kind, schema, pathGlobFilter=self.pattern, **options)
+        reader = self.spark.read.options(**_NO_CHECKSUMS, **options, pathGlobFilter=self.pattern)
+        return reader.load(files.literal_glob(self.path), kind, schema)
 
     def _cells(self, found: Row) -> DataFrame:
         """All records by position. Spark applies a filter on file names and sizes before it opens any file."""

@@ -1,5 +1,6 @@
 """Picking the most recent of the CSV snapshots in a folder."""
 
+import fnmatch
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,23 +19,23 @@ def newest_snapshot(spark: SparkSession, folder: str, pattern: str = MASTER_SNAP
 
     A snapshot is a CSV file, or a folder of them that is as new as its newest file. No file's content is read.
     """
-    scope = (f"{files.literal_glob(folder)}/{pattern}", "*.csv")
-    return _newest(spark, folder, pattern, scope, tie=F.regexp_replace("name", r"\.csv$", ""))
+    return _newest(spark, folder, pattern, tie=F.regexp_replace("name", r"\.csv$", ""), with_folders=True)
 
 
 def newest_file(spark: SparkSession, folder: str, pattern: str) -> str:
-    """Like ``newest_snapshot`` among plain files, from one listing of the folder; a tie goes to the greatest name."""
-    return _newest(spark, folder, pattern, (files.literal_glob(folder), pattern), tie=F.col("name"))
+    """Like ``newest_snapshot`` among plain files; a tie goes to the greatest whole name."""
+    return _newest(spark, folder, pattern, tie=F.col("name"), with_folders=False)
 
 
-def _newest(spark: SparkSession, folder: str, pattern: str, scope: tuple[str, str], tie: Column) -> str:
-    """``scope`` is a glob for what to list, and one for the names of the files in it."""
+def _newest(spark: SparkSession, folder: str, pattern: str, tie: Column, with_folders: bool) -> str:
     newest = None
-    if any(files.names_descending(spark, folder, pattern)):
-        listing = spark.read.load(scope[0], "binaryFile", pathGlobFilter=scope[1])
+    if files.exists(spark, folder):
+        reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=with_folders)
         inside_folder = F.substr("path", F.lit(len(files.qualified(spark, folder).rstrip("/")) + 2))
+        listing = reader.load(files.literal_glob(folder), "binaryFile")
         names = listing.withColumn("name", F.substring_index(inside_folder, "/", 1))
-        newest = names.agg(F.max_by("name", F.struct("modificationTime", tie))).first()[0]
+        matching = names.where(F.col("name").rlike(rf"\A{fnmatch.translate(pattern)}"))
+        newest = matching.agg(F.max_by("name", F.struct("modificationTime", tie))).first()[0]
     if newest is None:
         raise MissingInputError(f"No CSV snapshot matches {pattern} in {folder}")
     return newest

@@ -52,10 +52,10 @@ def test_files_of_any_layout_give_their_records_in_order(spark, monkeypatch, tmp
     monkeypatch.setattr(foreign_csv, "MAX_BROADCAST_FILES", max_broadcast_files)
     draw, expected = random.Random(1), []
     layouts = {
-        "large plain.csv": (["A", "x", 'B, "b"'], 'a ,"#\\한', 3000, {}),
+        "large : plain.csv": (["A", "x", 'B, "b"'], 'a ,"#\\한', 3000, {}),
         "large+breaks 100%.csv": (['B, "b"', "A"], 'a ,"\n', 3000, {"lineterminator": "\n"}),
         "small [1] 별.csv": (["", "A", "A", 'B, "b"'], 'a,"\n', 30, {"encoding": "utf-8-sig", "quoting": csv.QUOTE_ALL}),
-        "without b.csv": (["x", "A"], "ab", 30, {"encoding": "utf-8-sig"}),
+        "without: b.csv": (["x", "A"], "ab", 30, {"encoding": "utf-8-sig"}),
         "zero records.csv": (["A"], "a", 0, {}),
     }
     for name, (header, letters, n_rows, dialect) in layouts.items():

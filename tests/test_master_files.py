@@ -86,6 +86,7 @@ def test_an_older_row_is_never_scored_in_place_of_an_unreadable_one(spark, tiny_
     tables |= {"tied_reversed": tables["tied"].iloc[::-1], "empty": rows.iloc[:0]}
     for name, table in tables.items():
         table.to_csv(tmp_path / f"Master_Dataset_{name}.csv")
+    (tmp_path / "Other:_Game_Patches.csv").write_text("Date\n")
 
     result = records(predict_from_files(spark, tiny_dir, str(tmp_path), output_dir=out).drop("is_newest"))
 
