@@ -9,8 +9,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from dipwatch.errors import MissingInputError
 from dipwatch.llm.arrays import Ragged, offsets_of, ranges, true_runs
@@ -20,7 +22,8 @@ from dipwatch.llm.text import binary_column, is_space, string_column, text_bytes
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-MAX_REMEMBERED_WORDS = 1 << 20
+# About 150 bytes each.
+MAX_REMEMBERED_WORDS = 1_300_000
 _WORDS_PER_CALL = 100
 # A tokenizer that looks across white space, or from a word to its full stop, gives other ids for this word by word.
 _PROBE = "It's  A test,of\twords.\n\nNo. 12,5 café... (e.g., ΟΔΟΣ ́x) 한국어.\r\n end "
@@ -46,18 +49,23 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_i
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1.")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    cut = partial(_piece_rows, definition=definition, max_length=max_length, end_id=end_id)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
+    cut = partial(_piece_rows, shared=shared, max_length=max_length, end_id=end_id)
     return id_and_text(docs).mapInArrow(cut, PIECES)
 
 
+def _workers_encoder(shared: Broadcast) -> Callable[[pa.Array], Ragged]:
+    """A worker keeps its copy of a broadcast from task to task. The encoder is left there, with the words it knows."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = encoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
 def _piece_rows(
-    batches: Iterable[pa.RecordBatch], definition: str, max_length: int, end_id: int
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encode = None
     for batch in text_slices(batches):
-        encode = encode or encoder(definition)
-        ids = encode(batch["text"])
+        ids = _workers_encoder(shared)(batch["text"])
         numbers = ranges(np.zeros(len(batch), np.int64), ids.lengths // max_length + 1)
         rows, starts = numbers.owners, numbers.values * max_length
         lengths = np.minimum(ids.lengths[rows] + 1 - starts, max_length)
@@ -80,7 +88,8 @@ def encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     tokenizer.no_padding()
     whole, probe = partial(_encode_whole, tokenizer), pa.array([_PROBE])
     added = pa.array([token.content for token in tokenizer.get_added_tokens_decoder().values()], pa.string())
-    if getattr(tokenizer.model, "end_of_word_suffix", None) and _split(added)[0].equals(added):
+    added_stay_whole = _split(added)[0].equals(added) and not pc.any(pc.ascii_is_alpha(added)).as_py()
+    if getattr(tokenizer.model, "end_of_word_suffix", None) and added_stay_whole:
         by_word = WordEncoder(tokenizer)
         if np.array_equal(by_word(probe).values, whole(probe).values):
             return by_word
@@ -92,12 +101,12 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
-    ids = _encode_each(tokenizer, _decoded(texts))
+    ids = _encode_each(tokenizer, [text.decode(errors="replace") for text in _as_list(texts.cast(pa.binary()))])
     return Ragged(np.concatenate(ids), offsets_of([len(row) for row in ids]))
 
 
-def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
+def _as_list(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 def _split(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -115,6 +124,9 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        # Normalizing and splitting leave a word of a to z as it is, yet take half of the time.
+        self._model_alone = Tokenizer(tokenizer.model)
+        self._model_alone.pre_tokenizer = WhitespaceSplit()
         suffix = tokenizer.model.end_of_word_suffix
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self._ends_word = np.array([bool(token) and token.endswith(suffix) for token in tokens])
@@ -123,24 +135,31 @@ class WordEncoder:
     def __call__(self, texts: pa.Array) -> Ragged:
         words, firsts = _split(texts)
         coded = pc.dictionary_encode(words.cast(pa.binary()))
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        ids = text_bytes(pa.array([self._known[word] for word in distinct], pa.large_binary()).take(coded.indices))
+        found = self._look_up(coded.dictionary)
+        new = coded.dictionary.filter(found.is_null())
+        self._learn(_as_list(new))
+        ids = text_bytes(pc.replace_with_mask(found, found.is_null(), self._look_up(new)).take(coded.indices))
         return Ragged(ids.values.view(ID_TYPE), ids.offsets[firsts] // ID_TYPE.itemsize)
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        return pa.array(list(map(self._known.get, _as_list(words))), pa.large_binary())
+
     def _learn(self, words: list[bytes]) -> None:
-        texts = {word: word.decode(errors="replace") for word in words}
-        plain = [word for word in words if texts[word].isalpha()]
-        # A call costs as much as two words, so words of letters go in together and are parted at their marked ends.
-        for first in range(0, len(plain), _WORDS_PER_CALL):
-            some = plain[first : first + _WORDS_PER_CALL]
-            (ids,) = _encode_each(self._tokenizer, [b" ".join(some).decode()])
+        self._learn_together(self._model_alone, [word for word in words if word.isalpha() and word.islower()])
+        texts = {word: word.decode(errors="replace") for word in words if word not in self._known}
+        self._learn_together(self._tokenizer, [word for word, text in texts.items() if text.isalpha()])
+        rest = [word for word in texts if word not in self._known]
+        alone = _encode_each(self._tokenizer, [texts[word] for word in rest])
+        self._known.update(zip(rest, (ids.tobytes() for ids in alone)))
+
+    def _learn_together(self, tokenizer: Tokenizer, words: list[bytes]) -> None:
+        """A call costs as much as two words, so words of letters go in together and are parted at their marked ends."""
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            (ids,) = _encode_each(tokenizer, [b" ".join(some).decode()])
             ends = (np.flatnonzero(self._ends_word.take(ids, mode="clip")) + 1) * ID_TYPE.itemsize
             if len(ends) == len(some) and ends[-1] == ids.nbytes:
                 data = ids.tobytes()
-                self._known.update(zip(some, (data[start:end] for start, end in pairwise([0, *ends.tolist()]))))
-        rest = [word for word in words if word not in self._known]
-        alone = _encode_each(self._tokenizer, [texts[word] for word in rest])
-        self._known.update(zip(rest, (ids.tobytes() for ids in alone)))
+                self._known.update(zip(some, [data[start:end] for start, end in pairwise([0, *ends.tolist()])]))
