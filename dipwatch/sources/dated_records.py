@@ -17,6 +17,7 @@ from dipwatch.sources.foreign_csv import CsvFiles
 
 # A problem's ``reason``, and what comes of it:
 #   missing_date, unreadable_date   the record is set aside
+#   surplus_cell                    the record is set aside, since its cells may lie under the wrong headers
 #   unreadable_value                the cell counts as blank
 #   repeated_date                   named on the last of the records that share a day; all of them are kept
 #   absent_column                   named once for the file, with no ``record_no``; the column is blank throughout
@@ -29,7 +30,8 @@ _PARSERS = {"double": parse_number, "bigint": parse_whole_number, "date": parse_
 class DatedRecords:
     """The typed records of some files, parsed once.
 
-    ``rows`` has ``file_name``, ``place``, ``date_text`` as written, a ``date`` that may be null, and the ``values``.
+    ``rows`` has ``file_name``, ``place``, ``date_text`` as written, the ``date`` and the ``values``. A
+    record that is set aside has no ``date``.
     """
 
     source: CsvFiles
@@ -65,8 +67,13 @@ class DatedRecords:
             flaw("date", "missing_date", "unreadable_date"),
             *(flaw(column, None, "unreadable_value") for column in parsers),
         )
-        found = F.filter(flaws, lambda one: one["reason"].isNotNull()).alias("flaws")
-        rows = materialize(typed.select("file_name", "place", "date_text", *names, found), "dated-records")
+        is_aligned = F.isnull("surplus_cell")
+        shifted = F.expr("array(struct(string(NULL) AS header, surplus_cell AS text, 'surplus_cell' AS reason))")
+        judged = typed.withColumns({
+            "date": F.when(is_aligned, F.col("date")),
+            "flaws": F.when(is_aligned, F.filter(flaws, lambda one: one["reason"].isNotNull())).otherwise(shifted),
+        })
+        rows = materialize(judged.select("file_name", "place", "date_text", *names, "flaws"), "dated-records")
         expected = [name for column, name in names.items() if column not in (defaults or {})]
         return cls(source, rows, list(kinds), names["date"], expected)
 

@@ -85,9 +85,9 @@ class PatchLogs:
     @cached_property
     def source(self) -> CsvFiles:
         """The files that end like all wanted names do, which spares reading the folder's other files."""
-        backwards = F.reverse("file_name")
+        backwards = F.reverse(F.nullif("file_name", F.lit("")))
         ending = commonprefix([end or "" for end in self.names.agg(F.min(backwards), F.max(backwards)).first()])[::-1]
-        return CsvFiles(self.names.sparkSession, self._folder, f"*{literal_glob(ending)}")
+        return CsvFiles(self.names.sparkSession, self._folder, f"*{literal_glob(ending) or '.[cC][sS][vV]'}")
 
     def per_entity(self, per_file: DataFrame) -> DataFrame:
         """Rows with a ``file_name`` for each entity whose usable log that is."""
@@ -96,7 +96,7 @@ class PatchLogs:
 
     def table(self) -> DataFrame:
         """The logs in the shape of the landed ``patches``."""
-        records = self.source.records(PATCH_HEADERS).drop("place")
+        records = self.source.records(PATCH_HEADERS).drop("place", "surplus_cell")
         return materialize(missing_as_null(self.per_entity(records)), "patch-records")
 
     def unusable(self) -> DataFrame:

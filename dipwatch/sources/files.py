@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -55,3 +55,8 @@ def smallest_split(spark: SparkSession) -> int:
     """The size in bytes up to which Spark gives a file to one task in any case."""
     settings = spark._jsparkSession.sessionState().conf()
     return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+
+
+def n_listed(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan, also the empty ones that it will not open. No name is fetched."""
+    return len(scan._jdf.inputFiles())

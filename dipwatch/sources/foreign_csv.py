@@ -87,21 +87,22 @@ class CsvFiles:
         """Every record's ``file_name``, its ``place``, and as a text each column that ``headers`` gives a header.
 
         Columns are found in each file by its own header, and further ones are ignored. An empty cell is null. So is a
-        column that its file lacks, unless ``defaults`` has a text for it.
+        column that its file lacks, unless ``defaults`` has a text for it. ``surplus_cell`` is the cell after the
+        header's last, which only a record with an unquoted comma has.
         """
         positions = {f"at_{column}": F.array_position("header", name) for column, name in headers.items()}
+        positions["at_surplus_cell"], columns = F.size("header") + 1, [*headers, "surplus_cell"]
         layouts = self.listing.withColumns(positions)
         is_large = F.col("size") > files.smallest_split(self.spark)
         # Only files larger than a split are named, so these are fewer than the tasks that read them.
         found = layouts.agg(
             F.count("*").alias("n_files"),
-            F.max(F.size("header")).alias("width"),
             F.bool_or("has_line_breaks").alias("has_line_breaks"),
             F.collect_list(F.when(F.col("has_line_breaks") & is_large, F.col("stored_name"))).alias("unsplittable"),
             *(F.collect_set(position).alias(position) for position in positions),
         ).first()
         if not found.n_files:
-            texts = ", ".join(f"{column} string" for column in headers)
+            texts = ", ".join(f"{column} string" for column in columns)
             return local_frame(self.spark, [], f"file_name string, place {PLACE}, {texts}")
 
         def text(column: str) -> Column:
@@ -115,17 +116,19 @@ class CsvFiles:
         placed = self._cells(found).join(
             F.broadcast(layouts) if found.n_files <= MAX_BROADCAST_FILES else layouts, "stored_name"
         )
-        return placed.select("file_name", "place", *map(text, headers))
+        return placed.select("file_name", "place", *map(text, columns))
 
     def read(self, schema: StructType, headers: Mapping[str, str] | None = None) -> DataFrame:
         """The records as a table of ``schema``, whose columns go by their own names unless ``headers`` gives others.
 
         Markers such as ``N/A`` are null, and dates may have any form that ``parse_foreign_date`` reads. An absent
-        column or a value that does not fit its type fails the read.
+        column, a surplus cell or a value that does not fit its type fails the read.
         """
         names = {column: (headers or {}).get(column, column) for column in schema.names}
         self.require_headers(names.values())
-        texts = missing_as_null(self.records(names).select(*names))
+        complaint = F.format_string("Surplus cell '%s' in %s", "surplus_cell", "file_name")
+        aligned = self.records(names).where(F.assert_true(F.isnull("surplus_cell"), complaint).isNull())
+        texts = missing_as_null(aligned.select(*names))
         values = {field.name: F.col(field.name).cast(field.dataType) for field in schema}
         for column in (field.name for field in schema if field.dataType == DateType()):
             refusal = F.raise_error(F.format_string(f"Unreadable {column} '%s' in %s", column, F.lit(self.path)))
@@ -138,8 +141,9 @@ class CsvFiles:
 
     def _cells(self, found: Row) -> DataFrame:
         """All records by position. Spark applies a filter on file names and sizes before it opens any file."""
-        cells = [f"cell_{at}" for at in range(1, max(found.width, 1) + 1)]
-        schema = ", ".join(f"{cell} string" for cell in cells)
+        cells = [f"cell_{at}" for at in range(1, max(found.at_surplus_cell) + 1)]
+        # While a column goes unread, Spark picks cells by position and does not treat shorter records as faults.
+        schema = ", ".join(f"{cell} string" for cell in (*cells, "unread"))
         by_lines = self._scan("csv", schema, **DIALECT)
         if not found.has_line_breaks:
             return by_lines.select(*cells, *_origin())

@@ -1,6 +1,7 @@
 """Picking the most recent of the CSV snapshots in a folder."""
 
 import fnmatch
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from dipwatch.errors import MissingInputError
 from dipwatch.sources import files
 from dipwatch.sources.foreign_csv import CsvFiles
 
+log = logging.getLogger(__name__)
+
 MASTER_SNAPSHOTS = "Master_Dataset_*"
 
 
@@ -34,8 +37,11 @@ def _newest(spark: SparkSession, folder: str, pattern: str, tie: Column, with_fo
         inside_folder = F.substr("path", F.lit(len(files.qualified(spark, folder).rstrip("/")) + 2))
         listing = reader.load(files.literal_glob(folder), "binaryFile")
         names = listing.withColumn("name", F.substring_index(inside_folder, "/", 1))
-        matching = names.where(F.col("name").rlike(rf"\A{fnmatch.translate(pattern)}"))
-        newest = matching.agg(F.max_by("name", F.struct("modificationTime", tie))).first()[0]
+        matches = F.col("name").rlike(rf"\A{fnmatch.translate(pattern)}")
+        recency = F.when(matches, F.struct("modificationTime", tie))
+        newest, n_filled = names.agg(F.max_by("name", recency), F.count("*")).first()
+        if n_empty := files.n_listed(listing) - n_filled:
+            log.warning("%d CSV files in %s are empty and count as absent, however new they are.", n_empty, folder)
     if newest is None:
         raise MissingInputError(f"No CSV snapshot matches {pattern} in {folder}")
     return newest

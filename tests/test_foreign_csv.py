@@ -93,6 +93,7 @@ def test_one_large_file_is_read_typed_by_several_tasks(spark, tmp_path):
         ("day\n2024-01-01\n", SchemaMismatchError, "a.csv lacks n"),
         ('"two\nlines",day,n\n,2024-01-01,1\n', SchemaMismatchError, "a.csv lacks day, n"),
         ("day,n\n2024-01-01,many\n", Exception, "many"),
+        ("day,n\n2024-01-01,1,234\n", Exception, "Surplus cell '234' in a.csv"),
         ("day,n\nsoon,1\n", Exception, "Unreadable day 'soon'"),
     ],
 )
@@ -106,7 +107,7 @@ def test_every_problem_is_named_with_its_record_number_across_splits(spark, tmp_
     rows = [[date(2000, 1, 1) + timedelta(n), n] for n in range(5000)]
     rows[0][0], rows[2500][1], rows[2501][1], rows[4000][0], rows[4999][0] = "", "1,5", "NaN", rows[7][0], "2013/02/30"
     write(tmp_path / "a.csv", ["Date", "x"], rows)
-    write(tmp_path / "b.csv", ["Date"], [["2024/04/02"]])
+    write(tmp_path / "b.csv", ["Date"], [["2024/04/02"], ["2024/04/03", ""], ["2024/04/04", "more"]])
     with session_settings(spark, SMALL_SPLITS):
         records = DatedRecords.read(CsvFiles(spark, str(tmp_path)), "x double", {"date": "Date"})
     assert records.rows.select("place.split").distinct().count() > 3
@@ -116,5 +117,7 @@ def test_every_problem_is_named_with_its_record_number_across_splits(spark, tmp_
         ("a.csv", 4001, "Date", "2000-01-08", "repeated_date"),
         ("a.csv", 5000, "Date", "2013/02/30", "unreadable_date"),
         ("b.csv", None, "x", None, "absent_column"),
+        ("b.csv", 3, None, "more", "surplus_cell"),
     ]
+    assert tuples(records.dated.where("file_name = 'b.csv'"), "date_text") == [("2024/04/02",), ("2024/04/03",)]
     assert tuples(records.standing().where("date = '2000-01-08'"), "x") == [(4000,)]

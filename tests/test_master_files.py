@@ -74,7 +74,7 @@ def test_imported_features_equal_pandas_and_a_rerun_replaces_them(spark, tmp_pat
     ]
 
 
-def test_an_older_row_is_never_scored_in_place_of_an_unreadable_one(spark, tiny_dir, tmp_path, out):
+def test_an_older_row_is_never_scored_in_place_of_an_unreadable_one(spark, tiny_dir, tmp_path, out, caplog):
     rows = made_up_master("A", 3, 4)
     dates = {
         "iso": ["2024-03-29", "2024-04-01", "2024-04-02"],
@@ -87,6 +87,7 @@ def test_an_older_row_is_never_scored_in_place_of_an_unreadable_one(spark, tiny_
     for name, table in tables.items():
         table.to_csv(tmp_path / f"Master_Dataset_{name}.csv")
     (tmp_path / "Other:_Game_Patches.csv").write_text("Date\n")
+    (tmp_path / "Master_Dataset_cut_off.csv").touch()
 
     result = records(predict_from_files(spark, tiny_dir, str(tmp_path), output_dir=out).drop("is_newest"))
 
@@ -98,5 +99,6 @@ def test_an_older_row_is_never_scored_in_place_of_an_unreadable_one(spark, tiny_
     assert {name for name, row in found.items() if row["risk_status"] is None} == {"unreadable", "empty"}
     named = ("Master_Dataset_unreadable.csv", 3, "Date", "today", "unreadable_date")
     assert named in tuples(MASTER_PROBLEMS.at(spark, out).read())
+    assert "1 CSV files" in caplog.text
     with pytest.raises(RejectedRecordError, match="Record 3 of Master_Dataset_tied.csv: repeated_date"):
         predict_from_files(spark, tiny_dir, str(tmp_path), strict=True)
