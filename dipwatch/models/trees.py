@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from dipwatch.functions.numeric import double_sql, nan_to_null
 
+# Each text costs several calls to the JVM, but the SQL parser needs far more than linear time for a very long one.
+_TREES_PER_TEXT = 16
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -36,6 +39,12 @@ class Learner:
     weight: float
     trees: Sequence[Tree]
 
+    def margin(self, inputs: Sequence[str]) -> Column:
+        """The sum of the trees."""
+        texts = [tree.sql(inputs) for tree in self.trees]
+        groups = (texts[first : first + _TREES_PER_TEXT] for first in range(0, len(texts), _TREES_PER_TEXT))
+        return _total([F.expr(" + ".join(group)) for group in groups])
+
 
 @dataclass(frozen=True)
 class TreeStack:
@@ -62,11 +71,7 @@ class TreeStack:
         return rows.withColumns(inputs).withColumn(name, self._as_expression(list(inputs))).drop(*inputs)
 
     def _as_expression(self, inputs: Sequence[str]) -> Column:
-        # Each tree is parsed by itself: the SQL parser needs far more than linear time for one long, nested text.
-        votes = [
-            float(learner.weight) * _logistic(_total([F.expr(tree.sql(inputs)) for tree in learner.trees]))
-            for learner in self.learners
-        ]
+        votes = [float(learner.weight) * _logistic(learner.margin(inputs)) for learner in self.learners]
         # Whole-stage code generation would put all trees in one method, too long for the JVM to compile to machine
         # code. A lambda anywhere in the projection makes Spark emit many short methods, which runs ten times as fast.
         bias = F.expr(f"transform(array({double_sql(self.meta_bias)}), bias -> bias)[0]")
