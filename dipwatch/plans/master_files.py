@@ -55,7 +55,7 @@ class MasterFiles:
     def with_features(self, fit: CrisisFit | None = None) -> DataFrame:
         """The records with a readable date, their seven derived features, and ``is_scorable``.
 
-        A file's last record by company and then date is scorable, unless any of its dates is unreadable: that record
+        A file's last record by company and then date is scorable, unless any of its records was set aside or lost: that
         may be the newest, and no older one must stand in for it. ``fit`` replaces the files' own crisis index.
         """
         dated = self.records.dated.withColumn("series", F.struct("file_name", "company"))
@@ -63,7 +63,7 @@ class MasterFiles:
         ends = self.records.rows.groupBy("file_name").agg(
             F.max(F.struct("company", "date", *_TIES))["place"].alias("place"),
             F.bool_and(F.isnotnull("date")).alias("is_scorable"),
-        )
+        ).join(self.source.listing.where("has_unclosed_quote"), "file_name", "left_anti")
         return derived.drop("series").join(ends, ["file_name", "place"], "left").fillna(False, ["is_scorable"])
 
 

@@ -62,7 +62,7 @@ def file_pattern(*kinds: str) -> str:
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The two signals of a history file, or of a folder of parts. Fails, naming it, if it or a signal is absent."""
     history = CsvFiles(spark, path)
-    history.require_headers(HISTORY_HEADERS.values())
+    history.require_usable(HISTORY_HEADERS.values())
     signals = (F.col(signal).try_cast("double") for signal in HISTORY_HEADERS)
     return materialize(history.records(HISTORY_HEADERS).select(*signals), "history-records")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from dipwatch.errors import MissingInputError, SchemaMismatchError
+from dipwatch.errors import MissingInputError, RejectedRecordError, SchemaMismatchError
 from dipwatch.functions.dates import parse_foreign_date
 from dipwatch.runtime import local_frame, materialize
 from dipwatch.sources import files
@@ -30,7 +30,9 @@ _NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.
 
 _CELL = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 _WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
-_LISTING = "file_name string, stored_name string, size bigint, header array<string>, has_line_breaks boolean"
+_LISTING = """
+    file_name string, stored_name string, size bigint, header array<string>, has_line_breaks boolean,
+    has_unclosed_quote boolean"""
 
 
 class CsvFiles:
@@ -46,19 +48,26 @@ class CsvFiles:
 
     @cached_property
     def listing(self) -> DataFrame:
-        """Each ``file_name`` with its ``header``: the trimmed names on its first line, none if that ends in quotes."""
+        """Each ``file_name`` with its ``header``: the trimmed names on its first line, none if that ends in quotes.
+
+        In a file that ``has_unclosed_quote``, one cell swallows the records after it.
+        """
         if not files.exists(self.spark, self.path):
             return local_frame(self.spark, [], _LISTING)
         lines = self._scan("text").select(F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("line"), *_origin())
         line, first_line = F.col("line"), F.col("first_line")
-        telling = lines.where((F.col("place.split") == 0) & (F.trim(line) != "") | _ends_in_quotes(line))
-        found = telling.groupBy("stored_name", "size").agg(
-            F.min_by(line, "place").alias("first_line"), F.bool_or(_ends_in_quotes(line)).alias("has_line_breaks")
+        may_be_header = (F.col("place.split") == 0) & (F.trim(line) != "")
+        is_odd = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+        found = lines.where(may_be_header | is_odd | _ends_in_quotes(line)).groupBy("stored_name", "size").agg(
+            F.min_by(line, "place").alias("first_line"),
+            F.bool_or(_ends_in_quotes(line)).alias("has_line_breaks"),
+            F.count_if(is_odd).alias("n_odd_lines"),
         )
         cells = F.regexp_extract_all(F.concat(first_line, F.lit(",")), F.lit(f"({_CELL}),"))
         listing = found.withColumns({
             "file_name": F.url_decode(F.replace("stored_name", F.lit("+"), F.lit("%2B"))),
             "header": F.when(_ends_in_quotes(first_line), F.array()).otherwise(F.transform(cells, _header_name)),
+            "has_unclosed_quote": F.expr("has_line_breaks AND n_odd_lines % 2 = 1"),
         })
         return materialize(listing.select(*StructType.fromDDL(_LISTING).names), "csv-listing")
 
@@ -77,11 +86,13 @@ class CsvFiles:
         """The first row of ``lacking`` by name, if there is one."""
         return self.lacking(headers).orderBy("file_name").first()
 
-    def require_headers(self, headers: Collection[str]) -> None:
-        """Fail, naming the file and the headers, unless there are files and each has all ``headers``."""
+    def require_usable(self, headers: Collection[str]) -> None:
+        """Fail, naming the file, unless there are files and each has all ``headers`` and closes its quotes."""
         self.require_any()
         if found := self.first_lacking(headers):
             raise SchemaMismatchError(f"{found.file_name} lacks {', '.join(found.absent)} (read from {self.path})")
+        if found := self.listing.where("has_unclosed_quote").first():
+            raise RejectedRecordError(f"{found.file_name} has a quote that is never closed (read from {self.path})")
 
     def records(self, headers: Mapping[str, str], defaults: Mapping[str, str] | None = None) -> DataFrame:
         """Every record's ``file_name``, its ``place``, and as a text each column that ``headers`` gives a header.
@@ -125,7 +136,7 @@ class CsvFiles:
         column, a surplus cell or a value that does not fit its type fails the read.
         """
         names = {column: (headers or {}).get(column, column) for column in schema.names}
-        self.require_headers(names.values())
+        self.require_usable(names.values())
         complaint = F.format_string("Surplus cell '%s' in %s", "surplus_cell", "file_name")
         aligned = self.records(names).where(F.assert_true(F.isnull("surplus_cell"), complaint).isNull())
         texts = missing_as_null(aligned.select(*names))

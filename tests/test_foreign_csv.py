@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dipwatch.errors import MissingInputError, SchemaMismatchError
+from dipwatch.errors import MissingInputError, RejectedRecordError, SchemaMismatchError
 from dipwatch.functions.dates import parse_foreign_date
 from dipwatch.functions.numeric import parse_number, parse_whole_number
 from dipwatch.sources import foreign_csv
@@ -94,6 +94,7 @@ def test_one_large_file_is_read_typed_by_several_tasks(spark, tmp_path):
         ('"two\nlines",day,n\n,2024-01-01,1\n', SchemaMismatchError, "a.csv lacks day, n"),
         ("day,n\n2024-01-01,many\n", Exception, "many"),
         ("day,n\n2024-01-01,1,234\n", Exception, "Surplus cell '234' in a.csv"),
+        ('day,n,note\n2024-01-01,1,"open\n2024-01-02,2,\n', RejectedRecordError, "a.csv has a quote"),
         ("day,n\nsoon,1\n", Exception, "Unreadable day 'soon'"),
     ],
 )

@@ -86,6 +86,8 @@ def test_an_older_row_is_never_scored_in_place_of_an_unreadable_one(spark, tiny_
     tables |= {"tied_reversed": tables["tied"].iloc[::-1], "empty": rows.iloc[:0]}
     for name, table in tables.items():
         table.to_csv(tmp_path / f"Master_Dataset_{name}.csv")
+    whole = (tmp_path / "Master_Dataset_iso.csv").read_text()
+    (tmp_path / "Master_Dataset_unclosed.csv").write_text(whole.replace("04-01,A", '04-01,"A'))
     (tmp_path / "Other:_Game_Patches.csv").write_text("Date\n")
     (tmp_path / "Master_Dataset_cut_off.csv").touch()
 
@@ -96,9 +98,10 @@ def test_an_older_row_is_never_scored_in_place_of_an_unreadable_one(spark, tiny_
     summary = {name: (row["n_rows"], row["n_problems"], row["date"]) for name, row in found.items()}
     assert [summary[name] for name in ("iso", "tied")] == [(3, 0, date(2024, 4, 2)), (3, 1, date(2024, 4, 2))]
     assert [summary[name] for name in ("unreadable", "empty")] == [(3, 1, None), (0, 0, None)]
-    assert {name for name, row in found.items() if row["risk_status"] is None} == {"unreadable", "empty"}
+    assert {name for name, row in found.items() if row["risk_status"] is None} == {"unreadable", "empty", "unclosed"}
     named = ("Master_Dataset_unreadable.csv", 3, "Date", "today", "unreadable_date")
-    assert named in tuples(MASTER_PROBLEMS.at(spark, out).read())
+    unclosed = ("Master_Dataset_unclosed.csv", None, None, None, "unclosed_quote")
+    assert {named, unclosed} < set(tuples(MASTER_PROBLEMS.at(spark, out).read()))
     assert "1 CSV files" in caplog.text
     with pytest.raises(RejectedRecordError, match="Record 3 of Master_Dataset_tied.csv: repeated_date"):
         predict_from_files(spark, tiny_dir, str(tmp_path), strict=True)
