@@ -50,6 +50,11 @@ def with_interactions(rows: DataFrame) -> DataFrame:
     })
 
 
+def without_gaps(rows: DataFrame) -> DataFrame:
+    """Rows whose averaged columns have no nulls, with a schema that says so. Their averages then need fewer windows."""
+    return rows.fillna(0, [column for column, _ in MOVING_AVERAGES.values()])
+
+
 def with_momentum(rows: DataFrame, series: Series) -> DataFrame:
     """Add both moving averages and the change in negative reviews."""
     changed = rows.withColumn("neg_ratio_pct_chg", series.relative_change("negative_pct"))
@@ -89,8 +94,7 @@ def with_returns(usable: DataFrame) -> DataFrame:
 
 def with_series_features(usable: DataFrame) -> DataFrame:
     """Add the features of usable history rows that need a window. None of them depends on anything fitted."""
-    # No usable row has a null to fill. Showing that in the schema spares the average its handling of gaps.
-    return with_momentum(with_returns(usable).fillna(0, ["negative_pct"]), BY_GAME)
+    return with_momentum(without_gaps(with_returns(usable)), BY_GAME)
 
 
 def with_row_features(rows: DataFrame, fit: CrisisFit) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dipwatch.models import scoring
 from dipwatch.models.bundles import Bundle
-from dipwatch.operators import coverage, events, master, patches, trends
+from dipwatch.operators import coverage, events, features, master, patches, trends
 from dipwatch.operators.crisis import FIT_SCHEMA, CrisisFit
 from dipwatch.operators.entities import left_out
 from dipwatch.plans.datasets import Recent, recent, single_stage
@@ -117,7 +117,7 @@ class Stages:
 
     def predict(self, master_rows: DataFrame, bundle: Bundle) -> DataFrame:
         """Write the risk report of the entities in ``master_rows``."""
-        latest = scoring.latest_features(master_rows, self.run.entities, bundle)
+        latest = scoring.latest_features(features.without_gaps(master_rows), self.run.entities, bundle)
         return self.write(RISK_REPORT, scoring.report(bundle.score(latest), bundle))
 
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dipwatch.operators import crisis
+from dipwatch.operators.series import BY_ENTITY
 from dipwatch.operators.skew import salted_join
 from dipwatch.plans import backfill, daily, evaluation, intake, steps, studies
 from dipwatch.plans.datasets import archive, recent
@@ -87,6 +88,14 @@ def test_all_history_features_share_one_shuffle(spark, tiny_dir):
     assert plan_of(evaluation.stack_score(spark, tiny_dir)).count("Exchange") == 1
 
 
+def test_averages_over_gaps_need_no_further_shuffle_and_full_series_skip_their_windows(spark, tiny_dir):
+    rows = spark.range(100).selectExpr("id % 7 AS entity_id", "id AS date", "nullif(id, 5) AS x", "id AS y")
+    over_gaps, full = (plan_of(BY_ENTITY.with_moving_averages(rows, {"ema": (column, 3)})) for column in "xy")
+    assert over_gaps.count("Exchange") == full.count("Exchange") == 1
+    assert full.count("Window [") < over_gaps.count("Window [")
+    assert "_gap" not in plan_of(evaluation.stack_score(spark, tiny_dir))
+
+
 def test_only_a_taxonomy_that_is_small_is_broadcast(spark, tiny_dir, monkeypatch):
     assert plan_of(daily.risk_report(spark, tiny_dir)).count("BroadcastExchange") == 1
     monkeypatch.setattr("dipwatch.sources.landing.MAX_BROADCAST_BYTES", 10)
