@@ -134,20 +134,23 @@ def _neighbours(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _common_prefixes(neighbours: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Walk down the levels: equal first halves add their length, and the search goes on in the halves that differ."""
+def _common_prefixes(work: Workspace, neighbours: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Walk down the levels: equal first halves add their length, and the search goes on in the halves that differ.
+
+    Each step is written out. In one plan, the joins of all levels would hold their lookup tables at the same time.
+    """
     unmeasured = neighbours.withColumn("lcp", F.lit(0))
     pairs = unmeasured.select("rank", "a", "b", "lcp").limit(0)
     for power, level in reversed(list(enumerate(levels))):
         pairs = pairs.union(unmeasured.where(F.col("parting") == power + 2).select(pairs.columns))
         split = pairs.join(level.toDF("a1", "a2", "a"), "a", "left").join(level.toDF("b1", "b2", "b"), "b", "left")
         same = F.col("a1") == F.col("b1")
-        pairs = split.select(
+        pairs = work.save(split.select(
             "rank",
             F.when(same, F.col("a2")).otherwise(F.col("a1")).alias("a"),
             F.when(same, F.col("b2")).otherwise(F.col("b1")).alias("b"),
             (F.col("lcp") + F.when(same, 1 << power).otherwise(0)).alias("lcp"),
-        )
+        ))
     return pairs.select("rank", "lcp").union(neighbours.where("parting = 0").select("rank", "room"))
 
 
@@ -157,7 +160,7 @@ def _longest_repeats(work: Workspace, suffixes: DataFrame, levels: list[DataFram
     distinct = work.save(firsts.select("ranks", "first.*", F.monotonically_increasing_id().alias("rank")))
     neighbours = work.save(_neighbours(distinct))
     suffix_array = work.save(
-        neighbours.join(_common_prefixes(neighbours, levels), "rank", "left")
+        neighbours.join(_common_prefixes(work, neighbours, levels), "rank", "left")
         .withColumns({"lcp": F.coalesce("lcp", F.lit(0)), "repeated": F.lit(0)})
         .select(*(F.col(name).cast("long") for name in _Suffix._fields))
     )
