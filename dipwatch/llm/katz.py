@@ -2,7 +2,8 @@
 
 Documents are packed into *blocks* of tokens. An n-gram is known by a 64-bit hash, which also chooses its *shard* of
 the table of its length, so a frequent word or context loads no shard more than another. A block names each of its
-distinct n-grams once, and the shards answer in the same order. Neither the model nor the vocabulary is broadcast.
+distinct n-grams once, and the shards answer in the same order. Where they are many, relays merge these rows on the way
+(see ``routes``), so that no shard hears from every block. Neither the model nor the vocabulary is broadcast.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dipwatch.llm import arrays
 from dipwatch.llm.arrays import GOLDEN, Ragged, pack, pack_steps, unpack, unpack_steps
+from dipwatch.llm.routes import MAX_FAN, Delivery, Route, joined
 from dipwatch.llm.tables import Workspace, id_and_text, write_table
 from dipwatch.llm.text import spaced_words, text_slices
 from dipwatch.runtime import local_frame, scratch_dir
@@ -29,7 +31,7 @@ _END, _START = np.uint64(1), np.uint64(2)
 _BLOCKS = "block long, n_docs long, n_tokens long, doc_ids binary, lengths binary, vocabulary binary, tokens binary"
 _MENTIONS = "shard long, block long, keys binary, counts binary"
 _TALLIES = "shard long, block long, keys binary, counts binary, owned binary, spectrum array<long>"
-_MASSES = "shard long, keys binary, freed binary, lower binary"
+_MASSES = "shard long, block long, keys binary, freed binary, lower binary"
 _TABLE = "shard long, keys binary, counts binary, backoffs binary"
 _ANSWERS = "shard long, block long, counts binary, backoffs binary"
 _SUMMARY = "n_shards long, n_docs long, n_tokens long, n_types long, unknown double, discounts array<array<double>>"
@@ -74,15 +76,20 @@ class KatzModel:
 
 
 def fit_katz(
-    docs: DataFrame, path: str | None = None, order: int = 2, reliable_above: int = 5, block_tokens: int = BLOCK_TOKENS
+    docs: DataFrame,
+    path: str | None = None,
+    order: int = 2,
+    reliable_above: int = 5,
+    block_tokens: int = BLOCK_TOKENS,
+    max_fan: int = MAX_FAN,
 ) -> KatzModel:
     """Count all n-grams of up to ``order`` tokens, and write the model to the new folder ``path`` or to scratch space.
 
     Tokens are the words between white space, with A to Z in lower case, and one end token per text. No n-gram is
     pruned. Counts up to ``reliable_above`` get Good-Turing discounts, and each context's backoff weight makes its
     probabilities add up to exactly 1. What the V known words give up is shared by V + 1 unknown ones, so that
-    gibberish does not score better than rare words. ``block_tokens`` sizes blocks and shards, and so bounds a
-    task's memory.
+    gibberish does not score better than rare words. ``block_tokens`` sizes blocks and shards, and ``max_fan`` the
+    rows that meet in one of them. They bound a task's memory and do not change the model.
 
     A null text is just its end token, and a very long one is counted whole. Ids follow ``one_row_per_id``, and other
     columns are ignored. Without documents, the model has a single unknown word, which then has probability 1.
@@ -94,33 +101,32 @@ def fit_katz(
     lengths = range(1, order + 1)
     with Workspace(spark, "katz-fit") as work:
         blocks = work.save(_token_blocks(docs, block_tokens))
-        n_docs, n_tokens = (value or 0 for value in blocks.agg(F.sum("n_docs"), F.sum("n_tokens")).first())
+        sizes = blocks.agg(F.count("*"), F.sum("n_docs"), F.sum("n_tokens")).first()
+        n_blocks, n_docs, n_tokens = (size or 0 for size in sizes)
         n_shards = n_tokens // block_tokens + spark.sparkContext.defaultParallelism
-        tallies = {
-            n: work.save(
-                _mentions(blocks, n, n_shards)
-                .groupBy("shard")
-                .applyInArrow(lambda mentions: _tally_shard(mentions, reliable_above + 2), _TALLIES)
-            )
-            for n in reversed(lengths)
-        }
+        route = Route.between(n_blocks, n_shards, max_fan)
+        tallies, replies = {}, {}
+        for n in reversed(lengths):
+            tallies[n], replies[n] = _tally(work, route, _mentions(blocks, n, route), reliable_above + 2)
         summary = _summarise(n_shards, n_docs, n_tokens, [_spectrum(tallies[n], reliable_above + 2) for n in lengths])
-        replies = {n: tallies[n].where("block IS NOT NULL").drop("keys", "spectrum") for n in lengths}
         for n in lengths:
-            counts = tallies[n].where("block IS NULL").select("shard", "keys", "counts")
+            counts = tallies[n].select("shard", "keys", "counts")
             if n == order:
                 table = counts.withColumn("backoffs", F.lit(None).cast("binary"))
             else:
                 known = {length: replies[length] for length in lengths[: n + 1]}
-                weigh = partial(_context_masses, n=n + 1, summary=summary)
-                masses = work.save(_per_block(blocks, known, weigh, _MASSES))
+                weigh = partial(_context_masses, n=n + 1, summary=summary, route=route)
+                shares = _per_block(blocks, known, weigh, _MASSES)
+                masses = work.save(Delivery(work, route, shares, freed=np.float64, lower=np.float64).arrived)
                 table = counts.groupBy("shard").cogroup(masses.groupBy("shard")).applyInArrow(_add_backoffs, _TABLE)
             write_table(table, f"{path}/grams-{n}")
     local_frame(spark, [summary._asdict()], _SUMMARY).write.parquet(f"{path}/summary")
     return KatzModel(path, summary)
 
 
-def score_katz(docs: DataFrame, model: KatzModel, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def score_katz(
+    docs: DataFrame, model: KatzModel, block_tokens: int = BLOCK_TOKENS, max_fan: int = MAX_FAN
+) -> DataFrame:
     """Score whole texts. A token whose n-gram was never seen backs off to the next shorter one.
 
     Returns one row per document: ``doc_id``, ``n_tokens`` (with the end), ``n_known`` (tokens seen in training),
@@ -130,11 +136,13 @@ def score_katz(docs: DataFrame, model: KatzModel, block_tokens: int = BLOCK_TOKE
     spark = docs.sparkSession
     with Workspace(spark, "katz-scores") as work:
         blocks = work.save(_token_blocks(docs, block_tokens))
+        route = Route.between(blocks.count(), model.summary.n_shards, max_fan)
         answers = {}
         for n in range(model.order, 0, -1):
-            questions = _mentions(blocks, n, model.summary.n_shards).drop("counts").groupBy("shard")
-            shards = model.table(spark, n).groupBy("shard")
-            answers[n] = work.save(shards.cogroup(questions).applyInArrow(_answer_shard, _ANSWERS))
+            questions = Delivery(work, route, _mentions(blocks, n, route).drop("counts"))
+            asked = model.table(spark, n).groupBy("shard").cogroup(questions.arrived.groupBy("shard"))
+            answered = work.save(asked.applyInArrow(_answer_shard, _ANSWERS))
+            answers[n] = questions.send_back(answered, counts=np.int64, backoffs=np.float64)
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         scores = work.keep(_per_block(blocks, answers, partial(_score_block, summary=model.summary), schema))
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -228,27 +236,24 @@ def _distinct_grams(tokens: Ragged, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.append(_gram_keys(tokens, n), _START), return_inverse=True)
 
 
-def _mentions(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
-    """Each block's distinct n-grams with their counts, in one row per shard. The start context has the count 0."""
+def _mentions(blocks: DataFrame, n: int, route: Route) -> DataFrame:
+    """Each block's distinct n-grams with their counts, addressed to the shards. The start context has the count 0."""
 
     def mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             keys, counts = np.unique(np.append(_gram_keys(_block_tokens(block), n), _START), return_counts=True)
             counts[keys == _START] = 0
-            shards, slices = arrays.equal_slices(arrays.shard_of(keys, n_shards))
-            yield pa.record_batch({
-                "shard": shards,
-                "block": pa.repeat(block["block"][0], len(shards)),
-                "keys": [pack_steps(keys[part]) for part in slices],
-                "counts": [pack(counts[part]) for part in slices],
-            })
+            yield route.rows(block["block"][0], keys, counts=counts)
 
     return blocks.mapInArrow(mentions, _MENTIONS)
 
 
-def _joined(cells: Iterable[pa.BinaryScalar], dtype: type, decode=unpack) -> Ragged:
-    parts = [decode(cell, dtype) for cell in cells]
-    return Ragged(np.concatenate([np.empty(0, dtype), *parts]), arrays.offsets_of([len(part) for part in parts]))
+def _tally(work: Workspace, route: Route, mentions: DataFrame, top: int) -> tuple[DataFrame, DataFrame]:
+    """Each shard's table, and the replies that tell the blocks the totals of their n-grams."""
+    delivery = Delivery(work, route, mentions, counts=np.int64)
+    tallied = work.save(delivery.arrived.groupBy("shard").applyInArrow(lambda rows: _tally_shard(rows, top), _TALLIES))
+    replies = tallied.where("block IS NOT NULL").drop("keys", "spectrum")
+    return tallied.where("block IS NULL"), delivery.send_back(replies, counts=np.int64, owned=np.bool_)
 
 
 def _tally_shard(mentions: pa.Table, top: int) -> pa.Table:
@@ -257,10 +262,10 @@ def _tally_shard(mentions: pa.Table, top: int) -> pa.Table:
     One of the blocks that mention an n-gram *owns* it, and will account for it in the weight of its context.
     """
     mentions = mentions.sort_by("block")
-    mentioned = _joined(mentions["keys"], np.uint64, unpack_steps)
+    mentioned = joined(mentions["keys"], np.uint64, unpack_steps)
     keys, places = np.unique(mentioned.values, return_inverse=True)
     counts, first_mention = np.zeros(len(keys), np.int64), np.full(len(keys), len(places))
-    np.add.at(counts, places, _joined(mentions["counts"], np.int64).values)
+    np.add.at(counts, places, joined(mentions["counts"], np.int64).values)
     np.minimum.at(first_mention, places, np.arange(len(places)))
     owned = np.zeros(len(places), bool)
     owned[first_mention[counts > 0]] = True
@@ -294,55 +299,50 @@ def _context_counts(shorter_counts: np.ndarray | None, tokens: Ragged, summary:
     return _before(shorter_counts, tokens, summary.n_docs)
 
 
-def _context_masses(block: pa.Table, replies: dict[int, pa.Table], n: int, summary: Summary) -> pa.Table:
+def _context_masses(block: pa.Table, replies: dict[int, pa.Table], n: int, summary: Summary, route: Route) -> pa.Table:
     """Per context, what discounting frees from a block's own n-grams, and what their words get one level down."""
     tokens = _block_tokens(block)
 
     def token_counts(length: int) -> np.ndarray:
-        return _joined(replies[length]["counts"], np.int64).values[_distinct_grams(tokens, length)[1][:-1]]
+        return joined(replies[length]["counts"], np.int64).values[_distinct_grams(tokens, length)[1][:-1]]
 
-    owned = _joined(replies[n]["owned"], np.bool_).values
+    owned = joined(replies[n]["owned"], np.bool_).values
     position = np.empty(len(owned), np.int64)
     position[_distinct_grams(tokens, n)[1]] = np.arange(len(tokens.values) + 1)
     position = position[owned]
-    counts = _joined(replies[n]["counts"], np.int64).values[owned]
+    counts = joined(replies[n]["counts"], np.int64).values[owned]
     shorter = token_counts(n - 1)
     freed = (counts - summary.discounted(n, counts)) / _context_counts(shorter, tokens, summary)[position]
     shorter_contexts = _context_counts(token_counts(n - 2) if n > 2 else None, tokens, summary)[position]
     lower = summary.discounted(n - 1, shorter[position]) / shorter_contexts
 
     keys, places = np.unique(_before(_gram_keys(tokens, n - 1), tokens, _START)[position], return_inverse=True)
-    freed, lower = np.bincount(places, freed), np.bincount(places, lower)
-    shards, slices = arrays.equal_slices(arrays.shard_of(keys, summary.n_shards))
-    return pa.table({
-        "shard": shards,
-        "keys": pa.array([pack_steps(keys[part]) for part in slices], pa.binary()),
-        "freed": pa.array([pack(freed[part]) for part in slices], pa.binary()),
-        "lower": pa.array([pack(lower[part]) for part in slices], pa.binary()),
-    })
+    return pa.table(
+        route.rows(block["block"][0], keys, freed=np.bincount(places, freed), lower=np.bincount(places, lower))
+    )
 
 
 def _add_backoffs(shard: pa.Table, masses: pa.Table) -> pa.Table:
     """Spread each context's freed mass over the words that never followed it, in proportion to the level below."""
     keys = unpack_steps(shard["keys"][0], np.uint64)
-    places = np.searchsorted(keys, _joined(masses["keys"], np.uint64, unpack_steps).values)
-    freed = np.bincount(places, _joined(masses["freed"], np.float64).values, len(keys))
-    lower = np.bincount(places, _joined(masses["lower"], np.float64).values, len(keys))
+    places = np.searchsorted(keys, joined(masses["keys"], np.uint64, unpack_steps).values)
+    freed = np.bincount(places, joined(masses["freed"], np.float64).values, len(keys))
+    lower = np.bincount(places, joined(masses["lower"], np.float64).values, len(keys))
     unseen = np.maximum(1 - lower, np.finfo(np.float64).eps)
     return shard.append_column("backoffs", [[pack(np.where(freed > 0, freed / unseen, 1.0))]])
 
 
 def _answer_shard(shard: pa.Table, questions: pa.Table) -> pa.Table:
     """Look up the keys that blocks ask for. An unseen n-gram has the count 0 and the backoff weight 1."""
-    keys = _joined(shard["keys"], np.uint64, unpack_steps).values
-    asked = _joined(questions["keys"], np.uint64, unpack_steps)
+    keys = joined(shard["keys"], np.uint64, unpack_steps).values
+    asked = joined(questions["keys"], np.uint64, unpack_steps)
     places = np.searchsorted(keys, asked.values)
     places[np.append(keys, _START)[places] != asked.values] = len(keys)
 
     def looked_up(column: str, default: np.generic) -> pa.Array:
         if shard[column].null_count:
             return pa.nulls(len(questions), pa.binary())
-        values = np.append(_joined(shard[column], type(default)).values, default)
+        values = np.append(joined(shard[column], type(default)).values, default)
         return pa.array([pack(row) for row in Ragged(values[places], asked.offsets).rows()], pa.binary())
 
     return pa.table({
@@ -356,13 +356,13 @@ def _answer_shard(shard: pa.Table, questions: pa.Table) -> pa.Table:
 def _score_block(block: pa.Table, answers: dict[int, pa.Table], summary: Summary) -> pa.Table:
     tokens = _block_tokens(block)
     places = {n: _distinct_grams(tokens, n)[1].astype(np.int32) for n in answers}
-    counts = {n: _joined(answers[n]["counts"], np.int64).values[places[n][:-1]] for n in answers}
+    counts = {n: joined(answers[n]["counts"], np.int64).values[places[n][:-1]] for n in answers}
 
     def probability(n: int) -> np.ndarray:
         if n == 1:
             backed_off = summary.unknown
         else:
-            weights = _joined(answers[n - 1]["backoffs"], np.float64).values[places[n - 1]]
+            weights = joined(answers[n - 1]["backoffs"], np.float64).values[places[n - 1]]
             backed_off = _before(weights[:-1], tokens, weights[-1]) * probability(n - 1)
         contexts = np.maximum(_context_counts(counts.get(n - 1), tokens, summary), 1)
         return np.where(counts[n] > 0, summary.discounted(n, counts[n]) / contexts, backed_off)

@@ -67,6 +67,18 @@ def test_scores_match_the_recursive_definition(spark, order):
         assert row["score"] == pytest.approx(sum(math.log10(probability(gram)) for gram in grams(texts[doc_id], order)))
 
 
+def test_scores_that_pass_through_relays_match_the_definition_too(spark):
+    training = numbered([*zipf_texts(4, 90), *ODD_TEXTS[:6], *["the same old song"] * 45])
+    texts = numbered([*training.values(), *zipf_texts(5, 20), *ODD_TEXTS])
+    _, probability = plain_katz(training.values(), 2)
+
+    model = fit_katz(frame(spark, training, 8), block_tokens=300, max_fan=4)
+    result = by_id(score_katz(frame(spark, texts, 7), model, max_fan=3))
+
+    expected = {key: sum(math.log10(probability(gram)) for gram in grams(text, 2)) for key, text in texts.items()}
+    assert {doc_id: row["score"] for doc_id, row in result.items()} == pytest.approx(expected)
+
+
 def test_discounts_of_a_worked_example():
     # Of 100 singletons, 3 * 10 are set against counts above 2, which leaves 70.
     _, once, twice, _ = good_turing_discounts([0, 100, 30, 10, 55])

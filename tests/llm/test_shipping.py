@@ -14,6 +14,7 @@ from dipwatch.llm import (
     language_id,
     line_dedup,
     near_dedup,
+    routes,
     tokens,
     warc,
 )
@@ -23,7 +24,7 @@ TASK_CODE = [
     near_dedup.shingle_sets,
     *(near_dedup._signature_rows, near_dedup._confirm, near_dedup.MinHash()),
     *(substrings._census_rows, substrings._search_shards, exact_dedup._chunk_rows, line_dedup._close_within_batches),
-    *(katz._tally_shard, katz._context_masses, katz._score_block),
+    *(katz._tally_shard, katz._context_masses, katz._score_block, routes._spread, routes.Route.between(9, 9, 3)),
     *(decontamination._tile_rows, language_id._fit_machine, language_id._decide, fixity._tree, warc._records),
     *(collocations._tally_block, collocations._summarize_shards, collocations._spell_block, tokens._piece_rows),
 ]
