@@ -115,7 +115,8 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "t
     """Apply the id rule of all operators: an id names one row.
 
     Rows without an id are left out, since no result could name them. Of rows that share an id, the one with the
-    greatest ``content`` counts, and the other columns break ties. Clean input costs a pass over the ids alone.
+    greatest ``content`` counts, and the other columns break ties. Clean input costs a pass over the ids alone, and
+    of other input only the rows that win such a contest are written out.
     """
     named = rows.where(F.col(id_column).isNotNull())
     repeated = group_totals(named, [id_column], F.count("*").alias("n")).where("n > 1").select(id_column)
@@ -124,8 +125,9 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "t
     whole = F.struct("*")
     contenders = named.join(repeated, id_column, "left_semi").select(F.col(id_column).alias("id"), whole.alias("row"))
     chosen = contenders.groupBy("id").agg(F.max_by("row", F.struct(f"row.{content}", F.to_json("row"))).alias("row"))
-    unique = named.join(repeated, id_column, "left_anti").unionByName(chosen.select("row.*"))
-    return write_table(unique.select(*map(quoted, rows.columns)), scratch_dir(rows.sparkSession, "unique-ids"))
+    winners = write_table(chosen.select("row.*"), scratch_dir(rows.sparkSession, "repeated-ids"))
+    contested = broadcast_if_small(winners.select(id_column), F.octet_length(F.col(id_column).cast("string")))
+    return named.join(contested, id_column, "left_anti").unionByName(winners).select(*map(quoted, rows.columns))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
