@@ -1,6 +1,9 @@
 """Removal of repeated runs of lines, found with a distributed suffix array over line identifiers.
 
 A line that occurs once can be part of no repeat, so it ends a suffix just as the end of a document does.
+
+Every join names its strategy. Tables of small numbers compress so well that Spark, going by the size of their files,
+would broadcast ones that take twenty times as much memory.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,6 +16,9 @@ from pyspark.sql import functions as F
 
 from dipwatch.llm.tables import Workspace, broadcast_if_small, one_row_per_id
 
+# A table of line ids or of new ranks with this many rows takes about 8 MB as a lookup table.
+MAX_BROADCAST_NAMES = 1 << 16
+
 _ENDED = -1
 _PARTITION_SHIFT = 33
 
@@ -52,11 +58,16 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     rows = one_row_per_id(docs).select("doc_id", "text", F.struct("*").alias("original"))
     with Workspace(docs.sparkSession, "line-dedup") as work:
         lines = _repeated_lines(work, rows)
-        repeats = _longest_repeats(work, *_rank_suffixes(work, lines))
+        repeats = _longest_repeats(work, _rank_suffixes(work, lines), lines)
         runs = work.keep(_long_runs(repeats, lines, min_lines, min_chars))
     return _delete(rows.join(broadcast_if_small(runs, 32 * F.size("runs")), "doc_id", "left"))
 
 
+def _as_lookup(names: DataFrame) -> DataFrame:
+    """Broadcast a written table of few rows. With more, adaptive execution splits the hot keys of the merge join."""
+    return names.hint("broadcast" if names.count() <= MAX_BROADCAST_NAMES else "merge")
+
+
 def _repeated_lines(work: Workspace, docs: DataFrame) -> DataFrame:
     """Each occurrence of a repeated line, with the ``length`` of its stretch of such lines and its ``room`` in it."""
     lines = work.save(
@@ -70,7 +81,7 @@ def _repeated_lines(work: Workspace, docs: DataFrame) -> DataFrame:
     repeated = lines.groupBy("digest").count().where("count > 1")
     ids = work.save(repeated.select("digest", F.monotonically_increasing_id().alias("line_id")))
     in_order = Window.partitionBy("doc_id").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = lines.join(ids, "digest").withColumns({
+    numbered = lines.join(_as_lookup(ids), "digest").withColumns({
         "stretch": F.col("line") - F.row_number().over(in_order),
         "chars_so_far": F.sum("chars").over(in_order),
     })
@@ -81,36 +92,39 @@ def _repeated_lines(work: Workspace, docs: DataFrame) -> DataFrame:
     return occurrences
 
 
-def _rank_suffixes(work: Workspace, lines: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Prefix doubling: rank each suffix by the ranks of its two halves, until no tie is broken any more.
+def _rank_suffixes(work: Workspace, lines: DataFrame) -> DataFrame:
+    """Prefix doubling: rank each suffix by the ranks of its two halves, until they span the longest stretch.
 
     A stretch drops out once the halves are as long as it is, so a few long copies do not keep all rows moving. The
-    list of a suffix's successive ``ranks`` sorts like the suffix. Level ``k`` has the halves, of ``2**k`` lines,
-    behind each new rank.
+    list of a suffix's successive ``ranks`` sorts like the suffix.
     """
-    active = lines.select("doc_id", "line", "room", "length", F.array("line_id").alias("ranks"))
-    finished, levels = [active.where("length = 1")], []
-    while True:
-        span, rank = 1 << len(levels), F.col("ranks")[len(levels)]
-        ahead = F.lead(rank, span).over(Window.partitionBy("doc_id").orderBy("line"))
-        halves = active.where(F.col("length") > span).withColumns(
-            {"rank": rank, "next": F.when(F.col("room") > span, ahead).otherwise(_ENDED)}
-        )
+    place = ["doc_id", "line", "room", "length"]
+    longest = lines.agg(F.max("length")).first()[0] or 1
+    unranked = lines.select(*place, F.array("line_id").alias("ranks"))
+    finished, halves = [unranked.where("length = 1")], _with_halves(unranked.where("length > 1"), 1)
+    for span in (2 << power for power in range((longest - 1).bit_length())):
         pairs = halves.select("rank", "next").distinct().orderBy("rank", "next")
         level = work.save(pairs.withColumn("new_rank", F.monotonically_increasing_id()))
-        levels.append(level)
-        ranked = halves.join(level, ["rank", "next"]).withColumn("ranks", F.array_append("ranks", F.col("new_rank")))
-        active = work.save(ranked.select(active.columns))
-        if level.agg(F.count("*") == F.count_distinct("rank")).first()[0]:
-            return reduce(DataFrame.union, finished, active), levels
-        finished.append(active.where(F.col("length") <= 2 * span))
+        ranks = F.array_append("ranks", F.col("new_rank")).alias("ranks")
+        ranked = work.save(_with_halves(halves.join(_as_lookup(level), ["rank", "next"]).select(*place, ranks), span))
+        work.discard(level)
+        finished.append(ranked.where(F.col("length") <= span).select(unranked.columns))
+        halves = ranked.where(F.col("length") > span)
+    return reduce(DataFrame.union, finished)
+
+
+def _with_halves(suffixes: DataFrame, span: int) -> DataFrame:
+    """Add the ``rank`` of a suffix's first ``span`` lines, and that of the ``next`` as many."""
+    rank = F.element_at("ranks", -1)
+    ahead = F.lead(rank, span).over(Window.partitionBy("doc_id").orderBy("line"))
+    return suffixes.withColumns({"rank": rank, "next": F.when(F.col("room") > span, ahead).otherwise(_ENDED)})
 
 
 def _neighbours(distinct: DataFrame) -> DataFrame:
-    """Compare each suffix with the one before it.
+    """Pair each suffix with the one before it, which starts in ``other_doc``, ``shift`` lines further on.
 
-    They have the ranks ``a`` and ``b`` at the first place, counted from 1, where their lists are ``parting``. That
-    is 0 if the earlier suffix is a prefix of this one, and they then share all its ``room``.
+    The first level at which their ranks part tells within a factor of two how many lines they share: ``at_least``
+    and ``at_most``. If their ranks never part, one is a prefix of the other.
     """
     # Ranks are consecutive within the partition that numbered them, so this has one row per partition.
     blocks = distinct.groupBy(F.shiftright("rank", _PARTITION_SHIFT)).agg(
@@ -120,56 +134,65 @@ def _neighbours(distinct: DataFrame) -> DataFrame:
     linked = distinct.join(F.broadcast(jumps), "rank", "left").withColumn(
         "previous", F.coalesce("previous", F.col("rank") - 1)
     )
-    before = distinct.selectExpr("rank AS previous", "ranks AS ranks_before", "room")
-    parting = F.array_position(F.zip_with("ranks_before", "ranks", lambda a, b: a != b), True).cast("int")
-    return linked.drop("room").join(before, "previous", "left").withColumn("parting", parting).selectExpr(
+    before = distinct.selectExpr("rank AS previous", "struct(ranks, doc_id, line, room) AS other")
+    parting = F.array_position(F.zip_with("other.ranks", "ranks", lambda a, b: a != b), True).cast("int")
+    paired = linked.join(before.hint("merge"), "previous", "left").withColumns(
+        {"parting": F.coalesce(parting, F.lit(1)), "shorter": F.least("room", "other.room")}
+    )
+    return paired.selectExpr(
         "rank",
         "ranks[0] AS line_id",
         "doc_id",
         "line",
-        "parting",
-        "room",
-        "get(ranks_before, parting - 1) AS a",
-        "get(ranks, parting - 1) AS b",
+        "other.doc_id AS other_doc",
+        "other.line - line AS shift",
+        "if(parting = 0, shorter, shiftright(shiftleft(1, parting - 1), 1)) AS at_least",
+        "if(parting = 0, shorter, least(shorter, shiftleft(1, parting - 1) - 1)) AS at_most",
     )
 
 
-def _common_prefixes(work: Workspace, neighbours: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Walk down the levels: equal first halves add their length, and the search goes on in the halves that differ.
+def _with_common_prefixes(neighbours: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``lcp``, the number of lines that a suffix shares with the one before it.
 
-    Each step is written out. In one plan, the joins of all levels would hold their lookup tables at the same time.
+    Pairs that overlap between the same two documents at the same shift end at the same line, so only the last of
+    them is compared line by line. As with the irreducible values of Kärkkäinen, Manzini and Puglisi (2009), these
+    comparisons add up to O(n log n) lines, however long the copies are.
     """
-    unmeasured = neighbours.withColumn("lcp", F.lit(0))
-    pairs = unmeasured.select("rank", "a", "b", "lcp").limit(0)
-    for power, level in reversed(list(enumerate(levels))):
-        pairs = pairs.union(unmeasured.where(F.col("parting") == power + 2).select(pairs.columns))
-        split = pairs.join(level.toDF("a1", "a2", "a"), "a", "left").join(level.toDF("b1", "b2", "b"), "b", "left")
-        same = F.col("a1") == F.col("b1")
-        pairs = work.save(split.select(
-            "rank",
-            F.when(same, F.col("a2")).otherwise(F.col("a1")).alias("a"),
-            F.when(same, F.col("b2")).otherwise(F.col("b1")).alias("b"),
-            (F.col("lcp") + F.when(same, 1 << power).otherwise(0)).alias("lcp"),
-        ))
-    return pairs.select("rank", "lcp").union(neighbours.where("parting = 0").select("rank", "room"))
-
-
-def _longest_repeats(work: Workspace, suffixes: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    backwards = Window.partitionBy("doc_id", "other_doc", "shift").orderBy(F.desc("line"))
+    overlaps = F.lag("line").over(backwards) <= F.col("line") + F.col("at_least")
+    pairs = neighbours.withColumn("is_last", ~F.coalesce(overlaps, F.lit(False)))
+    probes = pairs.where("is_last AND at_least < at_most").selectExpr(
+        "rank", "doc_id", "other_doc", "shift", "explode(sequence(line + at_least, line + at_most - 1)) AS line"
+    )
+    ids = lines.select("doc_id", "line", "line_id").hint("merge")
+    mismatches = (
+        probes.withColumn("other_line", F.col("line") + F.col("shift"))
+        .join(ids, ["doc_id", "line"])
+        .join(ids.toDF("other_doc", "other_line", "other_id"), ["other_doc", "other_line"])
+        .where("line_id != other_id")
+        .groupBy("rank")
+        .agg(F.min("line").alias("mismatch"))
+    )
+    own_end = F.when(F.col("is_last"), F.coalesce("mismatch", F.col("line") + F.col("at_most")))
+    end = F.last(own_end, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    return pairs.join(mismatches.hint("merge"), "rank", "left").withColumn("lcp", end - F.col("line"))
+
+
+def _longest_repeats(work: Workspace, suffixes: DataFrame, lines: DataFrame) -> DataFrame:
     """For each line that starts a later copy, the number of lines ``repeated`` from there on."""
     firsts = suffixes.groupBy("ranks").agg(F.min(F.struct("doc_id", "line", "room")).alias("first")).orderBy("ranks")
     distinct = work.save(firsts.select("ranks", "first.*", F.monotonically_increasing_id().alias("rank")))
-    neighbours = work.save(_neighbours(distinct))
     suffix_array = work.save(
-        neighbours.join(_common_prefixes(work, neighbours, levels), "rank", "left")
-        .withColumns({"lcp": F.coalesce("lcp", F.lit(0)), "repeated": F.lit(0)})
+        _with_common_prefixes(work.save(_neighbours(distinct)), lines)
+        .withColumn("repeated", F.lit(0))
         .select(*(F.col(name).cast("long") for name in _Suffix._fields))
     )
     pieces = suffix_array.repartitionByRange("rank").sortWithinPartitions("rank")
     within = work.save(pieces.mapInArrow(_close_within_batches, _SUFFIXES))
     across = within.where("repeated = 0").groupBy("line_id").applyInArrow(_close_across_batches, _SUFFIXES)
-    whole_copies = suffixes.join(distinct, ["doc_id", "line"], "left_anti").withColumn("repeated", F.col("room"))
-    columns = ["doc_id", "line", "repeated"]
-    return within.unionByName(across).where("repeated > 0").select(columns).unionByName(whole_copies.select(columns))
+    whole_copies = lines.join(distinct.hint("merge"), ["doc_id", "line"], "left_anti")
+    partial_copies = within.unionByName(across).where("repeated > 0")
+    return partial_copies.select("doc_id", "line", "repeated").union(whole_copies.select("doc_id", "line", "room"))
 
 
 def _close_intervals(rows: pa.Table | pa.RecordBatch, at_end: bool) -> pa.RecordBatch:
@@ -213,8 +236,8 @@ def _long_runs(repeats: DataFrame, suffixes: DataFrame, min_lines: int, min_char
     before = suffixes.selectExpr("doc_id", "line AS start", "chars_so_far - chars AS chars_before")
     through = suffixes.selectExpr("doc_id", "line + 1 AS `end`", "chars_so_far")
     return (
-        maximal.join(through, ["doc_id", "end"])
-        .join(before, ["doc_id", "start"])
+        maximal.join(through.hint("merge"), ["doc_id", "end"])
+        .join(before.hint("merge"), ["doc_id", "start"])
         .where(F.col("end") - F.col("start") >= min_lines)
         .where(F.col("chars_so_far") - F.col("chars_before") >= min_chars)
         .groupBy("doc_id")

@@ -5,6 +5,7 @@ from os.path import commonprefix
 
 import pytest
 
+from dipwatch.llm import line_dedup
 from dipwatch.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered
 
@@ -60,6 +61,21 @@ def test_deleted_runs_match_a_search_of_all_earlier_text(spark, tiny_batches, mi
         assert row["n_lines"] == (0 if text is None else text.count("\n") + 1)
 
 
+def test_long_copies_that_part_at_every_depth_are_measured_without_any_lookup_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_NAMES", 0)
+    draw = random.Random(8)
+    original, older, fibonacci = draw.choices("abc", k=32), "a", "ab"
+    while len(fibonacci) < 32:
+        older, fibonacci = fibonacci, fibonacci + older
+    edits = [[*original[:at], "d", *original[at + 1 :]] for at in range(32)]
+    texts = numbered(["\n".join(lines) for lines in [original, *edits, fibonacci[:32], fibonacci[3:30], "ab" * 16]])
+
+    result = by_id(remove_repeated_lines(frame(spark, texts)))
+
+    found = {doc_id: [(run["start"], run["end"]) for run in row["runs"]] for doc_id, row in result.items()}
+    assert found == deleted_runs(texts, 1, 1)
+
+
 def test_a_run_is_no_copy_of_its_own_beginning(spark):
     texts = {1: "first", 2: "first\nsecond", 3: "first\nsecond"}
     result = by_id(remove_repeated_lines(frame(spark, texts), min_chars=1))
