@@ -181,3 +181,22 @@ def test_edited_patches_and_entities_reach_the_stored_rows(spark, messy_tables,
         backfill.master_late_refresh(spark, before, out)
     refreshed = backfill.master_late_refresh(spark, after, out)
     assert_same_rows(refreshed.drop("change"), specified(after, "master_backfill"))
+
+
+def test_a_term_that_comes_to_mean_trouble_reaches_the_stored_rows(spark, messy_tables, tmp_path, out):
+    def landed(category):
+        tables = {
+            "entities": [{"entity_id": 1, "company": "C", "ticker": "A", "market_cap": 1.0}],
+            "price_bars": [("A", date(2024, 1, day), 50.0 + day, day, datetime(2024, 2, 1)) for day in range(1, 13)],
+            "trend_phrases": [(1, "Star refund", date(2024, 1, 10), 60, datetime(2024, 1, 11))],
+            "term_taxonomy": [("refund", "en", category, "refund")],
+            "signal_history": messy_tables["signal_history"],
+        }
+        return write_tables(tmp_path / category, **dict.fromkeys(COLUMNS, []) | tables)
+
+    backfill.master_late_refresh(spark, landed("sentiment_pos"), out)
+    edited = landed("sentiment_neg")
+    refreshed = backfill.master_late_refresh(spark, edited, out)
+
+    assert_same_rows(refreshed.drop("change"), specified(edited, "master_backfill"))
+    assert tuples(refreshed.where("change = 'revised'"), "date") == [(date(2024, 1, day),) for day in (10, 11, 12)]
