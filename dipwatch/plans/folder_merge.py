@@ -104,10 +104,8 @@ def _left_out(entities: DataFrame, inputs: dict[str, DatedRecords]) -> DataFrame
     failed = F.array(*(F.when(F.isnull(parameter), reason) for parameter, reason in _PARAMETERS.items()))
     found = entities.select("entity_id", F.explode(failed).alias("reason"), F.expr("string(NULL) AS file_name"))
     for kind, records in inputs.items():
-        absent = F.array_except(F.lit(records.expected_headers), "header")
-        reason = F.when(F.isnull("header"), "absent_file").when(F.size(absent) > 0, "absent_column")
-        named = entities.select("entity_id", file_name(kind)).dropna().join(records.source.listing, "file_name", "left")
-        found = found.union(named.select("entity_id", reason, "file_name"))
+        wanted = entities.select("entity_id", file_name(kind)).dropna()
+        found = found.unionByName(records.source.unusable(wanted, records.expected_headers))
     return found.where("reason IS NOT NULL")
 
 

@@ -63,7 +63,7 @@ class MasterFiles:
         ends = self.records.rows.groupBy("file_name").agg(
             F.max(F.struct("company", "date", *_TIES))["place"].alias("place"),
             F.bool_and(F.isnotnull("date")).alias("is_scorable"),
-        ).join(self.source.listing.where("has_unclosed_quote"), "file_name", "left_anti")
+        ).join(self.source.damaged, "file_name", "left_anti")
         return derived.drop("series").join(ends, ["file_name", "place"], "left").fillna(False, ["is_scorable"])
 
 
@@ -71,4 +71,5 @@ def refuse_problems(problems: DataFrame) -> None:
     """Fail, naming the first, if there are any problems."""
     if first := problems.orderBy("file_name", "record_no", "header").first():
         place = first.file_name if first.record_no is None else f"Record {first.record_no} of {first.file_name}"
-        raise RejectedRecordError(f"{place}: {first.reason} in {first.header} ({first.text!r})")
+        column, text = f" in {first.header}" if first.header else "", f" ({first.text!r})" if first.text else ""
+        raise RejectedRecordError(f"{place}: {first.reason}{column}{text}")

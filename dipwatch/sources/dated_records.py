@@ -22,6 +22,7 @@ from dipwatch.sources.foreign_csv import CsvFiles
 #   repeated_date                   named on the last of the records that share a day; all of them are kept
 #   absent_column                   named once for the file, with no ``record_no``; the column is blank throughout
 #   unclosed_quote                  named once for the file; the records after the quote are lost in its cell
+#   not_utf8                        named once for the file; none of its records is read
 PROBLEMS = "file_name string, record_no bigint, header string, text string, reason string"
 
 _PARSERS = {"double": parse_number, "bigint": parse_whole_number, "date": parse_foreign_date}
@@ -100,10 +101,8 @@ class DatedRecords:
         absent = self.source.lacking(self.expected_headers).selectExpr(
             "file_name", "bigint(NULL)", "explode(absent)", "string(NULL)", "'absent_column'"
         )
-        unclosed = self.source.listing.where("has_unclosed_quote").selectExpr(
-            "file_name", "bigint(NULL)", "string(NULL)", "string(NULL)", "'unclosed_quote'"
-        )
-        return numbered(reduce(DataFrame.union, found), self.rows).union(absent).union(unclosed)
+        damaged = self.source.damaged.selectExpr("file_name", "bigint(NULL)", "string(NULL)", "string(NULL)", "damage")
+        return numbered(reduce(DataFrame.union, found), self.rows).union(absent).union(damaged)
 
 
 def numbered(some: DataFrame, records: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ class PatchLogs:
 
     ``names`` gives each ``entity_id`` the ``file_name`` of its log; by default that is its English brand's slug with
     ``PATCH_FILE_SUFFIX``. Without titles every build would pass for a hotfix, so a file that lacks a column of
-    ``NEEDED`` is not used.
+    ``NEEDED`` is not used. Nor is a damaged one, which would give too few hotfixes unnoticed.
     """
 
     NEEDED = (PATCH_HEADERS["patch_date"], PATCH_HEADERS["patch_title"])
@@ -91,7 +91,7 @@ class PatchLogs:
 
     def per_entity(self, per_file: DataFrame) -> DataFrame:
         """Rows with a ``file_name`` for each entity whose usable log that is."""
-        usable = self.names.distinct().join(self.source.lacking(self.NEEDED), "file_name", "left_anti")
+        usable = self.names.distinct().join(self.source.judged(self.NEEDED).dropna(), "file_name", "left_anti")
         return salted_join(usable, per_file, ["file_name"], spread_by="entity_id").drop("file_name")
 
     def table(self) -> DataFrame:
@@ -101,8 +101,5 @@ class PatchLogs:
 
     def unusable(self) -> DataFrame:
         """The entities without a usable log, with the ``file_name`` that was looked for and a ``reason``."""
-        is_whole = F.size(F.array_except(F.lit(list(self.NEEDED)), "header")) == 0
-        present = self.source.listing.select("file_name", is_whole.alias("is_whole"))
-        looked_up = self._entities.join(self.names.join(present, "file_name", "left"), "entity_id", "left")
-        reason = "IF(is_whole IS NULL, 'absent_file', 'absent_column') AS reason"
-        return looked_up.where("is_whole IS NOT TRUE").selectExpr("entity_id", "file_name", reason)
+        wanted = self._entities.select("entity_id").join(self.names, "entity_id", "left")
+        return self.source.unusable(wanted, self.NEEDED)

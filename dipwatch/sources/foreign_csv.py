@@ -31,8 +31,8 @@ _NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.
 _CELL = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 _WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _LISTING = """
-    file_name string, stored_name string, size bigint, header array<string>, has_line_breaks boolean,
-    has_unclosed_quote boolean"""
+    file_name string, stored_name string, size bigint, header array<string>, has_line_breaks boolean, damage string"""
+_DAMAGE = {"not_utf8": "is not encoded in UTF-8", "unclosed_quote": "has a quote that is never closed"}
 
 
 class CsvFiles:
@@ -50,24 +50,34 @@ class CsvFiles:
     def listing(self) -> DataFrame:
         """Each ``file_name`` with its ``header``: the trimmed names on its first line, none if that ends in quotes.
 
-        In a file that ``has_unclosed_quote``, one cell swallows the records after it.
+        ``damage`` is null in a sound file. After an ``unclosed_quote``, one cell swallows all further records. A file
+        that is ``not_utf8``, as spreadsheets often save them, has a null header and gives no records: different names
+        in it would all be read as the same replacement characters.
         """
         if not files.exists(self.spark, self.path):
             return local_frame(self.spark, [], _LISTING)
-        lines = self._scan("text").select(F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("line"), *_origin())
+        lines = self._scan("text").select(
+            F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("line"), F.is_valid_utf8("value").alias("valid"), *_origin()
+        )
         line, first_line = F.col("line"), F.col("first_line")
         may_be_header = (F.col("place.split") == 0) & (F.trim(line) != "")
         is_odd = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-        found = lines.where(may_be_header | is_odd | _ends_in_quotes(line)).groupBy("stored_name", "size").agg(
+        telling = lines.where(may_be_header | is_odd | _ends_in_quotes(line) | ~F.col("valid"))
+        found = telling.groupBy("stored_name", "size").agg(
             F.min_by(line, "place").alias("first_line"),
             F.bool_or(_ends_in_quotes(line)).alias("has_line_breaks"),
             F.count_if(is_odd).alias("n_odd_lines"),
+            F.bool_and("valid").alias("valid"),
         )
+        # Without a byte order mark, English in UTF-16 is valid UTF-8 in which every other character is null.
+        is_utf8 = F.col("valid") & ~first_line.contains("\0")
+        is_unclosed = F.expr("has_line_breaks AND n_odd_lines % 2 = 1")
         cells = F.regexp_extract_all(F.concat(first_line, F.lit(",")), F.lit(f"({_CELL}),"))
+        header = F.when(_ends_in_quotes(first_line), F.array()).otherwise(F.transform(cells, _header_name))
         listing = found.withColumns({
             "file_name": F.url_decode(F.replace("stored_name", F.lit("+"), F.lit("%2B"))),
-            "header": F.when(_ends_in_quotes(first_line), F.array()).otherwise(F.transform(cells, _header_name)),
-            "has_unclosed_quote": F.expr("has_line_breaks AND n_odd_lines % 2 = 1"),
+            "header": F.when(is_utf8, header),
+            "damage": F.when(~is_utf8, "not_utf8").when(is_unclosed, "unclosed_quote"),
         })
         return materialize(listing.select(*StructType.fromDDL(_LISTING).names), "csv-listing")
 
@@ -78,21 +88,36 @@ class CsvFiles:
             raise MissingInputError(f"There is no CSV file {what}")
 
     def lacking(self, headers: Collection[str]) -> DataFrame:
-        """Each ``file_name`` that lacks any of ``headers``, with those that are ``absent``."""
-        absent = F.array_except(F.lit(list(headers)).cast("array<string>"), "header")
-        return self.listing.select("file_name", absent.alias("absent")).where("size(absent) > 0")
+        """Each ``file_name`` that is known to lack any of ``headers``, with those that are ``absent``."""
+        return self.listing.select("file_name", _absent(headers).alias("absent")).where("size(absent) > 0")
+
+    @property
+    def damaged(self) -> DataFrame:
+        """Each ``file_name`` of which not all records can be read, with its ``damage``."""
+        return self.listing.select("file_name", "damage").dropna()
+
+    def judged(self, headers: Collection[str]) -> DataFrame:
+        """Each ``file_name`` with the ``reason`` why not all its values of ``headers`` can be had; null if they can."""
+        reason = F.when(F.size(_absent(headers)) > 0, "absent_column").otherwise(F.col("damage"))
+        return self.listing.select("file_name", reason.alias("reason"))
+
+    def unusable(self, wanted: DataFrame, headers: Collection[str]) -> DataFrame:
+        """The ``wanted`` rows whose ``file_name`` is absent or has a ``reason`` in ``judged``, with that reason."""
+        looked_up = wanted.join(self.judged(headers).withColumn("is_present", F.lit(True)), "file_name", "left")
+        reason = F.expr("IF(is_present, reason, 'absent_file') AS reason")
+        return looked_up.select(*wanted.columns, reason).where("reason IS NOT NULL")
 
     def first_lacking(self, headers: Collection[str]) -> Row | None:
         """The first row of ``lacking`` by name, if there is one."""
         return self.lacking(headers).orderBy("file_name").first()
 
     def require_usable(self, headers: Collection[str]) -> None:
-        """Fail, naming the file, unless there are files and each has all ``headers`` and closes its quotes."""
+        """Fail, naming the file, unless there are files and each has all ``headers`` and no ``damage``."""
         self.require_any()
         if found := self.first_lacking(headers):
             raise SchemaMismatchError(f"{found.file_name} lacks {', '.join(found.absent)} (read from {self.path})")
-        if found := self.listing.where("has_unclosed_quote").first():
-            raise RejectedRecordError(f"{found.file_name} has a quote that is never closed (read from {self.path})")
+        if found := self.damaged.orderBy("file_name").first():
+            raise RejectedRecordError(f"{found.file_name} {_DAMAGE[found.damage]} (read from {self.path})")
 
     def records(self, headers: Mapping[str, str], defaults: Mapping[str, str] | None = None) -> DataFrame:
         """Every record's ``file_name``, its ``place``, and as a text each column that ``headers`` gives a header.
@@ -103,7 +128,7 @@ class CsvFiles:
         """
         positions = {f"at_{column}": F.array_position("header", name) for column, name in headers.items()}
         positions["at_surplus_cell"], columns = F.size("header") + 1, [*headers, "surplus_cell"]
-        layouts = self.listing.withColumns(positions)
+        layouts = self.listing.where("header IS NOT NULL").withColumns(positions)
         is_large = F.col("size") > files.smallest_split(self.spark)
         # Only files larger than a split are named, so these are fewer than the tasks that read them.
         found = layouts.agg(
@@ -176,6 +201,10 @@ def _origin() -> list[Column]:
     ]
 
 
+def _absent(headers: Collection[str]) -> Column:
+    return F.array_except(F.lit(list(headers)).cast("array<string>"), "header")
+
+
 def _ends_in_quotes(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(_WHOLE_RECORD)
 
