@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 RUN_INPUTS = (
     "entities", "price_bars", "review_pages", "patches", "trend_en", "trend_ko", "term_taxonomy", "signal_history",
 )
+# How much more room a run's rows take than its inputs, mostly because the trend summary has a row per term.
+RUN_GROWTH = 2
 
 
 def _per_entity_csv(name: str, schema: str, order_by: tuple[str, ...] = ("date",)) -> TableSpec:

@@ -15,6 +15,7 @@ from dipwatch.plans.datasets import Inputs, Recent, recent
 from dipwatch.plans.master_files import MEASURES, MasterFiles, refuse_problems
 from dipwatch.runtime import concurrently, fingerprint, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE, RunWindow
+from dipwatch.sizing import sized_by
 from dipwatch.sources import named_csv
 from dipwatch.sources.dated_records import PROBLEMS
 from dipwatch.sources.exchange_files import (
@@ -53,6 +54,7 @@ _LAYOUTS = {
 }
 
 
+@sized_by(*daily.RUN_INPUTS, growth=daily.RUN_GROWTH)
 def data_folder_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -82,7 +84,7 @@ def publish_datasets(entities: DataFrame, folder: str, **datasets: DataFrame) ->
     """Write datasets, given by kind, as one file per entity. Returns each ``file_name`` with its ``status``."""
 
     def claims(kind: str) -> DataFrame:
-        with_rows = entities.join(datasets[kind], "entity_id", "left_semi")
+        with_rows = entities.join(datasets[kind].select("entity_id").distinct(), "entity_id", "left_semi")
         return with_rows.select("entity_id", F.lit(kind).alias("kind"), file_name(kind))
 
     claimed = materialize(reduce(DataFrame.union, map(claims, datasets)), "file-claims")

@@ -17,6 +17,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in ``folder`` in any order, fetched only as far as they are consumed."""
+    file_system, location = _locate(spark, folder)
+    statuses = file_system.listStatusIterator(location)
+    while statuses.hasNext():
+        yield statuses.next().getPath().getName()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, location = _locate(spark, path)
@@ -28,6 +42,11 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def glob_regex(spark: SparkSession, pattern: str) -> str:
+    """A regular expression for the names that a glob matches in Spark's readers."""
+    return rf"(?s)\A(?:{spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()})\z"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute address with its scheme, the way Spark reports the files in it."""
     file_system, location = _locate(spark, path)

@@ -3,10 +3,13 @@
 Such files differ in their columns, and may hold line breaks inside quotes, in which case they cannot be cut at line
 ends. One pass over their plain lines finds each file's header and whether it has such breaks. Spark's CSV reader then
 splits every file over tasks, except for those few.
+
+In a crowded folder, tasks open the small files themselves and cut them into records for Spark's CSV parser.
 """
 
-from collections.abc import Collection, Mapping
-from functools import cached_property
+import re
+from collections.abc import Callable, Collection, Mapping
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +17,32 @@ from pyspark.sql.types import DateType, StructType
 
 from dipwatch.errors import MissingInputError, RejectedRecordError, SchemaMismatchError
 from dipwatch.functions.dates import parse_foreign_date
+from dipwatch.functions.evaluation import computed_once
 from dipwatch.runtime import local_frame, materialize
 from dipwatch.sources import files
+from dipwatch.sources.crowded import CrowdedFolder
 from dipwatch.sources.csv_files import BYTE_ORDER_MARK, DIALECT, missing_as_null
 
 # Up to this many files, the places of their columns are broadcast. A name has at most 255 bytes.
 MAX_BROADCAST_FILES = 100_000
 
+# Up to this size, a task takes a file of a crowded folder into memory whole.
+MAX_OPENED_BYTES = 4 << 20
+
 # Where a record lies. Within a file, places ascend in the order of the records.
 PLACE = "struct<split: bigint, serial: bigint>"
+_ONE_SPLIT = "struct(0L AS split, serial) AS place"
 
 # On a mounted folder, Hadoop would look for checksum files. It cannot name one for a file with a colon in its name, and
 # would refuse a file that someone has edited since.
 _NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
+# The endings of the files that Spark's readers unpack.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
+# ``from_csv`` takes U+FFFF for the end of a line, so that character passes through it in disguise.
+_DISGUISES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
+
 _CELL = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 _WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _LISTING = """
@@ -56,8 +71,8 @@ class CsvFiles:
         """
         if not files.exists(self.spark, self.path):
             return local_frame(self.spark, [], _LISTING)
-        lines = self._scan("text").select(
-            F.ltrim("value", F.lit(BYTE_ORDER_MARK)).alias("line"), F.is_valid_utf8("value").alias("valid"), *_origin()
+        lines = self._lines().withColumns(
+            {"line": F.ltrim("value", F.lit(BYTE_ORDER_MARK)), "valid": F.is_valid_utf8("value")}
         )
         line, first_line = F.col("line"), F.col("first_line")
         may_be_header = (F.col("place.split") == 0) & (F.trim(line) != "")
@@ -148,11 +163,16 @@ class CsvFiles:
                 chosen = chosen.when(position == at, F.nullif(f"cell_{at}", F.lit("")))
             return chosen.alias(column)
 
-        layouts = layouts.select("stored_name", "file_name", *positions)
-        placed = self._cells(found).join(
-            F.broadcast(layouts) if found.n_files <= MAX_BROADCAST_FILES else layouts, "stored_name"
-        )
-        return placed.select("file_name", "place", *map(text, columns))
+        cells, parts = [f"cell_{at}" for at in range(1, max(found.at_surplus_cell) + 1)], []
+        if self._crowd:
+            opened = layouts.where(self._is_opened).select("file_name", "size", *positions)
+            parts.append(self._opened_cells(found, cells, opened))
+            layouts = layouts.where(~self._is_opened)
+        if self._scanned:
+            layouts = layouts.select("stored_name", "file_name", *positions)
+            layouts = F.broadcast(layouts) if found.n_files <= MAX_BROADCAST_FILES else layouts
+            parts.append(self._scanned_cells(found, cells).join(layouts, "stored_name"))
+        return reduce(DataFrame.union, (part.select("file_name", "place", *map(text, columns)) for part in parts))
 
     def read(self, schema: StructType, headers: Mapping[str, str] | None = None) -> DataFrame:
         """The records as a table of ``schema``, whose columns go by their own names unless ``headers`` gives others.
@@ -171,13 +191,59 @@ class CsvFiles:
             values[column] = F.coalesce(parse_foreign_date(F.col(column)), F.when(F.isnotnull(column), refusal))
         return texts.withColumns(values)
 
+    @cached_property
+    def _crowd(self) -> CrowdedFolder | None:
+        """The folder if it is crowded, unless it holds what Spark's readers find only by listing it themselves.
+
+        Those are the partitions of a table, and files with a colon in their names, which Hadoop's globs cannot name.
+        """
+        crowd = CrowdedFolder.at(self.spark, self.path)
+        name = F.col("file_name")
+        needs_listing = F.when(F.isnull("size"), name.contains("=")).otherwise(~self._is_opened & name.contains(":"))
+        return crowd if crowd and crowd.entries.where(needs_listing).isEmpty() else None
+
+    @property
+    def _entries(self) -> DataFrame:
+        return self._crowd.matching(self.pattern).dropna()
+
+    @cached_property
+    def _is_opened(self) -> Column:
+        """Whether a file of a crowded folder is one that a task opens itself."""
+        return (F.col("size") <= MAX_OPENED_BYTES) & ~F.col("file_name").rlike(_COMPRESSED)
+
+    @cached_property
+    def _scanned(self) -> list[str]:
+        """The paths for Spark's own readers. Of a crowded folder these are only the large and the compressed files."""
+        if not self._crowd:
+            return [self.path]
+        return [f"{self.path}/{row.file_name}" for row in self._entries.where(~self._is_opened).collect()]
+
     def _scan(self, kind: str, schema: str | None = None, **options) -> DataFrame:
         reader = self.spark.read.options(**_NO_CHECKSUMS, **options, pathGlobFilter=self.pattern)
-        return reader.load(files.literal_glob(self.path), kind, schema)
-
-    def _cells(self, found: Row) -> DataFrame:
-        """All records by position. Spark applies a filter on file names and sizes before it opens any file."""
-        cells = [f"cell_{at}" for at in range(1, max(found.at_surplus_cell) + 1)]
+        return reader.load([files.literal_glob(path) for path in self._scanned], kind, schema)
+
+    def _lines(self) -> DataFrame:
+        """Every line as a ``value``, with its origin."""
+        parts = [self._scan("text").select("value", *_origin())] if self._scanned else []
+        if self._crowd:
+            lines = self._crowd.pieces(self._entries.where(self._is_opened), bytes.splitlines)
+            parts.append(lines.selectExpr("value", "replace(file_name, '%', '%25') AS stored_name", "size", _ONE_SPLIT))
+        return reduce(DataFrame.union, parts)
+
+    def _opened_cells(self, found: Row, cells: list[str], layouts: DataFrame) -> DataFrame:
+        """The records of some small files by position, each beside the layout of its file."""
+
+        def replaced(text: Column, pair: tuple[str, str]) -> Column:
+            return F.replace(text, *map(F.lit, pair))
+
+        schema, undone = ", ".join(f"{cell} string" for cell in cells), [pair[::-1] for pair in _DISGUISES[::-1]]
+        parsed = F.from_csv(reduce(replaced, _DISGUISES, F.col("value")), schema, DIALECT)
+        records = self._crowd.pieces(layouts, _record_cutter(found.has_line_breaks)).where("value IS NOT NULL")
+        texts = (reduce(replaced, undone, F.col("cells")[cell]).alias(cell) for cell in cells)
+        return records.withColumn("cells", computed_once(parsed)).select(*layouts.columns, F.expr(_ONE_SPLIT), *texts)
+
+    def _scanned_cells(self, found: Row, cells: list[str]) -> DataFrame:
+        """The records by position. Spark applies a filter on file names and sizes before it opens any file."""
         # While a column goes unread, Spark picks cells by position and does not treat shorter records as faults.
         schema = ", ".join(f"{cell} string" for cell in (*cells, "unread"))
         by_lines = self._scan("csv", schema, **DIALECT)
@@ -201,6 +267,24 @@ def _origin() -> list[Column]:
     ]
 
 
+def _record_cutter(has_line_breaks: bool) -> Callable[[bytes], list[bytes | None]]:
+    """Cuts a file into the records after its header as Spark would. Being nested, it travels with the tasks.
+
+    A line of spaces is no record. Among files with line breaks it still takes a place, as in Spark's own reader.
+    """
+    cell = rb'(?:"[^"]*+(?:"|\Z))*+[^,\r\n]*+'
+    record, line_end = re.compile(rb"(?=[^\r\n])%b(?:,%b)*+" % (cell, cell)), re.compile(rb"\r\n?|\n|\Z")
+    mark, blanks = BYTE_ORDER_MARK.encode(), bytes(range(ord(" ") + 1))
+
+    def cut(content: bytes) -> list[bytes | None]:
+        text = content.removeprefix(mark).replace(line_end.search(content)[0] or b"\n", b"\n")
+        lines = record.findall(text) if b'"' in text else text.splitlines()
+        places = [line if line.strip(blanks) else None for line in lines if line]
+        return (places if has_line_breaks else list(filter(None, places)))[1:]
+
+    return cut
+
+
 def _absent(headers: Collection[str]) -> Column:
     return F.array_except(F.lit(list(headers)).cast("array<string>"), "header")
 

@@ -73,6 +73,10 @@ class Landing:
         listing = self.spark.read.load(globs, "binaryFile", recursiveFileLookup=True)
         return fingerprint(listing.select("path", "length", "modificationTime"))
 
+    def size(self, *names: str) -> int:
+        """The bytes in the files of those of the tables that exist."""
+        return sum(files.size_in_bytes(self.spark, self.path(name)) for name in names if self._has(name))
+
     def check(self, *names: str) -> None:
         """Fail unless each required table exists and has its declared columns with their declared types."""
         present = [name for name in names if name not in OPTIONAL or self._has(name)]

@@ -5,6 +5,8 @@ settings are translated once, before any task starts, into a PyArrow file system
 """
 
 import io
+import os
+import re
 import sys
 import uuid
 from collections.abc import Callable, Iterator
@@ -25,6 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUFFER_BYTES = 1 << 20
 
+# The names that Spark's readers pass over.
+_SKIPPED = re.compile(r"\A[._]|\._COPYING_\Z")
+
 Settings = Callable[[str], str | None]
 
 
@@ -36,6 +41,22 @@ class OpenFolder:
     path: str
     is_object_store: bool = False
 
+    def entries(self, inside: str = "") -> Iterator[tuple[str, int | None]]:
+        """The name and size of all that Spark would read here or ``inside`` a subfolder. A folder has no size."""
+        path = f"{self.path}/{inside}"
+        if isinstance(self.file_system, fs.LocalFileSystem):
+            # PyArrow would hold the whole listing.
+            present = (entry for entry in os.scandir(path) if entry.is_file() or entry.is_dir())
+            found = ((entry.name, entry.stat().st_size if entry.is_file() else None) for entry in present)
+        else:
+            found = ((info.base_name, info.size) for info in self.file_system.get_file_info(fs.FileSelector(path)))
+        return ((name, size) for name, size in found if size != 0 and not _SKIPPED.search(name))
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with self.file_system.open_input_file(f"{self.path}/{name}") as file:
+            return file.read()
+
     def open_if_present(self, name: str) -> BinaryIO:
         """A file to read from any position. An absent file reads as an empty one."""
         try:
@@ -88,6 +109,16 @@ def task_folder(spark: SparkSession, path: str) -> TaskFolder:
     return resolve(path if has_host else files.qualified(spark, path), files.hadoop_settings(spark))
 
 
+def reachable_folder(spark: SparkSession, path: str) -> TaskFolder | None:
+    """The folder that Spark means by ``path``, or None if PyArrow has no working client for its file system."""
+    try:
+        folder = task_folder(spark, path)
+        folder.connect().file_system.get_file_info(folder.path)
+    except (UnsupportedLocationError, OSError):
+        return None
+    return folder
+
+
 def resolve(address: str, settings: Settings) -> TaskFolder:
     """Translate an absolute Hadoop address. Hadoop does not escape paths, so every character stands for itself."""
     scheme, _, rest = address.partition(":")
