@@ -12,6 +12,7 @@ from dipwatch.operators.entities import clean_entities
 from dipwatch.operators.skew import salted_join
 from dipwatch.plans.exchange import UNWRITTEN_FILES, WITHOUT_PATCH_FILE, publish_datasets
 from dipwatch.runtime import concurrently, materialize
+from dipwatch.sizing import tasks_sized_for
 from dipwatch.sources.dated_records import PROBLEMS, DatedRecords
 from dipwatch.sources.exchange_files import (
     MASTER_HEADERS,
@@ -69,6 +70,14 @@ def merge_data_folder(
     entities = materialize(clean_entities(Landing(spark, input_dir).table("entities")), "entities")
     logs = PatchLogs(entities, data_dir, patch_files)
     sources = {kind: CsvFiles(spark, data_dir, file_pattern(kind)) for kind in _INPUTS}
+    with tasks_sized_for(spark, sum(concurrently(*(source.size for source in (logs.source, *sources.values()))))):
+        return _merge(entities, logs, sources, data_dir, history_csv)
+
+
+def _merge(
+    entities: DataFrame, logs: PatchLogs, sources: dict[str, CsvFiles], data_dir: str, history_csv: str
+) -> DataFrame:
+    spark = entities.sparkSession
     fit, builds, *datasets = concurrently(
         lambda: fit_crisis_index(read_history(spark, history_csv)),
         lambda: DatedRecords.read(logs.source, *_PATCH_INPUT),

@@ -96,6 +96,10 @@ class CsvFiles:
         })
         return materialize(listing.select(*StructType.fromDDL(_LISTING).names), "csv-listing")
 
+    def size(self) -> int:
+        """The bytes in all the files."""
+        return self.listing.agg(F.sum("size")).first()[0] or 0
+
     def require_any(self) -> None:
         """Fail, naming what was looked for, if there is no file."""
         if self.listing.isEmpty():

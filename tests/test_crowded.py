@@ -2,10 +2,12 @@
 
 import gzip
 
+from dipwatch import sizing
+from dipwatch.plans.folder_merge import merge_data_folder
 from dipwatch.sources import crowded, foreign_csv
 from dipwatch.sources.dated_records import numbered
 from dipwatch.sources.foreign_csv import CsvFiles
-from tests.support import tuples
+from tests.support import tuples, write_tables
 
 
 def test_the_small_files_of_a_crowded_folder_are_listed_and_read_by_tasks(spark, tmp_path):
@@ -49,3 +51,28 @@ def test_a_file_reads_the_same_in_a_crowded_folder(spark, tmp_path, monkeypatch)
     crowded_listing, crowded_records = read()
     assert crowded_listing == listing and len(listing) == 12
     assert crowded_records == records
+
+
+def test_a_merge_never_hands_its_crowded_folder_to_sparks_readers(spark, tmp_path, monkeypatch):
+    folder, history = tmp_path / "data", tmp_path / "history.csv"
+    folder.mkdir()
+    history.write_text("Negative_Ratio,Trend_Value\n10,5\n50,30\n90,80\n")
+    (folder / "finance_Acme.csv").write_text(
+        "Date,Close,Volume,Company,Window_Start,Daily_Return,Volatility_7D\n2024/04/02,9.5,7,Acme,2024-03-04,0,0\n"
+    )
+    (folder / "steam_sentiment_summary_5.csv").write_text("date,negative_ratio\n2024-04-02,0.25\n")
+    (folder / "pytrend_summary_Orb.csv").write_text("date,category,value\n2024-04-02,bug,40\n")
+    (folder / "Orb_Patches.csv").write_text('Date,Patch_Title\n2 April 2024,"A\nhotfix"\n')
+    game = {"entity_id": 1, "company": "Acme", "app_id": "5", "en_brand": "Orb", "market_cap": 2.0}
+    load = type(spark.read).load
+
+    def guarded(reader, path, *args, **options):
+        assert str(folder) not in path
+        return load(reader, path, *args, **options)
+
+    monkeypatch.setattr(type(spark.read), "load", guarded)
+    monkeypatch.setattr(crowded, "MAX_PLAIN_ENTRIES", 0)
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    merged = merge_data_folder(spark, write_tables(tmp_path / "in", entities=[game]), str(folder), str(history))
+    assert tuples(merged, "close_price", "negative_pct", "trend_value", "hotfix_count") == [(9.5, 25, 40, 1)]
+    assert (folder / "Master_Dataset_Acme.csv").exists()
