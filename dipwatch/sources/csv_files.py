@@ -3,14 +3,18 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from dipwatch.functions.text import is_missing
-from dipwatch.sources.files import literal_glob
+from dipwatch.sources.crowded import CrowdedFolder
+from dipwatch.sources.files import create_marker, exists, literal_glob
+from dipwatch.sources.task_csv import BYTE_ORDER_MARK, read_subfolders, write_files
+from dipwatch.sources.task_files import reachable_folder
 
-BYTE_ORDER_MARK = "\ufeff"
+# How Spark names the folder of the rows whose value is null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 _LINE_END = "\n"
 DIALECT = {
@@ -43,6 +47,13 @@ class CsvFormat:
         """Write ``columns`` of ``rows`` to a new folder."""
         folders = [self.folder_per] if self.folder_per else []
         names = {column: self.headers.get(column, column) for column in columns if column not in folders}
+        spark = rows.sparkSession
+        # A path that exists is left to Spark's writer, which refuses it.
+        is_for_tasks = self._has_folder_per_id(rows.schema) and not exists(spark, path)
+        if is_for_tasks and (target := reachable_folder(spark, path)):
+            write_files(self._as_lines(rows, names), target)
+            create_marker(spark, f"{path}/_SUCCESS")
+            return
         first = next(iter(names))
         names[first] = BYTE_ORDER_MARK + names[first]
         writer = self._arranged(rows).select(*columns).withColumnsRenamed(names).write.partitionBy(*folders)
@@ -53,10 +64,38 @@ class CsvFormat:
 
         Each file was one task's share, and is read by one. Files of other tools are for ``CsvFiles``.
         """
+        if self._has_folder_per_id(schema) and (crowd := CrowdedFolder.at(spark, path)):
+            return self._read_in_tasks(crowd, schema)
         in_file = StructType([StructField(self.headers.get(f.name, f.name), f.dataType) for f in schema])
         reader = spark.read.schema(in_file).options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         return reader.csv(literal_glob(path), lineSep=_LINE_END).select(*in_file.names).toDF(*schema.names)
 
+    def _has_folder_per_id(self, schema: StructType) -> bool:
+        """Whether folders are named after whole numbers, of which there may be very many."""
+        return self.folder_per in schema.names and isinstance(schema[self.folder_per].dataType, IntegralType)
+
+    def _as_lines(self, rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+        """The rows for ``write_files``. A file is named after its task, so a repeated task writes the same ones."""
+        value = F.coalesce(F.col(self.folder_per).cast("string"), F.lit(_NULL_FOLDER))
+        return self._arranged(rows).select(
+            F.format_string(f"{self.folder_per}=%s/part-%05d.csv", value, F.spark_partition_id()).alias("file_name"),
+            F.to_csv(F.struct(*map(F.lit, names.values())), DIALECT).alias("header"),
+            F.to_csv(F.struct(*names), {**DIALECT, "lineSep": _LINE_END}).alias("line"),
+        )
+
+    def _read_in_tasks(self, crowd: CrowdedFolder, schema: StructType) -> DataFrame:
+        in_file = [column for column in schema.names if column != self.folder_per]
+        records = read_subfolders(crowd, f"{self.folder_per}=*", [self.headers.get(name, name) for name in in_file])
+        texts = {column: F.nullif(F.col("cells")[at], F.lit("")) for at, column in enumerate(in_file)}
+        texts[self.folder_per] = F.nullif(F.substring_index("folder", "=", -1), F.lit(_NULL_FOLDER))
+
+        def typed(column: StructField) -> Column:
+            text = texts[column.name]
+            refusal = F.raise_error(F.format_string(f"Unreadable {column.name} '%s' in %s", text, "folder"))
+            return F.coalesce(text.try_cast(column.dataType), F.when(text.isNotNull(), refusal)).alias(column.name)
+
+        return records.select(*map(typed, schema))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows dealt to tasks and sorted.
 

@@ -1,16 +1,12 @@
 """Writing CSV files that people pass around: each is one plain file with a name of its own."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipwatch.runtime import materialize
-from dipwatch.sources.csv_files import BYTE_ORDER_MARK, DIALECT
+from dipwatch.sources.csv_files import DIALECT
+from dipwatch.sources.task_csv import write_files
 from dipwatch.sources.task_files import task_folder
 
 
@@ -29,23 +25,5 @@ def write_lines(lines: DataFrame, folder: str) -> DataFrame:
 
     A file is streamed by one task, whose memory does not grow with it. Many files are written side by side.
     """
-    target = task_folder(lines.sparkSession, folder)
-
-    def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str, pa.StringScalar]]:
-        for batch in batches:
-            bounds = pa.array([0, *pc.run_end_encode(batch["file_name"]).run_ends.to_pylist()], pa.int32())
-            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.string())), "\n")
-            firsts = batch.take(bounds[:-1])
-            yield from zip(firsts["file_name"].to_pylist(), firsts["header"].to_pylist(), texts, strict=True)
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connection = target.connect()
-        for (name, header), parts in groupby(chunks(batches), itemgetter(0, 1)):
-            with connection.publish(name) as stream:
-                stream.write(f"{BYTE_ORDER_MARK}{header}\n".encode())
-                for *_, text in parts:
-                    stream.writelines((text.as_buffer(), b"\n"))
-            yield pa.record_batch({"file_name": [name]})
-
     ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "place", "line").drop("place")
-    return materialize(ordered.mapInArrow(write, "file_name string"), "written-files")
+    return write_files(ordered, task_folder(lines.sparkSession, folder))

@@ -52,9 +52,13 @@ class OpenFolder:
             found = ((info.base_name, info.size) for info in self.file_system.get_file_info(fs.FileSelector(path)))
         return ((name, size) for name, size in found if size != 0 and not _SKIPPED.search(name))
 
+    def open(self, name: str) -> pa.NativeFile:
+        """A file to read. Fails if it is absent."""
+        return self.file_system.open_input_file(f"{self.path}/{name}")
+
     def read(self, name: str) -> bytes:
         """The content of a small file."""
-        with self.file_system.open_input_file(f"{self.path}/{name}") as file:
+        with self.open(name) as file:
             return file.read()
 
     def open_if_present(self, name: str) -> BinaryIO:
@@ -70,9 +74,10 @@ class OpenFolder:
 
         So a task that is lost or run twice never leaves half a file for readers to find.
         """
+        parent = f"{self.path}/{name}".rpartition("/")[0]
         if not self.is_object_store:
-            self.file_system.create_dir(self.path)
-        draft = f"{self.path}/.{uuid.uuid4().hex}.draft"
+            self.file_system.create_dir(parent)
+        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
         stream = self.file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
         try:
             with stream:

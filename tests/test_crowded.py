@@ -1,10 +1,14 @@
 """Folders with very many files. All odd and damaged files are made up for the tests."""
 
 import gzip
+from pathlib import Path
+
+import pytest
 
 from dipwatch import sizing
+from dipwatch.plans import intake
 from dipwatch.plans.folder_merge import merge_data_folder
-from dipwatch.sources import crowded, foreign_csv
+from dipwatch.sources import crowded, csv_files, foreign_csv
 from dipwatch.sources.dated_records import numbered
 from dipwatch.sources.foreign_csv import CsvFiles
 from tests.support import tuples, write_tables
@@ -76,3 +80,34 @@ def test_a_merge_never_hands_its_crowded_folder_to_sparks_readers(spark, tmp_pat
     merged = merge_data_folder(spark, write_tables(tmp_path / "in", entities=[game]), str(folder), str(history))
     assert tuples(merged, "close_price", "negative_pct", "trend_value", "hotfix_count") == [(9.5, 25, 40, 1)]
     assert (folder / "Master_Dataset_Acme.csv").exists()
+
+
+def test_many_patch_logs_are_written_and_read_by_tasks_as_spark_would(spark, tmp_path, monkeypatch):
+    titles = ['"', '""', "\\", 'a\\"', "\r", "a\r\nb\n", " ", " a, b ", "#", '\x00"', "\ufeff한🛠\uffff"]
+    titles.append("x" * 300_000)
+    games = [{"entity_id": n - 1, "patch_date": text, "patch_link": text} for n, text in enumerate([*titles, None])]
+    folder = write_tables(tmp_path / "in", patches=[*games, {"entity_id": 99, "patch_date": "", "patch_link": "NA"}])
+
+    def contents(output):
+        return sorted((path.parent.name, path.read_bytes()) for path in (tmp_path / output).rglob("*.csv"))
+
+    monkeypatch.setattr(crowded, "MAX_PLAIN_ENTRIES", 0)
+    rows = intake.patch_csv_round_trip(spark, folder, str(tmp_path / "tasks"))
+    assert tuples(rows, "entity_id", "patch_date", "patch_link") == [*tuples(games), (99, None, None)]
+    assert not [path for path in rows.inputFiles() if path.endswith(".csv")]
+    monkeypatch.setattr(csv_files, "reachable_folder", lambda *_: None)
+    intake.patch_csv_round_trip(spark, folder, str(tmp_path / "spark"))
+    assert contents("tasks") == contents("spark")
+
+
+@pytest.mark.parametrize(
+    ("content", "message"), [("m\n1\n", "wrong.csv"), ("n\n1,2\n", "wrong.csv"), ("n\nmany\n", "'many' in k=1")]
+)
+def test_a_crowded_table_refuses_a_wrong_header_or_record(spark, out, monkeypatch, content, message):
+    monkeypatch.setattr(crowded, "MAX_PLAIN_ENTRIES", 0)
+    rows, layout = spark.range(2).selectExpr("nullif(id, 0) AS k", "id AS n"), csv_files.CsvFormat(folder_per="k")
+    layout.write(rows, rows.columns, out)
+    assert tuples(layout.read(spark, rows.schema, out)) == [(None, 0), (1, 1)]
+    Path(out, "k=1", "wrong.csv").write_text(content)
+    with pytest.raises(Exception, match=message):
+        layout.read(spark, rows.schema, out).collect()
