@@ -5,10 +5,11 @@ import uuid
 import pytest
 
 from dipwatch import sizing
-from dipwatch.plans import daily, exchange
+from dipwatch.plans import backfill, daily, exchange
+from dipwatch.plans.datasets import ARCHIVE_INPUTS
 from dipwatch.sources import crowded
 from dipwatch.sources.landing import Landing
-from tests.support import session_settings, specified, tuples
+from tests.support import assert_same_rows, session_settings, specified, tuples
 
 N_PARTITIONS = 13
 
@@ -56,3 +57,7 @@ def test_a_large_export_reads_its_crowded_folder_back(as_large, messy_dir, monke
     written = [file for file in files if (file["kind"], file["status"]) == ("trend", "written")]
     owners = tuples(specified(messy_dir, "trend_summary"), "entity_id")
     assert written and all(file["n_rows"] == owners.count((file["entity_id"],)) for file in written)
+
+
+def test_a_large_backtest_gets_more_tasks(as_large, messy_dir):
+    assert_same_rows(as_large(backfill.alert_backtest, ARCHIVE_INPUTS), specified(messy_dir, "alert_backtest"))
