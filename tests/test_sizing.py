@@ -61,3 +61,7 @@ def test_a_large_export_reads_its_crowded_folder_back(as_large, messy_dir, monke
 
 def test_a_large_backtest_gets_more_tasks(as_large, messy_dir):
     assert_same_rows(as_large(backfill.alert_backtest, ARCHIVE_INPUTS), specified(messy_dir, "alert_backtest"))
+
+
+def test_a_large_risk_history_gets_more_tasks(as_large, messy_dir):
+    assert_same_rows(as_large(backfill.risk_backfill, ARCHIVE_INPUTS), specified(messy_dir, "risk_backfill"))
