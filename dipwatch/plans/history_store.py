@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from dipwatch.functions.numeric import finite_or_null
 from dipwatch.operators import features
 from dipwatch.operators.crisis import FIT_SCHEMA, CrisisFit, fit_crisis_index
-from dipwatch.plans.datasets import archive
+from dipwatch.plans.datasets import ARCHIVE_INPUTS, archive
 from dipwatch.runtime import concurrently, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE
+from dipwatch.sizing import sized_by
 from dipwatch.sources.store import StoredTable, TableSpec
 
 EARLIER, TRACKED = "history", "tracked"
@@ -28,6 +29,7 @@ HISTORY_FITS = TableSpec("history_fits", f"fit_name string, {FIT_SCHEMA}", key=(
 _FRACTIONAL = ("close_price", "negative_pct", "trend_value", "market_cap")
 
 
+@sized_by(*ARCHIVE_INPUTS, "signal_history")
 def history_extend(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dipwatch.operators import market_studies, patches, profiles, review_studies
 from dipwatch.operators.features import MODEL_FEATURES
 from dipwatch.operators.reviews import MIN_PLAYTIME_MINUTES
-from dipwatch.plans.datasets import archive, history
+from dipwatch.plans.datasets import ARCHIVE_INPUTS, archive, history
+from dipwatch.sizing import sized_by
 from dipwatch.sources.landing import Landing
 
 
@@ -44,6 +45,7 @@ def patch_return_study(spark: SparkSession, input_dir: str) -> DataFrame:
     return market_studies.returns_after_patches(data.hotfixes, data.entities, data.price_series)
 
 
+@sized_by(*ARCHIVE_INPUTS)
 def weekend_signal_loss(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure the reviews, hotfixes and search peaks that fall on weekends and so never reach a model."""
     data = archive(spark, input_dir)
@@ -55,6 +57,7 @@ def signal_lead_lag(spark: SparkSession, input_dir: str) -> DataFrame:
     return market_studies.lead_lag(history(spark, input_dir).features)
 
 
+@sized_by(*ARCHIVE_INPUTS)
 def crisis_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each game's spells of a high crisis index, with their hotfixes and price change."""
     return market_studies.episodes(archive(spark, input_dir).master)

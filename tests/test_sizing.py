@@ -69,3 +69,7 @@ def test_a_large_risk_history_gets_more_tasks(as_large, messy_dir):
 
 def test_a_large_payoff_study_gets_more_tasks(as_large, messy_dir):
     assert_same_rows(as_large(backfill.warning_payoff, ARCHIVE_INPUTS), specified(messy_dir, "warning_payoff"))
+
+
+def test_a_large_master_history_gets_more_tasks(as_large, messy_dir):
+    assert_same_rows(as_large(backfill.master_backfill, ARCHIVE_INPUTS), specified(messy_dir, "master_backfill"))
