@@ -10,6 +10,7 @@ from dipwatch.sizing import sized_by
 from dipwatch.sources.landing import Landing
 
 
+@sized_by("entities", "reviews", "patches")
 def review_filter_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count per game the archived reviews that each sentiment rule removes."""
     data = archive(spark, input_dir)
@@ -21,18 +22,21 @@ def playtime_cutoff_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     return review_studies.playtime_sweep(Landing(spark, input_dir).table("reviews"))
 
 
+@sized_by("entities", "reviews")
 def language_sentiment_gap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare English, Korean and other reviews per game and month."""
     data = archive(spark, input_dir)
     return review_studies.language_gap(data.table("reviews"), data.entities)
 
 
+@sized_by("entities", "reviews")
 def launch_reception(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow each game's votes through its first four days."""
     data = archive(spark, input_dir)
     return review_studies.launch_votes(data.votes, data.entities)
 
 
+@sized_by("entities", "reviews", "patches")
 def patch_sentiment_shift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the negative share of reviews before and after each patch day."""
     data = archive(spark, input_dir)

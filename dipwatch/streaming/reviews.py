@@ -10,6 +10,7 @@ from dipwatch.plans.daily import REVIEW_SUMMARY
 from dipwatch.plans.datasets import Inputs
 from dipwatch.plans.intake import PAGE_QUARANTINE, PAGE_REVIEWS
 from dipwatch.runtime import cached, concurrently
+from dipwatch.sizing import sized_by
 from dipwatch.sources import review_pages
 from dipwatch.sources.schemas import LANDED
 from dipwatch.sources.store import TableSpec
@@ -66,6 +67,7 @@ def stream_review_pages(
     return job.table(PAGE_LEDGER).read()
 
 
+@sized_by("entities", "reviews")
 def stream_daily_review_votes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -89,6 +91,7 @@ def stream_daily_review_votes(
     return days.read()
 
 
+@sized_by("entities", "reviews", "patches")
 def stream_event_sentiment(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs cut a large input into more tasks than the session asks for, and give the same rows."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -9,9 +10,11 @@ from dipwatch.plans import backfill, daily, exchange
 from dipwatch.plans.datasets import ARCHIVE_INPUTS
 from dipwatch.sources import crowded
 from dipwatch.sources.landing import Landing
+from dipwatch.streaming.reviews import stream_event_sentiment
 from tests.support import assert_same_rows, session_settings, specified, tuples
 
 N_PARTITIONS = 13
+TWO_TASKS = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -23,8 +26,7 @@ def as_large(spark, messy_dir, monkeypatch):
         monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
         monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", n_bytes // N_PARTITIONS + 1)
         spark.sparkContext.setJobGroup(group, job.__name__)
-        two_tasks = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-        with session_settings(spark, two_tasks):
+        with session_settings(spark, TWO_TASKS):
             rows = job(spark, messy_dir).toArrow()
         tracker = spark.sparkContext.statusTracker()
         stages = (stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds)
@@ -73,3 +75,15 @@ def test_a_large_payoff_study_gets_more_tasks(as_large, messy_dir):
 
 def test_a_large_master_history_gets_more_tasks(as_large, messy_dir):
     assert_same_rows(as_large(backfill.master_backfill, ARCHIVE_INPUTS), specified(messy_dir, "master_backfill"))
+
+
+def writing_tasks(folder):
+    return {path.name.split("-")[1] for path in Path(folder).rglob("part-*.parquet")}
+
+
+def test_a_large_micro_batch_gets_more_tasks(spark, messy_dir, out, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", Landing(spark, messy_dir).size("reviews") // N_PARTITIONS)
+    with session_settings(spark, TWO_TASKS):
+        assert_same_rows(stream_event_sentiment(spark, messy_dir, out), specified(messy_dir, "stream_event_sentiment"))
+    assert len(writing_tasks(out)) >= N_PARTITIONS
