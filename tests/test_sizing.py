@@ -87,3 +87,8 @@ def test_a_large_micro_batch_gets_more_tasks(spark, messy_dir, out, monkeypatch)
     with session_settings(spark, TWO_TASKS):
         assert_same_rows(stream_event_sentiment(spark, messy_dir, out), specified(messy_dir, "stream_event_sentiment"))
     assert len(writing_tasks(out)) >= N_PARTITIONS
+
+
+def test_a_large_refresh_gets_more_tasks(as_large, messy_dir):
+    refreshed = as_large(backfill.master_late_refresh, ARCHIVE_INPUTS)
+    assert_same_rows(refreshed.drop_columns("change"), specified(messy_dir, "master_backfill"))
