@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipwatch.models import scoring
+from dipwatch.models.bundles import Bundle
 from dipwatch.operators.features import DERIVED_FEATURES
 from dipwatch.operators.skew import salted_join
 from dipwatch.plans import daily
@@ -15,7 +16,7 @@ from dipwatch.plans.datasets import Inputs, Recent, recent
 from dipwatch.plans.master_files import MEASURES, MasterFiles, refuse_problems
 from dipwatch.runtime import concurrently, fingerprint, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE, RunWindow
-from dipwatch.sizing import sized_by
+from dipwatch.sizing import sized_by, tasks_sized_for
 from dipwatch.sources import named_csv
 from dipwatch.sources.dated_records import PROBLEMS
 from dipwatch.sources.exchange_files import (
@@ -127,7 +128,14 @@ def predict_from_files(
     newest = newest_file(spark, master_dir, file_pattern("master"))
     found = MasterFiles(spark, master_dir, literal_glob(newest) if newest_only else file_pattern("master"))
     found.require_features(bundle)
-    problems = _quarantine(found, output_dir or scratch_dir(spark, "file-prediction"), strict)
+    with tasks_sized_for(spark, found.source.size()) as computed:
+        problems = _quarantine(found, output_dir or scratch_dir(spark, "file-prediction"), strict)
+        return computed(_file_reports(found, bundle, problems, newest, answers))
+
+
+def _file_reports(
+    found: MasterFiles, bundle: Bundle, problems: DataFrame, newest: str, answers: DataFrame | None
+) -> DataFrame:
     last = found.with_features(bundle.crisis_fit).where("is_scorable").withColumn("entity_id", F.col("file_name"))
     if answers is not None:
         last = scoring.as_answered(last, answers.selectExpr("file_name AS entity_id", "hotfix_answer"), bundle)
@@ -151,8 +159,9 @@ def import_master_files(
     the job instead. Returns every record, those without a date too, and marks the one per file that can be scored.
     """
     found, folder = MasterFiles(spark, input_dir), output_dir or scratch_dir(spark, "master-import")
-    _quarantine(found, folder, strict)
-    imported = IMPORTED_FEATURES.at(spark, folder).replace(found.with_features()).read()
+    with tasks_sized_for(spark, found.source.size()):
+        _quarantine(found, folder, strict)
+        imported = IMPORTED_FEATURES.at(spark, folder).replace(found.with_features()).read()
     undated = found.records.rows.where("date IS NULL").selectExpr("file_name", "date_text", "false AS is_scorable")
     shown = imported.select("file_name", "date_text", "date", *DERIVED_FEATURES, "is_scorable")
     return shown.unionByName(undated, allowMissingColumns=True)
@@ -160,7 +169,9 @@ def import_master_files(
 
 def check_master_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Name each unreadable date or number, repeated day and absent column in the input folder's master files."""
-    return MasterFiles(spark, input_dir).problems()
+    found = MasterFiles(spark, input_dir)
+    with tasks_sized_for(spark, found.source.size()) as computed:
+        return computed(found.problems())
 
 
 def _quarantine(found: MasterFiles, folder: str, strict: bool) -> DataFrame:

@@ -92,3 +92,13 @@ def test_a_large_micro_batch_gets_more_tasks(spark, messy_dir, out, monkeypatch)
 def test_a_large_refresh_gets_more_tasks(as_large, messy_dir):
     refreshed = as_large(backfill.master_late_refresh, ARCHIVE_INPUTS)
     assert_same_rows(refreshed.drop_columns("change"), specified(messy_dir, "master_backfill"))
+
+
+def test_a_large_import_gets_more_tasks(spark, tmp_path, out, monkeypatch):
+    content = "Date,Company,Volume\n" + "".join(f"2024/04/02,Company {n},0\n" for n in range(500))
+    (tmp_path / "Master_Dataset_A.csv").write_text(content)
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", len(content) // N_PARTITIONS)
+    with session_settings(spark, {**TWO_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert tuples(exchange.import_master_files(spark, str(tmp_path), out), "log_volume") == [(0,)] * 500
+    assert len(writing_tasks(f"{out}/imported_features")) >= N_PARTITIONS
