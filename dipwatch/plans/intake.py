@@ -11,6 +11,7 @@ from dipwatch.plans.daily import MASTER
 from dipwatch.plans.datasets import archive, recent
 from dipwatch.runtime import concurrently, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE
+from dipwatch.sizing import sized_by
 from dipwatch.sources import patch_pages, review_pages
 from dipwatch.sources.csv_files import CsvFormat, missing_as_null
 from dipwatch.sources.exchange_files import MASTER_HEADERS, PATCH_HEADERS
@@ -93,6 +94,7 @@ def patch_log_parse(spark: SparkSession, input_dir: str, strict: bool = False) -
     )
 
 
+@sized_by("patch_pages", is_written=True)
 def patch_log_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the builds on saved web pages, and write each game's patch file from its newest page."""
     folder = output_dir or scratch_dir(spark, "patch-export")
