@@ -20,6 +20,7 @@ from dipwatch.operators.entities import left_out
 from dipwatch.plans.datasets import Recent, recent, single_stage
 from dipwatch.runtime import concurrently, materialize, scratch_dir
 from dipwatch.settings import DEFAULT_RUN_DATE
+from dipwatch.sizing import sized_by
 from dipwatch.sources import files
 from dipwatch.sources.csv_files import CsvFormat
 from dipwatch.sources.store import StoredTable, TableSpec
@@ -31,6 +32,8 @@ RUN_INPUTS = (
 )
 # How much more room a run's rows take than its inputs, mostly because the trend summary has a row per term.
 RUN_GROWTH = 2
+# The same for the trend summary alone.
+SUMMARY_GROWTH = 4
 
 
 def _per_entity_csv(name: str, schema: str, order_by: tuple[str, ...] = ("date",)) -> TableSpec:
@@ -221,6 +224,7 @@ def review_sentiment(
     return Stages(recent(spark, input_dir, run_date), output_dir).reviews()
 
 
+@sized_by("entities", "trend_en", "trend_ko", growth=SUMMARY_GROWTH, is_written=True)
 def trend_summary(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -233,6 +237,7 @@ def crisis_index_fit(spark: SparkSession, input_dir: str, output_dir: str | None
     return Stages(recent(spark, input_dir), output_dir).calibrate()
 
 
+@sized_by(*RUN_INPUTS, growth=RUN_GROWTH, is_written=True)
 def master_dataset(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -282,6 +287,7 @@ def company_watchlist(
     return scoring.watchlist(risk_report(spark, input_dir, run_date, model_dir))
 
 
+@sized_by(*RUN_INPUTS, growth=RUN_GROWTH)
 def daily_risk_run(
     spark: SparkSession,
     input_dir: str,

@@ -102,3 +102,8 @@ def test_a_large_import_gets_more_tasks(spark, tmp_path, out, monkeypatch):
     with session_settings(spark, {**TWO_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert tuples(exchange.import_master_files(spark, str(tmp_path), out), "log_volume") == [(0,)] * 500
     assert len(writing_tasks(f"{out}/imported_features")) >= N_PARTITIONS
+
+
+def test_a_large_trend_summary_gets_more_tasks(as_large, messy_dir):
+    summary = as_large(daily.trend_summary, ("entities", "trend_en", "trend_ko"), daily.SUMMARY_GROWTH)
+    assert_same_rows(summary, specified(messy_dir, "trend_summary"))
