@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -178,3 +179,24 @@ def session_settings(spark, settings):
 def commits(folder):
     """The finished writes of all stored tables under a folder."""
     return sorted(str(path.relative_to(folder)) for path in Path(folder).rglob("_commits/[0-9]*"))
+
+
+@contextmanager
+def executed_plans(spark):
+    """A list that gets the final plan of each Spark action in the block, as text with full paths."""
+    status, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(status.executionsList())
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    with session_settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    texts = (execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last)
+    plans.extend(text.partition("== Initial Plan ==")[0] for text in texts)
+
+
+def n_scans(plans, path):
+    """How often some plans scan the files whose path holds a text."""
+    return sum(len(re.findall(rf"FileScan .*Location: [^\]]*{re.escape(path)}", plan)) for plan in plans)

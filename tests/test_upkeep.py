@@ -13,6 +13,8 @@ from tests.support import (
     assert_same_rows,
     commits,
     crash_at_commit,
+    executed_plans,
+    n_scans,
     read_table,
     records,
     specified,
@@ -200,3 +202,33 @@ def test_a_term_that_comes_to_mean_trouble_reaches_the_stored_rows(spark, messy_
 
     assert_same_rows(refreshed.drop("change"), specified(edited, "master_backfill"))
     assert tuples(refreshed.where("change = 'revised'"), "date") == [(date(2024, 1, day),) for day in (10, 11, 12)]
+
+
+def test_a_refresh_derives_its_facts_once_also_from_odd_rows(spark, messy_tables, tmp_path, out):
+    game, noon = {"entity_id": 1, "company": "C", "ticker": "A", "market_cap": 1.0}, 1_711_022_400
+    early, late = datetime(2024, 3, 23), datetime(2024, 3, 26)
+    builds = [(1, "2024-03-19", None), (1, "2024-03-20", "Update"), (1, None, "Hotfix"), (None, "2024-03-21", "Hotfix")]
+    bars = [("A", date(2024, 3, day), 50.0, 1, early) for day in range(18, 23)]
+    tables = {
+        "entities": [game, game | {"entity_id": 2, "ticker": None}, *[game | {"entity_id": 3, "ticker": "B"}] * 2],
+        "price_bars": [*bars, ("B", date(2024, 3, 18), 9.0, 1, early), ("A", date(2024, 3, 25), 60.0, 1, late)],
+        "patches": [(owner, day, None, "12:00", title, "1", None) for owner, day, title in builds * 2],
+        "reviews": [(1, 1, 1, "english", noon, 600, False, late), (2, None, 1, "english", noon, 600, True, late)],
+    }
+    known = {table: messy_tables[table] for table in ("signal_history", "term_taxonomy")}
+    folder = write_tables(tmp_path / "in", **dict.fromkeys(COLUMNS, []) | known | tables)
+    with executed_plans(spark) as plans:
+        refreshed = backfill.master_late_refresh(spark, folder, out)
+
+    assert tuples(refreshed, "entity_id", "date", "hotfix_count", "negative_pct", "change") == [
+        (1, date(2024, 3, 18), 0, 0, "same"),
+        (1, date(2024, 3, 19), 2, 0, "same"),
+        (1, date(2024, 3, 20), 0, 0, "same"),
+        (1, date(2024, 3, 21), 0, 100, "revised"),
+        (1, date(2024, 3, 22), 0, 100, "revised"),
+        (1, date(2024, 3, 25), 0, 100, "inserted"),
+        *[(3, date(2024, 3, 18), 0, 0, "same")] * 2,
+    ]
+    assert (n_scans(plans, "/entities.parquet"), n_scans(plans, "/patches.parquet")) == (1, 2)
+    # Once for each entity's last day, and once for the rows that the late ones go on from.
+    assert n_scans(plans, "/live_master/000000001") == 2
