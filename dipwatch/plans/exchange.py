data_folder_export: shuffle the exported rows once instead of twice

Symptom: Every exported row was shuffled by entity to get its file name, and again as formatted text, with its header and sort key, to gather each file.
Evidence: On 0.05 GB of input the job shuffled 345 MB; writing the files took 215 MB of that, 126 MB for the second shuffle alone.
Fix: A written file has one owner, so the shuffle by entity now also gathers its rows; each task hashes its own share of the names, formats, sorts and writes. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1760 -> 1401 s, shuffle 3.57 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 372 -> 372 MB; at 6 GB of input CPU 7092 -> 6249 s, shuffle 22.09 -> 15.18 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.63 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 708 -> 708 MB; with hot keys, at 1 GB of input CPU 1768 -> 1482 s, shuffle 3.52 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 5 -> 11 s, peak JVM execution memory of a task 443 -> 443 MB.

@@ -98,10 +98,14 @@ def publish_datasets(entities: DataFrame, folder: str, **datasets: DataFrame) ->
     def lines(kind: str) -> DataFrame:
         spec, titles = _LAYOUTS[kind]
         headers = {column: titles.get(column, column) for column in StructType.fromDDL(spec.schema).names[1:]}
-        rows = datasets[kind].join(named.where(f"kind = '{kind}' AND status = 'written'"), "entity_id")
+        owned = named.where(f"kind = '{kind}' AND status = 'written'")
+        # A file has one owner, so the join's shuffle also gathers its rows. Both sides ask for that shuffle, since
+        # Spark may skip or split one of its own. Hashing a task's few names spares sorting the rows twice.
+        names = owned.repartition("entity_id").hint("shuffle_hash")
+        rows = datasets[kind].repartition("entity_id").join(names, "entity_id")
         return named_csv.as_lines(rows, headers, spec.csv.order_by)
 
-    named_csv.write_lines(reduce(DataFrame.union, map(lines, datasets)), folder)
+    named_csv.write_lines(reduce(DataFrame.union, map(lines, datasets)), folder, are_together=True)
     return named
 
 

@@ -20,10 +20,12 @@ def as_lines(rows: DataFrame, headers: Mapping[str, str], order_by: Sequence[str
     )
 
 
-def write_lines(lines: DataFrame, folder: str) -> DataFrame:
+def write_lines(lines: DataFrame, folder: str, are_together: bool = False) -> DataFrame:
     """Write one plain file per ``file_name`` into ``folder``, and return the names. Other files stay as they are.
 
     A file is streamed by one task, whose memory does not grow with it. Many files are written side by side.
+    ``are_together`` promises that each file's lines already lie in one partition, so they need not be shuffled.
     """
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "place", "line").drop("place")
+    together = lines if are_together else lines.repartition("file_name")
+    ordered = together.sortWithinPartitions("file_name", "place", "line").drop("place")
     return write_files(ordered, task_folder(lines.sparkSession, folder))

@@ -2,6 +2,7 @@
 
 import csv
 import os
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -15,6 +16,7 @@ from dipwatch.sources.landing import Landing
 from tests.support import (
     assert_same_rows,
     commits,
+    executed_plans,
     frame,
     read_table,
     records,
@@ -75,6 +77,32 @@ def test_bad_and_shared_names_stop_no_other_file(spark, out):
     assert sorted(os.listdir(out)) == ["finance_AB.csv", "finance_ab.csv", "finance_별,100%.csv"]
 
 
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_rows_are_shuffled_once_and_files_stay_whole_under_skew(spark, out, broadcast_up_to):
+    games = [(1, "Hot"), (2, "Twice"), (2, "Twice"), (3, None), (4, "One"), (4, "Other"), (None, "Nobody")]
+    entities = frame(spark, "entity_id bigint, company string", games)
+    finance = (
+        spark.range(3000, numPartitions=6)
+        .selectExpr("IF(id < 5, nullif(id, 0), 1) AS entity_id", "date_from_unix_date(3000 - id) AS date")
+        .to(spark.createDataFrame([], exchange.daily.FINANCE.schema).schema)
+    )
+    eager_to_split = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_up_to,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with session_settings(spark, eager_to_split), executed_plans(spark) as plans:
+        exchange.publish_datasets(entities, out, finance=finance)
+
+    days = {path.stem: list(pd.read_csv(path).Date) for path in Path(out).iterdir()}
+    n_rows = {"finance_Hot": 2996, "finance_Twice": 2, "finance_One": 1, "finance_Other": 1}
+    assert {name: len(dates) for name, dates in days.items()} == n_rows
+    assert days["finance_Hot"] == sorted(set(days["finance_Hot"]))
+    (writing,) = (plan for plan in plans if "written-files" in plan)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", writing) == ["entity_id", "entity_id"]
+
+
 def test_exported_master_files_score_like_the_run(spark, tiny_dir, exported):
     folder, report = exported
     owners = {r["file_name"]: r["entity_id"] for r in report if (r["kind"], r["status"]) == ("master", "written")}
