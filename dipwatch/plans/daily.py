@@ -111,7 +111,7 @@ class Stages:
     def merge(self, finance: DataFrame, sentiment: DataFrame, trend: DataFrame, fit: DataFrame) -> DataFrame:
         """Write the master table from the outputs of the four stages before."""
         run = self.run
-        attached = master.attach_signals(finance, sentiment, trends.summary_peaks(trend), run.hotfixes)
+        attached = master.attach_signals(finance, sentiment, self._peaks(trend), run.hotfixes)
         merged = master.recent_master(attached, run.entities, CrisisFit.from_frame(fit))
         written, *_ = concurrently(
             lambda: self.write(MASTER, merged),
@@ -129,6 +129,9 @@ class Stages:
         """Replace the rows of some entities in an output."""
         return self.table(spec).upsert(rows).read()
 
+    def _peaks(self, trend: DataFrame) -> DataFrame:
+        return trends.summary_peaks(trend)
+
     def _excluded(self) -> DataFrame:
         return coverage.first_lack(
             no_finance=self.table(WITHOUT_FINANCE).require(),
@@ -153,7 +156,7 @@ class WholeRun(Stages):
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace an output. Several steps read it, so its CSV is parsed once, into a scratch table."""
         written = self.table(spec).replace(rows).read()
-        return written if spec is RISK_REPORT else materialize(written, spec.name)
+        return written if spec is RISK_REPORT else self._kept(spec, written)
 
     def finish(self, bundle: Bundle) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
         """Run the stages that are due, and return the finance, review, trend, master and report rows."""
@@ -190,15 +193,32 @@ class WholeRun(Stages):
 
         if files.exists(self.run.spark, marker()):
             log.info("%s is up to date in %s", outputs[0].name, self.folder)
-            return materialize(self.table(outputs[0]).read(), outputs[0].name)
+            return self._kept(outputs[0], self.table(outputs[0]).read())
         rows = stage()
         files.create_marker(self.run.spark, marker())
         return rows
 
+    def _kept(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        return materialize(rows, spec.name)
+
     def _versions(self, specs: Sequence[TableSpec]) -> str:
         return " ".join(str(self.table(spec).version()) for spec in specs)
 
 
+class RunOnPeaks(WholeRun):
+    """A whole run that writes the same outputs, but hands on and returns the trend summary as its daily peaks.
+
+    The summary has a row per day and term, and the later stages need only one per day. So it is reduced while its CSV
+    is parsed, and never copied.
+    """
+
+    def _kept(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        return super()._kept(spec, trends.summary_peaks(rows) if spec is TREND_SUMMARY else rows)
+
+    def _peaks(self, trend: DataFrame) -> DataFrame:
+        return trend
+
+
 def finance_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

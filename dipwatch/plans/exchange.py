@@ -237,7 +237,7 @@ def run_from_csv(
     bundle, patch_log, _ = concurrently(
         lambda: run.bundle(model_dir), lambda: run.table("patches"), lambda: run.table("signal_history")
     )
-    stages = daily.WholeRun(run, f"{output_dir or scratch_dir(spark, 'runs')}/{run_date}")
+    stages = daily.RunOnPeaks(run, f"{output_dir or scratch_dir(spark, 'runs')}/{run_date}")
     (_, sentiment, _, merged, verdicts), _ = concurrently(
         lambda: stages.finish(bundle), lambda: stages.table(WITHOUT_PATCH_FILE).replace(run.patch_logs.unusable())
     )

@@ -194,7 +194,8 @@ def executed_plans(spark):
     with session_settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"}):
         yield plans
     texts = (execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last)
-    plans.extend(text.partition("== Initial Plan ==")[0] for text in texts)
+    # Spark may lose the plan of an action that ran beside another.
+    plans.extend(text.partition("== Initial Plan ==")[0] for text in texts if text)
 
 
 def n_scans(plans, path):

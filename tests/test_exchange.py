@@ -10,6 +10,7 @@ import pytest
 
 from dipwatch.errors import MissingFeatureError, MissingInputError, SchemaMismatchError
 from dipwatch.plans import exchange
+from dipwatch.runtime import materialize
 from dipwatch.settings import DEFAULT_RUN_DATE, RunWindow
 from dipwatch.sources.exchange_files import HISTORY_HEADERS, PATCH_HEADERS
 from dipwatch.sources.landing import Landing
@@ -187,6 +188,22 @@ def test_a_rerun_after_edits_equals_a_fresh_run_and_redoes_only_what_they_reach(
     assert {name: len(commits(f"{out}/2024-04-03/{name}")) for name in n_writes} == n_writes
 
 
+def test_a_run_from_csv_keeps_only_the_peaks_of_its_trend_summary(spark, messy_tables, tmp_path, out, monkeypatch):
+    folder, history_csv = write_tables(tmp_path / "in", **messy_tables | {"patches": []}), tmp_path / "history.csv"
+    pd.DataFrame(read_table(folder, "signal_history")).rename(columns=HISTORY_HEADERS).to_csv(history_csv)
+    daily, kept = exchange.daily, {}
+    monkeypatch.setattr(daily, "materialize", lambda rows, name: kept.setdefault(name, materialize(rows, name)))
+
+    result = exchange.run_from_csv(spark, folder, str(history_csv), str(tmp_path / "no_logs"), out)
+
+    days = sorted(set(tuples(specified(folder, "trend_summary"), "entity_id", "date")))
+    assert days and tuples(kept["trend_summary"], "entity_id", "date") == days
+    shared = ["entity_id", "outcome", "risk_status"]
+    assert_same_rows(result.select(shared), specified(folder, "daily_risk_run").select(shared))
+    for table, job in ((daily.TREND_SUMMARY, "trend_summary"), (daily.MASTER, "master_dataset")):
+        assert_same_rows(table.at(spark, f"{out}/{DEFAULT_RUN_DATE}").read(), specified(folder, job))
+
+
 def read_history(spark, input_dir, path):
     run = exchange._FromCsv(Landing(spark, input_dir), RunWindow(DEFAULT_RUN_DATE), str(path), input_dir, None)
     return run.table("signal_history")
